@@ -3,8 +3,10 @@
 from collections.abc import Sequence
 from datetime import date
 
+from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column
+from pyspark.ml.regression import LinearRegressionModel
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions import ColumnLike
@@ -21,9 +23,20 @@ def magnitude(value: ColumnLike) -> Column:
     return F.log1p(clipped(value, 0.0, 1e308))
 
 
-def feature_vector(features: Sequence[Column]) -> Column:
-    """Numbers and flags as the ``features`` vector that estimators take."""
-    return array_to_vector(F.array(*(feature.cast("double") for feature in features))).alias("features")
+def feature_array(features: Sequence[Column]) -> Column:
+    """Numbers and flags as one column, ``inputs``."""
+    return F.array(*(feature.cast("double") for feature in features)).alias("inputs")
+
+
+def with_feature_vector(rows: DataFrame) -> DataFrame:
+    """Add ``inputs`` as the ``features`` vector that estimators take."""
+    return rows.withColumn("features", array_to_vector(F.col("inputs")))
+
+
+def linear_score(model: LinearRegressionModel | LogisticRegressionModel) -> Column:
+    """A fitted model's weighted sum of ``inputs``, as plain arithmetic that ships no model object to the tasks."""
+    terms = (F.col("inputs")[place] * float(weight) for place, weight in enumerate(model.coefficients.toArray()))
+    return sum(terms, F.lit(model.intercept))
 
 
 def is_before(moment: ColumnLike, cutoff: date) -> Column:

@@ -3,14 +3,13 @@
 from datetime import date
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.dates import days_between
 from starmart.functions.money import money_sum
-from starmart.learning.features import clipped, feature_vector, is_before, magnitude
+from starmart.learning.features import clipped, feature_array, is_before, linear_score, magnitude, with_feature_vector
 from starmart.model.fact import with_customer_state
 from starmart.operators.joins import spread_join
 from starmart.runtime import materialize
@@ -52,7 +51,7 @@ def predict_delivery_days(fact: DataFrame, customers: DataFrame, sellers: DataFr
     for place in ("state", "lane"):
         delay = (F.sum(F.col("label") - usual_days) / (F.count("*") + _PRIOR_ORDERS)).alias(f"{place}_delay")
         described = spread_join(described, orders.where("is_training").groupBy(place).agg(delay), place, "left")
-    features = feature_vector(
+    features = feature_array(
         [
             clipped("promised_days", 0.0, LONGEST_DELIVERY_DAYS),
             F.col("promised_days").isNull(),
@@ -63,10 +62,9 @@ def predict_delivery_days(fact: DataFrame, customers: DataFrame, sellers: DataFr
         ]
     )
     examples = materialize(described.select("order_id", "actual_days", "is_training", "label", features))
-    model = LinearRegression(solver="normal", regParam=0.01).fit(examples.where("is_training"))
-    scored = model.transform(examples.where(~F.col("is_training")))
-    predicted = clipped("prediction", 0.0, LONGEST_DELIVERY_DAYS).alias("predicted_days")
-    return scored.select("order_id", "actual_days", predicted)
+    model = LinearRegression(solver="normal", regParam=0.01).fit(with_feature_vector(examples.where("is_training")))
+    predicted = clipped(linear_score(model), 0.0, LONGEST_DELIVERY_DAYS).alias("predicted_days")
+    return examples.where(~F.col("is_training")).select("order_id", "actual_days", predicted)
 
 
 def predict_low_reviews(fact: DataFrame, cutoff: date) -> DataFrame:
@@ -88,7 +86,7 @@ def predict_low_reviews(fact: DataFrame, cutoff: date) -> DataFrame:
             F.count("*").alias("items"),
         )
     )
-    features = feature_vector(
+    features = feature_array(
         [
             F.col("is_delivered"),
             F.col("days").isNull(),
@@ -103,6 +101,6 @@ def predict_low_reviews(fact: DataFrame, cutoff: date) -> DataFrame:
     training = examples.where("is_training").withColumn("label", F.col("is_low").cast("double"))
     if not training.agg(F.min("label") < F.max("label")).first()[0]:
         return examples.limit(0).select("order_id", "is_low", F.lit(0.0).alias("low_probability"))
-    model = LogisticRegression(regParam=1e-4, maxIter=50, tol=1e-4).fit(training)
-    scored = model.transform(examples.where(~F.col("is_training")))
-    return scored.select("order_id", "is_low", vector_to_array(F.col("probability"))[1].alias("low_probability"))
+    model = LogisticRegression(regParam=1e-4, maxIter=50, tol=1e-4).fit(with_feature_vector(training))
+    probability = (1 / (1 + F.exp(-linear_score(model)))).alias("low_probability")
+    return examples.where(~F.col("is_training")).select("order_id", "is_low", probability)

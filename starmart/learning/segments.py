@@ -4,7 +4,7 @@ from pyspark.ml.clustering import KMeans
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from starmart.learning.features import feature_vector, magnitude
+from starmart.learning.features import feature_array, magnitude, with_feature_vector
 from starmart.runtime import materialize
 
 _MEASURES = {"recency_z": "recency_days", "frequency_z": "order_count", "spend_z": "spend"}
@@ -18,9 +18,9 @@ def cluster_buyers(measures: DataFrame, clusters: int = 4, seed: int = 0) -> Dat
     buyers = materialize(measures.select("customer_unique_id", *standardised))
     if not any(spread.varies for spread in spreads):
         return buyers.withColumn("cluster", F.lit(0))
-    points = buyers.select("*", feature_vector([F.col(name) for name in _MEASURES]))
+    points = with_feature_vector(buyers.select("*", feature_array([F.col(name) for name in _MEASURES])))
     model = KMeans(k=clusters, seed=seed, maxIter=100, tol=1e-3, predictionCol="cluster").fit(points)
-    return model.transform(points).drop("features")
+    return model.transform(points).select(*buyers.columns, "cluster")
 
 
 def _spread(value: Column) -> Column:

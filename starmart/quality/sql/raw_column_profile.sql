@@ -1,6 +1,7 @@
-SELECT table_name, column_name, count(*) AS row_count, count(*) - count(cell) AS null_count,
+SELECT table_name, column_name, count(cells.column_name) AS row_count, row_count - count(cell) AS null_count,
        count(DISTINCT cell) AS distinct_count, max(length(cell))::INT AS max_length
-FROM (
+FROM information_schema.columns
+LEFT JOIN (
     SELECT 'raw_orders' AS table_name, *
     FROM raw_orders UNPIVOT INCLUDE NULLS (cell FOR column_name IN (COLUMNS(*)))
     UNION ALL
@@ -24,5 +25,6 @@ FROM (
     UNION ALL
     SELECT 'raw_category_translation' AS table_name, *
     FROM raw_category_translation UNPIVOT INCLUDE NULLS (cell FOR column_name IN (COLUMNS(*)))
-)
+) AS cells USING (table_name, column_name)
+WHERE starts_with(table_name, 'raw_') AND table_name <> 'raw_geolocation'
 GROUP BY table_name, column_name
