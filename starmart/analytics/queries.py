@@ -6,7 +6,7 @@ from starmart.analytics import baskets, buyers, estimates, logistics, sales
 from starmart.model.fact import with_status
 from starmart.model.star import StarModel
 from starmart.operators.selection import union_all
-from starmart.runtime import materialize_columnar
+from starmart.runtime import materialize
 from starmart.sources.datasets import read_source
 
 
@@ -91,7 +91,7 @@ def delivery_by_lane(spark: SparkSession, data_dir: str) -> DataFrame:
 def freight_by_distance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Freight and delivery time of delivered items in bands of 250 km."""
     model = StarModel.open(spark, data_dir)
-    locations = materialize_columnar(logistics.zip_locations(model.raw("raw_geolocation")))
+    locations = materialize(logistics.zip_locations(model.raw("raw_geolocation")))
     return logistics.freight_by_distance(model.delivered_sales, model.dim_customer, model.dim_seller, locations)
 
 
@@ -103,7 +103,7 @@ def approx_state_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_rolling_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated daily, 30-day and all-time customers, answered from one stored sketch per day."""
-    stored = materialize_columnar(estimates.daily_customer_sketches(StarModel.open(spark, data_dir).orders))
+    stored = materialize(estimates.daily_customer_sketches(StarModel.open(spark, data_dir).orders))
     return estimates.rolling_customers(stored)
 
 

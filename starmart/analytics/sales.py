@@ -7,7 +7,7 @@ from starmart.functions.dates import day_of, month_columns
 from starmart.functions.money import comparable, from_ticks, money_sum, money_total, to_ticks
 from starmart.model.fact import with_category, with_customer_state
 from starmart.operators.joins import spread_join
-from starmart.operators.ordered import OrderedGroups
+from starmart.operators.ordered import GroupSum, OrderedGroups, RunningSum
 from starmart.operators.selection import top_per_group
 from starmart.runtime import materialize
 from starmart.schemas import DELIVERED, MONTH_COLUMNS
@@ -31,6 +31,18 @@ def order_summary(fact: DataFrame) -> DataFrame:
     )
 
 
+def customer_activity(fact: DataFrame) -> DataFrame:
+    """Each customer's rows, orders and spend, and their first and last month as ``yyyyMM``."""
+    month = F.col("year") * 100 + F.col("month")
+    return fact.groupBy("customer_id").agg(
+        F.count("*").alias("row_count"),
+        F.count_distinct("order_id").alias("order_count"),
+        money_sum("total_value").alias("total_spend"),
+        F.min(month).alias("first_month"),
+        F.max(month).alias("last_month"),
+    )
+
+
 def payment_mix(payments: DataFrame, orders: DataFrame) -> DataFrame:
     """How the given orders were paid, per purchase month and payment type. Repeated orders multiply nothing."""
     purchases = orders.groupBy("order_id").agg(F.min("order_purchase_timestamp").alias("purchased_at"))
@@ -122,13 +134,15 @@ def product_pareto(fact: DataFrame, a_share: float = 0.8, b_share: float = 0.95)
         .withColumn("falling_revenue", -comparable("revenue"))
     )
     own = to_ticks("revenue")
-    ordered = OrderedGroups.of(products, [], ["falling_revenue", "product_id"])
-    earlier_share = F.try_divide(F.col("ticks") - own, "ticks_total")
-    return ordered.with_running_sums(position=F.lit(1), ticks=own).rows.select(
+    ranked = OrderedGroups.of(products, [], ["falling_revenue", "product_id"]).with_columns(
+        position=RunningSum(F.lit(1)), so_far=RunningSum(own), overall=GroupSum(own)
+    )
+    earlier_share = F.try_divide(F.col("so_far") - own, "overall")
+    return ranked.rows.select(
         "product_id",
         "revenue",
         "position",
-        F.try_divide("ticks", "ticks_total").alias("cumulative_share"),
+        F.try_divide("so_far", "overall").alias("cumulative_share"),
         F.when(earlier_share >= b_share, "C").when(earlier_share >= a_share, "B").otherwise("A").alias("abc_class"),
     )
 
@@ -149,9 +163,9 @@ def seller_running_revenue(fact: DataFrame) -> DataFrame:
     timeline = sales.withColumn("step", F.explode(F.lit([book, expire, read]))).withColumn(
         "purchased_at", F.when(step == expire, purchased + F.expr("INTERVAL 720 HOURS")).otherwise(purchased)
     )
-    running = OrderedGroups.of(timeline, ["seller_id"], ["purchased_at", "step", "order_id"]).with_running_sums(
-        ticks=F.when(step == book, to_ticks("order_revenue")).otherwise(0.0),
-        orders_30d=F.when(step == book, 1).when(step == expire, -1).otherwise(0),
+    running = OrderedGroups.of(timeline, ["seller_id"], ["purchased_at", "step", "order_id"]).with_columns(
+        ticks=RunningSum(F.when(step == book, to_ticks("order_revenue")).otherwise(0.0)),
+        orders_30d=RunningSum(F.when(step == book, 1).when(step == expire, -1).otherwise(0)),
     )
     return running.rows.where(step == read).select(
         *sales.columns, from_ticks("ticks").alias("running_revenue"), "orders_30d"

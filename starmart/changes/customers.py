@@ -12,7 +12,7 @@ from starmart.operators.joins import spread_join
 from starmart.operators.merge import replace_by_key
 from starmart.operators.selection import latest_per_key, union_all
 from starmart.operators.temporal import as_of_join, version_history
-from starmart.runtime import materialize_columnar
+from starmart.runtime import materialize
 from starmart.schemas import STAR_SCHEMAS
 from starmart.sources.parquet import ParquetTable
 
@@ -28,25 +28,33 @@ def merge_customer_feed(table: ParquetTable, feed: DataFrame) -> DataFrame:
     stored = table.read().select(KEY, F.struct(*ATTRIBUTES).alias("stored"))
     change = F.when(F.col("stored").isNull(), "inserted").when(F.col("stored") != F.struct(*ATTRIBUTES), "updated")
     compared = winners.join(stored, KEY, "left").withColumn("change", change).drop("stored")
-    changed = materialize_columnar(compared.where(F.col("change").isNotNull()))
+    changed = materialize(compared.where(F.col("change").isNotNull()))
     replace_by_key(table, [KEY], changed)
     return table.read().join(changed.select(KEY, "change"), KEY, "left").fillna("unchanged", ["change"])
 
 
-def customer_history(customers: DataFrame, feed: DataFrame) -> DataFrame:
-    """Every version of every account with the period in which it held, starting from its row in ``customers``.
+def customer_states(customers: DataFrame, feed: DataFrame) -> DataFrame:
+    """Everything that is known of each account, with its ``valid_from``: null for its row in ``customers``.
 
-    Of messages at the same moment only the last sent counts, and one that changes nothing makes no version.
+    Of an account's messages at the same moment only the last sent counts.
     """
     messages = latest_per_key(feed, [KEY, "changed_at"], ["update_id"]).drop("update_id")
-    states = union_all([customers.where(F.col(KEY).isNotNull()), messages])
-    return version_history(states, KEY, "changed_at", ATTRIBUTES)
+    return union_all([customers.where(F.col(KEY).isNotNull()), messages.withColumnRenamed("changed_at", "valid_from")])
+
+
+def customer_history(customers: DataFrame, feed: DataFrame) -> DataFrame:
+    """Every version of every account with the period in which it held. An edit that changes nothing makes none."""
+    return version_history(customer_states(customers, feed), KEY, "valid_from", ATTRIBUTES)
 
 
 def revenue_by_state_as_of(fact: DataFrame, history: DataFrame) -> DataFrame:
-    """Revenue by the state where the customer lived when buying, and how much of it came from since-moved accounts."""
+    """Revenue by the state where the customer lived when buying, and how much of it came from since-moved accounts.
+
+    ``history`` is a :func:`customer_history` or the cheaper :func:`customer_states`. It is read twice.
+    """
     purchases = fact.groupBy(KEY, "order_id", "order_purchase_timestamp").agg(money_sum("total_value").alias("revenue"))
-    current = history.where("is_current").select(KEY, F.col("customer_state").alias("current_state"))
+    latest = latest_per_key(history.select(KEY, "valid_from", "customer_state"), [KEY], ["valid_from"])
+    current = latest.select(KEY, F.col("customer_state").alias("current_state"))
     moved = ~F.col("customer_state").eqNullSafe(F.col("current_state"))
     homes = spread_join(history, current, KEY).select(KEY, "valid_from", "customer_state", moved.alias("moved"))
     placed = as_of_join(purchases, homes, KEY, "order_purchase_timestamp", "valid_from")

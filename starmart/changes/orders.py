@@ -17,7 +17,7 @@ from starmart.model.star import StarModel
 from starmart.operators.joins import spread_join
 from starmart.operators.merge import replace_by_key
 from starmart.operators.selection import latest_per_key
-from starmart.runtime import materialize, materialize_columnar
+from starmart.runtime import materialize
 from starmart.schemas import CLEAN_ORDER_SCHEMA, DELIVERED, LONG, MONTH_COLUMNS, extend
 from starmart.sources.parquet import ParquetTable, monthly_table
 
@@ -37,6 +37,11 @@ def winning_messages(feed: DataFrame) -> DataFrame:
     return latest_per_key(feed.where(_is_usable()), ["order_id"], MESSAGE_ORDER)
 
 
+def changed_orders(feed: DataFrame) -> DataFrame:
+    """The clean orders that the feed inserts or replaces."""
+    return _surviving_orders(winning_messages(feed))
+
+
 def merge_order_feed(table: ParquetTable, feed: DataFrame, quarantine: str) -> list[str]:
     """Insert, replace or delete orders as the feed says, and return the month folders rewritten.
 
@@ -46,7 +51,7 @@ def merge_order_feed(table: ParquetTable, feed: DataFrame, quarantine: str) -> l
     unusable = feed.where(~_is_usable()).distinct()
     held.append(unusable.join(held.read(), "update_id", "left_anti") if held.exists() else unusable)
 
-    winners = materialize_columnar(winning_messages(feed))
+    winners = materialize(winning_messages(feed))
     return replace_by_key(table, ["order_id"], _in_months(_surviving_orders(winners)), retired=winners)
 
 
@@ -56,7 +61,7 @@ def refresh_fact(table: ParquetTable, feed: DataFrame, model: StarModel) -> list
     Items, payments and reviews come from ``model`` and are narrowed to those orders before any aggregate. Files of
     months that hold none of the orders, before or after, are left alone.
     """
-    winners = materialize_columnar(winning_messages(feed))
+    winners = materialize(winning_messages(feed))
     payments, reviews = (
         spread_join(rows, winners.select("order_id"), "order_id", "left_semi")
         for rows in (model.payments, model.reviews)

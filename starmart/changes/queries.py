@@ -8,7 +8,7 @@ from starmart.runtime import materialize, scratch_folder
 from starmart.schemas import FACT, MONTH_COLUMNS
 from starmart.sources import storage
 from starmart.sources.datasets import read_source
-from starmart.sources.parquet import star_table
+from starmart.workbench import stored_table
 
 
 def orders_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -22,16 +22,13 @@ def orders_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fact_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each month of the stored fact before and after applying the order feed, and whether it was rewritten."""
-    model = StarModel.open(spark, data_dir)
-    table = star_table(spark, scratch_folder(spark, "star"), FACT)
-    table.overwrite(model.fact_orders)
+    table, model = stored_table(spark, data_dir, FACT), StarModel.open(spark, data_dir)
     return orders.refresh_fact_with_report(table, read_source(spark, data_dir, "order_updates"), model)
 
 
 def dim_customer_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored customer dimension after merging the account feed, with what happened to each row."""
-    table = star_table(spark, scratch_folder(spark, "star"), "dim_customer")
-    table.overwrite(StarModel.open(spark, data_dir).dim_customer)
+    table = stored_table(spark, data_dir, "dim_customer")
     return customers.merge_customer_feed(table, read_source(spark, data_dir, "customer_updates"))
 
 
@@ -43,5 +40,7 @@ def dim_customer_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def revenue_by_state_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delivered revenue by the customer's state at the time of purchase."""
-    history = dim_customer_history(spark, data_dir).select("customer_id", "customer_state", "valid_from", "is_current")
-    return customers.revenue_by_state_as_of(StarModel.open(spark, data_dir).delivered_sales, materialize(history))
+    model = StarModel.open(spark, data_dir)
+    states = customers.customer_states(model.dim_customer, read_source(spark, data_dir, "customer_updates"))
+    homes = materialize(states.select("customer_id", "customer_state", "valid_from"))
+    return customers.revenue_by_state_as_of(model.delivered_sales, homes)

@@ -15,14 +15,20 @@ from starmart.functions import ColumnLike, as_column
 NULL_TOKENS = ("NULL", "null", "")
 
 _FIELD = r'"(?:[^"]++|"")*+"|[^",]*+'
+_FIELD_WITHOUT_COMMA_OR_QUOTE = r'"[^",]*+"|[^",]*+'
 
 
 def split_fields(line: ColumnLike) -> Column:
-    """The line's fields without their enclosing quotes, or null if its quoting is broken."""
+    """The line's fields without their enclosing quotes, or null if its quoting is broken.
+
+    Most lines can simply be cut at their commas, which is several times cheaper than matching field by field.
+    """
     line = as_column(line)
     as_written = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
-    return F.when(~line.contains('"'), F.split(line, ",")).when(
-        line.rlike(rf"\A(?:{_FIELD})(?:,(?:{_FIELD}))*+\z"), F.transform(as_written, _unquote)
+    return (
+        F.when(~line.contains('"'), F.split(line, ","))
+        .when(_consists_of(line, _FIELD_WITHOUT_COMMA_OR_QUOTE), F.split(F.replace(line, F.lit('"')), ","))
+        .when(_consists_of(line, _FIELD), F.transform(as_written, _unquote))
     )
 
 
@@ -31,6 +37,10 @@ def null_if_token(field: Column, tokens: Sequence[str] = NULL_TOKENS) -> Column:
     return F.when(~field.isin(*tokens), field)
 
 
+def _consists_of(line: Column, field: str) -> Column:
+    return line.rlike(rf"\A(?:{field})(?:,(?:{field}))*+\z")
+
+
 def _unquote(field: Column) -> Column:
     inner = F.substring(field, 2, F.length(field) - 2)
     return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)

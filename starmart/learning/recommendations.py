@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.operators.joins import spread_join
-from starmart.operators.ordered import OrderedGroups
+from starmart.operators.ordered import OrderedGroups, RunningSum
 from starmart.operators.selection import top_per_group, union_all
 from starmart.runtime import materialize
 
@@ -18,6 +18,8 @@ CONTEXT = 3
 NEIGHBOURS = 20
 # Added to a product's customers when estimating what they go on to buy, so that rare products claim less.
 SHRINKAGE = 10
+# What the best-selling product adds to its score; the one at place r adds 1/r of this.
+BEST_SELLER_BONUS = 0.05
 # A history longer than this, such as a reseller's, is dealt into several sequences that tasks handle separately.
 SEQUENCE_LENGTH = 10_000
 
@@ -25,8 +27,8 @@ SEQUENCE_LENGTH = 10_000
 def recommend(history: DataFrame, n: int = 10) -> DataFrame:
     """``(customer_id, position, product_id, score)``: ``n`` products that each customer of the fact rows hasn't bought.
 
-    The score is a product's affinity with the customer's own products plus the share of all customers who bought
-    it. Best sellers fill the list where the neighbours run out, so it is short only if the catalogue is.
+    The score is a product's affinity with the customer's own products plus a bonus that falls with its place among
+    the best sellers. Those fill the list where the neighbours run out, so it is short only if the catalogue is.
     """
     owned = materialize(
         history.dropna(subset=["customer_id", "product_id"])
@@ -35,13 +37,15 @@ def recommend(history: DataFrame, n: int = 10) -> DataFrame:
     )
     customers = materialize(owned.groupBy("customer_id").agg(F.count("*").alias("products")))
     catalogue = _by_popularity(owned)
-    owned = materialize(spread_join(spread_join(owned, catalogue, "product_id"), customers, "customer_id"))
+    described = spread_join(spread_join(owned, catalogue, "product_id"), customers, "customer_id")
+    owned = materialize(described.drop("product_id"))
 
     # The n best sellers that a customer lacks each follow the chart's start, or a product they own, within n places.
     near_top = owned.where(F.col("rank") < F.col("products") + n)
+    related = spread_join(owned, _neighbours(owned), "rank")
     votes = union_all(
         [
-            spread_join(owned, _neighbours(owned), "rank").select("customer_id", F.col("next").alias("rank"), "affinity"),
+            related.select("customer_id", F.col("next").alias("rank"), "affinity"),
             customers.select("customer_id", _places_after(F.lit(0).cast("bigint"), n)),
             near_top.select("customer_id", _places_after(F.col("rank"), n)),
             owned.select("customer_id", "rank", F.lit(True).alias("is_owned")),
@@ -52,17 +56,16 @@ def recommend(history: DataFrame, n: int = 10) -> DataFrame:
         .agg(F.sum("affinity").alias("affinity"), F.count("is_owned").alias("owned"))
         .where(F.col("owned") == 0)
     )
-    score = F.coalesce("affinity", F.lit(0.0)) + F.col("buyers") / max(customers.count(), 1)
     # Rounding keeps the order in which affinities were added from deciding ties.
-    scored = spread_join(candidates, catalogue, "rank").withColumn("score", F.round(score, 12))
-    best = top_per_group(scored, ["customer_id"], [F.desc("score"), F.asc("rank")], n)
-    return best.select("customer_id", "position", "product_id", "score")
+    score = F.rint((F.coalesce("affinity", F.lit(0.0)) + BEST_SELLER_BONUS / F.col("rank")) * 1e12) / 1e12
+    best = top_per_group(candidates.withColumn("score", score), ["customer_id"], [F.desc("score"), F.asc("rank")], n)
+    return spread_join(best, catalogue, "rank").select("customer_id", "position", "product_id", "score")
 
 
 def _by_popularity(owned: DataFrame) -> DataFrame:
     """Each product's ``buyers`` and its ``rank`` among the best sellers, which also serves as a compact id."""
     products = owned.groupBy("product_id").agg(F.count("*").alias("buyers")).withColumn("falling", -F.col("buyers"))
-    ranked = OrderedGroups.of(products, [], ["falling", "product_id"]).with_running_sums(rank=F.lit(1))
+    ranked = OrderedGroups.of(products, [], ["falling", "product_id"]).with_columns(rank=RunningSum(F.lit(1)))
     return materialize(ranked.rows.select("product_id", "buyers", "rank"))
 
 

@@ -1,75 +1,42 @@
 """Append staged CSV files to declared tables, keeping every refused line in the warehouse's load log."""
 
-from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
-from typing import Literal
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from starmart.loading.screening import REJECT_SCHEMA, Screened, screen_files
-from starmart.operators.selection import union_all
+from starmart.loading.append import LoadResult, OnError, Screened, append_screened
+from starmart.loading.screening import LINE_FORMAT, FileFormat, screen_files
 from starmart.quality.diagnostics import null_profile
-from starmart.runtime import concurrently
-from starmart.schemas import FACT, STAR_SCHEMAS, text_struct
+from starmart.runtime import concurrently, scratch_scope
+from starmart.schemas import STAR_SCHEMAS
 from starmart.sources.catalog import Warehouse
 
-LOAD_LOG = "load_log"
-LOAD_LOG_SCHEMA = text_struct("table_name", *REJECT_SCHEMA.names)
-
-OnError = Literal["continue", "abort"]
-Screen = Callable[[SparkSession, Sequence[str], StructType], Screened]
-
-
-@dataclass(frozen=True)
-class LoadResult:
-    """What one table's load came to."""
-
-    file_count: int
-    rejected: int
-    aborted: bool
-
 
 def load_csv(
     warehouse: Warehouse,
     files: Mapping[str, Sequence[str]],
     on_error: OnError = "continue",
-    screen: Screen = screen_files,
+    file_format: FileFormat = LINE_FORMAT,
 ) -> dict[str, LoadResult]:
-    """Load each declared table from its ``files``, dimensions before the fact.
+    """Load each declared table from its ``files``. A table with a ``file_name`` column gets each row's file there."""
 
-    With ``continue`` a bad line is skipped. With ``abort`` one bad line leaves its table untouched, while the other
-    tables still load. ``screen`` chooses the file format and whether fields match columns by position or by name.
-    A table that has a ``file_name`` column gets each row's source file there.
-    """
-    if on_error not in ("continue", "abort"):
-        raise ValueError(f"on_error must be 'continue' or 'abort', not {on_error!r}")
-    spark = warehouse.spark
-
-    def screen_table(table: str) -> Screened:
-        columns = StructType([field for field in warehouse.read(table).schema if field.name != "file_name"])
-        return screen(spark, files[table], columns)
-
-    screened = dict(zip(files, concurrently(spark, screen_table, files)))
-    rejected = _log_rejects(warehouse, screened)
-    results = {
-        table: LoadResult(len(files[table]), rejected[table], aborted=on_error == "abort" and rejected[table] > 0)
-        for table in files
-    }
-    loadable = [table for table, result in results.items() if not result.aborted]
-    dimensions_first(spark, lambda table: warehouse.append(table, screened[table].accepted), loadable)
-    return results
+    def screen(table: str) -> Screened:
+        columns = StructType([field for field in warehouse.schema(table) if field.name != "file_name"])
+        return screen_files(warehouse.spark, files[table], columns, file_format)
 
+    with scratch_scope():
+        return append_screened(warehouse, dict(zip(files, concurrently(warehouse.spark, screen, files))), on_error)
 
-def dimensions_first(spark: SparkSession, load: Callable[[str], None], tables: Sequence[str]) -> None:
-    """Load the dimensions side by side and then the fact, so that no reader sees a fact row before its keys."""
-    concurrently(spark, load, [table for table in tables if table != FACT])
-    if FACT in tables:
-        load(FACT)
 
-
-def reload_table(warehouse: Warehouse, table: str, files: Sequence[str], required: Sequence[str]) -> DataFrame:
+def reload_table(
+    warehouse: Warehouse,
+    table: str,
+    files: Sequence[str],
+    required: Sequence[str],
+    file_format: FileFormat = LINE_FORMAT,
+) -> DataFrame:
     """Repair a badly loaded star table: drop it, declare it again and load it once.
 
     Returns one row with its size before the drop, after the declaration and after the load (``total``), and the
@@ -78,7 +45,7 @@ def reload_table(warehouse: Warehouse, table: str, files: Sequence[str], require
     rows_before = warehouse.read(table).count() if warehouse.has(table) else 0
     warehouse.recreate(table, STAR_SCHEMAS[table])
     rows_after_create = warehouse.read(table).count()
-    load_csv(warehouse, {table: files})
+    load_csv(warehouse, {table: files}, file_format=file_format)
     return null_profile(warehouse.read(table), required).select(
         F.lit(rows_before).cast("bigint").alias("rows_before"),
         F.lit(rows_after_create).cast("bigint").alias("rows_after_create"),

@@ -2,31 +2,48 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from starmart.functions import quoted
+from starmart.loading.append import TOO_LONG, LoadResult, OnError, Screened, append_screened
+from starmart.schemas import TEXT, extend
 from starmart.sources import storage
 from starmart.sources.catalog import Warehouse
+from starmart.sources.text_lines import source_file_name
 
 
-def load_parquet(warehouse: Warehouse, table: str, path: str) -> int:
-    """Append a folder to its table by column name, partition columns included, and return the rows refused.
+def load_parquet(
+    warehouse: Warehouse, folders: Mapping[str, str], on_error: OnError = "continue"
+) -> dict[str, LoadResult]:
+    """Append to each declared table its folder, by column name and with the partition columns."""
+    screened = {
+        table: screen_parquet(warehouse.spark, folder, warehouse.schema(table), warehouse.string_limits(table))
+        for table, folder in folders.items()
+    }
+    return append_screened(warehouse, screened, on_error)
 
-    A row with a string longer than its column allows is refused whole, never cut. A folder that lacks a declared
-    column is an error, because filling it with nulls would hide a wrong path or a changed layout.
+
+def screen_parquet(spark: SparkSession, folder: str, schema: StructType, string_limits: Mapping[str, int]) -> Screened:
+    """Sort the rows of a folder into those that fit ``schema`` and those with a string beyond its limit.
+
+    Such a row is refused whole, never cut, and is logged as JSON. A folder that lacks a column is an error, because
+    filling it with nulls would hide a wrong path or a changed layout.
     """
-    source = warehouse.spark.read.parquet(storage.literal_path(path))
-    schema = warehouse.read(table).schema
+    source = spark.read.parquet(storage.literal_path(folder))
     missing = sorted(set(schema.names) - set(source.columns))
     if missing:
-        raise ValueError(f"{path} lacks the columns {missing} of table {table}")
-    rows = source.select(*(F.col(quoted(field.name)).cast(field.dataType) for field in schema))
-    too_long = _exceeds(warehouse.string_limits(table))
-    warehouse.append(table, rows.where(~too_long))
-    return rows.where(too_long).count()
-
-
-def _exceeds(limits: Mapping[str, int]) -> Column:
-    overruns = [F.when(F.length(quoted(name)) > limit, True) for name, limit in limits.items()]
-    return F.coalesce(*overruns, F.lit(False))
+        raise ValueError(f"{folder} lacks the columns {missing}")
+    rows = source.withColumn("file_name", source_file_name()).to(extend(schema, file_name=TEXT))
+
+    bounded = [name for name in schema.names if name in string_limits]
+    overruns = [F.when(F.length(quoted(name)) > string_limits[name], name) for name in bounded]
+    first_overrun = F.coalesce(*overruns, F.lit(None).cast(TEXT))
+    rejected = rows.where(first_overrun.isNotNull()).select(
+        "file_name",
+        F.lit(TOO_LONG).alias("reason"),
+        first_overrun.alias("column_name"),
+        F.to_json(F.struct(*map(quoted, schema.names))).alias("line_text"),
+    )
+    return Screened(rows.where(first_overrun.isNull()), rejected)

@@ -3,48 +3,50 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.loading.csv_load import LOAD_LOG, load_csv
+from starmart import workbench
+from starmart.loading.append import BAD_HEADER, LOAD_LOG
+from starmart.loading.csv_load import load_csv
 from starmart.loading.incremental import IncrementalTable
-from starmart.loading.screening import BAD_HEADER, screen_files, screen_files_by_header
+from starmart.loading.screening import HEADER_FORMAT, screen_files
 from starmart.loading.star_load import load_star_from_csv
 from starmart.schemas import FACT, STAR_SCHEMAS, TEXT, extend
 from starmart.sources.catalog import Warehouse
-from starmart.sources.stage import NUMBERED_CSV, files_by_table, list_stage, unpack_stage
+from starmart.sources.stage import NUMBERED_CSV, list_stage
 
 
 def stage_list(spark: SparkSession, data_dir: str) -> DataFrame:
     """The files that wait in the stage, with their sizes and target tables."""
-    return list_stage(spark, unpack_stage(spark, data_dir))
+    return list_stage(spark, workbench.stage(spark, data_dir))
 
 
 def csv_null_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staged customers as the warehouse's file format reads them: unquoted, with null for its spellings."""
     table = "dim_customer"
-    return screen_files(spark, _staged_files(spark, data_dir, table), STAR_SCHEMAS[table]).accepted
+    return screen_files(spark, workbench.staged_files(spark, data_dir, table), STAR_SCHEMAS[table]).accepted
 
 
 def csv_load_continue(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact table after a load that skips bad lines and goes on."""
     warehouse = Warehouse.scratch(spark)
     warehouse.declare(FACT, STAR_SCHEMAS[FACT])
-    load_csv(warehouse, {FACT: _staged_files(spark, data_dir, FACT)})
+    load_csv(warehouse, {FACT: workbench.staged_files(spark, data_dir, FACT)})
     return warehouse.read(FACT)
 
 
 def warehouse_load_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Declare and load all five tables, skipping bad lines; files, loaded rows and rejects per table."""
-    summary = load_star_from_csv(Warehouse.scratch(spark), unpack_stage(spark, data_dir))
+    summary = load_star_from_csv(Warehouse.scratch(spark), workbench.stage(spark, data_dir))
     return summary.select("table_name", "file_count", "loaded", "rejected")
 
 
 def csv_load_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """The load log after a full tolerant load: every refused line with its file and reason."""
-    return loaded_warehouse(spark, data_dir).read(LOAD_LOG)
+    return workbench.loaded_warehouse(spark, data_dir).read(LOAD_LOG)
 
 
 def csv_load_pattern(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load only the numbered files, all or nothing per table, and say how each table ended."""
-    summary = load_star_from_csv(Warehouse.scratch(spark), unpack_stage(spark, data_dir), NUMBERED_CSV, "abort")
+    summary = load_star_from_csv(Warehouse.scratch(spark), workbench.stage(spark, data_dir), NUMBERED_CSV, "abort")
     return summary.select("table_name", "file_count", "status", F.col("loaded").alias("row_count"))
 
 
@@ -62,27 +64,16 @@ def csv_refused_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def csv_load_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     """The file ledger after three runs of the fact load: one that stops halfway, one that resumes, one with no work."""
-    files = _staged_files(spark, data_dir, FACT)
+    files = workbench.staged_files(spark, data_dir, FACT)
     table = IncrementalTable(Warehouse.scratch(spark), FACT, STAR_SCHEMAS[FACT])
     for max_files in (len(files) // 2, None, None):
         table.load_new_files(files, max_files)
     return table.ledger()
 
 
-def loaded_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
-    """A scratch warehouse with all five tables loaded from the archived stage."""
-    warehouse = Warehouse.scratch(spark)
-    load_star_from_csv(warehouse, unpack_stage(spark, data_dir))
-    return warehouse
-
-
 def _load_products_by_header(spark: SparkSession, data_dir: str) -> Warehouse:
     table = "dim_product"
     warehouse = Warehouse.scratch(spark)
     warehouse.declare(table, extend(STAR_SCHEMAS[table], file_name=TEXT))
-    load_csv(warehouse, {table: _staged_files(spark, data_dir, table)}, screen=screen_files_by_header)
+    load_csv(warehouse, {table: workbench.staged_files(spark, data_dir, table)}, file_format=HEADER_FORMAT)
     return warehouse
-
-
-def _staged_files(spark: SparkSession, data_dir: str, table: str) -> list[str]:
-    return files_by_table(spark, unpack_stage(spark, data_dir), [table])[table]

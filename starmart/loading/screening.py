@@ -13,8 +13,10 @@ from pyspark.sql.types import StructType
 
 from starmart.functions.csv_fields import NULL_TOKENS, null_if_token, split_fields
 from starmart.functions.parsing import parse_as
+from starmart.loading.append import BAD_HEADER, BAD_VALUE, MALFORMED, REJECT_SCHEMA, Screened
 from starmart.operators.joins import spread_join
-from starmart.runtime import materialize_columnar
+from starmart.operators.selection import union_all
+from starmart.runtime import materialize
 from starmart.schemas import TEXT, text_struct
 from starmart.sources import storage
 from starmart.sources.csv_files import DIALECT
@@ -26,18 +28,17 @@ from starmart.sources.text_lines import (
     store_without_first_lines,
 )
 
-MALFORMED = "malformed"
-BAD_VALUE = "bad_value"
-BAD_HEADER = "bad_header"
 _BLANK = "blank"
 
-REJECT_SCHEMA = text_struct("file_name", "reason", "column_name", "line_text")
-
 
 @dataclass(frozen=True)
 class FileFormat:
     """How staged files are written. The first line of a file is always its header, and blank lines are skipped.
 
+    Fields go to columns by position, whatever the header says. With ``by_header`` they go by name instead, after
+    ``renames`` is applied to the header, and a column that the header lacks is null. A file whose header is
+    malformed or has an unknown or repeated name is then refused whole, with one rejected row for the header.
+
     With ``multiline``, quoted fields may hold line breaks. Such files are read by Spark's CSV parser, one task
     per file, and stray quotes in them are taken as text instead of refused.
     """
@@ -45,60 +46,61 @@ class FileFormat:
     null_tokens: tuple[str, ...] = NULL_TOKENS
     line_end: str = "\n"
     multiline: bool = False
+    by_header: bool = False
+    renames: Mapping[str, str] | None = None
+
+    def __post_init__(self) -> None:
+        if self.by_header and self.multiline:
+            raise ValueError("loading by header needs files with one record per line")
+        if self.renames and not self.by_header:
+            raise ValueError("renames apply only when loading by header")
 
 
 LINE_FORMAT = FileFormat()
+HEADER_FORMAT = FileFormat(by_header=True)
 EXPORT_FORMAT = FileFormat(multiline=True)
 
 
-@dataclass(frozen=True)
-class Screened:
-    """``accepted`` holds ``file_name`` and the table's typed columns; ``rejected`` has :data:`REJECT_SCHEMA`."""
-
-    accepted: DataFrame
-    rejected: DataFrame
-
-
 def screen_files(
     spark: SparkSession, paths: Sequence[str], schema: StructType, file_format: FileFormat = LINE_FORMAT
 ) -> Screened:
-    """Match fields to columns by position, whatever the headers say."""
-    if not file_format.multiline:
-        return screen_lines(read_lines(spark, paths, file_format.line_end), schema, file_format)
-    records = _multiline_records(spark, paths, len(schema))
-    return _sort_out(materialize_columnar(_judge(records, schema, file_format, ["file_name"])))
+    """Sort the records of the files into typed rows of ``schema`` and rejects with their reason."""
+    if file_format.multiline:
+        return _screen_multiline(spark, paths, schema, file_format)
+    return screen_lines(read_lines(spark, paths, file_format.line_end), schema, file_format)
 
 
 def screen_lines(lines: DataFrame, schema: StructType, file_format: FileFormat = LINE_FORMAT) -> Screened:
     """Like :func:`screen_files`, for lines as :mod:`starmart.sources.text_lines` gives them, headers included."""
     records = lines.withColumn("fields", split_fields("line_text"))
-    return _sort_out(store_without_first_lines(_judge(records, schema, file_format, ORIGIN_COLUMNS)))
-
-
-def screen_files_by_header(
-    spark: SparkSession,
-    paths: Sequence[str],
-    schema: StructType,
-    file_format: FileFormat = LINE_FORMAT,
-    renames: Mapping[str, str] | None = None,
+    if file_format.by_header:
+        headers = materialize(_judge_headers(first_lines(lines), schema.names, file_format.renames or {}))
+        layouts = headers.where(F.col("reason").isNull()).select("file_uri", "width", "places")
+        records = spread_join(records, layouts, "file_uri")
+        width, places = F.col("width"), [F.col("places")[index] for index in range(len(schema))]
+        refused_files = [headers.where(F.col("reason").isNotNull())]
+    else:
+        width, places, refused_files = len(schema), range(len(schema)), []
+    texts = [null_if_token(F.get("fields", place), file_format.null_tokens) for place in places]
+    judged = _judge(records, schema, texts, F.size("fields").eqNullSafe(width), F.col("line_text"), ORIGIN_COLUMNS)
+    return _sort_out(store_without_first_lines(judged), *refused_files)
+
+
+def _screen_multiline(
+    spark: SparkSession, paths: Sequence[str], schema: StructType, file_format: FileFormat
 ) -> Screened:
-    """Match fields to columns by the names in each file's header, after applying ``renames`` to them.
-
-    A column that a header lacks is null. A file whose header is malformed or has an unknown or repeated name is
-    refused whole, with one rejected row that holds the header and the offending name.
-    """
-    if file_format.multiline:
-        raise ValueError("loading by header needs files with one record per line")
-    lines = read_lines(spark, paths, file_format.line_end)
-    headers = materialize_columnar(_judge_headers(first_lines(lines), schema.names, renames or {}))
-    layouts = headers.where(F.col("reason").isNull()).select("file_uri", "width", "places")
-
-    split = spread_join(lines, layouts, "file_uri").withColumn("as_written", split_fields("line_text"))
-    in_table_order = F.transform("places", lambda place: F.get("as_written", place))
-    records = split.withColumn("fields", F.when(F.size("as_written") == F.col("width"), in_table_order))
-    screened = _sort_out(store_without_first_lines(_judge(records, schema, file_format, ORIGIN_COLUMNS)))
-    refused_files = headers.where(F.col("reason").isNotNull()).select(*REJECT_SCHEMA.names)
-    return Screened(screened.accepted, screened.rejected.unionByName(refused_files))
+    fields = [f"field_{index}" for index in range(len(schema))]
+    records = spark.read.options(**DIALECT).csv(
+        [storage.literal_path(path) for path in paths],
+        schema=text_struct(*fields, "unparsed"),
+        multiLine=True,
+        mode="PERMISSIVE",
+        columnNameOfCorruptRecord="unparsed",
+    )
+    named = records.withColumn("file_name", source_file_name())
+    texts = [null_if_token(F.col(name), file_format.null_tokens) for name in fields]
+    line_text = F.coalesce("unparsed", F.to_csv(F.struct(*fields), {"escape": DIALECT["escape"]}))
+    return _sort_out(materialize(_judge(named, schema, texts, F.col("unparsed").isNull(), line_text, ["file_name"])))
 
 
 def _judge_headers(headers: DataFrame, columns: Sequence[str], renames: Mapping[str, str]) -> DataFrame:
@@ -122,59 +124,46 @@ def _judge_headers(headers: DataFrame, columns: Sequence[str], renames: Mapping[
     )
 
 
-def _multiline_records(spark: SparkSession, paths: Sequence[str], width: int) -> DataFrame:
-    positions = [f"field_{index}" for index in range(width)]
-    parsed = spark.read.options(**DIALECT).csv(
-        [storage.literal_path(path) for path in paths],
-        schema=text_struct(*positions, "unparsed"),
-        multiLine=True,
-        mode="PERMISSIVE",
-        columnNameOfCorruptRecord="unparsed",
-    )
-    rewritten = F.to_csv(F.struct(*positions), {"escape": DIALECT["escape"]})
-    return parsed.select(
-        source_file_name().alias("file_name"),
-        F.coalesce("unparsed", rewritten).alias("line_text"),
-        F.when(F.col("unparsed").isNull(), F.array(*positions)).alias("fields"),
+def _judge(
+    records: DataFrame,
+    schema: StructType,
+    texts: Sequence[Column],
+    well_formed: Column,
+    line_text: Column,
+    carried: Sequence[str],
+) -> DataFrame:
+    """Type the ``texts`` of each record, and give a record that doesn't fit its reason and leftmost bad column."""
+    record = F.struct(*(parse_as(text, field.dataType).alias(field.name) for text, field in zip(texts, schema)))
+    given = {field.name: text.isNotNull() for text, field in zip(texts, schema) if field.dataType != TEXT}
+    typed = records.withColumns(
+        {"record": record, "given": F.array(*given.values()), "well_formed": _compiled_in_pieces(well_formed)}
     )
 
-
-def _judge(records: DataFrame, schema: StructType, file_format: FileFormat, carried: Sequence[str]) -> DataFrame:
-    """Type the ``fields`` of each record, and give a record that doesn't fit its reason and leftmost bad column."""
-    texts = [F.col(f"text_{index}") for index in range(len(schema))]
-    values = [F.col(f"value_{index}") for index in range(len(schema))]
-    well_formed = F.size("fields").eqNullSafe(len(schema)).alias("well_formed")
-    cells = records.select(
-        *carried,
-        "line_text",
-        well_formed,
-        *(null_if_token(F.get("fields", i), file_format.null_tokens).alias(f"text_{i}") for i in range(len(schema))),
-    ).withColumns({f"value_{i}": parse_as(texts[i], field.dataType) for i, field in enumerate(schema)})
-
-    misfits = [
-        F.when(text.isNotNull() & value.isNull(), field.name)
-        for text, value, field in zip(texts, values, schema)
-        if field.dataType != TEXT
-    ]
+    misfits = [F.when(F.col("given")[index] & F.col("record")[name].isNull(), name) for index, name in enumerate(given)]
     column_name = F.when(F.col("well_formed"), F.coalesce(*misfits, F.lit(None).cast(TEXT)))
-    is_blank = F.ltrim("line_text") == ""
-    suspect = ~F.col("well_formed") if len(schema) > 1 else F.lit(True)
+    may_be_blank = ~F.col("well_formed") if len(schema) > 1 else F.lit(True)
     reason = (
-        F.when(suspect & is_blank, _BLANK)
+        F.when(may_be_blank & (F.ltrim(line_text) == ""), _BLANK)
         .when(~F.col("well_formed"), MALFORMED)
         .when(F.col("column_name").isNotNull(), BAD_VALUE)
     )
-    return cells.withColumn("column_name", column_name).select(
-        *carried,
-        reason.alias("reason"),
-        "column_name",
-        F.when(reason.isNotNull(), F.col("line_text")).alias("line_text"),
-        F.struct(*(value.alias(field.name) for value, field in zip(values, schema))).alias("record"),
-    )
+    refused_text = F.when(F.col("reason").isNotNull(), line_text).alias("line_text")
+    verdicts = typed.withColumn("column_name", column_name).withColumn("reason", reason)
+    return verdicts.select(*carried, "reason", "column_name", refused_text, "record")
+
+
+def _compiled_in_pieces(value: Column) -> Column:
+    """``value`` unchanged, in a form that keeps its whole projection out of whole-stage code generation.
+
+    That would parse all columns of a wide table in one method, too long for the JVM to compile, which then
+    interprets it. Ordinary code generation splits the work into short methods.
+    """
+    return F.transform(F.array(value), lambda same: same)[0]
 
 
-def _sort_out(judged: DataFrame) -> Screened:
+def _sort_out(judged: DataFrame, *refused_files: DataFrame) -> Screened:
+    rejects = [judged.where(F.col("reason") != _BLANK), *refused_files]
     return Screened(
         accepted=judged.where(F.col("reason").isNull()).select("file_name", "record.*"),
-        rejected=judged.where(F.col("reason") != _BLANK).select(*REJECT_SCHEMA.names),
+        rejected=union_all(rows.select(*REJECT_SCHEMA.names) for rows in rejects),
     )

@@ -1,20 +1,30 @@
 """Fill a warehouse with the whole star, replacing its five tables. Other tables of the database are left alone."""
 
-from functools import partial
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 
-from starmart.loading.csv_load import LOAD_LOG, LOAD_LOG_SCHEMA, OnError, dimensions_first, load_csv
-from starmart.loading.parquet_load import load_parquet
-from starmart.loading.screening import LINE_FORMAT, FileFormat, screen_files
+from starmart.loading.append import LOAD_LOG, LOAD_LOG_SCHEMA, OnError, Screened, append_screened
+from starmart.loading.csv_load import load_csv
+from starmart.loading.parquet_load import screen_parquet
+from starmart.loading.screening import LINE_FORMAT, FileFormat
 from starmart.quality.diagnostics import row_counts
-from starmart.runtime import summary_frame
+from starmart.runtime import concurrently, summary_frame
 from starmart.schemas import FACT, STAR_SCHEMAS, STAR_TABLES, STRING_LIMITS
 from starmart.sources import storage
-from starmart.sources.catalog import FACT_CLUSTERING, Warehouse
+from starmart.sources.catalog import FACT_CLUSTERING, Clustering, Layout, Warehouse
 from starmart.sources.stage import ANY_CSV, files_by_table
 
 
+def declare_star(
+    warehouse: Warehouse, string_limits: Mapping[str, int] | None = None, fact_clustering: Clustering | None = None
+) -> None:
+    """Create or replace the five typed tables and the load log, all empty."""
+    for table, schema in STAR_SCHEMAS.items():
+        warehouse.recreate(table, schema, Layout(string_limits, clustering=fact_clustering if table == FACT else None))
+    warehouse.recreate(LOAD_LOG, LOAD_LOG_SCHEMA)
+
+
 def load_star_from_csv(
     warehouse: Warehouse,
     stage: str,
@@ -22,46 +32,41 @@ def load_star_from_csv(
     on_error: OnError = "continue",
     file_format: FileFormat = LINE_FORMAT,
 ) -> DataFrame:
-    """Declare the five tables and the load log anew, and load the staged files that match ``pattern``.
+    """Declare the star anew and load the staged files that match ``pattern``.
 
     Returns per table its ``file_count``, ``status``, the rows ``loaded`` (counted in the table afterwards) and the
     lines ``rejected``.
     """
-    spark = warehouse.spark
-    files = files_by_table(spark, stage, pattern=pattern)
-    for table, schema in {**STAR_SCHEMAS, LOAD_LOG: LOAD_LOG_SCHEMA}.items():
-        warehouse.recreate(table, schema)
-    results = load_csv(warehouse, files, on_error, partial(screen_files, file_format=file_format))
-    loaded = dict(row_counts(warehouse.read_star()).collect())
-    return summary_frame(
-        spark,
-        (
-            (table, result.file_count, "aborted" if result.aborted else "loaded", loaded[table], result.rejected)
-            for table, result in results.items()
-        ),
-        "table_name string, file_count bigint, status string, loaded bigint, rejected bigint",
+    files = files_by_table(warehouse.spark, stage, pattern=pattern)
+    declare_star(warehouse)
+    results = load_csv(warehouse, files, on_error, file_format)
+    loaded = _table_sizes(warehouse)
+    summary = (
+        (table, len(files[table]), "aborted" if result.aborted else "loaded", loaded[table], result.rejected)
+        for table, result in results.items()
     )
+    columns = "table_name string, file_count bigint, status string, loaded bigint, rejected bigint"
+    return summary_frame(warehouse.spark, summary, columns)
 
 
 def load_star_from_parquet(warehouse: Warehouse, star_root: str) -> DataFrame:
-    """Declare the five tables anew, with bounded strings and the fact clustered by customer, and load a stored star.
+    """Declare the star anew, with bounded strings and the fact clustered by customer, and load a stored star.
 
-    Returns per table the rows ``loaded`` (counted in the table afterwards) and ``rejected`` for an overlong value.
+    A missing folder or column fails the job before the warehouse is touched. Returns per table the rows ``loaded``
+    (counted in the table afterwards) and ``rejected`` for an overlong value.
     """
     spark = warehouse.spark
-    folders = {table: storage.join(star_root, table) for table in STAR_TABLES}
-    for folder in folders.values():
-        if not storage.exists(spark, folder):
-            raise FileNotFoundError(folder)
-    for table, schema in STAR_SCHEMAS.items():
-        clustering = FACT_CLUSTERING if table == FACT else None
-        warehouse.recreate(table, schema, string_limits=STRING_LIMITS, clustering=clustering)
-    rejected = {}
 
-    def load(table: str) -> None:
-        rejected[table] = load_parquet(warehouse, table, folders[table])
+    def screen(table: str) -> Screened:
+        return screen_parquet(spark, storage.join(star_root, table), STAR_SCHEMAS[table], STRING_LIMITS)
 
-    dimensions_first(spark, load, STAR_TABLES)
-    loaded = dict(row_counts(warehouse.read_star()).collect())
-    summary = ((table, loaded[table], rejected[table]) for table in STAR_TABLES)
+    screened = dict(zip(STAR_TABLES, concurrently(spark, screen, STAR_TABLES)))
+    declare_star(warehouse, STRING_LIMITS, FACT_CLUSTERING)
+    results = append_screened(warehouse, screened)
+    loaded = _table_sizes(warehouse)
+    summary = ((table, loaded[table], result.rejected) for table, result in results.items())
     return summary_frame(spark, summary, "table_name string, loaded bigint, rejected bigint")
+
+
+def _table_sizes(warehouse: Warehouse) -> dict[str, int]:
+    return dict(row_counts(warehouse.read_star()).collect())

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.operators.joins import spread_join
-from starmart.runtime import materialize, materialize_columnar
+from starmart.runtime import materialize
 
 _ITERATIONS_PER_CHECKPOINT = 5
 
@@ -25,7 +25,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     graph = materialize(_simple(edges))
     steps = []
     for seed in count():
-        leaders = materialize(_leaders(graph, seed))
+        leaders = _leaders(graph, seed)
         steps.append(leaders)
         graph = materialize(_simple(_rename(_rename(graph, "a", leaders), "b", leaders)))
         if graph.isEmpty():
@@ -42,7 +42,7 @@ def weighted_pagerank(edges: DataFrame, iterations: int = 20, damping: float = 0
     nodes = materialize(arcs.groupBy("node").agg(F.count("*").alias("degree"), F.sum("weight").alias("strength")))
     even_share = 1 / max(nodes.count(), 1)
     flow = (F.col("weight") / F.col("strength")).alias("flow")
-    flows = materialize_columnar(spread_join(arcs, nodes, "node").select("node", "neighbour", flow))
+    flows = materialize(spread_join(arcs, nodes, "node").select("node", "neighbour", flow))
 
     received = F.sum(F.col("score") * F.col("flow"))
     updated = [F.count("*").alias("degree"), (received * damping + (1 - damping) * even_share).alias("score")]

@@ -1,8 +1,7 @@
 """Equi-joins that tolerate hot keys."""
 
 from collections.abc import Sequence
-from functools import reduce
-from operator import and_
+from zlib import crc32
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,16 +13,19 @@ def spread_join(
     """An inner, left, semi or anti join whose hot keys Spark splits over many tasks.
 
     Adaptive execution splits an oversized join partition only if both inputs come straight from a shuffle and
-    nothing downstream relies on the join's partitioning. A dimension that was just deduplicated on the key, or a
-    later aggregate on it, rules that out, and one task gets the whole hot key. Matching on the key's hash as
-    well changes no result but gives the join shuffles of its own, so the split is always possible. A side that
+    nothing downstream relies on the join's partitioning. A dimension that was just deduplicated on the key, a later
+    aggregate on it or a second join on it rules that out, and one task gets the whole hot key.
+
+    Matching on a hash of the key as well changes no result but gives the join shuffles of its own, so the split is
+    always possible. The hash is seeded by the joined columns, which keeps two joins on one key apart. A side that
     Spark measures as small is still broadcast.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    partners = [f"_right_{key}" for key in keys]
-    matches = [
+    partners = {key: f"_right_{key}" for key in keys}
+    seed = F.lit(crc32(",".join(left.columns + right.columns).encode()))
+    conditions = [
         F.col(key).eqNullSafe(F.col(partner)) if null_safe else F.col(key) == F.col(partner)
-        for key, partner in zip(keys, partners)
+        for key, partner in partners.items()
     ]
-    condition = reduce(and_, matches) & (F.hash(*keys) == F.hash(*partners))
-    return left.join(right.withColumnsRenamed(dict(zip(keys, partners))), condition, how).drop(*partners)
+    conditions.append(F.hash(seed, *keys) == F.hash(seed, *partners.values()))
+    return left.join(right.withColumnsRenamed(partners), conditions, how).drop(*partners.values())

@@ -2,10 +2,15 @@
 
 A window puts each group into one task, and a window without keys puts the whole table there. Here the rows are
 range-partitioned into even *slices* instead, so a hot group is cut into many. Windows run inside each slice, and
-one summary row per slice of a cut group carries what the other slices need to know.
+one summary row per slice of a cut group carries what its other slices need to know::
+
+    sales = OrderedGroups.of(rows, keys=["seller_id"], order_by=["sold_at", "order_id"])
+    sales.with_columns(so_far=RunningSum(F.col("revenue"))).rows
 """
 
-from collections.abc import Mapping, Sequence
+from abc import ABC, abstractmethod
+from collections import Counter
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -20,6 +25,78 @@ _SO_FAR = (Window.unboundedPreceding, Window.currentRow)
 _ALL = (Window.unboundedPreceding, Window.unboundedFollowing)
 
 
+class Measure(ABC):
+    """A window function of ``value`` that can be computed slice by slice."""
+
+    def __init__(self, value: Column):
+        self.value = value
+
+    @abstractmethod
+    def summary(self, position: Column) -> Column:
+        """Aggregate: what other slices need to know of one slice, whose rows are ordered by ``position``."""
+
+    @abstractmethod
+    def carry(self, summary: Column, slices: WindowSpec) -> Column:
+        """What one slice takes from the summaries of its group's ordered ``slices``."""
+
+    @abstractmethod
+    def finish(self, carried: Column, rows: WindowSpec) -> Column:
+        """The result, from the ordered ``rows`` of one slice. ``carried`` is null if the group wasn't cut."""
+
+
+class RunningSum(Measure):
+    """The sum of a non-null value over the group's rows up to and including this one."""
+
+    def summary(self, position: Column) -> Column:
+        return F.sum(self.value)
+
+    def carry(self, summary: Column, slices: WindowSpec) -> Column:
+        return F.sum(summary).over(slices.rowsBetween(*_EARLIER))
+
+    def finish(self, carried: Column, rows: WindowSpec) -> Column:
+        return F.coalesce(carried, F.lit(0)) + F.sum(self.value).over(rows.rowsBetween(*_SO_FAR))
+
+
+class GroupSum(Measure):
+    """The sum of a non-null value over the whole group."""
+
+    def summary(self, position: Column) -> Column:
+        return F.sum(self.value)
+
+    def carry(self, summary: Column, slices: WindowSpec) -> Column:
+        return F.sum(summary).over(slices.rowsBetween(*_ALL))
+
+    def finish(self, carried: Column, rows: WindowSpec) -> Column:
+        return F.coalesce(carried, F.sum(self.value).over(rows.rowsBetween(*_ALL)))
+
+
+class Previous(Measure):
+    """The last non-null value among the group's earlier rows."""
+
+    def summary(self, position: Column) -> Column:
+        return F.max_by(self.value, F.when(self.value.isNotNull(), position))
+
+    def carry(self, summary: Column, slices: WindowSpec) -> Column:
+        return F.last(summary, ignorenulls=True).over(slices.rowsBetween(*_EARLIER))
+
+    def finish(self, carried: Column, rows: WindowSpec) -> Column:
+        return F.coalesce(F.last(self.value, ignorenulls=True).over(rows.rowsBetween(*_EARLIER)), carried)
+
+
+class Next(Measure):
+    """The value of the group's next row, null on its last."""
+
+    def summary(self, position: Column) -> Column:
+        return F.min_by(self.value, position)
+
+    def carry(self, summary: Column, slices: WindowSpec) -> Column:
+        return F.lead(summary).over(slices)
+
+    def finish(self, carried: Column, rows: WindowSpec) -> Column:
+        has_next = F.lead(F.lit(True)).over(rows)
+        return F.when(has_next, F.lead(self.value).over(rows)).otherwise(carried)
+
+
 @dataclass(frozen=True)
 class OrderedGroups:
     """Rows grouped by ``keys`` and ordered by ``order_by``, ascending with nulls first. Null is a key like any."""
@@ -27,18 +104,21 @@ class OrderedGroups:
     sliced: DataFrame
     keys: tuple[str, ...]
     order_by: tuple[str, ...]
-    border_groups: tuple[int, ...]
+    cut_groups: tuple[int, ...]
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> "OrderedGroups":
         """Slice ``rows``. Ties stay in one slice, so ``order_by`` should tell the rows of a group apart.
 
         Range bounds are sampled anew on every execution, so the slices are stored before anything relies on them.
-        Only a group that opens a slice can have been cut, which makes at most one border group per slice.
+        A cut group stands at an end of several slices, so two hashes per slice are enough to find them all.
         """
         sliced = materialize(rows.repartitionByRange(*keys, *order_by).withColumn(_SLICE, F.spark_partition_id()))
-        openers = sliced.where(F.col(_SLICE) > 0).groupBy(_SLICE).agg(F.xxhash64(F.min(_group(keys))).alias("group"))
-        return cls(sliced, tuple(keys), tuple(order_by), tuple({opener.group for opener in openers.collect()}))
+        group = _group(keys)
+        ends = sliced.groupBy(_SLICE).agg(F.xxhash64(F.min(group)), F.xxhash64(F.max(group))).drop(_SLICE)
+        slices_per_group = Counter(end for both in ends.collect() for end in set(both))
+        cut_groups = tuple(end for end, slices in slices_per_group.items() if slices > 1)
+        return cls(sliced, tuple(keys), tuple(order_by), cut_groups)
 
     @property
     def rows(self) -> DataFrame:
@@ -49,62 +129,27 @@ class OrderedGroups:
         """Keep some rows. Later steps see only these."""
         return replace(self, sliced=self.sliced.where(condition))
 
-    def with_running_sums(self, **values: Column) -> "OrderedGroups":
-        """For each non-null value add ``<name>``, its sum through this row, and ``<name>_total``, its group's sum."""
-        frames = {name: (value, _SO_FAR, _EARLIER) for name, value in values.items()}
-        frames |= {f"{name}_total": (value, _ALL, _ALL) for name, value in values.items()}
-        summaries, carries, columns = {}, {}, {}
-        for name, (value, within, across) in frames.items():
-            summaries[name] = F.sum(value)
-            carries[name] = F.sum(name).over(self._slices.rowsBetween(*across))
-            local, carried = F.sum(value).over(self._within_slice.rowsBetween(*within)), self._carried(name)
-            columns[name] = F.coalesce(carried if across == _ALL else carried + local, local)
-        return self._add(columns, summaries, carries)
-
-    def with_previous(self, name: str, value: Column) -> "OrderedGroups":
-        """Add the last non-null ``value`` among the group's earlier rows."""
-        local = F.last(value, ignorenulls=True).over(self._within_slice.rowsBetween(*_EARLIER))
-        return self._add(
-            {name: F.coalesce(local, self._carried(name))},
-            summaries={name: F.max_by(value, F.when(value.isNotNull(), F.struct(*self.order_by)))},
-            carries={name: F.last(name, ignorenulls=True).over(self._slices.rowsBetween(*_EARLIER))},
-        )
-
-    def with_next(self, name: str, value: Column) -> "OrderedGroups":
-        """Add the ``value`` of the group's next row, null on its last."""
-        has_next = F.lead(F.lit(True)).over(self._within_slice)
-        return self._add(
-            {name: F.when(has_next, F.lead(value).over(self._within_slice)).otherwise(self._carried(name))},
-            summaries={name: F.min_by(value, F.struct(*self.order_by))},
-            carries={name: F.lead(name).over(self._slices)},
-        )
-
-    @property
-    def _within_slice(self) -> WindowSpec:
-        return Window.partitionBy(_SLICE, *self.keys).orderBy(*self.order_by)
-
-    @property
-    def _slices(self) -> WindowSpec:
-        return Window.partitionBy(*self.keys).orderBy(_SLICE)
-
-    def _carried(self, name: str) -> Column:
-        return F.col(f"_carried_{name}") if self.border_groups else F.lit(None)
-
-    def _add(
-        self, columns: Mapping[str, Column], summaries: Mapping[str, Column], carries: Mapping[str, Column]
-    ) -> "OrderedGroups":
-        if not self.border_groups:
-            return replace(self, sliced=self.sliced.withColumns(dict(columns)))
-        place = [*self.keys, _SLICE]
-        carried = (
-            self.sliced.where(F.xxhash64(_group(self.keys)).isin(*self.border_groups))
-            .groupBy(*place)
-            .agg(*(summary.alias(name) for name, summary in summaries.items()))
-            .select(*place, *(carry.alias(f"_carried_{name}") for name, carry in carries.items()))
+    def with_columns(self, **measures: Measure) -> "OrderedGroups":
+        """Add one new column per measure."""
+        if self.cut_groups:
+            # Only a slice's first and last group can be cut: two rows per slice, whatever the table's size.
+            carried = F.broadcast(self._carries(measures))
+            rows = spread_join(self.sliced, carried, [*self.keys, _SLICE], "left", null_safe=True)
+        else:
+            rows = self.sliced.withColumns(dict.fromkeys(measures, F.lit(None)))
+        in_slice = Window.partitionBy(*self.keys, _SLICE).orderBy(*self.order_by)
+        results = {name: measure.finish(F.col(name), in_slice) for name, measure in measures.items()}
+        return replace(self, sliced=rows.withColumns(results))
+
+    def _carries(self, measures: dict[str, Measure]) -> DataFrame:
+        position = F.struct(*self.order_by)
+        slices = Window.partitionBy(*self.keys).orderBy(_SLICE)
+        return (
+            self.sliced.where(F.xxhash64(_group(self.keys)).isin(*self.cut_groups))
+            .groupBy(*self.keys, _SLICE)
+            .agg(*(measure.summary(position).alias(name) for name, measure in measures.items()))
+            .withColumns({name: measure.carry(F.col(name), slices) for name, measure in measures.items()})
         )
-        # Only a slice's first and last group can be border groups: two rows per slice, whatever the table's size.
-        joined = spread_join(self.sliced, F.broadcast(carried), place, "left", null_safe=True)
-        return replace(self, sliced=joined.withColumns(dict(columns)).drop(*(f"_carried_{name}" for name in carries)))
 
 
 def _group(keys: Sequence[str]) -> Column:

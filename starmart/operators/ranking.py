@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmart.operators.ordered import OrderedGroups
+from starmart.operators.ordered import GroupSum, OrderedGroups, RunningSum
 from starmart.runtime import materialize
 
 
@@ -23,6 +23,7 @@ def top_with_rank(rows: DataFrame, measure: Column, tie_break: str, eligible: Co
         .groupBy("_measure")
         .agg((F.count_if(F.col("_rival") > F.col("_measure")) + 1).alias("rank"))
     )
+    # There is one rank per distinct measure among the leaders, so at most k.
     return leaders.join(F.broadcast(ranks), "_measure").drop("_measure").orderBy("rank", tie_break).limit(k)
 
 
@@ -32,9 +33,9 @@ def value_positions(rows: DataFrame, keys: Sequence[str], value: str) -> DataFra
     It fills the places after ``below`` up to and including ``through``, of ``total`` places.
     """
     counts = rows.where(F.col(value).isNotNull()).groupBy(*keys, value).count()
-    running = OrderedGroups.of(counts, keys, [value]).with_running_sums(through=F.col("count")).rows
-    below = F.col("through") - F.col("count")
-    return running.select(*keys, value, below.alias("below"), "through", F.col("through_total").alias("total"))
+    copies = F.col("count")
+    placed = OrderedGroups.of(counts, keys, [value]).with_columns(through=RunningSum(copies), total=GroupSum(copies))
+    return placed.rows.select(*keys, value, (F.col("through") - copies).alias("below"), "through", "total")
 
 
 def exact_median(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.operators.ordered import OrderedGroups
+from starmart.operators.ordered import GroupSum, OrderedGroups, RunningSum
 
 
 def stratified_sample(rows: DataFrame, stratum: str, unique_key: str, one_in: int, seed: int = 0) -> DataFrame:
@@ -13,6 +13,6 @@ def stratified_sample(rows: DataFrame, stratum: str, unique_key: str, one_in: in
     partitioning, and a retried task draws the same rows.
     """
     drawn = rows.withColumn("_draw", F.xxhash64(F.lit(seed), unique_key))
-    numbered = OrderedGroups.of(drawn, [stratum], ["_draw", unique_key]).with_running_sums(_place=F.lit(1)).rows
-    within_quota = (F.col("_place") - 1) * one_in < F.col("_place_total")
-    return numbered.where(within_quota).select(*rows.columns, F.col("_place_total").alias("stratum_size"))
+    strata = OrderedGroups.of(drawn, [stratum], ["_draw", unique_key])
+    numbered = strata.with_columns(_place=RunningSum(F.lit(1)), stratum_size=GroupSum(F.lit(1))).rows
+    return numbered.where((F.col("_place") - 1) * one_in < F.col("stratum_size")).drop("_draw", "_place")

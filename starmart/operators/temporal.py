@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.operators.ordered import OrderedGroups
+from starmart.operators.ordered import Next, OrderedGroups, Previous, RunningSum
 from starmart.operators.selection import union_all
 
 
@@ -18,10 +18,9 @@ def version_history(states: DataFrame, key: str, since: str, tracked: Sequence[s
     values = F.struct(*tracked)
     versions = (
         OrderedGroups.of(states, [key], [since])
-        .with_previous("_before", values)
+        .with_columns(_before=Previous(values))
         .where(~values.eqNullSafe(F.col("_before")))
-        .with_running_sums(version=F.lit(1))
-        .with_next("valid_to", F.col(since))
+        .with_columns(version=RunningSum(F.lit(1)), valid_to=Next(F.col(since)))
     )
     return versions.rows.select(
         key,
@@ -44,5 +43,5 @@ def as_of_join(events: DataFrame, versions: DataFrame, key: str, at: str, since:
     # A version has no spread value and nulls sort first, so a change applies to an event of the same moment.
     probes = events.dropna(subset=[key, at]).withColumn("_spread", F.xxhash64(*events.columns))
     timeline = OrderedGroups.of(union_all([probes, changes]), [key], [at, "_spread"])
-    matched = timeline.with_previous("_valid", F.col("_version")).rows
+    matched = timeline.with_columns(_valid=Previous(F.col("_version"))).rows
     return matched.where(F.col("_version").isNull() & F.col("_valid").isNotNull()).select(*events.columns, "_valid.*")

@@ -1,15 +1,13 @@
 """The warehouse build: eight raw CSV extracts in, five Parquet tables out."""
 
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from starmart.model.star import StarModel
+from starmart.plans.extracts import STANDARD_LAYOUT, ExtractLayout, fingerprint, open_extracts
 from starmart.runtime import concurrently, summary_frame
-from starmart.schemas import BUILD_SOURCES, STAR_TABLES
+from starmart.schemas import STAR_TABLES
 from starmart.sources import storage
-from starmart.sources.csv_files import read_csv
 from starmart.sources.parquet import star_table
 
 
@@ -19,21 +17,15 @@ def build_warehouse(
     output_root: str,
     tables: Sequence[str] = STAR_TABLES,
     resume: bool = False,
-    file_names: Mapping[str, str] | None = None,
-    single_line: Collection[str] = (),
+    layout: ExtractLayout = STANDARD_LAYOUT,
 ) -> DataFrame:
     """Build the star under ``output_root``, replacing earlier output, and return ``(table_name, row_count)``.
 
-    Each extract is the file or folder of its name under ``input_root``, unless ``file_names`` gives it another.
-    Extracts named in ``single_line`` promise no line break inside a field, which lets Spark split their files.
-
     A finished table is stamped with a fingerprint of the input files. With ``resume``, a table that bears the
     stamp of the present input is kept; a half-written one, or one built from other input, is written anew.
     """
-    paths = {name: storage.join(input_root, (file_names or {}).get(name, name)) for name in BUILD_SOURCES}
-    stamp = f"_BUILT_FROM_{_fingerprint(spark, paths.values())}"
-    extracts = concurrently(spark, lambda name: read_csv(spark, paths[name], multiline=name not in single_line), paths)
-    model = StarModel(dict(zip(paths, extracts)).__getitem__)
+    stamp = f"_BUILT_FROM_{fingerprint(spark, input_root, layout)}"
+    model = open_extracts(spark, input_root, layout)
 
     def build(name: str) -> tuple[str, int]:
         table = star_table(spark, output_root, name)
@@ -45,10 +37,3 @@ def build_warehouse(
         return name, written
 
     return summary_frame(spark, concurrently(spark, build, tables), "table_name string, row_count bigint")
-
-
-def _fingerprint(spark: SparkSession, paths: Collection[str]) -> str:
-    """A digest of the names, sizes and modification times of the input files."""
-    reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
-    files = reader.load([storage.literal_path(path) for path in paths])
-    return files.agg(F.hex(F.bit_xor(F.xxhash64("path", "length", "modificationTime")))).first()[0]

@@ -6,6 +6,7 @@ from starmart.loading.screening import EXPORT_FORMAT
 from starmart.loading.star_load import load_star_from_csv
 from starmart.plans.build import build_warehouse
 from starmart.plans.export import export_all
+from starmart.plans.extracts import STANDARD_LAYOUT, ExtractLayout
 from starmart.reports.business import revenue_check
 from starmart.schemas import FACT
 from starmart.sources.catalog import Warehouse
@@ -15,14 +16,16 @@ class IncompleteLoadError(RuntimeError):
     """Rows that were built did not reach the warehouse."""
 
 
-def build_and_load(warehouse: Warehouse, input_root: str, star_root: str, stage: str) -> DataFrame:
+def build_and_load(
+    warehouse: Warehouse, input_root: str, star_root: str, stage: str, layout: ExtractLayout = STANDARD_LAYOUT
+) -> DataFrame:
     """Build the star, export it to the stage, load it, and return the revenue check of the loaded tables.
 
     Raises :class:`IncompleteLoadError` unless every table arrives with as many rows as were built. A failed export
     stops the job before the warehouse is touched.
     """
     spark = warehouse.spark
-    built = dict(build_warehouse(spark, input_root, star_root).collect())
+    built = dict(build_warehouse(spark, input_root, star_root, layout=layout).collect())
     failures = {row.table_name: row.error for row in export_all(spark, star_root, stage).collect() if row.error}
     if failures:
         raise IncompleteLoadError(f"tables could not be exported: {failures}")

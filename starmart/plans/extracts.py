@@ -1,12 +1,56 @@
-"""Order extracts whose columns changed over the years."""
+"""The raw CSV extracts under an input root."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Mapping, Sequence
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starmart.model.cleaning import clean_orders
-from starmart.schemas import RAW_SCHEMAS
-from starmart.sources.csv_files import read_csv_by_header
+from starmart.model.star import StarModel
+from starmart.runtime import concurrently
+from starmart.schemas import BUILD_SOURCES, RAW_SCHEMAS
+from starmart.sources import storage
+from starmart.sources.csv_files import read_csv, read_csv_by_header
+
+
+@dataclass(frozen=True)
+class ExtractLayout:
+    """Each extract is the file or folder of its own name, unless ``file_names`` gives it another.
+
+    Extracts named in ``single_line`` promise no line break inside a field, which lets Spark split their files.
+    """
+
+    file_names: Mapping[str, str] = field(default_factory=dict)
+    single_line: Collection[str] = ()
+
+    def __post_init__(self) -> None:
+        if unknown := sorted({*self.file_names, *self.single_line} - set(BUILD_SOURCES)):
+            raise ValueError(f"{unknown} are not among the extracts {BUILD_SOURCES}")
+
+    def path(self, root: str, name: str) -> str:
+        """Where one extract lies."""
+        return storage.join(root, self.file_names.get(name, name))
+
+
+STANDARD_LAYOUT = ExtractLayout()
+
+
+def open_extracts(spark: SparkSession, root: str, layout: ExtractLayout = STANDARD_LAYOUT) -> StarModel:
+    """The model over the eight extracts, read as text. A missing extract fails here, before anything is written."""
+
+    def read(name: str) -> DataFrame:
+        return read_csv(spark, layout.path(root, name), multiline=name not in layout.single_line)
+
+    extracts = dict(zip(BUILD_SOURCES, concurrently(spark, read, BUILD_SOURCES)))
+    return StarModel(extracts.__getitem__)
+
+
+def fingerprint(spark: SparkSession, root: str, layout: ExtractLayout = STANDARD_LAYOUT) -> str:
+    """A digest of the names, sizes and modification times of the extracts' files. No content is read."""
+    reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
+    files = reader.load([storage.literal_path(layout.path(root, name)) for name in BUILD_SOURCES])
+    return files.agg(F.hex(F.bit_xor(F.xxhash64("path", "length", "modificationTime")))).first()[0]
 
 
 def read_order_extracts(spark: SparkSession, folder: str, optional_columns: Sequence[str] = ()) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions.money import money_sum
@@ -11,6 +11,7 @@ from starmart.reports.business import REPORTS, run_report
 from starmart.runtime import concurrently
 from starmart.schemas import FACT
 from starmart.sources import storage
+from starmart.sources.parquet import read_star
 
 # The column of each report whose sum lets a recipient verify the delivery.
 CONTROL_COLUMNS = {
@@ -23,6 +24,11 @@ CONTROL_COLUMNS = {
 }
 
 
+def publish_stored_star(spark: SparkSession, star_root: str, output_root: str) -> DataFrame:
+    """:func:`publish_reports` for the star that a build left under ``star_root``."""
+    return publish_reports(read_star(spark, star_root), output_root)
+
+
 def publish_reports(star: Mapping[str, DataFrame], output_root: str) -> DataFrame:
     """Write each report as Parquet to the folder of its name, its rows in order through the sorted part files.
 

@@ -1,57 +1,35 @@
 """The file-to-file jobs, each run in scratch space on the source tables of a data folder."""
 
 import logging
-from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from starmart.functions.money import money_sum
+from starmart.analytics.sales import customer_activity
 from starmart.loading.parquet_load import load_parquet
-from starmart.loading.star_load import load_star_from_parquet
+from starmart.loading.screening import EXPORT_FORMAT
+from starmart.loading.star_load import load_star_from_csv, load_star_from_parquet
 from starmart.model.star import StarModel
 from starmart.plans.build import build_warehouse
 from starmart.plans.discovery import discover_sources
 from starmart.plans.end_to_end import build_and_load
-from starmart.plans.publish import publish_reports
+from starmart.plans.export import export_all
+from starmart.plans.publish import publish_stored_star
+from starmart.quality.contents import compare_contents
 from starmart.quality.diagnostics import key_census
 from starmart.reports.business import revenue_by_state
-from starmart.runtime import concurrently, scratch_folder
-from starmart.schemas import BUILD_SOURCES, FACT, RAW_SCHEMAS, STAR_SCHEMAS
+from starmart.runtime import scratch_folder
+from starmart.schemas import FACT, RAW_SCHEMAS, STAR_SCHEMAS
 from starmart.sources import storage
-from starmart.sources.catalog import FACT_CLUSTERING, Warehouse
+from starmart.sources.catalog import FACT_CLUSTERING, Layout, Warehouse
 from starmart.sources.csv_files import read_csv, write_csv
-from starmart.sources.datasets import read_source_as_stored
-from starmart.sources.parquet import ParquetTable, read_months, read_star, star_table, write_star
+from starmart.sources.parquet import read_months, read_star
+from starmart.workbench import csv_extracts, stored_star, stored_table
 
 logger = logging.getLogger(__name__)
 
 HOLIDAY_SEASON = ((2023, 11), (2024, 2))
 
 
-def csv_extracts(spark: SparkSession, data_dir: str, names: Sequence[str] = BUILD_SOURCES) -> str:
-    """A new scratch folder with the named source tables as header CSV, one folder each."""
-    root = scratch_folder(spark, "extracts")
-    concurrently(
-        spark, lambda name: write_csv(read_source_as_stored(spark, data_dir, name), storage.join(root, name)), names
-    )
-    return root
-
-
-def stored_star(spark: SparkSession, data_dir: str) -> str:
-    """A new scratch folder with the five star tables as Parquet."""
-    root = scratch_folder(spark, "star")
-    write_star(spark, root, StarModel.open(spark, data_dir).tables())
-    return root
-
-
-def stored_fact(spark: SparkSession, data_dir: str) -> ParquetTable:
-    """The fact in year and month folders in scratch space."""
-    table = star_table(spark, scratch_folder(spark, "star"), FACT)
-    table.overwrite(StarModel.open(spark, data_dir).fact_orders)
-    return table
-
-
 def csv_scan_multiline(spark: SparkSession, data_dir: str) -> DataFrame:
     """The reviews as read from CSV, their comments intact through commas, quotes and line breaks."""
     return read_csv(spark, storage.join(csv_extracts(spark, data_dir, ["raw_reviews"]), "raw_reviews"))
@@ -77,22 +55,20 @@ def warehouse_build_restart(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def parquet_overwrite(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored product dimension after writing it twice to one folder: a rerun replaces and adds nothing."""
-    products = StarModel.open(spark, data_dir).dim_product
-    table = star_table(spark, scratch_folder(spark, "star"), "dim_product")
-    for _ in range(2):
-        table.overwrite(products)
+    table = stored_table(spark, data_dir, "dim_product")
+    table.overwrite(StarModel.open(spark, data_dir).dim_product)
     return table.read()
 
 
 def parquet_scan_pruned(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored fact's rows of November 2023 to February 2024, read from those four folders alone."""
-    return read_months(stored_fact(spark, data_dir), *HOLIDAY_SEASON)
+    return read_months(stored_table(spark, data_dir, FACT), *HOLIDAY_SEASON)
 
 
 def csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored fact exported to CSV and read back with its types."""
     export = storage.join(scratch_folder(spark, "export"), FACT)
-    write_csv(stored_fact(spark, data_dir).read(), export)
+    write_csv(stored_table(spark, data_dir, FACT).read(), export)
     return read_csv(spark, export, STAR_SCHEMAS[FACT])
 
 
@@ -100,7 +76,7 @@ def parquet_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """A declared fact table after appending the stored fact, year and month recovered from the folder names."""
     warehouse = Warehouse.scratch(spark)
     warehouse.declare(FACT, STAR_SCHEMAS[FACT])
-    load_parquet(warehouse, FACT, stored_fact(spark, data_dir).path)
+    load_parquet(warehouse, {FACT: stored_table(spark, data_dir, FACT).path})
     return warehouse.read(FACT)
 
 
@@ -116,28 +92,25 @@ def warehouse_load_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
 def clustered_layout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's rows, orders, spend and active period, from a fact table clustered by customer."""
     warehouse = Warehouse.scratch(spark)
-    warehouse.declare(FACT, STAR_SCHEMAS[FACT], clustering=FACT_CLUSTERING)
+    warehouse.declare(FACT, STAR_SCHEMAS[FACT], Layout(clustering=FACT_CLUSTERING))
     warehouse.append(FACT, StarModel.open(spark, data_dir).fact_orders)
-    month = F.col("year") * 100 + F.col("month")
-    return (
-        warehouse.read_clustered(FACT)
-        .groupBy("customer_id")
-        .agg(
-            F.count("*").alias("row_count"),
-            F.count_distinct("order_id").alias("order_count"),
-            money_sum("total_value").alias("total_spend"),
-            F.min(month).alias("first_month"),
-            F.max(month).alias("last_month"),
-        )
-    )
+    return customer_activity(warehouse.read_clustered(FACT))
 
 
 def report_pack(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the star once and publish all six reports from it; rows and a control total per report."""
-    return publish_reports(read_star(spark, stored_star(spark, data_dir)), scratch_folder(spark, "reports"))
+    return publish_stored_star(spark, stored_star(spark, data_dir), scratch_folder(spark, "reports"))
 
 
 def raw_to_revenue_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """CSV extracts through build, export and load; the rounded revenue by state of the loaded warehouse."""
     star_root, stage = scratch_folder(spark, "star"), scratch_folder(spark, "stage")
     return build_and_load(Warehouse.scratch(spark), csv_extracts(spark, data_dir), star_root, stage)
+
+
+def load_content_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each column of the stored star arrives value for value after a CSV export and load."""
+    star_root, stage, warehouse = stored_star(spark, data_dir), scratch_folder(spark, "stage"), Warehouse.scratch(spark)
+    export_all(spark, star_root, stage)
+    load_star_from_csv(warehouse, stage, file_format=EXPORT_FORMAT)
+    return compare_contents(read_star(spark, star_root), warehouse.read_star())

@@ -1,17 +1,18 @@
-"""Accounting for the raw rows: what the build loses, and which orders weren't paid as billed."""
+"""Accounting for the raw rows: what the build loses or counts twice, and which orders weren't paid as billed."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.functions.money import comparable, money_sum
+from starmart.functions.dates import month_columns
+from starmart.functions.money import comparable, money_sum, money_total
 from starmart.model import cleaning
 from starmart.model.fact import payments_per_order
 from starmart.model.star import StarModel
 from starmart.operators.joins import spread_join
 from starmart.operators.selection import union_all
 from starmart.quality.diagnostics import reconcile_counts, row_counts
-from starmart.runtime import concurrently, materialize, materialize_columnar
-from starmart.schemas import FACT
+from starmart.runtime import concurrently, materialize
+from starmart.schemas import FACT, MONTH_COLUMNS
 from starmart.sources import storage
 
 USED = "used"
@@ -29,23 +30,25 @@ def audit_dropped_rows(model: StarModel, quarantine: str) -> DataFrame:
     """Count every raw order, item, payment and review row as used in the fact or as lost, and why.
 
     The lost rows replace the folders ``<quarantine>/<extract>``, unchanged and with their ``outcome``. Returns
-    ``(table_name, outcome, row_count)``. Rows are matched with the fact's order ids, so the fact is never built.
+    ``(table_name, outcome, row_count)``. The fact is never built: only order ids are shuffled, to find those that
+    lack an order or an item, and the raw rows are matched with these few.
     """
-    order_ids = model.orders.select("order_id").distinct().join(model.items.select("order_id").distinct(), "order_id")
-    in_fact = materialize_columnar(order_ids).withColumn("_in_fact", F.lit(True))
-    spark = in_fact.sparkSession
+    stranded = materialize(_stranded_order_ids(model)).withColumn("_stranded", F.lit(True))
+    spark = stranded.sparkSession
 
     def audit(table: str) -> DataFrame:
         is_clean, unclean, unmatched = _LOSSES[table]
         raw, path = model.raw(table), storage.join(quarantine, table)
-        outcome = F.when(is_clean(), F.when(F.col("_in_fact"), USED).otherwise(unmatched)).otherwise(unclean)
-        judged = spread_join(raw, in_fact, "order_id", "left").withColumn("outcome", outcome).drop("_in_fact")
+        is_stranded = F.col("order_id").isNull() | F.col("_stranded")
+        outcome = F.when(is_clean(), F.when(is_stranded, unmatched).otherwise(USED)).otherwise(unclean)
+        judged = spread_join(raw, stranded, "order_id", "left").withColumn("outcome", outcome).drop("_stranded")
         judged.where(F.col("outcome") != USED).write.mode("overwrite").parquet(path)
 
         # Every raw row starts as used, and each quarantined row moves one count from there to its outcome.
         lost = spark.read.schema(judged.schema).parquet(storage.literal_path(path))
         moves = lost.select(F.explode(F.create_map("outcome", F.lit(1), F.lit(USED), F.lit(-1))))
-        return raw.select(F.lit(USED), F.lit(1)).union(moves).toDF("outcome", "n").withColumn("table_name", F.lit(table))
+        tallies = raw.select(F.lit(USED), F.lit(1)).union(moves).toDF("outcome", "n")
+        return tallies.withColumn("table_name", F.lit(table))
 
     counts = union_all(concurrently(spark, audit, _LOSSES)).groupBy("table_name", "outcome")
     return counts.agg(F.sum("n").alias("row_count")).where(F.col("row_count") > 0)
@@ -84,3 +87,36 @@ def payment_mismatches(items: DataFrame, payments: DataFrame) -> DataFrame:
         .withColumn("issue", issue)
         .where(F.col("issue").isNotNull())
     )
+
+
+def repeated_row_impact(items: DataFrame, orders: DataFrame) -> DataFrame:
+    """Per month, the fact rows and revenue that exist only because a cleaned order or item row is an exact repeat.
+
+    The fact keeps repeats, and a repeated order multiplies its items. Copies are counted first and multiplied
+    afterwards, so the check stays cheap even where they would make the fact explode.
+    """
+    distinct_items = items.groupBy(*items.columns).agg(F.count("*").alias("item_copies"))
+    distinct_orders = orders.groupBy(*orders.columns).agg(F.count("*").alias("order_copies"))
+    pairs = spread_join(distinct_items, distinct_orders, "order_id")
+    copies, value = F.col("item_copies") * F.col("order_copies"), F.col("price") + F.col("freight_value")
+    months = pairs.withColumns(month_columns("order_purchase_timestamp")).groupBy(*MONTH_COLUMNS)
+    return months.agg(
+        F.sum(copies).alias("fact_rows"),
+        F.sum(copies - 1).alias("repeated_rows"),
+        money_total(value * copies).alias("revenue"),
+        money_total(value * (copies - 1)).alias("repeated_revenue"),
+    )
+
+
+def _stranded_order_ids(model: StarModel) -> DataFrame:
+    """The order ids of clean rows that don't reach the fact, for want of an order or of an item."""
+    mentions = union_all(
+        [
+            model.orders.select("order_id", F.lit(True).alias("has_order")),
+            model.items.select("order_id", F.lit(True).alias("has_item")),
+            model.payments.select("order_id"),
+            model.reviews.select("order_id"),
+        ]
+    )
+    ids = mentions.groupBy("order_id").agg((F.bool_or("has_order") & F.bool_or("has_item")).alias("in_fact"))
+    return ids.where(F.col("in_fact").isNull()).select("order_id")

@@ -1,10 +1,11 @@
-"""The keys that the warehouse declares but, like most analytic stores, doesn't enforce."""
+"""The keys that extracts and warehouse tables should have, but that nothing enforces."""
 
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starmart.functions import quoted
 from starmart.operators.selection import union_all
 from starmart.schemas import DIMENSION_KEYS, FACT
 
@@ -48,3 +49,21 @@ def key_violations(star: Mapping[str, DataFrame]) -> DataFrame:
         )
     ]
     return keys.agg(F.array(*findings).alias("findings")).select(F.inline("findings"))
+
+
+def key_conflicts(rows: DataFrame, key: str) -> DataFrame:
+    """The non-null keys whose rows disagree, so that keeping one row per key discards information.
+
+    Returns ``key_value``, its ``row_count``, the number of different rows (``version_count``) and the
+    ``differing_columns``, separated by commas.
+    """
+    others = [name for name in rows.columns if name != key]
+    versions = rows.where(F.col(key).isNotNull()).groupBy(*map(quoted, rows.columns)).agg(F.count("*").alias("_copies"))
+    # A struct around each value makes null take part in the comparison.
+    differing = [F.when(F.min(F.struct(quoted(name))) != F.max(F.struct(quoted(name))), name) for name in others]
+    keys = versions.groupBy(F.col(key).alias("key_value")).agg(
+        F.sum("_copies").alias("row_count"),
+        F.count("*").alias("version_count"),
+        F.concat_ws(",", *differing).alias("differing_columns"),
+    )
+    return keys.where(F.col("version_count") > 1)

@@ -1,6 +1,6 @@
-"""What the raw columns hold, judged on every value."""
+"""What the columns of raw and loaded tables hold, judged on every value."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from starmart.functions import quoted
 from starmart.operators.selection import union_all
 from starmart.runtime import summary_frame
+from starmart.schemas import STAR_TABLES
+from starmart.sources.catalog import Warehouse
 
 
 def column_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -32,3 +34,24 @@ def column_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
     names = summary_frame(values.sparkSession, numbered, "column_no int, table_name string, column_name string")
     profiled = names.join(profiles, "column_no", "left").drop("column_no")
     return profiled.fillna(0, ["row_count", "null_count", "distinct_count"])
+
+
+def data_dictionary(warehouse: Warehouse, tables: Sequence[str] = STAR_TABLES) -> DataFrame:
+    """Every column as the catalog declares it, with its table's ``row_count`` and how many rows have it ``filled``."""
+
+    def describe(table: str) -> DataFrame:
+        rows, declared = warehouse.read(table), warehouse.details(table)
+        entries = [
+            F.struct(
+                F.lit(position).alias("position"),
+                F.lit(name).alias("column_name"),
+                F.lit(declared[name]).alias("data_type"),
+                F.count("*").alias("row_count"),
+                F.count(quoted(name)).alias("filled"),
+            )
+            for position, name in enumerate(rows.columns, start=1)
+        ]
+        summary = rows.agg(F.array(*entries).alias("entries"))
+        return summary.select(F.lit(table).alias("table_name"), F.inline("entries"))
+
+    return union_all(map(describe, tables))

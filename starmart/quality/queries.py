@@ -1,13 +1,16 @@
 """The checks, run on the source tables of a data folder and the star that they give."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from starmart.loading.queries import loaded_warehouse
+from starmart.model.fact import with_status
 from starmart.model.star import StarModel
+from starmart.operators.selection import union_all
 from starmart.quality import audit, diagnostics, integrity, profile
-from starmart.runtime import concurrently, materialize_columnar, scratch_folder
-from starmart.schemas import BUILD_SOURCES, FACT
-from starmart.sources.datasets import read_source_as_stored
+from starmart.runtime import concurrently, materialize, scratch_folder
+from starmart.schemas import BUILD_SOURCES, FACT, RAW_KEYS
+from starmart.sources.datasets import read_source, read_source_as_stored
+from starmart.workbench import loaded_warehouse
 
 
 def table_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,7 +56,7 @@ def customer_sample(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_diagnostics(spark: SparkSession, data_dir: str) -> DataFrame:
     """All counting checks in one result. The fact's keys are stored first, as several checks read them."""
     model = StarModel.open(spark, data_dir)
-    fact = materialize_columnar(model.sales.select("order_status", *diagnostics.FOREIGN_KEYS))
+    fact = materialize(model.sales.select("order_status", *diagnostics.FOREIGN_KEYS))
     return diagnostics.diagnose({**model.dimensions(), FACT: fact})
 
 
@@ -67,6 +70,25 @@ def key_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
     return integrity.key_violations(loaded_warehouse(spark, data_dir).read_star())
 
 
+def catalog_create(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Create and load a warehouse; every declared column with its type and how many rows fill it."""
+    return profile.data_dictionary(loaded_warehouse(spark, data_dir))
+
+
+def raw_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The orders, customers, sellers and products that the extracts describe in more than one way."""
+    return union_all(
+        integrity.key_conflicts(read_source(spark, data_dir, name), key).select(F.lit(name).alias("table_name"), "*")
+        for name, key in RAW_KEYS.items()
+    )
+
+
+def repeated_row_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each month's delivered revenue is counted more than once, because raw rows came twice."""
+    model = StarModel.open(spark, data_dir)
+    return audit.repeated_row_impact(model.items, with_status(model.orders))
+
+
 def build_drop_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """What becomes of every raw order, item, payment and review row; lost rows go to a scratch quarantine."""
     return audit.audit_dropped_rows(StarModel.open(spark, data_dir), scratch_folder(spark, "quarantine"))

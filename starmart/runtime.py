@@ -5,7 +5,7 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from contextvars import ContextVar
+from contextvars import ContextVar, copy_context
 from typing import TypeVar
 
 import pyarrow as pa
@@ -57,7 +57,7 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
 
 @contextmanager
 def scratch_scope() -> Iterator[None]:
-    """Remove the scratch folders that this thread makes inside the block at its end, as a long-running job must."""
+    """Remove the scratch folders made inside the block at its end, as a long-running job must."""
     made: list[storage.TemporaryFolder] = []
     token = _scoped_folders.set(made)
     try:
@@ -69,17 +69,16 @@ def scratch_scope() -> Iterator[None]:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into the shared folder, cutting their lineage. The result survives executor loss."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    """Compute ``rows`` once into a Parquet table in the shared folder. This cuts lineage and survives executor loss.
 
-
-def materialize_columnar(rows: DataFrame) -> DataFrame:
-    """Like :func:`materialize`, but as Parquet, for wide rows whose readers each need a few columns."""
+    A table is used instead of ``checkpoint()`` because Spark then plans with its real size. A checkpoint keeps the
+    estimate of the plan behind it, which multiplies with every join until an iterative job spends its time on
+    nothing but that arithmetic.
+    """
     spark = rows.sparkSession
-    path = storage.join(scratch_folder(spark, "rows"), "data")
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    folder = scratch_folder(spark, "rows")
+    rows.write.mode("append").parquet(folder)
+    return spark.read.schema(rows.schema).parquet(storage.literal_path(folder))
 
 
 def write_counted(rows: DataFrame, write: Callable[[DataFrame], None]) -> int:
@@ -95,10 +94,10 @@ def write_counted(rows: DataFrame, write: Callable[[DataFrame], None]) -> int:
 def concurrently(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """Run one Spark action per item at the same time, so that small tables don't leave the cluster idle.
 
-    Results come in the order of ``items``. The threads inherit the caller's job group and scheduler pool.
+    Results come in the order of ``items``. The threads inherit the caller's job group and scratch scope.
     """
     with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action), item) for item in items]
         return [future.result() for future in running]
 
 

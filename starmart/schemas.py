@@ -73,6 +73,14 @@ RAW_SCHEMAS = {
 # The extracts that the star is built from; geolocation only serves distance analysis.
 BUILD_SOURCES = tuple(name for name in RAW_SCHEMAS if name != "raw_geolocation")
 
+# The extracts that should hold one row per key.
+RAW_KEYS = {
+    "raw_orders": "order_id",
+    "raw_customers": "customer_id",
+    "raw_sellers": "seller_id",
+    "raw_products": "product_id",
+}
+
 SOURCE_SCHEMAS = {
     **RAW_SCHEMAS,
     "order_updates": extend(RAW_SCHEMAS["raw_orders"], update_id=LONG, changed_at=TIMESTAMP, is_deleted=BOOLEAN),

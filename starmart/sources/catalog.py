@@ -30,6 +30,16 @@ class Clustering:
     buckets: int | None = None
 
 
+@dataclass(frozen=True)
+class Layout:
+    """How a table is stored. Columns named in ``string_limits`` become ``VARCHAR(n)``."""
+
+    string_limits: Mapping[str, int] | None = None
+    partition_by: tuple[str, ...] = ()
+    clustering: Clustering | None = None
+
+
+PLAIN = Layout()
 FACT_CLUSTERING = Clustering("customer_id", MONTH_COLUMNS)
 
 
@@ -43,11 +53,8 @@ class Warehouse:
     @classmethod
     def create(cls, spark: SparkSession, database: str, location: str | None = None) -> "Warehouse":
         """Create the database if it is absent, in ``location`` or else in the session's warehouse folder."""
-        statement = f"CREATE DATABASE IF NOT EXISTS {quoted(database)}"
-        if location:
-            literal = storage.absolute(spark, location).replace("\\", "\\\\").replace("'", "\\'")
-            statement += f" LOCATION '{literal}'"
-        spark.sql(statement)
+        place = _location_clause(spark, location) if location else ""
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(database)}{place}")
         return cls(spark, database)
 
     @classmethod
@@ -59,40 +66,44 @@ class Warehouse:
         """Make this the session's current database, so that SQL can name its tables directly."""
         self.spark.catalog.setCurrentDatabase(quoted(self.database))
 
-    def declare(
-        self,
-        table: str,
-        schema: StructType,
-        string_limits: Mapping[str, int] | None = None,
-        partition_by: Sequence[str] = (),
-        clustering: Clustering | None = None,
-    ) -> None:
-        """Create an empty table unless it exists. Columns named in ``string_limits`` become ``VARCHAR(n)``."""
-        bounded = {name: f"varchar({limit})" for name, limit in (string_limits or {}).items()}
-        columns = (f"{quoted(field.name)} {bounded.get(field.name, field.dataType.simpleString())}" for field in schema)
-        statement = f"CREATE TABLE IF NOT EXISTS {self._name(table)} ({', '.join(columns)}) USING parquet"
-        if partition_by:
-            statement += f" PARTITIONED BY ({_column_list(partition_by)})"
-        if clustering:
-            buckets = clustering.buckets or int(self.spark.conf.get("spark.sql.shuffle.partitions"))
-            statement += f" CLUSTERED BY ({quoted(clustering.key)})"
-            statement += f" SORTED BY ({_column_list(clustering.sort_by)}) INTO {buckets} BUCKETS"
-        self.spark.sql(statement)
+    def declare(self, table: str, schema: StructType, layout: Layout = PLAIN) -> None:
+        """Create an empty table unless it exists.
 
-    def recreate(self, table: str, schema: StructType, **layout) -> None:
-        """Drop the table if it exists and :meth:`declare` it again, empty."""
+        A session without a metastore forgets its tables but leaves their files. Such a table is declared over its
+        files again, so that a later session goes on where the earlier one stopped. A clustered table is not, as its
+        files don't tell the number of buckets.
+        """
+        if self.has(table):
+            return
+        folder = storage.join(self.location(), table.lower())
+        left_behind = not layout.clustering and storage.exists(self.spark, folder)
+        self._create(table, schema, layout, folder if left_behind else None)
+        if left_behind and layout.partition_by:
+            self.spark.catalog.recoverPartitions(self._name(table))
+
+    def recreate(self, table: str, schema: StructType, layout: Layout = PLAIN) -> None:
+        """Drop the table if it exists and create it again, empty. Spark refuses a folder with files it doesn't own."""
         self.spark.sql(f"DROP TABLE IF EXISTS {self._name(table)}")
-        self.declare(table, schema, **layout)
+        self._create(table, schema, layout)
 
     def register_csv(self, table: str, folder: str, schema: StructType, options: Mapping[str, str]) -> None:
         """Declare, or declare anew, an external table over CSV files. The files stay when it is dropped."""
         self.spark.sql(f"DROP TABLE IF EXISTS {self._name(table)}")
-        self.spark.catalog.createTable(self._name(table), storage.absolute(self.spark, folder), "csv", schema, **options)
+        path = storage.absolute(self.spark, folder)
+        self.spark.catalog.createTable(self._name(table), path, "csv", schema, **options)
+
+    def location(self) -> str:
+        """The folder that holds the tables."""
+        return self.spark.catalog.getDatabase(quoted(self.database)).locationUri
 
     def has(self, table: str) -> bool:
         """Whether the table is declared."""
         return self.spark.catalog.tableExists(self._name(table))
 
+    def schema(self, table: str) -> StructType:
+        """The table's columns."""
+        return self.spark.table(self._name(table)).schema
+
     def read(self, table: str) -> DataFrame:
         """The table's current rows, whichever session wrote them."""
         self.spark.catalog.refreshTable(self._name(table))
@@ -135,7 +146,7 @@ class Warehouse:
         Rows for a clustered table are gathered by bucket first, or every task would write a file to every bucket.
         Rebalancing still splits a hot bucket over many tasks.
         """
-        rows = rows.select(*map(quoted, self.spark.table(self._name(table)).columns))
+        rows = rows.select(*map(quoted, self.schema(table).names))
         details = self.details(table)
         if "Num Buckets" in details:
             bucket = F.pmod(F.hash(details["Bucket Columns"].strip("[]")), F.lit(int(details["Num Buckets"])))
@@ -144,13 +155,32 @@ class Warehouse:
 
     def overwrite_partition(self, table: str, column: str, value: int, rows: DataFrame) -> None:
         """Make ``rows`` the whole content of one partition. Doing so again adds nothing."""
-        others = [name for name in self.spark.table(self._name(table)).columns if name != column]
+        others = [name for name in self.schema(table).names if name != column]
         target = f"{self._name(table)} PARTITION ({quoted(column)} = {value:d})"
         rows.sparkSession.sql(f"INSERT OVERWRITE TABLE {target} SELECT {_column_list(others)} FROM {{rows}}", rows=rows)
 
+    def _create(self, table: str, schema: StructType, layout: Layout, folder: str | None = None) -> None:
+        bounded = {name: f"varchar({limit})" for name, limit in (layout.string_limits or {}).items()}
+        columns = (f"{quoted(field.name)} {bounded.get(field.name, field.dataType.simpleString())}" for field in schema)
+        statement = f"CREATE TABLE {self._name(table)} ({', '.join(columns)}) USING parquet"
+        if layout.partition_by:
+            statement += f" PARTITIONED BY ({_column_list(layout.partition_by)})"
+        if clustering := layout.clustering:
+            buckets = clustering.buckets or int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+            statement += f" CLUSTERED BY ({quoted(clustering.key)})"
+            statement += f" SORTED BY ({_column_list(clustering.sort_by)}) INTO {buckets} BUCKETS"
+        if folder:
+            statement += _location_clause(self.spark, folder)
+        self.spark.sql(statement)
+
     def _name(self, table: str) -> str:
         return f"{quoted(self.database)}.{quoted(table)}"
 
 
+def _location_clause(spark: SparkSession, folder: str) -> str:
+    literal = storage.absolute(spark, folder).replace("\\", "\\\\").replace("'", "\\'")
+    return f" LOCATION '{literal}'"
+
+
 def _column_list(names: Sequence[str]) -> str:
     return ", ".join(map(quoted, names))

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from starmart.runtime import concurrently, scratch_folder
 from starmart.schemas import STAR_TABLES
 from starmart.sources import storage
-from starmart.sources.datasets import read_source
 from starmart.sources.text_lines import source_file_name
 
 # Patterns for a file's path below the stage; ``{table}`` stands for the table's name. The first also takes the
@@ -66,12 +65,5 @@ def unpack_lines(lines: DataFrame, stage: str) -> None:
     concurrently(spark, publish, storage.list_files(spark, parts))
 
 
-def unpack_stage(spark: SparkSession, data_dir: str) -> str:
-    """A new scratch stage holding the files that a data folder archives in ``staged_lines``."""
-    stage = scratch_folder(spark, "stage")
-    unpack_lines(read_source(spark, data_dir, "staged_lines"), stage)
-    return stage
-
-
 def _parts(path: str) -> list[str]:
     return [part for part in path.split("/") if part]

@@ -5,7 +5,6 @@ from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
-COMMIT_MARKER = "_SUCCESS"
 _HIDDEN_PREFIXES = ("_", ".")
 
 
@@ -30,11 +29,6 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def is_committed(spark: SparkSession, folder: str) -> bool:
-    """Whether a Spark write into ``folder`` ran to its end."""
-    return exists(spark, join(folder, COMMIT_MARKER))
-
-
 def absolute(spark: SparkSession, path: str) -> str:
     """``path`` with its scheme and full folder, so that the catalog doesn't resolve it against its own root."""
     file_system, location = _locate(spark, path)

@@ -6,7 +6,8 @@ from urllib.parse import unquote
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.runtime import materialize_columnar
+from starmart.operators.joins import spread_join
+from starmart.runtime import materialize
 from starmart.sources import storage
 
 ORIGIN_COLUMNS = ("file_uri", "file_name", "opening_order")
@@ -55,7 +56,8 @@ def store_without_first_lines(lines: DataFrame) -> DataFrame:
 
     Storing pins ``opening_order``, which depends on how a scan happened to be split.
     """
-    stored = materialize_columnar(lines)
-    openings = stored.groupBy("file_uri").agg(F.min("opening_order").alias("opening_order")).drop("file_uri")
-    # Eight bytes per file: less than the file listing that Spark already holds to plan the scan.
-    return stored.join(F.broadcast(openings), "opening_order", "left_anti").drop("file_uri", "opening_order")
+    stored = materialize(lines)
+    firsts = stored.groupBy("file_uri").agg(F.min("opening_order").alias("opening_order"))
+    # Stored too, so that Spark knows their size: they are broadcast unless the files number in the millions.
+    openings = materialize(firsts.drop("file_uri"))
+    return spread_join(stored, openings, "opening_order", "left_anti").drop("file_uri", "opening_order")

@@ -1,5 +1,7 @@
 """The streaming jobs, each fed the source tables of a data folder in several batches. They return the final table."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,7 +15,7 @@ from starmart.sources import storage
 from starmart.sources.catalog import Warehouse
 from starmart.sources.datasets import read_source
 from starmart.sources.parquet import ParquetTable, monthly_table
-from starmart.sources.stage import unpack_stage
+from starmart.sources.stage import unpack_lines
 from starmart.streaming import ingest, order_feed, sales, sessions
 from starmart.streaming.replay import Replay
 from starmart.streaming.sinks import Progress
@@ -29,7 +31,7 @@ def stream_orders_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_stage_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows and value per month and status of the fact loaded from arriving staged files, across a restart."""
-    replay = Replay(spark, storage.list_files(spark, unpack_stage(spark, data_dir)))
+    replay = Replay(spark, partial(unpack_lines, read_source(spark, data_dir, "staged_lines")))
     table = IncrementalTable(Warehouse.scratch(spark), FACT, STAR_SCHEMAS[FACT])
     progress = Progress(scratch_folder(spark, "progress"))
     replay.run(lambda: ingest.load_stage(replay.reader(), replay.inbox, table, progress), restart=True)
@@ -39,13 +41,12 @@ def stream_stage_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_order_item_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every item paired with its order while both arrive as streams."""
-    (item_replay, items), (order_replay, orders) = concurrently(
-        spark, lambda name: _replayed(spark, data_dir, name), ["raw_order_items", "raw_orders"]
-    )
-    known_items = read_source(spark, data_dir, "raw_order_items")
+    names = ["raw_order_items", "raw_orders"]
+    (item_replay, items), (order_replay, orders) = concurrently(spark, partial(_replayed, spark, data_dir), names)
+    hot = sales.hot_orders(*(read_source(spark, data_dir, name) for name in names))
     target, progress = _workplace(spark)
     order_replay.deliver()
-    item_replay.run(lambda: sales.match_items_to_orders(items, orders, known_items, target, progress))
+    item_replay.run(lambda: sales.match_items_to_orders(items, orders, hot, target, progress))
     return ParquetTable(spark, target, sales.MATCHED_ITEM_SCHEMA).read()
 
 

@@ -1,23 +1,26 @@
 """Order items as a stream."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from starmart.functions.dates import month_columns
-from starmart.functions.money import from_ticks, to_ticks
+from starmart.functions.money import money_sum
 from starmart.functions.parsing import parse_timestamp
 from starmart.model.cleaning import clean_items, clean_orders
 from starmart.model.fact import with_customer_state
+from starmart.operators.selection import union_all
 from starmart.operators.sketches import heavy_hitters
 from starmart.schemas import DOUBLE, INT, LONG, MONTH_COLUMNS, TEXT, TIMESTAMP, struct_of
-from starmart.sources.catalog import Clustering, Warehouse
+from starmart.sources.catalog import Clustering, Layout, Warehouse
 from starmart.sources.parquet import ParquetTable
-from starmart.streaming.sinks import Progress, upsert_into
+from starmart.streaming.sinks import Progress
 
 SHIPPING_WINDOW = "INTERVAL 720 HOURS"
+
+# An order is hot from this share of a stream's rows on, and gets as large a share of these lanes.
 HOT_ORDER_SHARE = 0.01
-HOT_ORDER_LANES = 256
+LANES = 256
 
 MATCHED_ITEM_SCHEMA = struct_of(
     order_id=TEXT,
@@ -32,24 +35,33 @@ MATCHED_ITEM_SCHEMA = struct_of(
 )
 
 
+def hot_orders(raw_items: DataFrame, raw_orders: DataFrame) -> DataFrame:
+    """``(side, order_id, lanes)`` for the ids that dominate stored items or orders, and so will their streams."""
+    sides = {"item_lane": raw_items, "order_lane": raw_orders}
+    hitters = union_all(
+        heavy_hitters(rows.select(F.col("order_id").alias(side)), [side], HOT_ORDER_SHARE)
+        for side, rows in sides.items()
+    )
+    lanes = F.ceil(F.col("approx_rows") * LANES / F.col("total_rows"))
+    return hitters.select("key_name", "key_value", lanes).toDF("side", "order_id", "lanes")
+
+
 def match_items_to_orders(
-    raw_items: DataFrame, raw_orders: DataFrame, known_items: DataFrame, target: str, progress: Progress
+    raw_items: DataFrame, raw_orders: DataFrame, hot: DataFrame, target: str, progress: Progress
 ) -> StreamingQuery:
     """Append each pair of an item and its order to ``target`` once, whichever of the two streams brings it first.
 
     An item matches if its shipping deadline lies 0 to 720 hours after the purchase. Join state cannot be split
-    after the fact, so orders that dominate the batch table ``known_items`` have their items spread over many lanes
-    from the start, with the order copied to each. That choice is part of the state and is kept with the progress.
+    after the fact, so the rows of the :func:`hot_orders` are spread over lanes from the start, with their partners
+    copied to each lane. That choice is part of the state and is kept with the progress.
     """
-    hot = progress.pinned("hot_orders", heavy_hitters(known_items, ["order_id"], HOT_ORDER_SHARE))
-    lanes = F.when(F.col("order_id").isin([row.key_value for row in hot.collect()]), HOT_ORDER_LANES).otherwise(1)
-
+    pinned = progress.pinned("hot_orders", hot).collect()
     items = clean_items(raw_items, parse_timestamp("shipping_deadline").alias("shipping_deadline"))
-    items = items.withColumn("lane", F.pmod(F.hash(*items.columns), lanes))
-    orders = clean_orders(raw_orders).withColumn("lane", F.explode(F.sequence(F.lit(0), lanes - 1)))
+    items = _in_lanes(items, pinned, own="item_lane", other="order_lane")
+    orders = _in_lanes(clean_orders(raw_orders), pinned, own="order_lane", other="item_lane")
     purchased = F.col("order_purchase_timestamp")
     pairs = (
-        items.join(orders, ["order_id", "lane"])
+        items.join(orders, ["order_id", "item_lane", "order_lane"])
         .where(F.col("shipping_deadline").between(purchased, purchased + F.expr(SHIPPING_WINDOW)))
         .withColumn("total_value", F.col("price") + F.col("freight_value"))
         .select(*MATCHED_ITEM_SCHEMA.names)
@@ -68,7 +80,7 @@ def store_order_places(warehouse: Warehouse, orders: DataFrame, customers: DataF
         .groupBy("order_id", *MONTH_COLUMNS, "customer_state")
         .agg(F.count("*").alias("copies"))
     )
-    warehouse.recreate("order_places", places.schema, clustering=Clustering("order_id", ("order_id",)))
+    warehouse.recreate("order_places", places.schema, Layout(clustering=Clustering("order_id", ("order_id",))))
     warehouse.append("order_places", places)
     return warehouse.read("order_places")
 
@@ -76,19 +88,48 @@ def store_order_places(warehouse: Warehouse, orders: DataFrame, customers: DataF
 def state_revenue_table(spark: SparkSession, path: str) -> ParquetTable:
     """Items and revenue per purchase month and customer state."""
     schema = struct_of(year=INT, month=INT, customer_state=TEXT, item_count=LONG, revenue=DOUBLE)
-    return ParquetTable(spark, path, schema, ("year",))
+    return ParquetTable(spark, path, schema)
 
 
 def track_state_revenue(
     raw_items: DataFrame, places: DataFrame, summary: ParquetTable, progress: Progress
 ) -> StreamingQuery:
-    """Keep a :func:`state_revenue_table` current as items of the orders in :func:`store_order_places` stream in."""
+    """Keep a :func:`state_revenue_table` current as items of the orders in :func:`store_order_places` stream in.
+
+    A batch is reduced to one row per order before the join, so a hot order costs nothing. The running totals
+    alternate between two tables in the job's progress: a repeated batch starts again from the same earlier totals.
+    """
     cell = [*MONTH_COLUMNS, "customer_state"]
-    ticks = to_ticks(F.col("price") + F.col("freight_value")) * F.col("copies")
-    totals = (
-        clean_items(raw_items)
-        .join(places, "order_id")
-        .groupBy(*cell)
-        .agg(F.sum("copies").alias("item_count"), from_ticks(F.sum(ticks)).alias("revenue"))
-    )
-    return progress.start(upsert_into(totals, summary, cell))
+
+    def totals_after(batch_no: int) -> ParquetTable:
+        return state_revenue_table(summary.spark, progress.path(f"totals_{batch_no % 2}"))
+
+    def add(items: DataFrame, batch_no: int) -> None:
+        orders = items.groupBy("order_id").agg(
+            F.count("*").alias("item_count"), money_sum(F.col("price") + F.col("freight_value")).alias("revenue")
+        )
+        figures = places.join(orders, "order_id").select(
+            *cell, *((F.col(name) * F.col("copies")).alias(name) for name in ("item_count", "revenue"))
+        )
+        if batch_no > 0:
+            figures = figures.unionByName(totals_after(batch_no - 1).read())
+        sums = [F.sum("item_count").alias("item_count"), money_sum("revenue").alias("revenue")]
+        totals_after(batch_no).overwrite(figures.groupBy(*cell).agg(*sums))
+        summary.overwrite(totals_after(batch_no).read())
+
+    summary.create()
+    items = clean_items(raw_items).select("order_id", "price", "freight_value")
+    return progress.start(items.writeStream.foreachBatch(add))
+
+
+def _in_lanes(rows: DataFrame, hot: list[Row], own: str, other: str) -> DataFrame:
+    """Put each row into one of its order's ``own`` lanes and into all its ``other`` lanes."""
+
+    def lanes(side: str) -> Column:
+        spread = [F.when(F.col("order_id") == order.order_id, order.lanes) for order in hot if order.side == side]
+        return F.coalesce(*spread, F.lit(1))
+
+    # The input partition tells exact copies apart, and is the same when a task is retried.
+    draw = F.hash(F.spark_partition_id(), *rows.columns)
+    placed = rows.withColumn(own, F.when(lanes(own) > 1, F.pmod(draw, lanes(own))).otherwise(0))
+    return placed.withColumn(other, F.explode(F.sequence(F.lit(0), lanes(other) - 1)))

@@ -34,7 +34,7 @@ def track_sessions(
 
     def merge(purchases: DataFrame, batch_no: int) -> None:
         # Merging adds counts, so its outcome is pinned first: a repeated batch applies the same change again.
-        changed = progress.pinned(f"changes/{batch_no}", changed_sessions(table.read(), purchases, gap_minutes))
+        changed = progress.pinned("changes", changed_sessions(table.read(), purchases, gap_minutes), batch_no)
         starts = F.explode(F.array_union("absorbed", F.array("session_start"))).alias("session_start")
         new_rows = changed.withColumns(month_columns("session_start"))
         replace_by_key(table, _SESSION_KEY, new_rows, retired=changed.select("customer_id", starts))
