@@ -34,7 +34,8 @@ def category_sets(fact: DataFrame, products: DataFrame, min_orders: int = 3, one
 
     A basket holds each category once, so the category list bounds its size, whatever the order's.
     """
-    contents = with_category(fact, products).groupBy("order_id").agg(F.collect_set("product_category_en").alias("items"))
+    categories = F.collect_set("product_category_en").alias("items")
+    contents = with_category(fact, products).groupBy("order_id").agg(categories)
     baskets = materialize(contents.select("items"))
     total = baskets.count()
     needed = max(min_orders, -(-total // one_order_in))

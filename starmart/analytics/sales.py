@@ -98,7 +98,9 @@ def daily_trend(fact: DataFrame) -> DataFrame:
     )
     # From here on there is one row per calendar day, however large the fact is.
     gap_end = F.coalesce(F.date_sub(F.lead("day").over(Window.orderBy("day")), 1), "day")
-    calendar = sales_days.withColumn("gap_end", gap_end).withColumn("full_date", F.explode(F.sequence("day", "gap_end")))
+    spans = sales_days.withColumn("gap_end", gap_end)
+    calendar = spans.withColumn("full_date", F.explode(F.sequence("day", "gap_end")))
+    year_so_far = Window.partitionBy(F.year("full_date")).orderBy("full_date")
     had_sales = F.col("full_date") == F.col("day")
     ticks = F.coalesce(F.when(had_sales, F.col("ticks")), F.lit(0.0))
     return calendar.select(
@@ -106,7 +108,7 @@ def daily_trend(fact: DataFrame) -> DataFrame:
         F.when(had_sales, F.col("orders")).otherwise(0).alias("order_count"),
         from_ticks(ticks).alias("revenue"),
         from_ticks(F.avg(ticks).over(Window.orderBy("full_date").rowsBetween(-6, 0))).alias("avg_revenue_7d"),
-        from_ticks(F.sum(ticks).over(Window.partitionBy(F.year("full_date")).orderBy("full_date"))).alias("revenue_ytd"),
+        from_ticks(F.sum(ticks).over(year_so_far)).alias("revenue_ytd"),
     )
 
 

@@ -82,7 +82,8 @@ def screen_lines(lines: DataFrame, schema: StructType, file_format: FileFormat =
     else:
         width, places, refused_files = len(schema), range(len(schema)), []
     texts = [null_if_token(F.get("fields", place), file_format.null_tokens) for place in places]
-    judged = _judge(records, schema, texts, F.size("fields").eqNullSafe(width), F.col("line_text"), ORIGIN_COLUMNS)
+    shape = {"well_formed": F.size("fields").eqNullSafe(width), "is_blank": F.ltrim("line_text") == ""}
+    judged = _judge(records.withColumns(shape), schema, texts, F.col("line_text"), ORIGIN_COLUMNS)
     return _sort_out(store_without_first_lines(judged), *refused_files)
 
 
@@ -97,10 +98,16 @@ def _screen_multiline(
         mode="PERMISSIVE",
         columnNameOfCorruptRecord="unparsed",
     )
-    named = records.withColumn("file_name", source_file_name())
+    described = records.withColumns(
+        {
+            "file_name": source_file_name(),
+            "well_formed": F.col("unparsed").isNull(),
+            "is_blank": F.ltrim("unparsed" if len(fields) > 1 else fields[0]) == "",
+        }
+    )
     texts = [null_if_token(F.col(name), file_format.null_tokens) for name in fields]
     line_text = F.coalesce("unparsed", F.to_csv(F.struct(*fields), {"escape": DIALECT["escape"]}))
-    return _sort_out(materialize(_judge(named, schema, texts, F.col("unparsed").isNull(), line_text, ["file_name"])))
+    return _sort_out(materialize(_judge(described, schema, texts, line_text, ["file_name"])))
 
 
 def _judge_headers(headers: DataFrame, columns: Sequence[str], renames: Mapping[str, str]) -> DataFrame:
@@ -125,25 +132,22 @@ def _judge_headers(headers: DataFrame, columns: Sequence[str], renames: Mapping[
 
 
 def _judge(
-    records: DataFrame,
-    schema: StructType,
-    texts: Sequence[Column],
-    well_formed: Column,
-    line_text: Column,
-    carried: Sequence[str],
+    records: DataFrame, schema: StructType, texts: Sequence[Column], line_text: Column, carried: Sequence[str]
 ) -> DataFrame:
-    """Type the ``texts`` of each record, and give a record that doesn't fit its reason and leftmost bad column."""
+    """Type the ``texts`` of each record, and give a record that doesn't fit its reason and leftmost bad column.
+
+    ``records`` say whether they are ``well_formed`` and whether they are blank (``is_blank``).
+    """
     record = F.struct(*(parse_as(text, field.dataType).alias(field.name) for text, field in zip(texts, schema)))
     given = {field.name: text.isNotNull() for text, field in zip(texts, schema) if field.dataType != TEXT}
     typed = records.withColumns(
-        {"record": record, "given": F.array(*given.values()), "well_formed": _compiled_in_pieces(well_formed)}
+        {"record": record, "given": F.array(*given.values()), "well_formed": _compiled_in_pieces(F.col("well_formed"))}
     )
 
     misfits = [F.when(F.col("given")[index] & F.col("record")[name].isNull(), name) for index, name in enumerate(given)]
     column_name = F.when(F.col("well_formed"), F.coalesce(*misfits, F.lit(None).cast(TEXT)))
-    may_be_blank = ~F.col("well_formed") if len(schema) > 1 else F.lit(True)
     reason = (
-        F.when(may_be_blank & (F.ltrim(line_text) == ""), _BLANK)
+        F.when(F.col("is_blank"), _BLANK)
         .when(~F.col("well_formed"), MALFORMED)
         .when(F.col("column_name").isNotNull(), BAD_VALUE)
     )

@@ -45,5 +45,6 @@ def _touched_partitions(
     effects = marked.select(*table.partition_by, leaves.alias("touches"), (~leaves).alias("fills")).union(
         new_rows.select(*table.partition_by, F.lit(True), F.lit(True))
     )
-    partitions = effects.groupBy(*table.partition_by).agg(*(F.bool_or(name).alias(name) for name in ("touches", "fills")))
+    anywhere = [F.bool_or(name).alias(name) for name in ("touches", "fills")]
+    partitions = effects.groupBy(*table.partition_by).agg(*anywhere)
     return dict(partitions.where("touches").select(table.folder(), "fills").collect())

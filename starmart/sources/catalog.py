@@ -3,6 +3,7 @@
 import re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -94,7 +95,7 @@ class Warehouse:
 
     def location(self) -> str:
         """The folder that holds the tables."""
-        return self.spark.catalog.getDatabase(quoted(self.database)).locationUri
+        return unquote(self.spark.catalog.getDatabase(quoted(self.database)).locationUri)
 
     def has(self, table: str) -> bool:
         """Whether the table is declared."""

@@ -13,7 +13,8 @@ from starmart.runtime import write_counted
 from starmart.schemas import text_struct
 from starmart.sources import storage, text_lines
 
-DIALECT = {"header": "true", "quote": '"', "escape": '"', "encoding": "UTF-8"}
+# Unless the escape's own escape is named, the reader takes NUL for it and drops that character from quoted fields.
+DIALECT = {"header": "true", "quote": '"', "escape": '"', "charToEscapeQuoteEscaping": '"', "encoding": "UTF-8"}
 
 # A file whose header differs from the expected one fails the read instead of filling the wrong columns.
 READ_OPTIONS = {**DIALECT, "multiLine": "true", "enforceSchema": "false"}

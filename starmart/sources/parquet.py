@@ -70,7 +70,8 @@ class ParquetTable:
         writer.partitionBy(*self.partition_by).parquet(self.path)
 
     def _no_rows(self) -> DataFrame:
-        return self.spark.range(0).select(*(F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema))
+        columns = [F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema]
+        return self.spark.range(0).select(*columns)
 
 
 def monthly_table(spark: SparkSession, path: str, schema: StructType) -> ParquetTable:

@@ -2,7 +2,7 @@
 
 import math
 import os
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from pathlib import Path
 
@@ -11,8 +11,11 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
+from starmart.runtime import summary_frame
 from starmart.schemas import SOURCE_SCHEMAS
+from starmart.session import create_session
 from starmart.sql_definitions import self_contained
 
 _DUCKDB_TYPES = {
@@ -27,6 +30,47 @@ _DUCKDB_TYPES = {
 }
 
 
+def start_session(folder: Path) -> SparkSession:
+    """A local session that keeps its files in ``folder``. Its time zone has summer time, which must never show."""
+    session = create_session(
+        "starmart tests",
+        "local[*]",
+        {
+            "spark.driver.memory": "6g",
+            "spark.sql.shuffle.partitions": "8",
+            "spark.sql.session.timeZone": "America/New_York",
+            "spark.sql.codegen.cache.maxEntries": "5000",
+            "spark.sql.warehouse.dir": str(folder / "warehouse"),
+            "spark.checkpoint.dir": str(folder / "shared"),
+        },
+    )
+    session.sparkContext.setLogLevel("OFF")
+    return session
+
+
+def frame(spark: SparkSession, columns: str, rows: Iterable[Sequence]) -> DataFrame:
+    """A DataFrame of tuples with the DDL schema ``columns``."""
+    return summary_frame(spark, rows, columns)
+
+
+def table(spark: SparkSession, schema: StructType, rows: list[dict]) -> DataFrame:
+    """A DataFrame of ``schema``. Columns that a row omits are null."""
+    return spark.createDataFrame(pa.Table.from_pylist(rows, to_arrow_schema(schema)), schema)
+
+
+def write_files(folder: Path, files: Mapping[str, str]) -> list[str]:
+    """Write text files exactly as given, and return their paths."""
+    for name, text in files.items():
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
+        (folder / name).write_bytes(text.encode())
+    return [str(folder / name) for name in files]
+
+
+def data_files(folder: Path | str, pattern: str = "part-*") -> set[Path]:
+    """The data files at any depth under a local folder."""
+    return set(Path(str(folder).removeprefix("file:")).rglob(pattern))
+
+
 def sample_dir(scale: str) -> str:
     """The folder of the sample tables at one scale, such as ``sf0.01``."""
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
@@ -57,9 +101,9 @@ def select(data_dir: str, statement: str) -> list[tuple]:
     return run_sql(data_dir, self_contained(statement))[1]
 
 
-def rows_of(frame: DataFrame) -> list[tuple]:
+def rows_of(result: DataFrame) -> list[tuple]:
     """The rows in their order, as plain tuples."""
-    return [tuple(row) for row in frame.collect()]
+    return [tuple(row) for row in result.collect()]
 
 
 def assert_rows(actual: DataFrame | list[tuple], expected: list[tuple], ordered: bool = False) -> None:
@@ -72,18 +116,23 @@ def assert_rows(actual: DataFrame | list[tuple], expected: list[tuple], ordered:
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
 
 
-def assert_matches_sql(frame: DataFrame, data_dir: str, statement: str, ordered: bool = False) -> None:
-    """The frame has the column names, types and rows of the DuckDB statement."""
+def assert_matches_sql(result: DataFrame, data_dir: str, statement: str, ordered: bool = False) -> None:
+    """The result has the column names, types and rows of the DuckDB statement."""
     columns, expected = run_sql(data_dir, statement)
-    found = [(name, _DUCKDB_TYPES[kind]) for name, kind in frame.dtypes]
+    found = [(name, _DUCKDB_TYPES[kind]) for name, kind in result.dtypes]
     assert found == columns, f"{found} != {columns}"
-    assert_rows(frame, expected, ordered)
+    assert_rows(result, expected, ordered)
+
+
+def initial_plan(result: DataFrame) -> str:
+    """The physical plan before anything has run."""
+    return result._jdf.queryExecution().executedPlan().toString()
 
 
-def executed_plan(frame: DataFrame) -> str:
+def executed_plan(result: DataFrame) -> str:
     """The physical plan that adaptive execution ended with."""
-    frame.collect()
-    return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    result._jdf.queryExecution().toRdd().count()
+    return initial_plan(result).split("== Initial Plan ==")[0]
 
 
 @contextmanager
