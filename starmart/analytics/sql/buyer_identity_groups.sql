@@ -1,17 +1,28 @@
+-- Every account offers its id to its neighbours, and each node passes on the lowest id that it has heard of.
 WITH RECURSIVE links AS (
-    SELECT customer_id, customer_unique_id FROM raw_customers WHERE customer_id IS NOT NULL
-    UNION
-    SELECT customer_id, customer_unique_id FROM customer_updates
-), reachable (customer_id, other_id) AS (
-    SELECT customer_id, customer_id FROM links
-    UNION
-    SELECT reachable.customer_id, there.customer_id
-    FROM reachable
-    JOIN links AS here ON here.customer_id = reachable.other_id
-    JOIN links AS there ON there.customer_unique_id = here.customer_unique_id
+    SELECT DISTINCT customer_id, 'account ' || customer_id AS account, 'buyer ' || customer_unique_id AS buyer
+    FROM (FROM raw_customers UNION ALL BY NAME FROM customer_updates)
+    WHERE customer_id IS NOT NULL
+), arcs (sender, receiver) AS (
+    SELECT account, buyer FROM links WHERE buyer IS NOT NULL
+    UNION ALL
+    SELECT buyer, account FROM links WHERE buyer IS NOT NULL
+), lowest (node, group_id) USING KEY (node) AS (
+    SELECT DISTINCT account, customer_id FROM links
+    UNION ALL
+    SELECT receiver, min(news.group_id)
+    FROM lowest AS news
+    JOIN arcs ON sender = news.node
+    LEFT JOIN recurring.lowest AS known ON known.node = receiver
+    WHERE known.group_id IS NULL OR news.group_id < known.group_id
+    GROUP BY receiver
+), members AS (
+    SELECT customer_id, buyer, group_id FROM links JOIN lowest ON node = account
 )
-SELECT reachable.customer_id, min(other_id) AS group_id, count(DISTINCT other_id) AS account_count,
-       count(DISTINCT customer_unique_id) AS buyer_id_count
-FROM reachable
-JOIN links ON links.customer_id = reachable.other_id
-GROUP BY reachable.customer_id
+SELECT DISTINCT customer_id, group_id, account_count, buyer_id_count
+FROM members
+JOIN (
+    SELECT group_id, count(DISTINCT customer_id) AS account_count, count(DISTINCT buyer) AS buyer_id_count
+    FROM members
+    GROUP BY group_id
+) USING (group_id)

@@ -51,12 +51,3 @@ def reload_table(
         F.lit(rows_after_create).cast("bigint").alias("rows_after_create"),
         "*",
     )
-
-
-def _log_rejects(warehouse: Warehouse, screened: Mapping[str, Screened]) -> dict[str, int]:
-    rejects = union_all(lines.rejected.withColumn("table_name", F.lit(table)) for table, lines in screened.items())
-    counts = Observation()
-    per_table = [F.count_if(F.col("table_name") == table).alias(table) for table in screened]
-    warehouse.declare(LOAD_LOG, LOAD_LOG_SCHEMA)
-    warehouse.append(LOAD_LOG, rejects.observe(counts, *per_table))
-    return dict.fromkeys(screened, 0) | counts.get

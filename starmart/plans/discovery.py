@@ -1,5 +1,6 @@
 """Crawl a folder of CSV sources, learn their schemas and register them as catalog tables."""
 
+import re
 from enum import IntFlag
 
 from pyspark.sql import Column, DataFrame
@@ -33,13 +34,15 @@ def discover_sources(warehouse: Warehouse, raw_root: str) -> DataFrame:
 
     A column gets the narrowest of bigint, double, timestamp and string that fits *all* its values, so the result
     depends on no sample. Zip prefixes may come out as bigint, which is why the build reads its input as text.
-    Returns ``(table_name, position, column_name, data_type)``.
+    A folder without files is skipped. Returns ``(table_name, position, column_name, data_type)``.
     """
     spark = warehouse.spark
     kind_of_value = _kind(F.col("value"))
 
-    def crawl(table: str) -> list[tuple]:
-        folder = storage.join(raw_root, table)
+    def crawl(source: str) -> list[tuple]:
+        folder, table = storage.join(raw_root, source), re.sub(r"\W", "_", source, flags=re.ASCII)
+        if not storage.list_files(spark, folder):
+            return []
         rows = read_csv(spark, folder)
         cells = rows.select(F.posexplode(F.array(*map(quoted, rows.columns))).alias("place", "value")).dropna()
         kinds = dict(cells.groupBy("place").agg(F.bit_or(kind_of_value)).collect())
@@ -57,13 +60,21 @@ def discover_sources(warehouse: Warehouse, raw_root: str) -> DataFrame:
 
 
 def _kind(value: Column) -> Column:
-    integer = F.when(value.rlike(r"\s"), _Kind.PADDED_INTEGER.value).otherwise(_Kind.INTEGER.value)
-    return (
-        F.when(parse_as(value, "bigint").isNotNull(), integer)
-        .when(parse_number(value).isNotNull(), _Kind.NUMBER.value)
-        .when(parse_timestamp(value).isNotNull(), _Kind.TIMESTAMP.value)
-        .otherwise(_Kind.TEXT.value)
+    """A colon, a point or a letter leaves only one type possible, so most values are matched just once."""
+
+    def if_parsed(parsed: Column, kind: Column | int) -> Column:
+        return F.when(parsed.isNotNull(), kind)
+
+    padding = F.when(value.rlike(r"\s"), _Kind.PADDED_INTEGER.value).otherwise(_Kind.INTEGER.value)
+    integer = if_parsed(parse_as(value, "bigint"), padding)
+    number = if_parsed(parse_number(value), _Kind.NUMBER.value)
+    timestamp = if_parsed(parse_timestamp(value), _Kind.TIMESTAMP.value)
+    typed = (
+        F.when(value.contains(":"), timestamp)
+        .when(value.contains("."), number)
+        .when(~value.rlike(r"[^-+0-9eE\s]"), F.coalesce(integer, number, timestamp))
     )
+    return F.coalesce(typed, F.lit(_Kind.TEXT.value))
 
 
 def _type_name(kinds: int) -> str:

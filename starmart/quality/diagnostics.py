@@ -2,11 +2,13 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starmart.functions import ColumnLike
 from starmart.functions.money import money_sum
 from starmart.operators.selection import union_all
+from starmart.runtime import materialize
 from starmart.schemas import DIMENSION_KEYS, FACT, MONTH_COLUMNS
 from starmart.sources.parquet import ParquetTable
 
@@ -38,7 +40,7 @@ def key_census(tables: Mapping[str, DataFrame]) -> DataFrame:
         .count()
         .agg(
             F.lit(name).alias("table_name"),
-            F.coalesce(F.sum("count"), F.lit(0)).alias("row_count"),
+            _total("count").alias("row_count"),
             F.count("*").alias("key_count"),
         )
         for name, rows in tables.items()
@@ -54,8 +56,8 @@ def join_coverage(fact: DataFrame, dimension: DataFrame, key: str) -> DataFrame:
     """One row: the ``joined_records`` that an inner join would give, from counts per key instead of the join."""
     fact_keys = fact.groupBy(key).agg(F.count("*").alias("in_fact"))
     dimension_keys = dimension.groupBy(key).agg(F.count("*").alias("in_dimension"))
-    pairs = F.sum(F.col("in_fact") * F.col("in_dimension"))
-    return fact_keys.join(dimension_keys, key).agg(F.coalesce(pairs, F.lit(0)).alias("joined_records"))
+    pairs = _total(F.col("in_fact") * F.col("in_dimension"))
+    return fact_keys.join(dimension_keys, key).agg(pairs.alias("joined_records"))
 
 
 def labelled_sample(rows: DataFrame, table: str, n: int = 3, order_by: Sequence[str] = ()) -> DataFrame:
@@ -68,28 +70,39 @@ def diagnose(star: Mapping[str, DataFrame]) -> DataFrame:
     """All counting checks of a star as ``(check_name, subject, n)``.
 
     They cover table sizes, order statuses, distinct customers on either side, filled foreign keys and how many fact
-    rows find their customer.
+    rows find their customer. The fact is scanned once, into counts per customer and status that answer them all.
     """
-    fact, customers = star[FACT], star["dim_customer"]
-    filled = null_profile(fact, FOREIGN_KEYS).drop("total").toDF(*FOREIGN_KEYS)
-    checks = {
-        "row_count": row_counts(star),
-        "status": fact.groupBy("order_status").count(),
-        "distinct_customers": key_cardinality({FACT: fact, "dim_customer": customers}, "customer_id"),
-        "filled": filled.unpivot([], list(FOREIGN_KEYS), "subject", "n"),
-        "joined": join_coverage(fact, customers, "customer_id").select(F.lit("dim_customer"), "joined_records"),
-    }
+    counts = [F.count("*").alias("rows"), *(F.count(key).alias(f"with_{key}") for key in FOREIGN_KEYS)]
+    tallies = materialize(star[FACT].groupBy("customer_id", "order_status").agg(*counts))
+    accounts = star["dim_customer"].select("customer_id", F.lit(1).alias("accounts"))
+    both = union_all([tallies.drop("order_status"), accounts])
+    customers = both.groupBy("customer_id").agg(*(F.sum(name).alias(name) for name in both.columns[1:]))
+
+    joined = F.when(F.col("customer_id").isNotNull(), F.col("rows") * F.col("accounts"))
+    figures = [
+        ("row_count", FACT, _total("rows")),
+        ("row_count", "dim_customer", _total("accounts")),
+        ("distinct_customers", FACT, F.count("rows")),
+        ("distinct_customers", "dim_customer", F.count("accounts")),
+        *(("filled", key, _total(f"with_{key}")) for key in FOREIGN_KEYS),
+        ("joined", "dim_customer", _total(joined)),
+    ]
+    findings = F.array(*(F.struct(*_finding(check, F.lit(subject), n)) for check, subject, n in figures))
+    other_sizes = row_counts({name: star[name] for name in DIMENSION_KEYS if name != "dim_customer"})
+    statuses = tallies.groupBy("order_status").agg(F.sum("rows").alias("rows"))
     return union_all(
-        counts.select(F.lit(name), "*").toDF("check_name", "subject", "n") for name, counts in checks.items()
+        [
+            other_sizes.select(*_finding("row_count", F.col("table_name"), F.col("row_count"))),
+            customers.agg(findings.alias("findings")).select(F.inline("findings")),
+            statuses.select(*_finding("status", F.col("order_status"), F.col("rows"))),
+        ]
     )
 
 
 def reconcile_counts(actual: DataFrame, expected: DataFrame) -> DataFrame:
     """Compare two frames of ``(table_name, row_count)``. A table that one of them lacks counts 0 there."""
     sides = union_all([expected.toDF("table_name", "expected"), actual.toDF("table_name", "actual")])
-    compared = sides.groupBy("table_name").agg(
-        *(F.coalesce(F.sum(side), F.lit(0)).alias(side) for side in ("expected", "actual"))
-    )
+    compared = sides.groupBy("table_name").agg(*(_total(side).alias(side) for side in ("expected", "actual")))
     difference = F.col("actual") - F.col("expected")
     return compared.withColumns({"difference": difference, "ok": difference == 0})
 
@@ -106,3 +119,11 @@ def partition_totals(fact: ParquetTable) -> DataFrame:
             money_sum("total_value").alias("total_value"),
         )
     )
+
+
+def _total(count: ColumnLike) -> Column:
+    return F.coalesce(F.sum(count), F.lit(0))
+
+
+def _finding(check: str, subject: Column, n: Column) -> list[Column]:
+    return [F.lit(check).alias("check_name"), subject.alias("subject"), n.alias("n")]

@@ -7,7 +7,7 @@ from starmart.model.fact import with_status
 from starmart.model.star import StarModel
 from starmart.operators.selection import union_all
 from starmart.quality import audit, diagnostics, integrity, profile
-from starmart.runtime import concurrently, materialize, scratch_folder
+from starmart.runtime import concurrently, scratch_folder
 from starmart.schemas import BUILD_SOURCES, FACT, RAW_KEYS
 from starmart.sources.datasets import read_source, read_source_as_stored
 from starmart.workbench import loaded_warehouse
@@ -54,10 +54,9 @@ def customer_sample(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_diagnostics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All counting checks in one result. The fact's keys are stored first, as several checks read them."""
+    """Table sizes, statuses, key counts, null keys and join coverage in one result."""
     model = StarModel.open(spark, data_dir)
-    fact = materialize(model.sales.select("order_status", *diagnostics.FOREIGN_KEYS))
-    return diagnostics.diagnose({**model.dimensions(), FACT: fact})
+    return diagnostics.diagnose({**model.dimensions(), FACT: model.sales})
 
 
 def row_count_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -46,7 +46,8 @@ def read_csv_by_header(spark: SparkSession, folder: str, columns: Sequence[str],
     A column that a file lacks is null. Files with equal headers share one scan, so the plan grows with the number
     of layouts and not of files.
     """
-    headers = text_lines.first_lines(text_lines.read_lines(spark, [folder], line_end=None))
+    lines = text_lines.read_lines(spark, [folder], line_end=None)
+    headers = text_lines.first_lines(lines.where(F.ltrim("line_text") != ""))
     layouts: dict[str, list[str]] = {}
     for file in headers.toLocalIterator(prefetchPartitions=True):
         layouts.setdefault(file.line_text, []).append(text_lines.path_of(file.file_uri))

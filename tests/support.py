@@ -87,7 +87,7 @@ def write_sources(folder: Path, **tables: list[dict]) -> str:
 
 def run_sql(data_dir: str, statement: str) -> tuple[list[tuple[str, str]], list[tuple]]:
     """The columns and rows of a DuckDB statement over the source tables of a data folder."""
-    with duckdb.connect() as connection:
+    with duckdb.connect(config={"memory_limit": "6GB", "max_temp_directory_size": "0GB"}) as connection:
         for name in SOURCE_SCHEMAS:
             path = Path(data_dir) / f"{name}.parquet"
             files = path / "*.parquet" if path.is_dir() else path

@@ -103,6 +103,13 @@ def test_a_run_that_died_before_its_record_is_replaced(spark, tmp_path, monkeypa
     assert_rows(table.ledger(), [("1.csv", 1, 1, 0), ("2.csv", 2, 1, 1), ("3.csv", 2, 0, 0)])
 
 
+def test_a_run_that_stops_before_its_first_file_keeps_its_number(spark, tmp_path):
+    paths = write_files(tmp_path, {"1.csv": HEADER + "a,1,\n"})
+    table = IncrementalTable(Warehouse.scratch(spark), "things", SCHEMA)
+    assert [table.load_new_files(paths, max_files) for max_files in (0, None)] == [0, 1]
+    assert_rows(table.ledger(), [("1.csv", 2, 1, 0)])
+
+
 def test_the_ledger_outlives_a_catalog_that_forgets(spark, tmp_path):
     paths = write_files(tmp_path / "stage", {"1.csv": HEADER + "a,1,\n", "2.csv": HEADER + "b,2,\n"})
     for arrived in (paths[:1], paths):

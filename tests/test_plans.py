@@ -67,15 +67,16 @@ def test_a_misspelled_extract_name_is_refused():
 
 def test_discovered_tables_can_be_queried_with_their_types(spark, tmp_path):
     files = {
-        "things/1.csv": 'n,x,at,note,empty\n007,1,2023-03-12 02:30:00,"two\nlines",\n',
-        "things/2.csv": "n,x,at,note,empty\n -8 ,99999999999999999999,2023-01-01,3,\n",
+        "odd-things/1.csv": 'n,x,at,note,empty\n007,1,2023-03-12 02:30:00,"two\nlines",\n',
+        "odd-things/2.csv": "n,x,at,note,empty\n -8 ,99999999999999999999,2023-01-01,3,\n",
     }
     write_files(tmp_path, files)
+    (tmp_path / "nothing_yet").mkdir()
     warehouse = Warehouse.scratch(spark)
     types = [row.data_type for row in discover_sources(warehouse, str(tmp_path)).collect()]
     assert types == ["bigint", "double", "timestamp", "string", "string"]
     expected = [(7, 1.0, datetime(2023, 3, 12, 2, 30), "two\nlines", None), (-8, 1e20, datetime(2023, 1, 1), "3", None)]
-    assert_rows(warehouse.read("things"), expected)
+    assert_rows(warehouse.read("odd_things"), expected)
     discover_sources(warehouse, str(tmp_path))
     assert {name: (tmp_path / name).read_text() for name in files} == files
 

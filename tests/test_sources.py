@@ -54,7 +54,7 @@ def test_drifting_layouts_are_matched_by_header(spark, tmp_path):
     files = {
         "1.csv": 'a,b\n1,"x\ny"\n',
         "2 [old].csv": '"b",extra,a\r\n3,9,4\r\n',
-        "sub/3.csv": "a\n5\n",
+        "sub/3.csv": "\na\n5\n",
         "4.csv": "b\n",
     }
     write_files(tmp_path, files)
