@@ -17,7 +17,9 @@ def replace_by_key(
 
     ``retired`` holds each key once and defaults to the keys of ``new_rows``, which makes this an upsert. Null keys
     match each other. If the new rows' keys are all retired, applying the same change again changes nothing, so an
-    interrupted merge can simply be repeated. Both inputs are read twice and should be stored or cached.
+    interrupted merge can be repeated. Both inputs are read twice and should be stored or cached.
+
+    A table without partitions is rewritten whole. If that is interrupted it has no files, and must be rebuilt.
     """
     stored = table.read()
     keys = (new_rows if retired is None else retired).select(*on)
@@ -26,6 +28,8 @@ def replace_by_key(
         return spread_join(rows, keys, on, "left_anti", null_safe=True).unionByName(new_rows.select(*rows.columns))
 
     if not table.partition_by:
+        if not stored.inputFiles():
+            raise FileNotFoundError(f"{table.path} holds no finished write; merging would leave only the new rows")
         table.overwrite(materialize(merged(stored)))
         return [""]
 

@@ -1,7 +1,7 @@
 """Crawl a folder of CSV sources, learn their schemas and register them as catalog tables."""
 
 import re
-from enum import IntFlag
+from collections.abc import Collection
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,17 +16,15 @@ from starmart.sources.catalog import Warehouse
 from starmart.sources.csv_files import READ_OPTIONS, read_csv
 
 _SPARK_TYPES = {"bigint": LONG, "double": DOUBLE, "timestamp": TIMESTAMP, "string": TEXT}
-_TRIM_OPTIONS = {"ignoreLeadingWhiteSpace": "true", "ignoreTrailingWhiteSpace": "true"}
-
 
-class _Kind(IntFlag):
-    """What one value looks like. The kinds of a column's values combine by bitwise or."""
+# The kinds of value that each type takes, narrowest type first.
+_ACCEPTED_KINDS = {
+    "bigint": {"integer", "padded integer"},
+    "double": {"integer", "padded integer", "number"},
+    "timestamp": {"time"},
+}
 
-    INTEGER = 1
-    PADDED_INTEGER = 2
-    NUMBER = 4
-    TIMESTAMP = 8
-    TEXT = 16
+_TRIM_OPTIONS = {"ignoreLeadingWhiteSpace": "true", "ignoreTrailingWhiteSpace": "true"}
 
 
 def discover_sources(warehouse: Warehouse, raw_root: str) -> DataFrame:
@@ -37,20 +35,17 @@ def discover_sources(warehouse: Warehouse, raw_root: str) -> DataFrame:
     A folder without files is skipped. Returns ``(table_name, position, column_name, data_type)``.
     """
     spark = warehouse.spark
-    kind_of_value = _kind(F.col("value"))
 
     def crawl(source: str) -> list[tuple]:
         folder, table = storage.join(raw_root, source), re.sub(r"\W", "_", source, flags=re.ASCII)
         if not storage.list_files(spark, folder):
             return []
-        rows = read_csv(spark, folder)
-        cells = rows.select(F.posexplode(F.array(*map(quoted, rows.columns))).alias("place", "value")).dropna()
-        kinds = dict(cells.groupBy("place").agg(F.bit_or(kind_of_value)).collect())
-        types = {name: _type_name(kinds.get(place, _Kind.TEXT)) for place, name in enumerate(rows.columns)}
+        kinds = _kinds_by_column(read_csv(spark, folder))
+        types = {name: _narrowest_type(found) for name, found in kinds.items()}
 
         schema = StructType([StructField(name, _SPARK_TYPES[type_name]) for name, type_name in types.items()])
         # Spark's reader takes padded doubles and times as they are, but padded integers only if it trims.
-        needs_trim = any(_type_name(kind) == "bigint" and kind & _Kind.PADDED_INTEGER for kind in kinds.values())
+        needs_trim = any(types[name] == "bigint" and "padded integer" in found for name, found in kinds.items())
         warehouse.register_csv(table, folder, schema, READ_OPTIONS | (_TRIM_OPTIONS if needs_trim else {}))
         return [(table, position, *column) for position, column in enumerate(types.items(), start=1)]
 
@@ -59,27 +54,26 @@ def discover_sources(warehouse: Warehouse, raw_root: str) -> DataFrame:
     return summary_frame(spark, columns, "table_name string, position int, column_name string, data_type string")
 
 
+def _kinds_by_column(rows: DataFrame) -> dict[str, set[str]]:
+    cells = rows.select(F.posexplode(F.array(*map(quoted, rows.columns))).alias("place", "value")).dropna()
+    kinds = {name: set() for name in rows.columns}
+    for place, kind in cells.select("place", _kind(F.col("value"))).distinct().collect():
+        kinds[rows.columns[place]].add(kind)
+    return kinds
+
+
 def _kind(value: Column) -> Column:
-    """A colon, a point or a letter leaves only one type possible, so most values are matched just once."""
-
-    def if_parsed(parsed: Column, kind: Column | int) -> Column:
-        return F.when(parsed.isNotNull(), kind)
-
-    padding = F.when(value.rlike(r"\s"), _Kind.PADDED_INTEGER.value).otherwise(_Kind.INTEGER.value)
-    integer = if_parsed(parse_as(value, "bigint"), padding)
-    number = if_parsed(parse_number(value), _Kind.NUMBER.value)
-    timestamp = if_parsed(parse_timestamp(value), _Kind.TIMESTAMP.value)
-    typed = (
-        F.when(value.contains(":"), timestamp)
-        .when(value.contains("."), number)
-        .when(~value.rlike(r"[^-+0-9eE\s]"), F.coalesce(integer, number, timestamp))
+    integer = F.when(value.rlike(r"\s"), "padded integer").otherwise("integer")
+    return (
+        F.when(parse_as(value, "bigint").isNotNull(), integer)
+        .when(parse_number(value).isNotNull(), "number")
+        .when(parse_timestamp(value).isNotNull(), "time")
+        .otherwise("text")
     )
-    return F.coalesce(typed, F.lit(_Kind.TEXT.value))
 
 
-def _type_name(kinds: int) -> str:
-    integers = _Kind.INTEGER | _Kind.PADDED_INTEGER
-    for name, allowed in (("bigint", integers), ("double", integers | _Kind.NUMBER), ("timestamp", _Kind.TIMESTAMP)):
-        if _Kind(kinds) in allowed:
-            return name
+def _narrowest_type(kinds: Collection[str]) -> str:
+    for type_name, accepted in _ACCEPTED_KINDS.items():
+        if kinds and accepted.issuperset(kinds):
+            return type_name
     return "string"

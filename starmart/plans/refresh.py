@@ -16,8 +16,8 @@ def refresh_star(
 ) -> DataFrame:
     """Apply both feeds to the star under ``star_root`` and return the fact's ``rewritten_folder`` names.
 
-    New accounts and new days are added before the fact changes, so no fact row ever lacks its keys. Every step can
-    be repeated, so a refresh that was interrupted is simply run again.
+    New accounts and new days are added before the fact changes, so no fact row ever lacks its keys. Applying the same
+    feeds again changes nothing.
     """
     with scratch_scope():
         merge_customer_feed(star_table(spark, star_root, "dim_customer"), customer_feed)

@@ -4,7 +4,7 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar, copy_context
 from typing import TypeVar
 
@@ -23,7 +23,7 @@ MAX_CONCURRENT_ACTIONS = 12
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
-_scoped_folders: ContextVar[list[storage.TemporaryFolder] | None] = ContextVar("scoped_folders", default=None)
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -33,13 +33,12 @@ def shared_folder(spark: SparkSession) -> str:
     """
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
-    if not folder:
-        if context.master.partition("[")[0] != "local":
-            raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
-        folder = tempfile.mkdtemp(prefix="starmart-")
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(folder)
-    return folder
+    if folder:
+        return folder
+    if context.master.partition("[")[0] != "local":
+        raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="starmart-"))
+    return context.getCheckpointDir()
 
 
 def unique_name(label: str) -> str:
@@ -50,22 +49,22 @@ def unique_name(label: str) -> str:
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """Make a new, empty folder in the shared folder. It lives until the application or its scratch scope ends."""
     folder = storage.TemporaryFolder(spark, shared_folder(spark), unique_name(label))
-    if (scope := _scoped_folders.get()) is not None:
-        scope.append(folder)
+    at_scope_end(folder.remove)
     return folder.path
 
 
 @contextmanager
 def scratch_scope() -> Iterator[None]:
-    """Remove the scratch folders made inside the block at its end, as a long-running job must."""
-    made: list[storage.TemporaryFolder] = []
-    token = _scoped_folders.set(made)
-    try:
+    """Remove the scratch folders and databases made inside the block at its end, as a long-running job must."""
+    with ExitStack() as cleanups:
+        cleanups.callback(_scope.reset, _scope.set(cleanups))
         yield
-    finally:
-        _scoped_folders.reset(token)
-        for folder in made:
-            folder.remove()
+
+
+def at_scope_end(cleanup: Callable[[], object]) -> None:
+    """Run ``cleanup`` when the enclosing :func:`scratch_scope` ends, if there is one."""
+    if (cleanups := _scope.get()) is not None:
+        cleanups.callback(cleanup)
 
 
 def materialize(rows: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from starmart.functions import quoted
-from starmart.runtime import scratch_folder, unique_name
+from starmart.runtime import at_scope_end, scratch_folder, unique_name
 from starmart.schemas import MONTH_COLUMNS, STAR_TABLES
 from starmart.sources import storage
 
@@ -60,8 +60,10 @@ class Warehouse:
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Warehouse":
-        """A new, empty database whose files last until the application ends."""
-        return cls.create(spark, unique_name("db"), scratch_folder(spark, "db"))
+        """A new, empty database that lasts as long as its scratch folder."""
+        warehouse = cls.create(spark, unique_name("db"), scratch_folder(spark, "db"))
+        at_scope_end(lambda: spark.sql(f"DROP DATABASE {quoted(warehouse.database)} CASCADE"))
+        return warehouse
 
     def use(self) -> None:
         """Make this the session's current database, so that SQL can name its tables directly."""

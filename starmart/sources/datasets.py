@@ -16,5 +16,10 @@ def read_source_as_stored(spark: SparkSession, data_dir: str, name: str) -> Data
     return spark.read.parquet(_path(data_dir, name))
 
 
+def stream_source(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A source table that is a folder, as a stream of the files that are in it or arrive later."""
+    return spark.readStream.schema(SOURCE_SCHEMAS[name]).parquet(_path(data_dir, name))
+
+
 def _path(data_dir: str, name: str) -> str:
-    return storage.join(data_dir, f"{name}.parquet")
+    return storage.literal_path(storage.join(data_dir, f"{name}.parquet"))

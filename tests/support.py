@@ -31,10 +31,13 @@ _DUCKDB_TYPES = {
 
 
 def start_session(folder: Path) -> SparkSession:
-    """A local session that keeps its files in ``folder``. Its time zone has summer time, which must never show."""
+    """A local session that keeps its files in ``folder`` and retries a failed task once, as a cluster would.
+
+    Its time zone has summer time, which must never show in a result.
+    """
     session = create_session(
         "starmart tests",
-        "local[*]",
+        "local[*,2]",
         {
             "spark.driver.memory": "6g",
             "spark.sql.shuffle.partitions": "8",

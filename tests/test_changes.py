@@ -60,3 +60,11 @@ def test_the_account_feed_replaces_whole_rows_and_can_be_repeated(spark, tmp_pat
     for nulled, new in (("updated", "inserted"), ("unchanged", "unchanged")):
         merged = customers.merge_customer_feed(stored, feed).select("customer_id", "customer_state", "change")
         assert_rows(merged, [*untouched, ("nulled", None, nulled), ("new", None, new)])
+
+
+def test_no_feed_is_merged_into_what_an_interrupted_write_left(spark, tmp_path):
+    stored = star_table(spark, str(tmp_path), "dim_customer")
+    (tmp_path / "dim_customer" / "_temporary").mkdir(parents=True)
+    feed = table(spark, SOURCE_SCHEMAS["customer_updates"], [message(1, 1, customer_id="new")])
+    with pytest.raises(FileNotFoundError, match="no finished write"):
+        customers.merge_customer_feed(stored, feed)

@@ -1,6 +1,7 @@
 """The subcommands, on a made-up marketplace of two orders."""
 
 import shlex
+import shutil
 import subprocess
 import sys
 from pathlib import Path
@@ -11,7 +12,7 @@ from starmart import cli
 from starmart.plans.build import build_warehouse
 from starmart.runtime import unique_name
 from tests.small_extracts import extract_files
-from tests.support import write_files
+from tests.support import select, write_files
 
 
 @pytest.fixture(scope="module")
@@ -81,6 +82,24 @@ def test_loads_of_one_table(run, spark, tmp_path):
     assert spark.read.parquet(str(tmp_path / "live" / "dim_seller")).count() == 2
 
 
+@pytest.mark.parametrize(
+    ("command", "result"),
+    [
+        ("track-orders", "order_state"),
+        ("track-statuses", "status_windows"),
+        ("track-sessions", "customer_sessions"),
+        ("track-revenue", "monthly_state_revenue"),
+        ("track-items", "matched_items"),
+    ],
+)
+def test_tracking(run, spark, odd_dir, tmp_path, command, result):
+    for file in Path(odd_dir).iterdir():
+        (tmp_path / file.name).mkdir()
+        shutil.copy(file, tmp_path / file.name)
+    run(command + " {tmp} {tmp}/table --progress {tmp}/progress")
+    assert spark.read.parquet(str(tmp_path / "table")).count() == len(select(odd_dir, f"SELECT * FROM {result}")) > 0
+
+
 def test_a_named_query(run, odd_dir):
     assert "|delivered|" in run("query status_distribution " + odd_dir)
 

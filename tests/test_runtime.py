@@ -3,10 +3,12 @@
 from types import SimpleNamespace
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from starmart import runtime
 from starmart.sources import storage
+from starmart.sources.catalog import Warehouse
 from tests.support import rows_of
 
 
@@ -33,6 +35,25 @@ def test_a_scope_removes_its_own_folders_only(spark):
     assert not any(storage.exists(spark, folder) for folder in inside)
 
 
+def test_a_scope_drops_its_databases_even_if_the_job_fails(spark):
+    with pytest.raises(KeyError), runtime.scratch_scope():
+        warehouse = Warehouse.scratch(spark)
+        warehouse.declare("numbers", spark.range(1).schema)
+        raise KeyError
+    assert not spark.catalog.databaseExists(warehouse.database)
+
+
+def test_tasks_that_die_halfway_are_neither_written_nor_counted_twice(spark, tmp_path):
+    def die_once(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise RuntimeError("failure made up for the test")
+
+    rows, path = spark.range(100_000, numPartitions=2).mapInArrow(die_once, "id bigint"), str(tmp_path / "rows")
+    assert runtime.write_counted(rows, lambda counted: counted.write.parquet(path)) == 100_000
+    assert spark.read.parquet(path).count() == 100_000
+
+
 def test_an_existing_folder_never_becomes_temporary(spark, tmp_path):
     with pytest.raises(FileExistsError):
         storage.TemporaryFolder(spark, str(tmp_path.parent), tmp_path.name)

@@ -5,16 +5,17 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from starmart.loading import screening
 from starmart.model.star import StarModel
 from starmart.operators.cooccurrence import repeated_pairs
 from starmart.operators.joins import spread_join
 from starmart.operators.ordered import OrderedGroups
 from starmart.reports import business
 from starmart.runtime import materialize
-from starmart.schemas import FACT, RAW_SCHEMAS
+from starmart.schemas import FACT, RAW_SCHEMAS, STAR_SCHEMAS
 from starmart.sources.parquet import read_star
 from starmart.workbench import stored_star
-from tests.support import executed_plan, initial_plan, settings
+from tests.support import executed_plan, initial_plan, settings, write_files
 
 NOTHING_IS_SMALL = {
     "spark.sql.autoBroadcastJoinThreshold": -1,
@@ -93,3 +94,13 @@ def test_the_translation_is_broadcast_only_while_it_is_small(spark, odd_dir):
     assert "BroadcastHashJoin" in executed_plan(StarModel.open(spark, odd_dir).dim_product)
     with settings(spark, NOTHING_IS_SMALL):
         assert "Broadcast" not in executed_plan(StarModel.open(spark, odd_dir).dim_product)
+
+
+def test_fact_lines_are_parsed_by_methods_that_the_jvm_will_compile(spark, tmp_path, monkeypatch, capsys):
+    def explained(judged):
+        judged.explain("codegen")
+        return judged
+
+    monkeypatch.setattr(screening, "store_without_first_lines", explained)
+    screening.screen_files(spark, write_files(tmp_path, {"fact.csv": "header\n"}), STAR_SCHEMAS[FACT])
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) < 8000
