@@ -58,15 +58,15 @@ def merge_order_feed(table: ParquetTable, feed: DataFrame, quarantine: str) -> l
 def refresh_fact(table: ParquetTable, feed: DataFrame, model: StarModel) -> list[str]:
     """Rebuild the fact rows of the orders that the feed changes, and return the month folders rewritten.
 
-    Items, payments and reviews come from ``model`` and are narrowed to those orders before any aggregate. Files of
+    Items, payments and reviews come from ``model`` and are narrowed to those orders first. Files of
     months that hold none of the orders, before or after, are left alone.
     """
     winners = materialize(winning_messages(feed))
-    payments, reviews = (
+    items, payments, reviews = (
         spread_join(rows, winners.select("order_id"), "order_id", "left_semi")
-        for rows in (model.payments, model.reviews)
+        for rows in (model.items, model.payments, model.reviews)
     )
-    rebuilt = fact_orders(model.items, _surviving_orders(winners), order_outcomes(payments, reviews))
+    rebuilt = fact_orders(items, _surviving_orders(winners), order_outcomes(payments, reviews))
     return replace_by_key(table, ["order_id"], materialize(rebuilt), retired=winners)
 
 

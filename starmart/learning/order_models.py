@@ -37,7 +37,7 @@ def predict_delivery_days(fact: DataFrame, customers: DataFrame, sellers: DataFr
             is_before(F.min("order_purchase_timestamp"), cutoff).alias("is_training"),
             F.max(days_between("order_purchase_timestamp", "order_estimated_delivery_date")).alias("promised_days"),
             F.max(F.xxhash64("customer_state")).alias("state"),
-            F.max(F.xxhash64("seller_state", "customer_state")).alias("lane"),
+            F.max(F.xxhash64(F.lit("lane"), "seller_state", "customer_state")).alias("lane"),
             F.max("freight_value").alias("freight"),
             F.count("*").alias("items"),
         )
@@ -47,10 +47,12 @@ def predict_delivery_days(fact: DataFrame, customers: DataFrame, sellers: DataFr
     if usual_days is None:
         return orders.limit(0).select("order_id", "actual_days", F.lit(0.0).alias("predicted_days"))
 
+    visits = orders.where("is_training").select(F.explode(F.array("state", "lane")).alias("place"), "label")
+    delay = F.sum(F.col("label") - usual_days) / (F.count("*") + _PRIOR_ORDERS)
+    delays = materialize(visits.groupBy("place").agg(delay.alias("delay")))
     described = orders
     for place in ("state", "lane"):
-        delay = (F.sum(F.col("label") - usual_days) / (F.count("*") + _PRIOR_ORDERS)).alias(f"{place}_delay")
-        described = spread_join(described, orders.where("is_training").groupBy(place).agg(delay), place, "left")
+        described = spread_join(described, delays.toDF(place, f"{place}_delay"), place, "left")
     features = feature_array(
         [
             clipped("promised_days", 0.0, LONGEST_DELIVERY_DAYS),
@@ -61,7 +63,7 @@ def predict_delivery_days(fact: DataFrame, customers: DataFrame, sellers: DataFr
             magnitude("items"),
         ]
     )
-    examples = materialize(described.select("order_id", "actual_days", "is_training", "label", features))
+    examples = described.select("order_id", "actual_days", "is_training", "label", features)
     model = LinearRegression(solver="normal", regParam=0.01).fit(with_feature_vector(examples.where("is_training")))
     predicted = clipped(linear_score(model), 0.0, LONGEST_DELIVERY_DAYS).alias("predicted_days")
     return examples.where(~F.col("is_training")).select("order_id", "actual_days", predicted)

@@ -19,6 +19,9 @@ def replace_by_key(
     match each other. If the new rows' keys are all retired, applying the same change again changes nothing, so an
     interrupted merge can be repeated. Both inputs are read twice and should be stored or cached.
 
+    Finding the partitions to rewrite takes a scan of the table's key columns. If ``on`` includes the partition
+    columns, only the partitions that the change names are opened.
+
     A table without partitions is rewritten whole. If that is interrupted it has no files, and must be rebuilt.
     """
     stored = table.read()
@@ -33,6 +36,9 @@ def replace_by_key(
         table.overwrite(materialize(merged(stored)))
         return [""]
 
+    if set(table.partition_by) <= set(on):
+        named = keys.union(new_rows.select(*on)).select(table.folder()).distinct()
+        stored = stored.where(table.folder().isin([folder for (folder,) in named.collect()]))
     still_filled = _touched_partitions(table, stored, on, keys, new_rows)
     if any(still_filled.values()):
         table.overwrite_partitions(merged(stored.where(table.folder().isin(*still_filled))))

@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from starmart.changes import MESSAGE_ORDER
 from starmart.functions.dates import month_columns
-from starmart.schemas import BOOLEAN, DELIVERED, LONG, TEXT, TIMESTAMP, struct_of
+from starmart.schemas import BOOLEAN, DELIVERED, LONG, MONTH_COLUMNS, TEXT, TIMESTAMP, struct_of
 from starmart.sources.parquet import ParquetTable, monthly_table
 from starmart.streaming.sinks import Progress, upsert_into
 
@@ -64,7 +64,7 @@ def count_status_windows(
         .withColumns({"window_start": F.col("window.start"), "window_end": F.col("window.end")})
         .withColumns(month_columns("window_start"))
     )
-    return progress.start(upsert_into(counts, table, ["window_start", "order_status"]))
+    return progress.start(upsert_into(counts, table, [*MONTH_COLUMNS, "window_start", "order_status"]))
 
 
 def _first_reached(status: str) -> Column:

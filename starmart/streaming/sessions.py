@@ -13,12 +13,12 @@ from starmart.model.cleaning import clean_orders
 from starmart.operators.joins import spread_join
 from starmart.operators.merge import replace_by_key
 from starmart.operators.selection import union_all
-from starmart.schemas import LONG, TEXT, TIMESTAMP, struct_of
+from starmart.schemas import LONG, MONTH_COLUMNS, TEXT, TIMESTAMP, struct_of
 from starmart.sources.parquet import ParquetTable, monthly_table
 from starmart.streaming.sinks import Progress, each_batch
 
 _PURCHASE = ["customer_id", "order_id", "order_purchase_timestamp"]
-_SESSION_KEY = ["customer_id", "session_start"]
+_SESSION_KEY = [*MONTH_COLUMNS, "customer_id", "session_start"]
 
 
 def session_table(spark: SparkSession, path: str) -> ParquetTable:
@@ -36,8 +36,9 @@ def track_sessions(
         # Merging adds counts, so its outcome is pinned first: a repeated batch applies the same change again.
         changed = progress.pinned("changes", changed_sessions(table.read(), purchases, gap_minutes), batch_no)
         starts = F.explode(F.array_union("absorbed", F.array("session_start"))).alias("session_start")
-        new_rows = changed.withColumns(month_columns("session_start"))
-        replace_by_key(table, _SESSION_KEY, new_rows, retired=changed.select("customer_id", starts))
+        months = month_columns("session_start")
+        retired = changed.select("customer_id", starts).withColumns(months)
+        replace_by_key(table, _SESSION_KEY, changed.withColumns(months), retired)
 
     table.create()
     purchases = clean_orders(raw_orders).select(*_PURCHASE).dropna().dropDuplicates(_PURCHASE)
@@ -55,12 +56,16 @@ def changed_sessions(sessions: DataFrame, purchases: DataFrame, gap_minutes: int
         F.max("order_purchase_timestamp").alias("session_end"),
         F.count("*").alias("purchase_count"),
     )
-    stored = spread_join(sessions, purchases.select("customer_id").distinct(), "customer_id", "left_semi")
+    gap = F.expr(f"INTERVAL {gap_minutes:d} MINUTES")
+    # Parquet's statistics then skip all history that ended before the batch begins.
+    in_reach = F.col("session_end") >= purchases.agg(F.min("order_purchase_timestamp") - gap).scalar()
+    customers = purchases.select("customer_id").distinct()
+    stored = spread_join(sessions.where(in_reach), customers, "customer_id", "left_semi")
     spans = union_all([stored.withColumn("stored_start", F.col("session_start")), bursts.drop("window")])
 
     in_time = Window.partitionBy("customer_id").orderBy("session_start", "session_end", "stored_start")
     reach = F.max("session_end").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
-    after_pause = F.col("session_start") > reach + F.expr(f"INTERVAL {gap_minutes:d} MINUTES")
+    after_pause = F.col("session_start") > reach + gap
     return (
         spans.withColumn("after_pause", after_pause)
         .withColumn("session_no", F.count_if("after_pause").over(in_time))

@@ -6,9 +6,10 @@ import pytest
 
 from starmart.changes import customers, orders
 from starmart.model.cleaning import clean_orders
-from starmart.schemas import SOURCE_SCHEMAS, STAR_SCHEMAS
-from starmart.sources.parquet import star_table
-from tests.support import assert_rows, data_files, table
+from starmart.operators.merge import replace_by_key
+from starmart.schemas import INT, SOURCE_SCHEMAS, STAR_SCHEMAS, TEXT, struct_of
+from starmart.sources.parquet import monthly_table, star_table
+from tests.support import assert_rows, data_files, frame, table
 
 
 def order(order_id, day, status="new"):
@@ -49,6 +50,17 @@ def test_the_order_feed_rewrites_only_its_months_and_can_be_repeated(spark, tmp_
     assert january and january <= data_files(tmp_path / "orders")
 
 
+def test_a_key_that_names_its_month_opens_no_other(spark, tmp_path):
+    columns = "name string, value int, year int, month int"
+    stored = monthly_table(spark, str(tmp_path), struct_of(name=TEXT, value=INT))
+    stored.overwrite(frame(spark, columns, [("a", 1, 2023, 1), (None, 2, 2023, 2), ("b", 3, 2023, 2)]))
+    # Damage made up for the test: reading January would fail.
+    for file in data_files(tmp_path / "year=2023" / "month=1"):
+        file.write_text("not Parquet")
+    replace_by_key(stored, ["year", "month", "name"], frame(spark, columns, [(None, 9, 2023, 2)]))
+    assert_rows(stored.read().where("month = 2"), [(None, 9, 2023, 2), ("b", 3, 2023, 2)])
+
+
 def test_the_account_feed_replaces_whole_rows_and_can_be_repeated(spark, tmp_path):
     stored = star_table(spark, str(tmp_path), "dim_customer")
     accounts = [{"customer_id": name, "customer_state": "AA"} for name in ("same", "nulled", "quiet", None)]
