@@ -2,8 +2,9 @@
 
 import pytest
 
+from starmart.session import temporary_settings
 from tests.odd_rows import odd_tables
-from tests.support import settings, start_session, write_sources
+from tests.support import start_session, write_sources
 
 
 @pytest.fixture(scope="session")
@@ -27,5 +28,5 @@ def empty_dir(tmp_path_factory):
 @pytest.fixture
 def many_partitions(spark):
     """Keep small shuffles spread over all their partitions, as large ones are."""
-    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
+    with temporary_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
         yield

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from starmart.functions import dates, money, parsing
 from starmart.functions.csv_fields import split_fields
 from starmart.functions.geo import great_circle_km
-from tests.support import frame, settings
+from starmart.session import temporary_settings
+from tests.support import frame
 
 
 def evaluate(spark, expression, values, data_type="string"):
@@ -24,7 +25,7 @@ def test_numbers_are_finite_decimal_text(spark, ansi):
     expected = {"12.50": 12.5, "+3": 3.0, "1.2e2": 120.0, "5.": 5.0, ".5": 0.5, " \t-7\n": -7.0}
     expected |= dict.fromkeys([None, "", ".", "12,50", "$5", "1 2"])
     expected |= dict.fromkeys(["NaN", "inf", "1e999", "1d", "1f", "0x1p3", "\x015"])
-    with settings(spark, {"spark.sql.ansi.enabled": ansi}):
+    with temporary_settings(spark, {"spark.sql.ansi.enabled": ansi}):
         assert evaluate(spark, parsing.parse_number, expected) == expected
 
 

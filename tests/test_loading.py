@@ -14,8 +14,9 @@ from starmart.loading.screening import EXPORT_FORMAT, FileFormat, screen_files
 from starmart.loading.star_load import declare_star, load_star_from_parquet
 from starmart.runtime import unique_name
 from starmart.schemas import DATE, FACT, INT, STAR_TABLES, TEXT, struct_of, text_struct
+from starmart.session import temporary_settings
 from starmart.sources.catalog import Layout, Warehouse
-from tests.support import assert_rows, frame, settings, write_files
+from tests.support import assert_rows, frame, write_files
 
 SCHEMA = struct_of(name=TEXT, amount=INT, day=DATE)
 HEADER = "name,amount,day\n"
@@ -32,7 +33,7 @@ def test_each_bad_line_gets_its_reason_and_leftmost_column(spark, tmp_path):
 @pytest.mark.parametrize("by_header", [False, True])
 def test_a_file_split_between_tasks_loses_only_its_first_line(spark, tmp_path, by_header):
     paths = write_files(tmp_path, {"big.csv": "a,b\n" * 2000, "small.csv": "a,b\n" * 3})
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": 1001, "spark.sql.files.openCostInBytes": 0}):
+    with temporary_settings(spark, {"spark.sql.files.maxPartitionBytes": 1001, "spark.sql.files.openCostInBytes": 0}):
         accepted = screen_files(spark, paths, text_struct("a", "b"), FileFormat(by_header=by_header)).accepted
     assert_rows(accepted.groupBy("file_name").count(), [("big.csv", 1999), ("small.csv", 2)])
 

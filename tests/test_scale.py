@@ -13,9 +13,10 @@ from starmart.operators.ordered import OrderedGroups
 from starmart.reports import business
 from starmart.runtime import materialize
 from starmart.schemas import FACT, RAW_SCHEMAS, STAR_SCHEMAS
+from starmart.session import temporary_settings
 from starmart.sources.parquet import read_star
 from starmart.workbench import stored_star
-from tests.support import executed_plan, initial_plan, settings, write_files
+from tests.support import executed_plan, initial_plan, write_files
 
 NOTHING_IS_SMALL = {
     "spark.sql.autoBroadcastJoinThreshold": -1,
@@ -47,13 +48,13 @@ def star(spark, odd_dir):
 
 @pytest.mark.parametrize(("hot_table", "split_joins"), [("raw_order_items", 1), ("raw_orders", 2)])
 def test_the_fact_splits_a_hot_order_in_every_join_that_sees_it(spark, hot_table, split_joins):
-    with settings(spark, NOTHING_IS_SMALL):
+    with temporary_settings(spark, NOTHING_IS_SMALL):
         plan = executed_plan(model_with_hot_key(spark, hot_table, "order_id").fact_orders)
     assert plan.count("skew=true") == split_joins
 
 
 def test_a_hot_customer_is_split_although_the_dimension_was_just_deduplicated(spark):
-    with settings(spark, NOTHING_IS_SMALL):
+    with temporary_settings(spark, NOTHING_IS_SMALL):
         model = model_with_hot_key(spark, "raw_orders", "customer_id")
         plan = executed_plan(business.revenue_by_state(model.reviewed_sales, model.dim_customer))
     assert re.search(r"skew=true\) \[customer_id", plan)
@@ -92,7 +93,7 @@ def test_a_report_reads_only_its_columns_and_status(star):
 
 def test_the_translation_is_broadcast_only_while_it_is_small(spark, odd_dir):
     assert "BroadcastHashJoin" in executed_plan(StarModel.open(spark, odd_dir).dim_product)
-    with settings(spark, NOTHING_IS_SMALL):
+    with temporary_settings(spark, NOTHING_IS_SMALL):
         assert "Broadcast" not in executed_plan(StarModel.open(spark, odd_dir).dim_product)
 
 

@@ -11,13 +11,14 @@ from pyspark.sql import functions as F
 
 from starmart.runtime import unique_name
 from starmart.schemas import TEXT, struct_of, text_struct
+from starmart.session import temporary_settings
 from starmart.sources import storage
 from starmart.sources.catalog import Clustering, Layout, Warehouse
 from starmart.sources.csv_files import read_csv, read_csv_by_header, write_csv
 from starmart.sources.parquet import monthly_table, read_months
 from starmart.sources.stage import NUMBERED_CSV, files_by_table, unpack_lines
 from tests.odd_rows import ODD_TEXT
-from tests.support import assert_rows, data_files, frame, initial_plan, settings, write_files
+from tests.support import assert_rows, data_files, frame, initial_plan, write_files
 
 MONTHLY = "name string, year int, month int"
 
@@ -63,7 +64,7 @@ def test_drifting_layouts_are_matched_by_header(spark, tmp_path):
 
 
 def test_overwrite_drops_old_partitions_whatever_the_session_says(spark, months):
-    with settings(spark, {"spark.sql.sources.partitionOverwriteMode": "dynamic"}):
+    with temporary_settings(spark, {"spark.sql.sources.partitionOverwriteMode": "dynamic"}):
         months.overwrite(frame(spark, MONTHLY, [("old", 1999, 1)]))
         assert months.overwrite(frame(spark, MONTHLY, [("new", 2023, 7)] * 20)) == 20
     assert [file.parent.parts[-2:] for file in data_files(months.path)] == [("year=2023", "month=7")]

@@ -9,13 +9,13 @@ from pyspark.errors import StreamingQueryException
 from starmart.loading.incremental import IncrementalTable
 from starmart.loading.screening import HEADER_FORMAT
 from starmart.schemas import INT, SOURCE_SCHEMAS, TEXT, struct_of
-from starmart.session import LARGE_STATE_SETTINGS
+from starmart.session import LARGE_STATE_SETTINGS, temporary_settings
 from starmart.sources.catalog import Warehouse
 from starmart.sources.parquet import ParquetTable
 from starmart.streaming import ingest, order_feed, sales, sessions
 from starmart.streaming.replay import Replay
 from starmart.streaming.sinks import Progress
-from tests.support import assert_rows, frame, settings, table
+from tests.support import assert_rows, frame, table
 
 
 class Inbox:
@@ -85,7 +85,7 @@ def test_a_late_message_adds_its_milestone_but_never_the_status(spark, tmp_path,
         return order_feed.track_order_state(feed.stream, stored, progress)
 
     feed, stored = Inbox(spark, tmp_path, "order_updates"), order_feed.order_state_table(spark, str(tmp_path / "state"))
-    with settings(spark, LARGE_STATE_SETTINGS):
+    with temporary_settings(spark, LARGE_STATE_SETTINGS):
         feed.receive(message(1, 9, "delivered"))
         start().awaitTermination()
         feed.receive(message(2, 5, "shipped"), message(1, 9, "delivered"))
@@ -152,3 +152,18 @@ def test_a_replay_comes_in_several_batches_and_two_runs(spark, progress):
     replay.run(start, restart=True)
     assert [len(batches) for batches in runs] == [1, 2]
     assert sum(map(sum, runs)) == 90
+
+
+def test_a_small_replay_opens_few_state_stores_and_leaves_the_session_as_it_was(spark, progress):
+    rows, jobs = spark.range(9, numPartitions=1), []
+    replay = Replay.of_rows(rows, batches=1)
+    unique = replay.reader().schema(rows.schema).parquet(replay.inbox).dropDuplicates()
+
+    def start():
+        jobs.append(progress.start(unique.writeStream.format("noop")))
+        return jobs[-1]
+
+    with temporary_settings(spark, {"spark.sql.shuffle.partitions": 2000}):
+        replay.run(start)
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "2000"
+    assert jobs[0].lastProgress.stateOperators[0].numShufflePartitions == spark.sparkContext.defaultParallelism
