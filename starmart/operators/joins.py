@@ -6,6 +6,8 @@ from zlib import crc32
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starmart.session import warn_if_skew_is_hidden
+
 
 def spread_join(
     left: DataFrame, right: DataFrame, on: str | Sequence[str], how: str = "inner", null_safe: bool = False
@@ -20,6 +22,7 @@ def spread_join(
     always possible. The hash is seeded by the joined columns, which keeps two joins on one key apart. A side that
     Spark measures as small is still broadcast.
     """
+    warn_if_skew_is_hidden(left.sparkSession)
     keys = [on] if isinstance(on, str) else list(on)
     partners = {key: f"_right_{key}" for key in keys}
     seed = F.lit(crc32(",".join(left.columns + right.columns).encode()))

@@ -1,15 +1,22 @@
 """The Spark session of the command-line jobs. Library functions accept any session."""
 
+import warnings
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+SHUFFLE_PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
+
+# In a shuffle of more partitions than this, tasks report the mean size of their blocks, and a hot key looks like any
+# other. The setting makes them report the true size of each block that exceeds its multiple of the median.
+_WIDEST_EXACT_SHUFFLE = 2000
+SKEWED_BLOCK_SETTING = "spark.shuffle.accurateBlockSkewedFactor"
+
 SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    # A join whose partitions all measure below this size skips its sorts.
-    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    SKEWED_BLOCK_SETTING: "5",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -30,6 +37,14 @@ def create_session(app_name: str, master: str | None = None, settings: Mapping[s
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def warn_if_skew_is_hidden(spark: SparkSession) -> None:
+    """Warn about a session whose shuffles are too wide for Spark to notice, and so to split, a hot key."""
+    partitions = spark.conf.get(SHUFFLE_PARTITIONS_SETTING)
+    is_wide = partitions.isdigit() and int(partitions) > _WIDEST_EXACT_SHUFFLE
+    if is_wide and float(spark.conf.get(SKEWED_BLOCK_SETTING, "0")) <= 0:
+        warnings.warn(f"hot keys will not be split unless the application starts with {SKEWED_BLOCK_SETTING}=5")
+
+
 @contextmanager
 def temporary_settings(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None]:
     """Change session settings for a block, and put back exactly what was there."""

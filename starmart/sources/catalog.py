@@ -12,6 +12,7 @@ from pyspark.sql.types import StructType
 from starmart.functions import quoted
 from starmart.runtime import at_scope_end, scratch_folder, unique_name
 from starmart.schemas import MONTH_COLUMNS, STAR_TABLES
+from starmart.session import SHUFFLE_PARTITIONS_SETTING
 from starmart.sources import storage
 
 # A bucket is too large for one task if it exceeds both this size and this multiple of the mean bucket.
@@ -169,7 +170,7 @@ class Warehouse:
         if layout.partition_by:
             statement += f" PARTITIONED BY ({_column_list(layout.partition_by)})"
         if clustering := layout.clustering:
-            buckets = clustering.buckets or int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+            buckets = clustering.buckets or int(self.spark.conf.get(SHUFFLE_PARTITIONS_SETTING))
             statement += f" CLUSTERED BY ({quoted(clustering.key)})"
             statement += f" SORTED BY ({_column_list(clustering.sort_by)}) INTO {buckets} BUCKETS"
         if folder:

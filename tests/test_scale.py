@@ -1,6 +1,7 @@
 """Properties of the plans that only matter on large data, shown on small data with Spark's thresholds lowered."""
 
 import re
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
@@ -13,7 +14,7 @@ from starmart.operators.ordered import OrderedGroups
 from starmart.reports import business
 from starmart.runtime import materialize
 from starmart.schemas import FACT, RAW_SCHEMAS, STAR_SCHEMAS
-from starmart.session import temporary_settings
+from starmart.session import SKEWED_BLOCK_SETTING, temporary_settings, warn_if_skew_is_hidden
 from starmart.sources.parquet import read_star
 from starmart.workbench import stored_star
 from tests.support import executed_plan, initial_plan, write_files
@@ -60,6 +61,16 @@ def test_a_hot_customer_is_split_although_the_dimension_was_just_deduplicated(sp
     assert re.search(r"skew=true\) \[customer_id", plan)
 
 
+def test_a_hot_key_is_still_seen_among_thousands_of_partitions(spark):
+    with temporary_settings(spark, NOTHING_IS_SMALL | {"spark.sql.shuffle.partitions": 2500}):
+        assert "skew=true" in executed_plan(model_with_hot_key(spark, "raw_order_items", "order_id").sales)
+
+
+def test_a_wide_session_that_cannot_see_hot_keys_is_warned():
+    with pytest.warns(UserWarning, match=SKEWED_BLOCK_SETTING):
+        warn_if_skew_is_hidden(SimpleNamespace(conf={"spark.sql.shuffle.partitions": "2001"}))
+
+
 def test_a_hot_group_is_cut_into_even_slices(spark, many_partitions):
     rows = spark.range(40_000).withColumn("key", F.greatest(F.col("id") - 30_000, F.lit(0)))
     slices = OrderedGroups.of(rows, ["key"], ["id"]).sliced.groupBy("_slice").count().collect()
