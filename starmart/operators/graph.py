@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from starmart.operators.joins import spread_join
 from starmart.runtime import materialize
 
-_ITERATIONS_PER_CHECKPOINT = 5
+_ITERATIONS_PER_CUT = 5
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -48,7 +48,7 @@ def weighted_pagerank(edges: DataFrame, iterations: int = 20, damping: float = 0
     updated = [F.count("*").alias("degree"), (received * damping + (1 - damping) * even_share).alias("score")]
     scores = nodes.select("node", "degree", F.lit(even_share).alias("score"))
     for done in range(iterations):
-        if done and done % _ITERATIONS_PER_CHECKPOINT == 0:
+        if done and done % _ITERATIONS_PER_CUT == 0:
             scores = materialize(scores)
         scores = spread_join(flows, scores, "node").groupBy(F.col("neighbour").alias("node")).agg(*updated)
     return scores

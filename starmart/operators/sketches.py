@@ -14,6 +14,9 @@ DISTINCT_SKETCH_BITS = 14
 # Counters per value that could reach the wanted share. A count is then off by less than a tenth of that share.
 _COUNTERS_PER_HITTER = 50
 
+# The tasks' sketches are merged in this many groups first, so that no single task has to read them all.
+_MERGE_GROUPS = 128
+
 
 def distinct_sketch(value: ColumnLike) -> Column:
     """Aggregate: a HyperLogLog sketch of the non-null values. They are hashed first, as the sketch skips ``''``."""
@@ -29,12 +32,15 @@ def heavy_hitters(rows: DataFrame, columns: Sequence[str], share: float) -> Data
     """
     most = math.ceil(1 / share)
     listed, counters = F.lit(2 * most), F.lit(_COUNTERS_PER_HITTER * most)
-    sketches = rows.agg(
-        F.count("*").alias("total_rows"),
-        *(F.call_function("approx_top_k", F.col(name), listed, counters).alias(name) for name in columns),
-    )
+    sketches = [F.call_function("approx_top_k_accumulate", F.col(name), counters).alias(name) for name in columns]
+    merged = F.call_function("approx_top_k_combine", F.col("sketch"), counters)
     return (
-        sketches.unpivot("total_rows", list(columns), "key_name", "top")
+        rows.withColumn("_group", F.spark_partition_id() % _MERGE_GROUPS)
+        .groupBy("_group")
+        .agg(F.count("*").alias("_rows"), *sketches)
+        .unpivot("_rows", list(columns), "key_name", "sketch")
+        .groupBy("key_name")
+        .agg(F.sum("_rows").alias("total_rows"), F.call_function("approx_top_k_estimate", merged, listed).alias("top"))
         .select("key_name", F.inline("top").alias("key_value", "approx_rows"), "total_rows")
         .where(F.col("key_value").isNotNull() & (F.col("approx_rows") >= F.col("total_rows") * (0.75 * share)))
     )

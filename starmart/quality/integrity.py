@@ -16,14 +16,14 @@ def key_violations(star: Mapping[str, DataFrame]) -> DataFrame:
     All keys of all tables are counted in a single aggregate: every table is scanned once, nothing is joined, and
     a hot key leaves each task as one row.
     """
-    references = [
+    named_keys = [
         F.struct(F.lit(table).alias("dimension"), F.col(key).cast("string").alias("key"))
         for table, key in DIMENSION_KEYS.items()
     ]
-    used = star[FACT].select(F.inline(F.array(*references)), F.lit(True).alias("in_fact"))
+    used = star[FACT].select(F.inline(F.array(*named_keys)), F.lit(True).alias("in_fact"))
     declared = [
-        star[table].select(reference.alias("row")).select("row.*", F.lit(False).alias("in_fact"))
-        for table, reference in zip(DIMENSION_KEYS, references)
+        star[table].select(named_key.alias("row")).select("row.*", F.lit(False).alias("in_fact"))
+        for table, named_key in zip(DIMENSION_KEYS, named_keys)
     ]
     keys = (
         union_all([used, *declared])
