@@ -20,12 +20,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     Randomised contraction (Bögeholz, Brand and Todor, 2020): each node merges into the node of least hash among
     itself and its neighbours. The graph shrinks by a constant factor per step whatever its shape, so a chain of n
-    nodes takes about log n steps, each smaller than the last.
+    nodes takes about log n steps, each smaller than the last. The first step takes the least node instead of the least
+    hash, which ends the work at once for stars around their least node.
     """
     graph = materialize(_simple(edges))
     steps = []
     for seed in count():
-        leaders = _leaders(graph, seed)
+        leaders = materialize(_leaders(graph, seed))
         steps.append(leaders)
         graph = materialize(_simple(_rename(_rename(graph, "a", leaders), "b", leaders)))
         if graph.isEmpty():
@@ -65,6 +66,8 @@ def _both_ways(edges: DataFrame, *carried: str) -> DataFrame:
 
 
 def _leaders(graph: DataFrame, seed: int) -> DataFrame:
+    if not seed:
+        return _both_ways(graph).groupBy("node").agg(F.min(F.least("node", "neighbour")).alias("component"))
     tickets = [
         F.struct(F.xxhash64(F.lit(seed), end).alias("draw"), F.col(end).alias("id")) for end in ("node", "neighbour")
     ]
