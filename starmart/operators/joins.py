@@ -3,8 +3,9 @@
 from collections.abc import Sequence
 from zlib import crc32
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType, StructField
 
 from starmart.session import warn_if_skew_is_hidden
 
@@ -30,5 +31,19 @@ def spread_join(
         F.col(key).eqNullSafe(F.col(partner)) if null_safe else F.col(key) == F.col(partner)
         for key, partner in partners.items()
     ]
-    conditions.append(F.hash(seed, *keys) == F.hash(seed, *partners.values()))
-    return left.join(right.withColumnsRenamed(partners), conditions, how).drop(*partners.values())
+    renamed = right.withColumnsRenamed(partners)
+    hashed = [_hashable_alike(left.schema[key], renamed.schema[partner]) for key, partner in partners.items()]
+    left_hash, right_hash = (F.hash(seed, *side) for side in zip(*hashed))
+    return left.join(renamed, [*conditions, left_hash == right_hash], how).drop(*partners.values())
+
+
+def _hashable_alike(key: StructField, partner: StructField) -> tuple[Column, Column]:
+    """Both keys in a form whose hashes are equal whenever the keys are, which those of an int and a bigint are not."""
+    one, other = F.col(key.name), F.col(partner.name)
+    if key.dataType.simpleString() == partner.dataType.simpleString():
+        return one, other
+    if isinstance(key.dataType, NumericType) and isinstance(partner.dataType, NumericType):
+        # Spark widens both branches as it does for the comparison, and then drops the one that is never taken.
+        return F.when(F.lit(True), one).otherwise(other), F.when(F.lit(True), other).otherwise(one)
+    # How other types compare depends on the session, so such a key stays out of the hash.
+    return F.lit(0), F.lit(0)

@@ -19,7 +19,7 @@ from starmart.operators.sampling import stratified_sample
 from starmart.operators.selection import latest_per_key, smallest_per_key
 from starmart.operators.sketches import heavy_hitters
 from starmart.operators.temporal import as_of_join, version_history
-from tests.support import assert_rows, frame, rows_of
+from tests.support import assert_rows, frame, initial_plan, rows_of
 
 COLUMNS = "key string, at int, value int"
 
@@ -46,6 +46,25 @@ def test_spread_join_equals_a_plain_join(spark, records, how):
     assert_rows(spread_join(left, right, "key", how), rows_of(left.join(right, "key", how)))
 
 
+@pytest.mark.parametrize(
+    ("left_type", "right_type", "how"),
+    [
+        *(("int", "bigint", how) for how in ("inner", "left", "left_semi", "left_anti")),
+        ("decimal(9,2)", "int", "inner"),
+        ("bigint", "float", "inner"),
+        ("string", "int", "inner"),
+    ],
+)
+def test_spread_join_equals_a_plain_join_for_keys_of_different_types(spark, left_type, right_type, how):
+    left, right = (
+        frame(spark, "key string", [[key] for key in keys]).select(F.col("key").cast(kind))
+        for keys, kind in ((["01", "2", "2", "3", None], left_type), (["1", "2", "4", None], right_type))
+    )
+    joined = spread_join(left, right, "key", how)
+    assert_rows(joined, rows_of(left.join(right, "key", how)))
+    assert "CASE" not in initial_plan(joined)
+
+
 def test_null_safe_join_matches_null_keys(spark, records):
     matched = spread_join(frame(spark, COLUMNS, records), frame(spark, "key string", [[None]]), "key", null_safe=True)
     assert_rows(matched, [record for record in records if record[0] is None])
