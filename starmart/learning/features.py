@@ -1,5 +1,6 @@
 """Feature columns that are finite and never null, whatever the data holds."""
 
+import sys
 from collections.abc import Sequence
 from datetime import date
 
@@ -13,14 +14,9 @@ from starmart.functions import ColumnLike
 from starmart.functions.dates import day_of
 
 
-def clipped(value: ColumnLike, low: float, high: float, missing: float = 0.0) -> Column:
-    """The value held within bounds, so that one wild row cannot steer a fit; ``missing`` for null."""
-    return F.least(F.greatest(F.coalesce(value, F.lit(missing)), F.lit(low)), F.lit(high))
-
-
 def magnitude(value: ColumnLike) -> Column:
-    """The logarithm of 1 plus the value, with null and negative values taken as 0."""
-    return F.log1p(clipped(value, 0.0, 1e308))
+    """The logarithm of 1 plus the value. Null and negative values count as 0, and infinity as the largest double."""
+    return F.log1p(F.least(F.greatest(value, F.lit(0.0)), F.lit(sys.float_info.max)))
 
 
 def feature_array(features: Sequence[Column]) -> Column:

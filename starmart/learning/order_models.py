@@ -9,14 +9,13 @@ from pyspark.sql import functions as F
 
 from starmart.functions.dates import days_between
 from starmart.functions.money import money_sum
-from starmart.learning.features import clipped, feature_array, is_before, linear_score, magnitude, with_feature_vector
+from starmart.learning.features import feature_array, is_before, linear_score, magnitude, with_feature_vector
 from starmart.model.fact import with_customer_state
 from starmart.operators.joins import spread_join
 from starmart.runtime import materialize
 from starmart.schemas import DELIVERED
 
 LOW_SCORE = 2
-LONGEST_DELIVERY_DAYS = 180.0
 
 # A state or lane counts as if it had this many more orders of average speed, so rare ones stay near the average.
 _PRIOR_ORDERS = 20
@@ -26,7 +25,8 @@ def predict_delivery_days(fact: DataFrame, customers: DataFrame, sellers: DataFr
     """``(order_id, actual_days, predicted_days)`` for the orders from ``cutoff`` on, learned from the earlier ones.
 
     A ridge regression on what checkout knows: the promised days, the basket and how slow the customer's state and
-    the lane have been. Without earlier orders the result is empty.
+    the lane have been. Days count by their logarithm, so that a very slow delivery cannot steer the fit and yet needs
+    no cut. Without earlier orders the result is empty.
     """
     shipped = with_customer_state(fact.where(F.col("delivery_days") >= 0), customers, "left")
     orders = materialize(
@@ -41,21 +41,21 @@ def predict_delivery_days(fact: DataFrame, customers: DataFrame, sellers: DataFr
             F.max("freight_value").alias("freight"),
             F.count("*").alias("items"),
         )
-        .withColumn("label", clipped("actual_days", 0.0, LONGEST_DELIVERY_DAYS))
+        .withColumn("label", magnitude("actual_days"))
     )
-    usual_days = orders.where("is_training").agg(F.avg("label")).first()[0]
-    if usual_days is None:
+    usual = orders.where("is_training").agg(F.avg("label")).first()[0]
+    if usual is None:
         return orders.limit(0).select("order_id", "actual_days", F.lit(0.0).alias("predicted_days"))
 
     visits = orders.where("is_training").select(F.explode(F.array("state", "lane")).alias("place"), "label")
-    delay = F.sum(F.col("label") - usual_days) / (F.count("*") + _PRIOR_ORDERS)
+    delay = F.sum(F.col("label") - usual) / (F.count("*") + _PRIOR_ORDERS)
     delays = materialize(visits.groupBy("place").agg(delay.alias("delay")))
     described = orders
     for place in ("state", "lane"):
         described = spread_join(described, delays.toDF(place, f"{place}_delay"), place, "left")
     features = feature_array(
         [
-            clipped("promised_days", 0.0, LONGEST_DELIVERY_DAYS),
+            magnitude("promised_days"),
             F.col("promised_days").isNull(),
             F.coalesce("state_delay", F.lit(0.0)),
             F.coalesce("lane_delay", F.lit(0.0)),
@@ -64,8 +64,8 @@ def predict_delivery_days(fact: DataFrame, customers: DataFrame, sellers: DataFr
         ]
     )
     examples = described.select("order_id", "actual_days", "is_training", "label", features)
-    model = LinearRegression(solver="normal", regParam=0.01).fit(with_feature_vector(examples.where("is_training")))
-    predicted = clipped(linear_score(model), 0.0, LONGEST_DELIVERY_DAYS).alias("predicted_days")
+    model = LinearRegression(solver="normal", regParam=0.001).fit(with_feature_vector(examples.where("is_training")))
+    predicted = F.greatest(F.expm1(linear_score(model)), F.lit(0.0)).alias("predicted_days")
     return examples.where(~F.col("is_training")).select("order_id", "actual_days", predicted)
 
 
@@ -92,8 +92,8 @@ def predict_low_reviews(fact: DataFrame, cutoff: date) -> DataFrame:
         [
             F.col("is_delivered"),
             F.col("days").isNull(),
-            clipped("days", 0.0, LONGEST_DELIVERY_DAYS),
-            clipped("days_late", 0.0, 1.0),
+            magnitude("days"),
+            magnitude("days_late") > 0,
             magnitude("days_late"),
             magnitude("value"),
             magnitude("items"),

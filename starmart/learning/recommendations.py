@@ -4,7 +4,7 @@ Two products are related when customers take them up one shortly after the other
 purchases: no customer's products are all paired, and no customer is scored against the whole catalogue.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.operators.joins import spread_join
@@ -12,23 +12,18 @@ from starmart.operators.ordered import OrderedGroups, RunningSum
 from starmart.operators.selection import top_per_group, union_all
 from starmart.runtime import materialize
 
-# Purchases this many places apart in a customer's history, or fewer, count as related.
-CONTEXT = 3
-# The model's size: the related products that it keeps per product.
-NEIGHBOURS = 20
 # Added to a product's customers when estimating what they go on to buy, so that rare products claim less.
 SHRINKAGE = 10
 # What the best-selling product adds to its score; the one at place r adds 1/r of this.
 BEST_SELLER_BONUS = 0.05
-# A history longer than this, such as a reseller's, is dealt into several sequences that tasks handle separately.
-SEQUENCE_LENGTH = 10_000
 
 
-def recommend(history: DataFrame, n: int = 10) -> DataFrame:
+def recommend(history: DataFrame, n: int = 10, context: int = 3) -> DataFrame:
     """``(customer_id, position, product_id, score)``: ``n`` products that each customer of the fact rows hasn't bought.
 
-    The score is a product's affinity with the customer's own products plus a bonus that falls with its place among
-    the best sellers. Those fill the list where the neighbours run out, so it is short only if the catalogue is.
+    Products are related if customers took them up at most ``context`` places apart. The score is a product's best
+    affinity with one of the customer's own, plus a bonus that falls with its place among the best sellers. The list is
+    exactly the top of the whole catalogue by that score, so it is short only if the catalogue is.
     """
     owned = materialize(
         history.dropna(subset=["customer_id", "product_id"])
@@ -42,7 +37,7 @@ def recommend(history: DataFrame, n: int = 10) -> DataFrame:
 
     # The n best sellers that a customer lacks each follow the chart's start, or a product they own, within n places.
     near_top = owned.where(F.col("rank") < F.col("products") + n)
-    related = spread_join(owned, _neighbours(owned), "rank")
+    related = _strongest_neighbours(owned, neighbours(owned, context), n)
     votes = union_all(
         [
             related.select("customer_id", F.col("next").alias("rank"), "affinity"),
@@ -53,15 +48,29 @@ def recommend(history: DataFrame, n: int = 10) -> DataFrame:
     )
     candidates = (
         votes.groupBy("customer_id", "rank")
-        .agg(F.sum("affinity").alias("affinity"), F.count("is_owned").alias("owned"))
+        .agg(F.max("affinity").alias("affinity"), F.count("is_owned").alias("owned"))
         .where(F.col("owned") == 0)
     )
-    # Rounding keeps the order in which affinities were added from deciding ties.
-    score = F.rint((F.coalesce("affinity", F.lit(0.0)) + BEST_SELLER_BONUS / F.col("rank")) * 1e12) / 1e12
+    score = _score(F.coalesce("affinity", F.lit(0.0)), F.col("rank"))
     best = top_per_group(candidates.withColumn("score", score), ["customer_id"], [F.desc("score"), F.asc("rank")], n)
     return spread_join(best, catalogue, "rank").select("customer_id", "position", "product_id", "score")
 
 
+def neighbours(owned: DataFrame, context: int) -> DataFrame:
+    """``(rank, next, affinity)`` for all products that anyone took up at most ``context`` places apart.
+
+    ``owned`` has ``(customer_id, rank, buyers, since)``. A history of any length is numbered in slices.
+    """
+    purchases = owned.select("customer_id", "rank", "buyers", "since")
+    ordered = OrderedGroups.of(purchases, ["customer_id"], ["since", "rank"]).with_columns(place=RunningSum(F.lit(1)))
+    placed = materialize(ordered.rows.drop("since"))
+    nearby = F.explode(F.array(*(F.col("place") + step for step in range(-context, context + 1) if step)))
+    partners = placed.select("customer_id", "place", F.col("rank").alias("next"))
+    meetings = placed.withColumn("place", nearby).join(partners, ["customer_id", "place"])
+    counts = meetings.groupBy("rank", "buyers", "next").count()
+    return counts.select("rank", "next", (F.col("count") / (F.col("buyers") + SHRINKAGE)).alias("affinity"))
+
+
 def _by_popularity(owned: DataFrame) -> DataFrame:
     """Each product's ``buyers`` and its ``rank`` among the best sellers, which also serves as a compact id."""
     products = owned.groupBy("product_id").agg(F.count("*").alias("buyers")).withColumn("falling", -F.col("buyers"))
@@ -69,16 +78,22 @@ def _by_popularity(owned: DataFrame) -> DataFrame:
     return materialize(ranked.rows.select("product_id", "buyers", "rank"))
 
 
-def _neighbours(owned: DataFrame) -> DataFrame:
-    """``(rank, next, affinity)``: the products most often bought close to each product."""
-    sequence = F.pmod(F.xxhash64("rank"), F.ceil(F.col("products") / SEQUENCE_LENGTH))
-    in_order = Window.partitionBy("customer_id", sequence).orderBy("since", "rank")
-    steps = [step for step in range(-CONTEXT, CONTEXT + 1) if step]
-    nearby = owned.withColumn("nearby", F.array(*(F.lead("rank", step).over(in_order) for step in steps)))
-    meetings = nearby.select("rank", "buyers", F.explode("nearby").alias("next")).dropna()
-    counts = meetings.groupBy("rank", "buyers", "next").count()
-    strongest = top_per_group(counts, ["rank"], [F.desc("count"), F.asc("next")], NEIGHBOURS)
-    return strongest.select("rank", "next", (F.col("count") / (F.col("buyers") + SHRINKAGE)).alias("affinity"))
+def _strongest_neighbours(owned: DataFrame, related: DataFrame, n: int) -> DataFrame:
+    """Each owned product with its first ``n + products`` neighbours by score, which is all that can matter.
+
+    At least ``n`` of those are new to the customer, and they outscore whatever a later neighbour gains from this
+    product. Places are joined by their power of two, so a best seller's many neighbours never meet all its buyers.
+    """
+    scored = related.withColumn("falling", -_score(F.col("affinity"), F.col("next")))
+    placed = OrderedGroups.of(scored, ["rank"], ["falling", "next"]).with_columns(place=RunningSum(F.lit(1))).rows
+    needed = F.col("products") + n
+    wanted = owned.withColumn("digits", F.explode(F.sequence(F.lit(1), F.length(F.bin(needed)))))
+    offered = placed.withColumn("digits", F.length(F.bin("place")))
+    return spread_join(wanted, offered, ["rank", "digits"]).where(F.col("place") <= needed)
+
+
+def _score(affinity: Column, rank: Column) -> Column:
+    return affinity + BEST_SELLER_BONUS / rank
 
 
 def _places_after(rank: Column, n: int) -> Column:

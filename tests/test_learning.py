@@ -5,6 +5,7 @@ import statistics
 from collections import Counter, defaultdict
 from datetime import date, datetime, timedelta
 from itertools import islice
+from random import Random
 
 import numpy as np
 import pandas as pd
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 from starmart.learning import queries
 from starmart.learning.forecast import forecast_category_demand
 from starmart.learning.order_models import predict_delivery_days, predict_low_reviews
-from starmart.learning.recommendations import recommend
+from starmart.learning.recommendations import BEST_SELLER_BONUS, SHRINKAGE, neighbours, recommend
 from starmart.learning.segments import cluster_buyers
 from starmart.model.star import StarModel
 from tests.support import assert_rows, frame, sample_dir, select
@@ -79,6 +80,13 @@ def test_delivery_predictions_ignore_the_outcomes_that_they_predict(spark, odd_d
     assert tempted == pytest.approx(honest)
 
 
+def test_deliveries_that_take_over_a_year_are_predicted_as_such(spark, odd_dir):
+    model = StarModel.open(spark, odd_dir)
+    slow = model.delivered_sales.withColumn("delivery_days", 399 + F.pmod(F.hash("order_id"), 3))
+    scored = predict_delivery_days(slow, model.dim_customer, model.dim_seller, CUTOFF).collect()
+    assert scored and all(390 < row.predicted_days < 410 for row in scored)
+
+
 def test_bad_reviews_are_ranked_above_good_ones(spark, sample):
     scored = pd.DataFrame(queries.low_review_model(spark, sample).collect(), columns=["order", "is_low", "chance"])
     low, good = scored.is_low.sum(), (~scored.is_low).sum()
@@ -147,6 +155,31 @@ def test_a_reseller_is_offered_the_few_products_it_lacks(spark):
     assert checked_suggestions(recommend(frame(spark, PURCHASES, rows)), owned)["reseller"] == set(products[197:])
 
 
+def test_a_history_of_any_length_gives_its_true_neighbours(spark, many_partitions):
+    history = Random(1).sample(range(12_000), 12_000)
+    rows = [("reseller", rank, 1, since) for since, rank in enumerate(history)]
+    found = neighbours(frame(spark, "customer_id string, rank long, buyers long, since int", rows), context=3)
+    pairs = [pair for step in (1, 2, 3) for a, b in zip(history, history[step:]) for pair in ((a, b), (b, a))]
+    assert sorted(found.select("rank", "next").collect()) == sorted(pairs)
+
+
+def test_suggestions_equal_scoring_the_whole_catalogue(spark):
+    random = Random(2)
+    baskets = [[0, *random.sample(range(1, 80), random.choice([1, 2, 3, 30]))] for _ in range(120)]
+    buyers = Counter(product for basket in baskets for product in basket)
+    rank = {product: place for place, product in enumerate(sorted(buyers, key=lambda p: (-buyers[p], p)), start=1)}
+    met = Counter((a, b) for own in baskets for i, a in enumerate(own) for b in own[max(0, i - 2) : i + 3] if a != b)
+    expected = []
+    for customer, own in enumerate(baskets):
+        affinities = {new: max(met[old, new] / (buyers[old] + SHRINKAGE) for old in own) for new in buyers.keys() - own}
+        scores = {new: affinity + BEST_SELLER_BONUS / rank[new] for new, affinity in affinities.items()}
+        best = sorted(scores, key=lambda new: (-scores[new], rank[new]))[:3]
+        expected += [(str(customer), place, f"{new:02}", scores[new]) for place, new in enumerate(best, start=1)]
+    days = [datetime(2023, 1, day) for day in range(1, 32)]
+    rows = [(str(n), f"{product:02}", day) for n, own in enumerate(baskets) for product, day in zip(own, days)]
+    assert_rows(recommend(frame(spark, PURCHASES, rows), n=3, context=2), expected)
+
+
 def test_the_forecast_beats_the_mean(spark, sample):
     statement = """SELECT product_category_en, count(*) / ((max(max(week)) OVER () - min(min(week)) OVER ()) / 7 + 1)
                    FROM (SELECT *, date_trunc('week', order_purchase_timestamp)::DATE AS week FROM fact_orders)
