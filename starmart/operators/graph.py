@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.operators.joins import spread_join
-from starmart.runtime import materialize
+from starmart.runtime import Iterate, materialize
 
 _ITERATIONS_PER_CUT = 5
 
@@ -23,12 +23,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
     nodes takes about log n steps, each smaller than the last. The first step takes the least node instead of the least
     hash, which ends the work at once for stars around their least node.
     """
-    graph = materialize(_simple(edges))
+    remaining = Iterate()
+    graph = remaining.store(_simple(edges))
     steps = []
     for seed in count():
         leaders = materialize(_leaders(graph, seed))
         steps.append(leaders)
-        graph = materialize(_simple(_rename(_rename(graph, "a", leaders), "b", leaders)))
+        graph = remaining.store(_simple(_rename(_rename(graph, "a", leaders), "b", leaders)))
         if graph.isEmpty():
             break
     labels = steps.pop()
@@ -48,9 +49,10 @@ def weighted_pagerank(edges: DataFrame, iterations: int = 20, damping: float = 0
     received = F.sum(F.col("score") * F.col("flow"))
     updated = [F.count("*").alias("degree"), (received * damping + (1 - damping) * even_share).alias("score")]
     scores = nodes.select("node", "degree", F.lit(even_share).alias("score"))
+    latest = Iterate()
     for done in range(iterations):
         if done and done % _ITERATIONS_PER_CUT == 0:
-            scores = materialize(scores)
+            scores = latest.store(scores)
         scores = spread_join(flows, scores, "node").groupBy(F.col("neighbour").alias("node")).agg(*updated)
     return scores
 

@@ -46,9 +46,11 @@ def unique_name(label: str) -> str:
     return f"starmart_{label}_{uuid.uuid4().hex}"
 
 
-def scratch_folder(spark: SparkSession, label: str) -> str:
-    """Make a new, empty folder in the shared folder. It lives until the application or its scratch scope ends."""
-    folder = storage.TemporaryFolder(spark, shared_folder(spark), unique_name(label))
+def scratch_folder(spark: SparkSession, label: str, parent: str | None = None) -> str:
+    """Make a new, empty folder, by default in the shared one. It lives until the application or scratch scope ends."""
+    # Among other people's data, an underscore keeps readers from taking it for a table.
+    name = f"_{unique_name(label)}" if parent else unique_name(label)
+    folder = storage.TemporaryFolder(spark, parent or shared_folder(spark), name)
     at_scope_end(folder.remove)
     return folder.path
 
@@ -80,6 +82,22 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(storage.literal_path(folder))
 
 
+class Iterate:
+    """The current value of an iteration. Storing the next one frees the space of the last."""
+
+    def __init__(self) -> None:
+        self._cleanups = ExitStack()
+        at_scope_end(lambda: self._cleanups.close())
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        """:func:`materialize` the rows. What the previous call returned cannot be read afterwards."""
+        previous, self._cleanups = self._cleanups, ExitStack()
+        context = copy_context()
+        context.run(_scope.set, self._cleanups)
+        with previous:
+            return context.run(materialize, rows)
+
+
 def write_counted(rows: DataFrame, write: Callable[[DataFrame], None]) -> int:
     """Run ``write`` and return how many rows it wrote, without a second pass.
 

@@ -35,6 +35,16 @@ def test_a_scope_removes_its_own_folders_only(spark):
     assert not any(storage.exists(spark, folder) for folder in inside)
 
 
+def test_an_iteration_keeps_only_its_last_step(spark):
+    with runtime.scratch_scope():
+        latest = runtime.Iterate()
+        first = latest.store(spark.range(3))
+        second = latest.store(first.where("id > 0"))
+        assert [storage.exists(spark, rows.inputFiles()[0]) for rows in (first, second)] == [False, True]
+        assert second.count() == 2
+    assert not storage.exists(spark, second.inputFiles()[0])
+
+
 def test_a_scope_drops_its_databases_even_if_the_job_fails(spark):
     with pytest.raises(KeyError), runtime.scratch_scope():
         warehouse = Warehouse.scratch(spark)
