@@ -32,14 +32,24 @@ def order_summary(fact: DataFrame) -> DataFrame:
 
 
 def customer_activity(fact: DataFrame) -> DataFrame:
-    """Each customer's rows, orders and spend, and their first and last month as ``yyyyMM``."""
+    """Each customer's rows, orders and spend, and their first and last month as ``yyyyMM``.
+
+    Grouping a clustered table by its key would give each bucket, however large, to one task. Orders are therefore
+    totalled first, under a compound key: every file split is then a task of its own, and a hot customer is spread.
+    """
     month = F.col("year") * 100 + F.col("month")
-    return fact.groupBy("customer_id").agg(
-        F.count("*").alias("row_count"),
-        F.count_distinct("order_id").alias("order_count"),
-        money_sum("total_value").alias("total_spend"),
-        F.min(month).alias("first_month"),
-        F.max(month).alias("last_month"),
+    orders = fact.groupBy(F.struct("customer_id", "order_id").alias("order")).agg(
+        F.count("*").alias("rows"),
+        money_sum("total_value").alias("value"),
+        F.min(month).alias("first"),
+        F.max(month).alias("last"),
+    )
+    return orders.groupBy(F.col("order.customer_id").alias("customer_id")).agg(
+        F.sum("rows").alias("row_count"),
+        F.count("order.order_id").alias("order_count"),
+        money_sum("value").alias("total_spend"),
+        F.min("first").alias("first_month"),
+        F.max("last").alias("last_month"),
     )
 
 

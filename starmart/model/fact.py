@@ -1,32 +1,28 @@
 """The fact table: one row per order item."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.dates import date_key, days_between, month_columns
 from starmart.functions.money import money_sum
 from starmart.operators.joins import spread_join
+from starmart.operators.selection import union_all
 from starmart.schemas import DELIVERED, FACT, STAR_SCHEMAS
 
 
 def payments_per_order(payments: DataFrame) -> DataFrame:
     """One row per order: what was paid, in how many installments, and the type of its largest payment."""
-    largest = F.max(F.struct("payment_value", "payment_type"))
-    return payments.groupBy("order_id").agg(
-        money_sum("payment_value").alias("total_payment_value"),
-        largest["payment_type"].alias("payment_type"),
-        F.sum("payment_installments").try_cast("int").alias("total_installments"),
-    )
+    return payments.groupBy("order_id").agg(*_payment_totals())
 
 
 def reviews_per_order(reviews: DataFrame) -> DataFrame:
     """One row per order: its mean score."""
-    return reviews.groupBy("order_id").agg(F.avg("review_score").alias("review_score"))
+    return reviews.groupBy("order_id").agg(_mean_score())
 
 
 def order_outcomes(payments: DataFrame, reviews: DataFrame) -> DataFrame:
-    """One row per order that was paid or reviewed. Both sides are already grouped by order: no further shuffle."""
-    return payments_per_order(payments).join(reviews_per_order(reviews), "order_id", "full")
+    """One row per order that was paid or reviewed, from one aggregate over both."""
+    return union_all([payments, reviews]).groupBy("order_id").agg(*_payment_totals(), _mean_score())
 
 
 def fact_orders(items: DataFrame, orders: DataFrame, outcomes: DataFrame | None = None) -> DataFrame:
@@ -69,3 +65,16 @@ def with_buyer(rows: DataFrame, customers: DataFrame) -> DataFrame:
 def with_category(rows: DataFrame, products: DataFrame, how: str = "inner") -> DataFrame:
     """Add ``product_category_en``. An inner join leaves out rows of unknown or untranslated products."""
     return spread_join(rows, products.select("product_id", "product_category_en").dropna(), "product_id", how)
+
+
+def _payment_totals() -> list[Column]:
+    largest = F.max(F.struct("payment_value", "payment_type"))
+    return [
+        money_sum("payment_value").alias("total_payment_value"),
+        largest["payment_type"].alias("payment_type"),
+        F.sum("payment_installments").try_cast("int").alias("total_installments"),
+    ]
+
+
+def _mean_score() -> Column:
+    return F.avg("review_score").alias("review_score")

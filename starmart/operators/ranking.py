@@ -2,11 +2,13 @@
 
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.operators.ordered import GroupSum, OrderedGroups, RunningSum
 from starmart.runtime import materialize
+from starmart.schemas import LONG, extend
 
 
 def top_with_rank(rows: DataFrame, measure: Column, tie_break: str, eligible: Column, k: int) -> DataFrame:
@@ -15,16 +17,14 @@ def top_with_rank(rows: DataFrame, measure: Column, tie_break: str, eligible: Co
     A rank is 1 plus the number of rows with a higher measure, so it is counted in one pass instead of sorted for.
     """
     rows = materialize(rows.withColumn("_measure", F.coalesce(measure, F.lit(float("-inf")))))
-    leaders = rows.where(eligible).orderBy(F.desc("_measure"), tie_break).limit(k)
-    levels = leaders.agg(F.collect_set("_measure")).scalar()
-    ranks = (
-        rows.select(F.col("_measure").alias("_rival"), levels.alias("_levels"))
-        .select("_rival", F.explode("_levels").alias("_measure"))
-        .groupBy("_measure")
-        .agg((F.count_if(F.col("_rival") > F.col("_measure")) + 1).alias("rank"))
-    )
-    # There is one rank per distinct measure among the leaders, so at most k.
-    return leaders.join(F.broadcast(ranks), "_measure").drop("_measure").orderBy("rank", tie_break).limit(k)
+    leaders = rows.where(eligible).orderBy(F.desc("_measure"), tie_break).limit(k).toArrow()
+    levels = leaders["_measure"].to_pylist()
+    # Only rows above the last leader can outrank one, which Parquet's statistics find without reading the rest.
+    rivals = rows.where(F.col("_measure") > min(levels, default=float("inf")))
+    ranks = rivals.agg(*(F.count_if(F.col("_measure") > level) + 1 for level in levels)).first() if levels else []
+    ranked = leaders.drop_columns("_measure").append_column("rank", pa.array(list(ranks), pa.int64()))
+    schema = extend(rows.drop("_measure").schema, rank=LONG)
+    return rows.sparkSession.createDataFrame(ranked, schema)
 
 
 def value_positions(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:

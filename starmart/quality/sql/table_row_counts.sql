@@ -1,11 +1,6 @@
-SELECT table_name, count(present) AS row_count
-FROM (SELECT unnest(['dim_customer', 'dim_product', 'dim_seller', 'dim_date', 'fact_orders']) AS table_name)
-LEFT JOIN (
-    SELECT 'dim_customer' AS present FROM dim_customer
-    UNION ALL SELECT 'dim_product' FROM dim_product
-    UNION ALL SELECT 'dim_seller' FROM dim_seller
-    UNION ALL SELECT 'dim_date' FROM dim_date
-    UNION ALL SELECT 'fact_orders' FROM fact_orders
-) ON present = table_name
-GROUP BY table_name
+SELECT 'dim_customer' AS table_name, count(*) AS row_count FROM dim_customer
+UNION ALL SELECT 'dim_product', count(*) FROM dim_product
+UNION ALL SELECT 'dim_seller', count(*) FROM dim_seller
+UNION ALL SELECT 'dim_date', count(*) FROM dim_date
+UNION ALL SELECT 'fact_orders', count(*) FROM fact_orders
 ORDER BY table_name
