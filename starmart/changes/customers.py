@@ -1,30 +1,35 @@
 """Apply the account change feed: to the latest values, or as a history of versions.
 
-A message holds the whole account after a change. Messages may come twice and in any order.
+A message holds the whole account after a change. Messages may come twice and in any order, even across deliveries.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.changes import MESSAGE_ORDER
+from starmart.changes.journal import Journal
 from starmart.functions.money import money_sum, money_total
 from starmart.operators.joins import spread_join
 from starmart.operators.merge import replace_by_key
 from starmart.operators.selection import latest_per_key, union_all
 from starmart.operators.temporal import as_of_join, version_history
 from starmart.runtime import materialize
-from starmart.schemas import STAR_SCHEMAS
+from starmart.schemas import SOURCE_SCHEMAS, STAR_SCHEMAS
 from starmart.sources.parquet import ParquetTable
 
 KEY, *ATTRIBUTES = STAR_SCHEMAS["dim_customer"].names
 
 
+def customer_journal(table: ParquetTable) -> Journal:
+    """The account messages that have been applied to ``table``."""
+    return Journal.of(table, KEY, SOURCE_SCHEMAS["customer_updates"])
+
+
 def merge_customer_feed(table: ParquetTable, feed: DataFrame) -> DataFrame:
     """Overwrite or insert each account of the stored dimension with its last message.
 
     Returns the dimension afterwards, with ``change`` saying ``inserted``, ``updated`` or ``unchanged``.
     """
-    winners = latest_per_key(feed, [KEY], MESSAGE_ORDER).select(KEY, *ATTRIBUTES)
+    winners = customer_journal(table).admit(feed).select(KEY, *ATTRIBUTES)
     stored = table.read().select(KEY, F.struct(*ATTRIBUTES).alias("stored"))
     change = F.when(F.col("stored").isNull(), "inserted").when(F.col("stored") != F.struct(*ATTRIBUTES), "updated")
     compared = winners.join(stored, KEY, "left").withColumn("change", change).drop("stored")

@@ -1,14 +1,14 @@
 """Apply the order change feed to the stored orders and to the stored fact.
 
 A message holds the whole order after a change, or only its id for a deletion. Messages may come twice and in any
-order. A feed always overrides what is stored, so it must reach back far enough to hold the newest message of
-every order that it mentions.
+order, within one delivery of the feed or across several: each table has a journal of what it has been sent.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.changes import MESSAGE_ORDER
+from starmart.changes.journal import Journal
 from starmart.functions.dates import month_columns
 from starmart.functions.money import money_total
 from starmart.model.cleaning import clean_orders, has_purchase_time
@@ -18,7 +18,7 @@ from starmart.operators.joins import spread_join
 from starmart.operators.merge import replace_by_key
 from starmart.operators.selection import latest_per_key
 from starmart.runtime import materialize
-from starmart.schemas import CLEAN_ORDER_SCHEMA, DELIVERED, LONG, MONTH_COLUMNS, extend
+from starmart.schemas import CLEAN_ORDER_SCHEMA, DELIVERED, LONG, MONTH_COLUMNS, SOURCE_SCHEMAS, extend
 from starmart.sources.parquet import ParquetTable, monthly_table
 
 
@@ -32,14 +32,28 @@ def store_orders(table: ParquetTable, orders: DataFrame) -> int:
     return table.overwrite(_in_months(orders).withColumn("update_id", F.lit(None).cast(LONG)))
 
 
-def winning_messages(feed: DataFrame) -> DataFrame:
-    """Each order's last usable message."""
-    return latest_per_key(feed.where(_is_usable()), ["order_id"], MESSAGE_ORDER)
+def order_journal(table: ParquetTable) -> Journal:
+    """The order messages that have been applied to ``table``."""
+    return Journal.of(table, "order_id", SOURCE_SCHEMAS["order_updates"])
 
 
 def changed_orders(feed: DataFrame) -> DataFrame:
     """The clean orders that the feed inserts or replaces."""
-    return _surviving_orders(winning_messages(feed))
+    return _surviving_orders(latest_per_key(feed.where(_is_usable()), ["order_id"], MESSAGE_ORDER))
+
+
+def current_orders(table: ParquetTable, orders: DataFrame) -> DataFrame:
+    """The clean ``orders`` that ``table`` was built from, with every message that it has been sent since."""
+    winners = order_journal(table).latest()
+    untouched = spread_join(orders, winners.select("order_id"), "order_id", "left_anti")
+    return untouched.unionByName(_surviving_orders(winners).drop("update_id"))
+
+
+def quarantine_unusable(feed: DataFrame, quarantine: str) -> None:
+    """Add the messages without a valid purchase time to the Parquet folder ``quarantine``, once each."""
+    held = ParquetTable(feed.sparkSession, quarantine, feed.schema)
+    unusable = feed.where(~_is_usable()).distinct()
+    held.append(unusable.join(held.read(), "update_id", "left_anti") if held.exists() else unusable)
 
 
 def merge_order_feed(table: ParquetTable, feed: DataFrame, quarantine: str) -> list[str]:
@@ -47,11 +61,8 @@ def merge_order_feed(table: ParquetTable, feed: DataFrame, quarantine: str) -> l
 
     Messages without a valid purchase time are added to the Parquet folder ``quarantine``, once each.
     """
-    held = ParquetTable(table.spark, quarantine, feed.schema)
-    unusable = feed.where(~_is_usable()).distinct()
-    held.append(unusable.join(held.read(), "update_id", "left_anti") if held.exists() else unusable)
-
-    winners = materialize(winning_messages(feed))
+    quarantine_unusable(feed, quarantine)
+    winners = order_journal(table).admit(feed.where(_is_usable()))
     return replace_by_key(table, ["order_id"], _in_months(_surviving_orders(winners)), retired=winners)
 
 
@@ -61,7 +72,7 @@ def refresh_fact(table: ParquetTable, feed: DataFrame, model: StarModel) -> list
     Items, payments and reviews come from ``model`` and are narrowed to those orders first. Files of
     months that hold none of the orders, before or after, are left alone.
     """
-    winners = materialize(winning_messages(feed))
+    winners = order_journal(table).admit(feed.where(_is_usable()))
     items, payments, reviews = (
         spread_join(rows, winners.select("order_id"), "order_id", "left_semi")
         for rows in (model.items, model.payments, model.reviews)

@@ -5,9 +5,11 @@ from pyspark.sql import DataFrame, SparkSession
 from starmart.changes import customers, orders
 from starmart.model.star import StarModel
 from starmart.runtime import materialize, scratch_folder
-from starmart.schemas import FACT, MONTH_COLUMNS
+from starmart.schemas import FACT, MONTH_COLUMNS, STAR_SCHEMAS
 from starmart.sources import storage
+from starmart.sources.catalog import Warehouse
 from starmart.sources.datasets import read_source
+from starmart.sources.managed import ManagedTable
 from starmart.workbench import stored_table
 
 
@@ -22,7 +24,9 @@ def orders_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fact_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each month of the stored fact before and after applying the order feed, and whether it was rewritten."""
-    table, model = stored_table(spark, data_dir, FACT), StarModel.open(spark, data_dir)
+    table = ManagedTable.declare(Warehouse.scratch(spark), FACT, STAR_SCHEMAS[FACT], MONTH_COLUMNS)
+    model = StarModel.open(spark, data_dir)
+    table.overwrite(model.fact_orders)
     return orders.refresh_fact_with_report(table, read_source(spark, data_dir, "order_updates"), model)
 
 

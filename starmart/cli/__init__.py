@@ -4,16 +4,16 @@ import logging
 from argparse import ArgumentParser
 from collections.abc import Sequence
 
-from starmart.cli import analysing, building, loading, tracking
+from starmart.cli import analysing, building, loading, maintaining, tracking
 from starmart.runtime import scratch_scope
-from starmart.session import LARGE_STATE_SETTINGS, create_session
+from starmart.session import create_session
 
 
 def parser() -> ArgumentParser:
     """The parser of all subcommands. Each sets ``run``, a function of the session and the parsed arguments."""
     root = ArgumentParser(prog="starmart", description="Build, load, check and query a marketplace data warehouse.")
     commands = root.add_subparsers(dest="command", required=True, metavar="COMMAND")
-    for group in (building, loading, analysing, tracking):
+    for group in (building, loading, maintaining, analysing, tracking):
         group.add_commands(commands)
     return root
 
@@ -23,5 +23,5 @@ def main(argv: Sequence[str] | None = None) -> int:
     args = parser().parse_args(argv)
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     logging.getLogger("starmart").setLevel(logging.INFO)
-    with create_session(f"starmart {args.command}", settings=LARGE_STATE_SETTINGS) as spark, scratch_scope():
+    with create_session(f"starmart {args.command}") as spark, scratch_scope():
         return args.run(spark, args) or 0

@@ -1,8 +1,8 @@
 """Subcommands that check a star and answer questions from it."""
 
-from argparse import ArgumentParser, Namespace
+from argparse import Namespace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 from starmart.cli import options
 from starmart.plans.publish import publish_reports
@@ -37,7 +37,7 @@ def check(spark: SparkSession, args: Namespace) -> int:
 
 def report(spark: SparkSession, args: Namespace) -> None:
     """Run one of the six business reports."""
-    _deliver(run_report(args.name, options.star(spark, args)), args)
+    options.deliver(run_report(args.name, options.star(spark, args)), args)
 
 
 def publish(spark: SparkSession, args: Namespace) -> None:
@@ -49,12 +49,12 @@ def sql(spark: SparkSession, args: Namespace) -> None:
     """Run a Spark SQL query in which the five star tables go by their plain names."""
     for name, rows in options.star(spark, args).items():
         rows.createOrReplaceTempView(name)
-    _deliver(spark.sql(args.statement), args)
+    options.deliver(spark.sql(args.statement), args)
 
 
 def query(spark: SparkSession, args: Namespace) -> None:
     """Run one of the named queries on a folder of Parquet source tables."""
-    _deliver(named_queries()[args.name](spark, args.data_dir), args)
+    options.deliver(named_queries()[args.name](spark, args.data_dir), args)
 
 
 def add_commands(commands) -> None:
@@ -66,7 +66,7 @@ def add_commands(commands) -> None:
     command = options.add_command(commands, report)
     command.add_argument("name", choices=REPORTS)
     options.add_star(command)
-    _add_output(command)
+    options.add_output(command)
 
     command = options.add_command(commands, publish)
     command.add_argument("output_root", help="folder for the reports")
@@ -75,20 +75,9 @@ def add_commands(commands) -> None:
     command = options.add_command(commands, sql)
     command.add_argument("statement")
     options.add_star(command)
-    _add_output(command)
+    options.add_output(command)
 
     command = options.add_command(commands, query)
     command.add_argument("name", choices=sorted(named_queries()), metavar="name", help="one of: %(choices)s")
     command.add_argument("data_dir", help="folder of the source tables, each named <table>.parquet")
-    _add_output(command)
-
-
-def _add_output(command: ArgumentParser) -> None:
-    command.add_argument("--output", help="new folder for the whole result as Parquet, instead of printing its start")
-
-
-def _deliver(rows: DataFrame, args: Namespace) -> None:
-    if args.output:
-        rows.write.parquet(args.output)
-    else:
-        options.show(rows)
+    options.add_output(command)

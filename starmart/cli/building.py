@@ -10,6 +10,7 @@ from starmart.plans.discovery import discover_sources
 from starmart.plans.end_to_end import build_and_load
 from starmart.plans.export import export_all
 from starmart.plans.extracts import open_extracts
+from starmart.plans.onboarding import onboard_folder
 from starmart.plans.refresh import refresh_star
 from starmart.quality.audit import audit_dropped_rows
 from starmart.schemas import STAR_TABLES
@@ -18,8 +19,14 @@ from starmart.streaming.ingest import ingest_orders
 
 
 def discover(spark: SparkSession, args: Namespace) -> None:
-    """Infer the schema of every CSV source folder and register it as a table."""
-    options.show(discover_sources(options.warehouse(spark, args), args.raw_root))
+    """Infer the schema of every CSV source and make it queryable."""
+    options.deliver(discover_sources(options.warehouse(spark, args), args.raw_root), args)
+
+
+def onboard(spark: SparkSession, args: Namespace) -> None:
+    """Register the sources of a raw folder, build the star from them and profile every column."""
+    database = options.warehouse(spark, args).database
+    options.deliver(onboard_folder(spark, args.raw_root, database, args.star_root), args)
 
 
 def build(spark: SparkSession, args: Namespace) -> None:
@@ -59,8 +66,15 @@ def watch_orders(spark: SparkSession, args: Namespace) -> None:
 
 def add_commands(commands) -> None:
     command = options.add_command(commands, discover)
-    command.add_argument("raw_root", help="folder with one folder of CSV files per source")
+    command.add_argument("raw_root", help="folder of CSV files, loose or in one folder per source")
+    options.add_warehouse(command)
+    options.add_output(command)
+
+    command = options.add_command(commands, onboard)
+    command.add_argument("raw_root", help="folder of CSV files, loose or in one folder per source")
+    command.add_argument("star_root", help="folder of the five tables, which are replaced")
     options.add_warehouse(command)
+    options.add_output(command)
 
     command = options.add_command(commands, build)
     options.add_extracts(command)

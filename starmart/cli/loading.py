@@ -7,6 +7,7 @@ from pyspark.sql import SparkSession
 from starmart.cli import options
 from starmart.loading.csv_load import reload_table
 from starmart.loading.incremental import IncrementalTable
+from starmart.loading.repair import repair_rejects
 from starmart.loading.star_load import load_star_from_csv, load_star_from_parquet
 from starmart.reports.business import run_report
 from starmart.schemas import STAR_SCHEMAS, STAR_TABLES
@@ -16,16 +17,21 @@ from starmart.streaming.ingest import load_stage
 
 def list_stage(spark: SparkSession, args: Namespace) -> None:
     """List the staged files with their sizes and target tables."""
-    options.show(stage.list_stage(spark, args.stage).orderBy("file_name"))
+    options.deliver(stage.list_stage(spark, args.stage).orderBy("file_name"), args)
 
 
 def load_csv(spark: SparkSession, args: Namespace) -> int:
     """Create or replace the five tables and load them from staged CSV files."""
-    warehouse, file_format = options.warehouse(spark, args), options.file_format(args)
+    warehouse, file_format = options.warehouse(spark, args, args.replace_database), options.file_format(args)
     summary = load_star_from_csv(warehouse, args.stage, args.pattern, args.on_error, file_format)
     return options.show(summary, "status = 'aborted'")
 
 
+def repair(spark: SparkSession, args: Namespace) -> None:
+    """Load the refused lines whose only fault is a currency sign, a thousands comma or an integer's ``.0``."""
+    options.deliver(repair_rejects(options.warehouse(spark, args)), args)
+
+
 def load_parquet(spark: SparkSession, args: Namespace) -> None:
     """Create or replace the five tables with bounded strings, load a stored star and show the leading states."""
     warehouse = options.warehouse(spark, args)
@@ -43,7 +49,7 @@ def load_new(spark: SparkSession, args: Namespace) -> None:
     """Load those staged files of one table that no earlier run has loaded."""
     table = _incremental_table(spark, args)
     table.load_new_files(_files(spark, args), args.max_files)
-    options.show(table.ledger().orderBy("run_no", "file_name", ascending=[False, True]))
+    options.deliver(table.ledger().orderBy("run_no", "file_name", ascending=[False, True]), args)
 
 
 def watch_stage(spark: SparkSession, args: Namespace) -> None:
@@ -54,10 +60,16 @@ def watch_stage(spark: SparkSession, args: Namespace) -> None:
 def add_commands(commands) -> None:
     command = options.add_command(commands, list_stage)
     command.add_argument("stage", help="folder of the staged files")
+    options.add_output(command)
 
     command = _add_csv_load(commands, load_csv, one_table=False)
     _add_pattern(command)
     command.add_argument("--on-error", choices=("continue", "abort"), default="continue", help="what a bad line does")
+    command.add_argument("--replace-database", action="store_true", help="drop the database's other tables too")
+
+    command = options.add_command(commands, repair)
+    options.add_warehouse(command)
+    options.add_output(command)
 
     command = options.add_command(commands, load_parquet)
     command.add_argument("star_root", help="folder of the stored star")
@@ -68,6 +80,7 @@ def add_commands(commands) -> None:
     command = _add_csv_load(commands, load_new)
     _add_pattern(command)
     command.add_argument("--max-files", type=int, help="stop after this many files; the next run takes the rest")
+    options.add_output(command)
 
     options.add_progress(_add_csv_load(commands, watch_stage))
 

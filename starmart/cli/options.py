@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from starmart.functions.csv_fields import NULL_TOKENS
 from starmart.loading.screening import FileFormat
 from starmart.plans.extracts import ExtractLayout
+from starmart.plans.releases import PublishedStar
 from starmart.schemas import BUILD_SOURCES
 from starmart.sources.catalog import Warehouse
 from starmart.sources.parquet import read_star
@@ -31,6 +32,18 @@ def show(rows: DataFrame, failed_if: str | None = None) -> int:
     return int(failed_if is not None and not rows.where(failed_if).isEmpty())
 
 
+def add_output(command: ArgumentParser) -> None:
+    command.add_argument("--output", help="new folder for the whole result as Parquet, instead of printing its start")
+
+
+def deliver(rows: DataFrame, args: Namespace) -> None:
+    """Store or print a result that may be of any length."""
+    if args.output:
+        rows.write.parquet(args.output)
+    else:
+        show(rows)
+
+
 def assignment(text: str) -> tuple[str, str]:
     """An argument of the form ``NAME=VALUE``."""
     name, equals, value = text.partition("=")
@@ -63,14 +76,13 @@ def add_warehouse(command: ArgumentParser) -> None:
     command.add_argument("--location", help="folder of a new database")
 
 
-def warehouse(spark: SparkSession, args: Namespace) -> Warehouse:
-    return Warehouse.create(spark, args.database, args.location)
+def warehouse(spark: SparkSession, args: Namespace, replace: bool = False) -> Warehouse:
+    return Warehouse.create(spark, args.database, args.location, replace)
 
 
 def add_file_format(command: ArgumentParser) -> None:
     command.add_argument("--null-token", action="append", help=f"a spelling of null, instead of {NULL_TOKENS}")
-    command.add_argument("--crlf", action="store_true", help="lines end in carriage return and line feed")
-    command.add_argument("--multiline", action="store_true", help="quoted fields may hold line breaks, as in exports")
+    command.add_argument("--multiline", action="store_true", help="quoted fields may hold line breaks")
     command.add_argument("--by-header", action="store_true", help="match fields to columns by name, not position")
     command.add_argument(
         "--rename", type=assignment, action="append", default=[], metavar="HEADER=COLUMN", help="with --by-header"
@@ -80,7 +92,6 @@ def add_file_format(command: ArgumentParser) -> None:
 def file_format(args: Namespace) -> FileFormat:
     return FileFormat(
         null_tokens=tuple(args.null_token or NULL_TOKENS),
-        line_end="\r\n" if args.crlf else "\n",
         multiline=args.multiline,
         by_header=args.by_header,
         renames=dict(args.rename),
@@ -90,17 +101,21 @@ def file_format(args: Namespace) -> FileFormat:
 def add_star(command: ArgumentParser) -> None:
     source = command.add_mutually_exclusive_group(required=True)
     source.add_argument("--star", help="folder of a stored star")
+    source.add_argument("--published", help="folder of released deliveries, of which the live one is read")
     source.add_argument("--database", help="catalog database with the star's tables")
 
 
 def star(spark: SparkSession, args: Namespace) -> dict[str, DataFrame]:
+    if args.published:
+        return PublishedStar(spark, args.published).read()
     return read_star(spark, args.star) if args.star else Warehouse(spark, args.database).read_star()
 
 
 def add_progress(command: ArgumentParser) -> None:
     command.add_argument("--progress", required=True, help="folder from which the job resumes")
     command.add_argument("--interval", help="such as '1 minute'; without it, stop when the arrived files are done")
+    command.add_argument("--state-partitions", type=int, help="tasks that hold the state, fixed at the first start")
 
 
 def progress(args: Namespace) -> Progress:
-    return Progress(args.progress, args.interval)
+    return Progress(args.progress, args.interval, args.state_partitions)

@@ -8,7 +8,7 @@ from starmart.cli import options
 from starmart.model.fact import with_status
 from starmart.model.star import StarModel
 from starmart.sources.catalog import Warehouse
-from starmart.sources.datasets import read_source, stream_source
+from starmart.sources.datasets import stream_source
 from starmart.streaming import order_feed, sales, sessions
 
 
@@ -41,10 +41,9 @@ def track_revenue(spark: SparkSession, args: Namespace) -> None:
 
 def track_items(spark: SparkSession, args: Namespace) -> None:
     """Pair items with their orders, whichever arrive first."""
-    names = ("raw_order_items", "raw_orders")
-    hot = sales.hot_orders(*(read_source(spark, args.data_dir, name) for name in names))
-    items, orders = (stream_source(spark, args.data_dir, name) for name in names)
-    sales.match_items_to_orders(items, orders, hot, args.target, options.progress(args)).awaitTermination()
+    items, orders = (stream_source(spark, args.data_dir, name) for name in ("raw_order_items", "raw_orders"))
+    table = sales.matched_item_table(spark, args.target)
+    sales.match_items_to_orders(items, orders, table, options.progress(args)).awaitTermination()
 
 
 def add_commands(commands) -> None:

@@ -7,8 +7,9 @@ from starmart import workbench
 from starmart.loading.append import BAD_HEADER, LOAD_LOG
 from starmart.loading.csv_load import load_csv
 from starmart.loading.incremental import IncrementalTable
+from starmart.loading.repair import repair_rejects
 from starmart.loading.screening import HEADER_FORMAT, screen_files
-from starmart.loading.star_load import load_star_from_csv
+from starmart.loading.star_load import load_star_from_csv, replace_warehouse
 from starmart.schemas import FACT, STAR_SCHEMAS, TEXT, extend
 from starmart.sources.catalog import Warehouse
 from starmart.sources.stage import NUMBERED_CSV, list_stage
@@ -34,8 +35,9 @@ def csv_load_continue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def warehouse_load_csv(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Declare and load all five tables, skipping bad lines; files, loaded rows and rejects per table."""
-    summary = load_star_from_csv(Warehouse.scratch(spark), workbench.stage(spark, data_dir))
+    """Replace a database and load all five tables, skipping bad lines; files, loaded rows and rejects per table."""
+    earlier = Warehouse.scratch(spark)
+    summary = replace_warehouse(spark, workbench.stage(spark, data_dir), earlier.database, earlier.location())
     return summary.select("table_name", "file_count", "loaded", "rejected")
 
 
@@ -44,6 +46,11 @@ def csv_load_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     return workbench.loaded_warehouse(spark, data_dir).read(LOAD_LOG)
 
 
+def csv_rejects_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every refused line of a full load, whether mending its numbers got it loaded after all, and with what value."""
+    return repair_rejects(workbench.loaded_warehouse(spark, data_dir)).drop("reason")
+
+
 def csv_load_pattern(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load only the numbered files, all or nothing per table, and say how each table ended."""
     summary = load_star_from_csv(Warehouse.scratch(spark), workbench.stage(spark, data_dir), NUMBERED_CSV, "abort")

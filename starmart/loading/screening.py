@@ -16,13 +16,13 @@ from starmart.functions.parsing import parse_as
 from starmart.loading.append import BAD_HEADER, BAD_VALUE, MALFORMED, REJECT_SCHEMA, Screened
 from starmart.operators.joins import spread_join
 from starmart.operators.selection import union_all
-from starmart.runtime import materialize
+from starmart.runtime import materialize, summary_frame
 from starmart.schemas import TEXT, text_struct
 from starmart.sources import storage
-from starmart.sources.csv_files import DIALECT
+from starmart.sources.csv_files import DIALECT, exported_files
 from starmart.sources.text_lines import (
     ORIGIN_COLUMNS,
-    first_lines,
+    open_files,
     read_lines,
     source_file_name,
     store_without_first_lines,
@@ -35,12 +35,15 @@ _BLANK = "blank"
 class FileFormat:
     """How staged files are written. The first line of a file is always its header, and blank lines are skipped.
 
+    A file whose header ends in a carriage return before the ``line_end`` is read as a Windows file throughout.
+
     Fields go to columns by position, whatever the header says. With ``by_header`` they go by name instead, after
     ``renames`` is applied to the header, and a column that the header lacks is null. A file whose header is
     malformed or has an unknown or repeated name is then refused whole, with one rejected row for the header.
 
     With ``multiline``, quoted fields may hold line breaks. Such files are read by Spark's CSV parser, one task
-    per file, and stray quotes in them are taken as text instead of refused.
+    per file, and stray quotes in them are taken as text instead of refused. A load by position always reads the
+    library's own exports that way.
     """
 
     null_tokens: tuple[str, ...] = NULL_TOKENS
@@ -67,14 +70,21 @@ def screen_files(
     """Sort the records of the files into typed rows of ``schema`` and rejects with their reason."""
     if file_format.multiline:
         return _screen_multiline(spark, paths, schema, file_format)
-    return screen_lines(read_lines(spark, paths, file_format.line_end), schema, file_format)
+    exported = set() if file_format.by_header else exported_files(spark, paths)
+    plain = [path for path in paths if path not in exported]
+    parts = [_screen_multiline(spark, sorted(exported), schema, file_format)] if exported else []
+    if plain or not parts:
+        parts.append(_screen_lines(spark, plain, schema, file_format))
+    return Screened(union_all(part.accepted for part in parts), union_all(part.rejected for part in parts))
 
 
-def screen_lines(lines: DataFrame, schema: StructType, file_format: FileFormat = LINE_FORMAT) -> Screened:
-    """Like :func:`screen_files`, for lines as :mod:`starmart.sources.text_lines` gives them, headers included."""
-    records = lines.withColumn("fields", split_fields("line_text"))
+def _screen_lines(spark: SparkSession, paths: Sequence[str], schema: StructType, file_format: FileFormat) -> Screened:
+    files = open_files(spark, paths, file_format.line_end)
+    records = read_lines(spark, files, file_format.line_end).withColumn("fields", split_fields("line_text"))
     if file_format.by_header:
-        headers = materialize(_judge_headers(first_lines(lines), schema.names, file_format.renames or {}))
+        openings = ((storage.uri(spark, file.path), storage.base_name(file.path), file.first_line) for file in files)
+        first_lines = summary_frame(spark, openings, "file_uri string, file_name string, line_text string")
+        headers = _judge_headers(first_lines, schema.names, file_format.renames or {})
         layouts = headers.where(F.col("reason").isNull()).select("file_uri", "width", "places")
         records = spread_join(records, layouts, "file_uri")
         width, places = F.col("width"), [F.col("places")[index] for index in range(len(schema))]

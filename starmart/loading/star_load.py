@@ -1,8 +1,8 @@
-"""Fill a warehouse with the whole star, replacing its five tables. Other tables of the database are left alone."""
+"""Fill a warehouse with the whole star, replacing its five tables, even those that an earlier session left."""
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from starmart.loading.append import LOAD_LOG, LOAD_LOG_SCHEMA, OnError, Screened, append_screened
 from starmart.loading.csv_load import load_csv
@@ -49,6 +49,13 @@ def load_star_from_csv(
     return summary_frame(warehouse.spark, summary, columns)
 
 
+def replace_warehouse(spark: SparkSession, stage: str, database: str, location: str | None = None) -> DataFrame:
+    """Create or replace the whole ``database``, other tables included, and :func:`load_star_from_csv` into it."""
+    if not storage.exists(spark, stage):
+        raise FileNotFoundError(stage)
+    return load_star_from_csv(Warehouse.create(spark, database, location, replace=True), stage)
+
+
 def load_star_from_parquet(warehouse: Warehouse, star_root: str) -> DataFrame:
     """Declare the star anew, with bounded strings and the fact clustered by customer, and load a stored star.
 

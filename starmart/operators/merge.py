@@ -1,12 +1,13 @@
 """Keyed updates of a stored Parquet table that rewrite only the partitions they touch."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.operators.joins import spread_join
-from starmart.runtime import concurrently, materialize
+from starmart.runtime import concurrently
+from starmart.sources.managed import swap_in
 from starmart.sources.parquet import ParquetTable
 
 
@@ -22,7 +23,7 @@ def replace_by_key(
     Finding the partitions to rewrite takes a scan of the table's key columns. If ``on`` includes the partition
     columns, only the partitions that the change names are opened.
 
-    A table without partitions is rewritten whole. If that is interrupted it has no files, and must be rebuilt.
+    A table without partitions is rewritten whole, unless the change is empty. Old files stay until the new are done.
     """
     stored = table.read()
     keys = (new_rows if retired is None else retired).select(*on)
@@ -33,15 +34,29 @@ def replace_by_key(
     if not table.partition_by:
         if not stored.inputFiles():
             raise FileNotFoundError(f"{table.path} holds no finished write; merging would leave only the new rows")
-        table.overwrite(materialize(merged(stored)))
+        if keys.isEmpty() and (retired is None or new_rows.isEmpty()):
+            return []
+        swap_in(table, merged(stored))
         return [""]
 
     if set(table.partition_by) <= set(on):
         named = keys.union(new_rows.select(*on)).select(table.folder()).distinct()
         stored = stored.where(table.folder().isin([folder for (folder,) in named.collect()]))
-    still_filled = _touched_partitions(table, stored, on, keys, new_rows)
+    return _rewrite(table, _touched_partitions(table, stored, on, keys, new_rows), merged)
+
+
+def delete_where(table: ParquetTable, condition: Column) -> list[str]:
+    """Remove the rows of a partitioned table that meet ``condition``, and return the folders rewritten."""
+    stays = ~condition.eqNullSafe(True)
+    touched = [folder for (folder,) in table.read().where(condition).select(table.folder()).distinct().collect()]
+    remains = table.read().where(table.folder().isin(touched)).groupBy(table.folder()).agg(F.bool_or(stays))
+    return _rewrite(table, dict(remains.collect()), lambda rows: rows.where(stays))
+
+
+def _rewrite(table: ParquetTable, still_filled: dict[str, bool], change: Callable[[DataFrame], DataFrame]) -> list[str]:
+    """Replace the rows of the given folders by their ``change``, which leaves some of them empty."""
     if any(still_filled.values()):
-        table.overwrite_partitions(merged(stored.where(table.folder().isin(*still_filled))))
+        table.overwrite_partitions(change(table.read().where(table.folder().isin(*still_filled))))
     concurrently(table.spark, table.empty_partition, [folder for folder, filled in still_filled.items() if not filled])
     return sorted(still_filled)
 

@@ -5,11 +5,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart.plans.extracts import STANDARD_LAYOUT, ExtractLayout, fingerprint, open_extracts
-from starmart.runtime import concurrently, summary_frame
-from starmart.schemas import STAR_TABLES
+from starmart.runtime import concurrently, materialize, scratch_scope, summary_frame
+from starmart.schemas import FACT, STAR_TABLES
 from starmart.sources import storage
 from starmart.sources.parquet import star_table
 
+# The orders are parsed once for both of these.
+_FROM_ORDERS = {FACT, "dim_date"}
+
 
 def build_warehouse(
     spark: SparkSession,
@@ -27,13 +30,25 @@ def build_warehouse(
     stamp = f"_BUILT_FROM_{fingerprint(spark, input_root, layout)}"
     model = open_extracts(spark, input_root, layout)
 
+    def marker(name: str) -> str:
+        return storage.join(output_root, name, stamp)
+
+    due = [name for name in tables if not (resume and storage.exists(spark, marker(name)))]
+
     def build(name: str) -> tuple[str, int]:
         table = star_table(spark, output_root, name)
-        marker = storage.join(table.path, stamp)
-        if resume and storage.exists(spark, marker):
+        if name not in due:
             return name, table.read().count()
         written = table.overwrite(model.table(name))
-        storage.touch(spark, marker)
+        storage.touch(spark, marker(name))
         return name, written
 
-    return summary_frame(spark, concurrently(spark, build, tables), "table_name string, row_count bigint")
+    def build_together(names: list[str]) -> list[tuple[str, int]]:
+        if len(set(names) & set(due) & _FROM_ORDERS) > 1:
+            model.orders = materialize(model.orders)
+        return concurrently(spark, build, names)
+
+    groups = [[name for name in tables if (name in _FROM_ORDERS) == from_orders] for from_orders in (True, False)]
+    with scratch_scope():
+        counts = dict(count for group in concurrently(spark, build_together, groups) for count in group)
+    return summary_frame(spark, ((name, counts[name]) for name in tables), "table_name string, row_count bigint")

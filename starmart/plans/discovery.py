@@ -1,79 +1,80 @@
-"""Crawl a folder of CSV sources, learn their schemas and register them as catalog tables."""
+"""Crawl a folder of CSV sources, learn their schemas and make them queryable in a catalog database."""
 
 import re
-from collections.abc import Collection
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
 
 from starmart.functions import quoted
 from starmart.functions.parsing import parse_as, parse_number, parse_timestamp
 from starmart.runtime import concurrently, summary_frame
-from starmart.schemas import DOUBLE, LONG, TEXT, TIMESTAMP
+from starmart.schemas import DOUBLE, LONG, TEXT, TIMESTAMP, struct_of, text_struct
 from starmart.sources import storage
 from starmart.sources.catalog import Warehouse
-from starmart.sources.csv_files import READ_OPTIONS, read_csv
+from starmart.sources.csv_files import READ_OPTIONS, Layouts, files_by_header, find_sources, read_layouts
 
+# The types from the narrowest to the widest. Each stands for one bit in the set of the types that a value fits.
 _SPARK_TYPES = {"bigint": LONG, "double": DOUBLE, "timestamp": TIMESTAMP, "string": TEXT}
-
-# The kinds of value that each type takes, narrowest type first.
-_ACCEPTED_KINDS = {
-    "bigint": {"integer", "padded integer"},
-    "double": {"integer", "padded integer", "number"},
-    "timestamp": {"time"},
-}
-
-_TRIM_OPTIONS = {"ignoreLeadingWhiteSpace": "true", "ignoreTrailingWhiteSpace": "true"}
+_BIGINT, _DOUBLE, _TIMESTAMP, _STRING = _BITS = (1, 2, 4, 8)
 
 
 def discover_sources(warehouse: Warehouse, raw_root: str) -> DataFrame:
-    """Register every folder of ``raw_root`` as a table over its files, which are neither copied nor changed.
+    """Register every source of ``raw_root``, a folder or loose files, under its name. No file is copied or changed.
 
-    A column gets the narrowest of bigint, double, timestamp and string that fits *all* its values, so the result
-    depends on no sample. Zip prefixes may come out as bigint, which is why the build reads its input as text.
-    A folder without files is skipped. Returns ``(table_name, position, column_name, data_type)``.
+    A source has every column that any of its headers names. A column gets the narrowest of bigint, double, timestamp
+    and string that fits *all* its values, so the result depends on no sample. Zip prefixes may come out as bigint,
+    which is why the build reads its input as text. The files of each layout become a text table ``<name>_text_<n>``,
+    and the name itself is a view that types them column by column. A source without any header is skipped.
+
+    Returns ``(table_name, position, column_name, data_type)``.
     """
     spark = warehouse.spark
+    sources = find_sources(spark, raw_root)
 
     def crawl(source: str) -> list[tuple]:
-        folder, table = storage.join(raw_root, source), re.sub(r"\W", "_", source, flags=re.ASCII)
-        if not storage.list_files(spark, folder):
+        table, layouts = re.sub(r"\W", "_", source, flags=re.ASCII), files_by_header(spark, sources[source])
+        if not layouts:
             return []
-        kinds = _kinds_by_column(read_csv(spark, folder))
-        types = {name: _narrowest_type(found) for name, found in kinds.items()}
-
-        schema = StructType([StructField(name, _SPARK_TYPES[type_name]) for name, type_name in types.items()])
-        # Spark's reader takes padded doubles and times as they are, but padded integers only if it trims.
-        needs_trim = any(types[name] == "bigint" and "padded integer" in found for name, found in kinds.items())
-        warehouse.register_csv(table, folder, schema, READ_OPTIONS | (_TRIM_OPTIONS if needs_trim else {}))
+        columns = list(dict.fromkeys(name for header in layouts for name in header))
+        types = _narrowest_types(read_layouts(spark, layouts, columns))
+        texts = _register_texts(warehouse, table, sources[source], layouts)
+        warehouse.define_view(table, texts, struct_of(**{name: _SPARK_TYPES[kind] for name, kind in types.items()}))
         return [(table, position, *column) for position, column in enumerate(types.items(), start=1)]
 
-    tables = concurrently(spark, crawl, storage.list_folders(spark, raw_root))
-    columns = (column for table in tables for column in table)
+    columns = (column for table in concurrently(spark, crawl, sources) for column in table)
     return summary_frame(spark, columns, "table_name string, position int, column_name string, data_type string")
 
 
-def _kinds_by_column(rows: DataFrame) -> dict[str, set[str]]:
-    cells = rows.select(F.posexplode(F.array(*map(quoted, rows.columns))).alias("place", "value")).dropna()
-    kinds = {name: set() for name in rows.columns}
-    for place, kind in cells.select("place", _kind(F.col("value"))).distinct().collect():
-        kinds[rows.columns[place]].add(kind)
-    return kinds
-
-
-def _kind(value: Column) -> Column:
-    integer = F.when(value.rlike(r"\s"), "padded integer").otherwise("integer")
+def _register_texts(warehouse: Warehouse, table: str, paths: list[str], layouts: Layouts) -> list[str]:
+    """A path of one layout is registered as it is, files to come included. Otherwise each layout names its files."""
+    if len(paths) == len(layouts) == 1:
+        parts = [(paths[0], *layouts, {"recursiveFileLookup": "true"})]
+    else:
+        names: dict[tuple, list[str]] = {}
+        for header, files in layouts.items():
+            for file in files:
+                folder, _, name = file.rpartition("/")
+                names.setdefault((folder, header), []).append(storage.literal_path(name).replace(",", "\\,"))
+        parts = [(*place, {"pathGlobFilter": f"{{{','.join(files)}}}"}) for place, files in names.items()]
+    texts = [f"{table}_text_{number}" for number in range(1, len(parts) + 1)]
+    for text, (path, header, options) in zip(texts, parts):
+        warehouse.register_csv(text, path, text_struct(*header), READ_OPTIONS | options)
+    return texts
+
+
+def _narrowest_types(rows: DataFrame) -> dict[str, str]:
+    fitting = rows.agg(*(F.bit_and(_fitting_types(F.col(quoted(name)))) for name in rows.columns)).first()
+    return {
+        name: next(kind for kind, bit in zip(_SPARK_TYPES, _BITS) if bit & (types or _STRING))
+        for name, types in zip(rows.columns, fitting)
+    }
+
+
+def _fitting_types(value: Column) -> Column:
     return (
-        F.when(parse_as(value, "bigint").isNotNull(), integer)
-        .when(parse_number(value).isNotNull(), "number")
-        .when(parse_timestamp(value).isNotNull(), "time")
-        .otherwise("text")
+        F.when(value.isNull(), None)
+        .when(parse_as(value, "bigint").isNotNull(), _BIGINT | _DOUBLE | _STRING)
+        .when(parse_number(value).isNotNull(), _DOUBLE | _STRING)
+        .when(parse_timestamp(value).isNotNull(), _TIMESTAMP | _STRING)
+        .otherwise(_STRING)
     )
-
-
-def _narrowest_type(kinds: Collection[str]) -> str:
-    for type_name, accepted in _ACCEPTED_KINDS.items():
-        if kinds and accepted.issuperset(kinds):
-            return type_name
-    return "string"

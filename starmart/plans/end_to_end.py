@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame
 
-from starmart.loading.screening import EXPORT_FORMAT
 from starmart.loading.star_load import load_star_from_csv
 from starmart.plans.build import build_warehouse
 from starmart.plans.export import export_all
@@ -24,13 +23,17 @@ def build_and_load(
     Raises :class:`IncompleteLoadError` unless every table arrives with as many rows as were built. A failed export
     stops the job before the warehouse is touched.
     """
-    spark = warehouse.spark
-    built = dict(build_warehouse(spark, input_root, star_root, layout=layout).collect())
-    failures = {row.table_name: row.error for row in export_all(spark, star_root, stage).collect() if row.error}
-    if failures:
-        raise IncompleteLoadError(f"tables could not be exported: {failures}")
-    loads = load_star_from_csv(warehouse, stage, file_format=EXPORT_FORMAT)
+    built = dict(build_warehouse(warehouse.spark, input_root, star_root, layout=layout).collect())
+    loads = export_and_load(warehouse, star_root, stage)
     loaded = {row.table_name: row.loaded for row in loads.collect()}
     if loaded != built:
         raise IncompleteLoadError(f"built {built} but loaded {loaded}")
     return revenue_check(warehouse.read(FACT), warehouse.read("dim_customer"))
+
+
+def export_and_load(warehouse: Warehouse, star_root: str, stage: str) -> DataFrame:
+    """Export a stored star and load it. Raises :class:`IncompleteLoadError`, before any load, if an export fails."""
+    exports = export_all(warehouse.spark, star_root, stage).collect()
+    if failures := {row.table_name: row.error for row in exports if row.error}:
+        raise IncompleteLoadError(f"tables could not be exported: {failures}")
+    return load_star_from_csv(warehouse, stage)

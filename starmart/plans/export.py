@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starmart.runtime import concurrently, summary_frame
 from starmart.sources import storage
-from starmart.sources.csv_files import write_csv
+from starmart.sources.csv_files import EXPORT_MARKER, write_csv
 
 logger = logging.getLogger(__name__)
 
@@ -16,8 +16,10 @@ logger = logging.getLogger(__name__)
 def export_all(spark: SparkSession, source_root: str, target_root: str, single_file: bool = False) -> DataFrame:
     """Export every folder of ``source_root`` to the folder of the same name in ``target_root``.
 
-    Partition columns are exported too. A folder that fails is reported and the others go on. Returns
-    ``(table_name, status, row_count, column_count, error)``.
+    Partition columns are exported too, and each folder is marked so that a load keeps line breaks in its values. A
+    folder that fails is reported and the others go on.
+
+    Returns ``(table_name, status, row_count, column_count, error)``.
     """
     if storage.absolute(spark, source_root) == storage.absolute(spark, target_root):
         raise ValueError("an export into its own source folder would replace the tables that it reads")
@@ -26,6 +28,7 @@ def export_all(spark: SparkSession, source_root: str, target_root: str, single_f
         try:
             rows = spark.read.parquet(storage.literal_path(storage.join(source_root, name)))
             written = write_csv(rows, storage.join(target_root, name), single_file)
+            storage.touch(spark, storage.join(target_root, name, EXPORT_MARKER))
         except (PySparkException, Py4JJavaError) as error:
             message = _root_cause(error)
             logger.warning("cannot export %s: %s", name, message)

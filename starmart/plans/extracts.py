@@ -1,5 +1,6 @@
 """The raw CSV extracts under an input root."""
 
+import logging
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass, field
 
@@ -11,12 +12,17 @@ from starmart.model.star import StarModel
 from starmart.runtime import concurrently
 from starmart.schemas import BUILD_SOURCES, RAW_SCHEMAS
 from starmart.sources import storage
-from starmart.sources.csv_files import read_csv, read_csv_by_header
+from starmart.sources.csv_files import find_sources, read_csv_by_header
+
+logger = logging.getLogger(__name__)
+
+# A file of this size keeps the one task that reads it busy for minutes.
+LARGE_FILE_BYTES = 2 * 1024**3
 
 
 @dataclass(frozen=True)
 class ExtractLayout:
-    """Each extract is the file or folder of its own name, unless ``file_names`` gives it another.
+    """Each extract is the folder, file or numbered files of its own name, unless ``file_names`` gives it another.
 
     Extracts named in ``single_line`` promise no line break inside a field, which lets Spark split their files.
     """
@@ -28,29 +34,47 @@ class ExtractLayout:
         if unknown := sorted({*self.file_names, *self.single_line} - set(BUILD_SOURCES)):
             raise ValueError(f"{unknown} are not among the extracts {BUILD_SOURCES}")
 
-    def path(self, root: str, name: str) -> str:
-        """Where one extract lies."""
-        return storage.join(root, self.file_names.get(name, name))
+    def paths(self, spark: SparkSession, root: str) -> dict[str, list[str]]:
+        """Where each extract lies."""
+        named = {name: [storage.join(root, file_name)] for name, file_name in self.file_names.items()}
+        found = find_sources(spark, root) | named
+        return {name: found.get(name, [storage.join(root, name)]) for name in BUILD_SOURCES}
 
 
 STANDARD_LAYOUT = ExtractLayout()
 
 
 def open_extracts(spark: SparkSession, root: str, layout: ExtractLayout = STANDARD_LAYOUT) -> StarModel:
-    """The model over the eight extracts, read as text. A missing extract fails here, before anything is written."""
+    """The model over the eight extracts, read as text. A missing extract fails here, before anything is written.
+
+    Every file's columns are matched by the names in its own header, and one that it lacks is null.
+    """
+    paths = layout.paths(spark, root)
 
     def read(name: str) -> DataFrame:
-        return read_csv(spark, layout.path(root, name), multiline=name not in layout.single_line)
+        return read_csv_by_header(spark, paths[name], RAW_SCHEMAS[name].names, name not in layout.single_line)
 
     extracts = dict(zip(BUILD_SOURCES, concurrently(spark, read, BUILD_SOURCES)))
     return StarModel(extracts.__getitem__)
 
 
 def fingerprint(spark: SparkSession, root: str, layout: ExtractLayout = STANDARD_LAYOUT) -> str:
-    """A digest of the names, sizes and modification times of the extracts' files. No content is read."""
-    reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
-    files = reader.load([storage.literal_path(layout.path(root, name)) for name in BUILD_SOURCES])
-    return files.agg(F.hex(F.bit_xor(F.xxhash64("path", "length", "modificationTime")))).first()[0]
+    """A digest of the names, sizes and modification times of the extracts' files. No content is read.
+
+    Logs a warning if a file that cannot be split between tasks is very large.
+    """
+    reader, paths = spark.read.format("binaryFile").option("recursiveFileLookup", True), layout.paths(spark, root)
+
+    def listing(names: Collection[str]) -> DataFrame:
+        return reader.load([storage.literal_path(path) for name in names for path in paths[name]])
+
+    unsplittable = listing(set(BUILD_SOURCES) - set(layout.single_line)).withColumn("whole", F.struct("length", "path"))
+    files = unsplittable.unionByName(listing(set(layout.single_line)), allowMissingColumns=True)
+    stamp = F.xxhash64("path", "length", "modificationTime")
+    digest, largest = files.agg(F.hex(F.bit_xor(stamp)), F.max("whole")).first()
+    if largest and largest.length > LARGE_FILE_BYTES:
+        logger.warning("%s is read by one task; deliver it in parts, or declare it single-line", largest.path)
+    return digest
 
 
 def read_order_extracts(spark: SparkSession, folder: str, optional_columns: Sequence[str] = ()) -> DataFrame:

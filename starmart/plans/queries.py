@@ -1,33 +1,38 @@
 """The file-to-file jobs, each run in scratch space on the source tables of a data folder."""
 
 import logging
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starmart.analytics.sales import customer_activity
 from starmart.loading.parquet_load import load_parquet
-from starmart.loading.screening import EXPORT_FORMAT
-from starmart.loading.star_load import load_star_from_csv, load_star_from_parquet
+from starmart.loading.star_load import load_star_from_parquet
 from starmart.model.star import StarModel
 from starmart.plans.build import build_warehouse
+from starmart.plans.compaction import compact
 from starmart.plans.discovery import discover_sources
-from starmart.plans.end_to_end import build_and_load
-from starmart.plans.export import export_all
+from starmart.plans.end_to_end import build_and_load, export_and_load
 from starmart.plans.publish import publish_stored_star
+from starmart.plans.refresh import refresh_star, segment_figures
+from starmart.plans.retention import Retention
 from starmart.quality.contents import compare_contents
-from starmart.quality.diagnostics import key_census
+from starmart.quality.diagnostics import key_census, partition_totals
 from starmart.reports.business import revenue_by_state
 from starmart.runtime import scratch_folder
 from starmart.schemas import FACT, RAW_SCHEMAS, STAR_SCHEMAS
 from starmart.sources import storage
 from starmart.sources.catalog import FACT_CLUSTERING, Layout, Warehouse
 from starmart.sources.csv_files import read_csv, write_csv
+from starmart.sources.datasets import read_source
 from starmart.sources.parquet import read_months, read_star
-from starmart.workbench import csv_extracts, stored_star, stored_table
+from starmart.workbench import csv_extracts, daily_fact, stored_star, stored_table
 
 logger = logging.getLogger(__name__)
 
 HOLIDAY_SEASON = ((2023, 11), (2024, 2))
+RETENTION_CUTOFF = date(2022, 9, 15)
 
 
 def csv_scan_multiline(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,7 +99,7 @@ def clustered_layout(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse.scratch(spark)
     warehouse.declare(FACT, STAR_SCHEMAS[FACT], Layout(clustering=FACT_CLUSTERING))
     warehouse.append(FACT, StarModel.open(spark, data_dir).fact_orders)
-    return customer_activity(warehouse.read_clustered(FACT))
+    return customer_activity(warehouse.read(FACT))
 
 
 def report_pack(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,6 +116,29 @@ def raw_to_revenue_check(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_content_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each column of the stored star arrives value for value after a CSV export and load."""
     star_root, stage, warehouse = stored_star(spark, data_dir), scratch_folder(spark, "stage"), Warehouse.scratch(spark)
-    export_all(spark, star_root, stage)
-    load_star_from_csv(warehouse, stage, file_format=EXPORT_FORMAT)
+    export_and_load(warehouse, star_root, stage)
     return compare_contents(read_star(spark, star_root), warehouse.read_star())
+
+
+def star_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows and revenue per status, state and month of a stored star, after both feeds came in two deliveries."""
+    root, model = stored_star(spark, data_dir), StarModel.open(spark, data_dir)
+    feeds = [read_source(spark, data_dir, name) for name in ("order_updates", "customer_updates")]
+    for delivery in (0, 1):
+        refresh_star(spark, root, model, *(feed.where(F.pmod("update_id", 2) == delivery) for feed in feeds))
+    return segment_figures(read_star(spark, root))
+
+
+def star_retention(spark: SparkSession, data_dir: str, cutoff: date = RETENTION_CUTOFF) -> DataFrame:
+    """What stays in a stored star and what is archived, after a run that stopped halfway and one that finished."""
+    retention = Retention(spark, stored_star(spark, data_dir), scratch_folder(spark, "archive"), cutoff)
+    retention.archive()
+    retention.run()
+    return retention.census()
+
+
+def fact_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each month's files before and after merging the fact's daily files, and the rows that it then holds."""
+    table = daily_fact(spark, data_dir)
+    files = compact(table)
+    return files.join(partition_totals(table).drop("folder"), list(table.partition_by))

@@ -1,27 +1,76 @@
 """Bring a stored star up to date from the change feeds, between full builds."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from starmart.changes.customers import merge_customer_feed
-from starmart.changes.orders import changed_orders, refresh_fact
+from starmart.changes import customers, orders
+from starmart.functions.money import money_sum, money_total
 from starmart.model.dimensions import dim_date
 from starmart.model.star import StarModel
-from starmart.runtime import scratch_scope, summary_frame
-from starmart.schemas import FACT
-from starmart.sources.parquet import star_table
+from starmart.operators.merge import replace_by_key
+from starmart.operators.selection import union_all
+from starmart.runtime import concurrently, materialize, scratch_scope, summary_frame
+from starmart.schemas import DELIVERED, DIMENSION_KEYS, FACT
+from starmart.sources import storage
+from starmart.sources.parquet import ParquetTable, star_table
+
+QUARANTINE = "_quarantine/order_updates"
 
 
 def refresh_star(
     spark: SparkSession, star_root: str, model: StarModel, order_feed: DataFrame, customer_feed: DataFrame
 ) -> DataFrame:
-    """Apply both feeds to the star under ``star_root`` and return the fact's ``rewritten_folder`` names.
+    """Apply one delivery of both feeds to the star under ``star_root``; returns the fact's ``rewritten_folder`` names.
 
-    New accounts and new days are added before the fact changes, so no fact row ever lacks its keys. Applying the same
-    feeds again changes nothing.
+    ``model`` holds the extracts that the star was built from. Afterwards every fact row finds its day and its account;
+    an account that nobody has described has only its id. Order messages without a valid purchase time are kept in
+    ``_quarantine/order_updates``. Deliveries may be split, reordered or repeated, and a failed run can be repeated.
     """
+    accounts, days, fact = (star_table(spark, star_root, name) for name in ("dim_customer", "dim_date", FACT))
     with scratch_scope():
-        merge_customer_feed(star_table(spark, star_root, "dim_customer"), customer_feed)
-        days = star_table(spark, star_root, "dim_date")
-        days.append(dim_date(changed_orders(order_feed)).join(days.read(), "date_id", "left_anti"))
-        rewritten = refresh_fact(star_table(spark, star_root, FACT), order_feed, model)
+        preparations = (
+            lambda: customers.merge_customer_feed(accounts, customer_feed),
+            lambda: days.append(dim_date(orders.changed_orders(order_feed)).join(days.read(), "date_id", "left_anti")),
+            lambda: orders.quarantine_unusable(order_feed, storage.join(star_root, QUARANTINE)),
+        )
+        concurrently(spark, lambda step: step(), preparations)
+        rewritten = orders.refresh_fact(fact, order_feed, model)
+        corrections = (lambda: _settle_accounts(accounts, fact, model), lambda: _drop_idle_days(days, fact, model))
+        concurrently(spark, lambda step: step(), corrections)
     return summary_frame(spark, ([folder] for folder in rewritten), "rewritten_folder string")
+
+
+def segment_figures(star: dict[str, DataFrame]) -> DataFrame:
+    """Rows, fact rows and delivered revenue per order status, per customer state and per month of the days."""
+    revenue = F.when(F.col("order_status") == DELIVERED, F.col("total_value"))
+    figures = [F.count("*").alias("fact_rows"), money_sum(revenue).alias("revenue")]
+    statuses = star[FACT].groupBy(F.col("order_status").alias("segment")).agg(*figures)
+    parts = [statuses.withColumns({"table_name": F.lit(FACT), "row_count": F.col("fact_rows")})]
+    segment_of = {"dim_customer": F.col("customer_state"), "dim_date": F.date_format("full_date", "yyyy-MM")}
+    for name, segment in segment_of.items():
+        key = DIMENSION_KEYS[name]
+        used = star[name].join(star[FACT].groupBy(key).agg(*figures), key, "left")
+        parts.append(used.withColumns({"table_name": F.lit(name), "segment": segment, "row_count": F.lit(1)}))
+    segments = union_all(parts).fillna(0, ["fact_rows"]).groupBy("table_name", "segment")
+    counts = (F.sum(name).alias(name) for name in ("row_count", "fact_rows"))
+    return segments.agg(*counts, money_total("revenue").alias("revenue"))
+
+
+def _settle_accounts(accounts: ParquetTable, fact: ParquetTable, model: StarModel) -> None:
+    """Give a bare row to each account that only the fact names, and take it back once nothing names the account."""
+    key = customers.KEY
+    named = [model.raw("raw_customers"), customers.customer_journal(accounts).latest(), fact.read().dropna(subset=key)]
+    is_described = F.coalesce(*customers.ATTRIBUTES).isNotNull()
+    stored = accounts.read().select(key, is_described.alias("is_wanted"), F.lit(True).alias("is_stored"))
+    mentions = union_all([stored, *(rows.select(key, F.lit(True).alias("is_wanted")) for rows in named)])
+    flags = [(F.count_if(name) > 0).alias(name) for name in ("is_wanted", "is_stored")]
+    wrong = materialize(mentions.groupBy(key).agg(*flags).where(F.col("is_wanted") != F.col("is_stored")))
+    bare = wrong.where("is_wanted").withColumns(dict.fromkeys(customers.ATTRIBUTES, F.lit(None).cast("string")))
+    replace_by_key(accounts, [key], bare, retired=wrong)
+
+
+def _drop_idle_days(days: ParquetTable, fact: ParquetTable, model: StarModel) -> None:
+    """Remove the days whose last order has been deleted or redated."""
+    traded = dim_date(orders.current_orders(fact, model.orders))
+    idle = materialize(days.read().join(traded, "date_id", "left_anti"))
+    replace_by_key(days, ["date_id"], idle.limit(0), retired=idle)

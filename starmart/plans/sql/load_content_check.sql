@@ -1,4 +1,4 @@
--- A CSV load changes nothing but text that spells null.
+-- A CSV load changes nothing but text that spells null. In a key, that shows in every column of its table.
 WITH records AS (
     SELECT 'dim_customer' AS table_name, [UNPACK(COLUMNS(*)::VARCHAR)] AS cells FROM dim_customer
     UNION ALL SELECT 'dim_product', [UNPACK(COLUMNS(*)::VARCHAR)] FROM dim_product
@@ -8,7 +8,7 @@ WITH records AS (
 )
 SELECT table_name, column_name, count(cells[place]) AS expected_values,
        count(*) FILTER (cells[place] NOT IN ('', 'NULL', 'null')) AS actual_values,
-       expected_values = actual_values AS intact
+       expected_values = actual_values AND count(*) FILTER (cells[1] IN ('', 'NULL', 'null')) = 0 AS intact
 FROM warehouse_columns
 LEFT JOIN records USING (table_name)
 GROUP BY table_name, column_name

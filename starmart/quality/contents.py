@@ -7,20 +7,24 @@ from pyspark.sql import functions as F
 
 from starmart.functions import quoted
 from starmart.operators.selection import union_all
+from starmart.schemas import FACT
 
-# Bits of each value's hash that are added up. A 64-bit sum then has room for over 10^13 rows.
-_CHECKSUM_BITS = 20
+# The columns that tell a table's rows apart, where that is not just its first column.
+ROW_KEYS = {FACT: ("order_id", "order_item_id")}
 
 
 def compare_contents(expected: Mapping[str, DataFrame], actual: Mapping[str, DataFrame]) -> DataFrame:
     """Per table and column: the non-null ``expected_values`` and ``actual_values``, and whether it is ``intact``.
 
-    Each copy is scanned once into a checksum per column that ignores row order, so no row is shuffled or joined. A
-    changed column passes as intact about once in a million times.
+    Each copy is scanned once into a checksum per column that ignores row order, so no row is shuffled or joined.
+    Every value is hashed together with its row's key, so values that have changed places show too, and a changed key
+    shows in all columns.
     """
     sides = {"expected": expected, "actual": actual}
     digests = union_all(
-        _digests(tables[name], original.columns).toDF("column_name", side).withColumn("table_name", F.lit(name))
+        _digests(tables[name], original.columns, ROW_KEYS.get(name, original.columns[:1]))
+        .toDF("column_name", side)
+        .withColumn("table_name", F.lit(name))
         for side, tables in sides.items()
         for name, original in expected.items()
     )
@@ -33,12 +37,12 @@ def compare_contents(expected: Mapping[str, DataFrame], actual: Mapping[str, Dat
     )
 
 
-def _digests(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+def _digests(rows: DataFrame, columns: Sequence[str], key: Sequence[str]) -> DataFrame:
     """One row per column: its name, and a struct of its number of values and their checksum."""
     digests = [
         F.struct(
             F.count(name).alias("filled"),
-            F.sum(F.shiftright(F.xxhash64(name), 64 - _CHECKSUM_BITS)).alias("checksum"),
+            F.sum(F.xxhash64(*map(quoted, key), name).cast("decimal(20,0)")).alias("checksum"),
         )
         for name in map(quoted, columns)
     ]

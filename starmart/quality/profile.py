@@ -36,6 +36,40 @@ def column_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
     return profiled.fillna(0, ["row_count", "null_count", "distinct_count"])
 
 
+def fill_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """``row_count``, ``filled`` and, except for doubles, ``distinct_count`` of every column of typed tables."""
+
+    def as_text(rows: DataFrame) -> DataFrame:
+        values = ((F.col(quoted(name)), kind) for name, kind in rows.dtypes)
+        texts = (F.when(value.isNotNull(), "") if kind == "double" else value.cast("string") for value, kind in values)
+        return rows.select(*texts).toDF(*rows.columns)
+
+    doubles = [f"{table}.{name}" for table, rows in tables.items() for name, kind in rows.dtypes if kind == "double"]
+    is_double = F.concat_ws(".", "table_name", "column_name").isin(doubles)
+    return column_profile({table: as_text(rows) for table, rows in tables.items()}).select(
+        "table_name",
+        "column_name",
+        "row_count",
+        (F.col("row_count") - F.col("null_count")).alias("filled"),
+        F.when(~is_double, F.col("distinct_count")).alias("distinct_count"),
+    )
+
+
+def text_volume(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Every column's ``filled`` values and, for text, their summed ``text_length``, in which stray characters show."""
+
+    def measure(table: str, rows: DataFrame) -> DataFrame:
+        entries = []
+        for name, kind in rows.dtypes:
+            length = F.coalesce(F.sum(F.length(quoted(name))), F.lit(0)) if kind == "string" else F.lit(None)
+            figures = [F.count(quoted(name)).alias("filled"), length.cast("bigint").alias("text_length")]
+            entries.append(F.struct(F.lit(name).alias("column_name"), *figures))
+        summary = rows.agg(F.array(*entries).alias("entries"))
+        return summary.select(F.lit(table).alias("table_name"), F.inline("entries"))
+
+    return union_all(measure(table, rows) for table, rows in tables.items())
+
+
 def data_dictionary(warehouse: Warehouse, tables: Sequence[str] = STAR_TABLES) -> DataFrame:
     """Every column as the catalog declares it, with its table's ``row_count`` and how many rows have it ``filled``."""
 

@@ -22,7 +22,7 @@ SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
 }
 
-# The stateful streams never expire a key, so on a cluster their state belongs on disk and not in the heap.
+# The stateful streams never expire a key, so their state belongs on disk and not in the heap.
 LARGE_STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

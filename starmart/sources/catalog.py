@@ -10,15 +10,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from starmart.functions import quoted
-from starmart.runtime import at_scope_end, scratch_folder, unique_name
+from starmart.runtime import at_scope_end, scratch_folder, summary_frame, unique_name
 from starmart.schemas import MONTH_COLUMNS, STAR_TABLES
 from starmart.session import SHUFFLE_PARTITIONS_SETTING
 from starmart.sources import storage
 
-# A bucket is too large for one task if it exceeds both this size and this multiple of the mean bucket.
-HOT_BUCKET_BYTES = 256 * 1024 * 1024
-HOT_BUCKET_FACTOR = 2
-
 
 @dataclass(frozen=True)
 class Clustering:
@@ -34,11 +30,15 @@ class Clustering:
 
 @dataclass(frozen=True)
 class Layout:
-    """How a table is stored. Columns named in ``string_limits`` become ``VARCHAR(n)``."""
+    """How a table is stored. Columns named in ``string_limits`` become ``VARCHAR(n)``.
+
+    With ``overwrites_by_partition``, an overwrite replaces only the partitions that it has rows for.
+    """
 
     string_limits: Mapping[str, int] | None = None
     partition_by: tuple[str, ...] = ()
     clustering: Clustering | None = None
+    overwrites_by_partition: bool = False
 
 
 PLAIN = Layout()
@@ -53,16 +53,23 @@ class Warehouse:
     database: str
 
     @classmethod
-    def create(cls, spark: SparkSession, database: str, location: str | None = None) -> "Warehouse":
-        """Create the database if it is absent, in ``location`` or else in the session's warehouse folder."""
+    def create(
+        cls, spark: SparkSession, database: str, location: str | None = None, replace: bool = False
+    ) -> "Warehouse":
+        """Create the database if it is absent, in ``location`` or else in the session's warehouse folder.
+
+        With ``replace``, a database of that name is dropped first, with all its tables.
+        """
+        if replace:
+            spark.sql(f"DROP DATABASE IF EXISTS {quoted(database)} CASCADE")
         place = _location_clause(spark, location) if location else ""
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(database)}{place}")
         return cls(spark, database)
 
     @classmethod
-    def scratch(cls, spark: SparkSession) -> "Warehouse":
+    def scratch(cls, spark: SparkSession, parent: str | None = None) -> "Warehouse":
         """A new, empty database that lasts as long as its scratch folder."""
-        warehouse = cls.create(spark, unique_name("db"), scratch_folder(spark, "db"))
+        warehouse = cls.create(spark, unique_name("db"), scratch_folder(spark, "db", parent))
         at_scope_end(lambda: spark.sql(f"DROP DATABASE {quoted(warehouse.database)} CASCADE"))
         return warehouse
 
@@ -79,16 +86,26 @@ class Warehouse:
         """
         if self.has(table):
             return
-        folder = storage.join(self.location(), table.lower())
+        folder = self.folder(table)
         left_behind = not layout.clustering and storage.exists(self.spark, folder)
         self._create(table, schema, layout, folder if left_behind else None)
         if left_behind and layout.partition_by:
             self.spark.catalog.recoverPartitions(self._name(table))
 
+    def declare_external(self, table: str, schema: StructType, layout: Layout = PLAIN) -> None:
+        """Create a table whose files and partitions stay when it is dropped."""
+        self._create(table, schema, layout, self.folder(table))
+
     def recreate(self, table: str, schema: StructType, layout: Layout = PLAIN) -> None:
-        """Drop the table if it exists and create it again, empty. Spark refuses a folder with files it doesn't own."""
+        """Drop the table if it exists and create it again, empty.
+
+        A table that a session without a metastore has forgotten is declared over its folder and overwritten.
+        """
         self.spark.sql(f"DROP TABLE IF EXISTS {self._name(table)}")
-        self._create(table, schema, layout)
+        left_behind = storage.exists(self.spark, self.folder(table))
+        self._create(table, schema, layout, self.folder(table) if left_behind else None)
+        if left_behind:
+            self.overwrite(table, summary_frame(self.spark, [], self.schema(table).toDDL()))
 
     def register_csv(self, table: str, folder: str, schema: StructType, options: Mapping[str, str]) -> None:
         """Declare, or declare anew, an external table over CSV files. The files stay when it is dropped."""
@@ -96,6 +113,22 @@ class Warehouse:
         path = storage.absolute(self.spark, folder)
         self.spark.catalog.createTable(self._name(table), path, "csv", schema, **options)
 
+    def define_view(self, view: str, tables: Sequence[str], schema: StructType) -> None:
+        """Declare, or declare anew, the rows of all ``tables`` cast to ``schema``. A column that one lacks is null."""
+
+        def typed(table: str) -> str:
+            present = self.schema(table).names
+            values = {field: quoted(field.name) if field.name in present else "NULL" for field in schema}
+            casts = (f"try_cast({value} AS {field.dataType.simpleString()})" for field, value in values.items())
+            columns = (f"{cast} AS {quoted(name)}" for cast, name in zip(casts, schema.names))
+            return f"SELECT {', '.join(columns)} FROM {self._name(table)}"
+
+        self.spark.sql(f"CREATE OR REPLACE VIEW {self._name(view)} AS {' UNION ALL '.join(map(typed, tables))}")
+
+    def folder(self, table: str) -> str:
+        """The folder of one of the warehouse's own tables."""
+        return storage.join(self.location(), table.lower())
+
     def location(self) -> str:
         """The folder that holds the tables."""
         return unquote(self.spark.catalog.getDatabase(quoted(self.database)).locationUri)
@@ -117,23 +150,6 @@ class Warehouse:
         """The five star tables by name."""
         return {table: self.read(table) for table in STAR_TABLES}
 
-    def read_clustered(self, table: str, hot_bytes: int = HOT_BUCKET_BYTES) -> DataFrame:
-        """A clustered table, read bucket by bucket so that work per key needs no shuffle.
-
-        That gives each bucket to one task. If the file sizes show a hot bucket, the files are read as plain
-        Parquet instead, which costs a shuffle but spreads the hot key.
-        """
-        details = self.details(table)
-        folder = storage.literal_path(details["Location"])
-        bucket = F.regexp_extract("path", r"_(\d+)\.[^/]*\z", 1)
-        sizes = self.spark.read.format("binaryFile").load(folder).groupBy(bucket).agg(F.sum("length").alias("bytes"))
-        bucket_bytes = [row.bytes for row in sizes.collect()]
-        mean = sum(bucket_bytes) / int(details["Num Buckets"])
-        rows = self.read(table)
-        if max(bucket_bytes, default=0) > max(hot_bytes, HOT_BUCKET_FACTOR * mean):
-            return self.spark.read.schema(rows.schema).parquet(folder)
-        return rows
-
     def details(self, table: str) -> dict[str, str]:
         """What the catalog records about the table, such as ``Location`` and ``Num Buckets``."""
         described = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self._name(table)}").collect()
@@ -160,13 +176,32 @@ class Warehouse:
     def overwrite_partition(self, table: str, column: str, value: int, rows: DataFrame) -> None:
         """Make ``rows`` the whole content of one partition. Doing so again adds nothing."""
         others = [name for name in self.schema(table).names if name != column]
-        target = f"{self._name(table)} PARTITION ({quoted(column)} = {value:d})"
+        target = f"{self._name(table)} {_partition_clause({column: value})}"
         rows.sparkSession.sql(f"INSERT OVERWRITE TABLE {target} SELECT {_column_list(others)} FROM {{rows}}", rows=rows)
 
+    def overwrite(self, table: str, rows: DataFrame) -> None:
+        """Replace the table's rows, matching columns by position."""
+        rows.write.insertInto(self._name(table), overwrite=True)
+
+    def add_partition(self, table: str, values: Mapping[str, int], folder: str) -> None:
+        """Declare a partition over a folder of its own."""
+        place = _location_clause(self.spark, folder)
+        self.spark.sql(f"ALTER TABLE {self._name(table)} ADD {_partition_clause(values)}{place}")
+
+    def drop_partition(self, table: str, values: Mapping[str, int]) -> None:
+        """Drop a partition, if it exists."""
+        self.spark.sql(f"ALTER TABLE {self._name(table)} DROP IF EXISTS {_partition_clause(values)}")
+
+    def sync_partitions(self, table: str) -> None:
+        """Make the catalog list the partition folders that are there."""
+        self.spark.sql(f"REPAIR TABLE {self._name(table)} SYNC PARTITIONS")
+
     def _create(self, table: str, schema: StructType, layout: Layout, folder: str | None = None) -> None:
         bounded = {name: f"varchar({limit})" for name, limit in (layout.string_limits or {}).items()}
         columns = (f"{quoted(field.name)} {bounded.get(field.name, field.dataType.simpleString())}" for field in schema)
         statement = f"CREATE TABLE {self._name(table)} ({', '.join(columns)}) USING parquet"
+        if layout.overwrites_by_partition:
+            statement += " OPTIONS (partitionOverwriteMode 'dynamic')"
         if layout.partition_by:
             statement += f" PARTITIONED BY ({_column_list(layout.partition_by)})"
         if clustering := layout.clustering:
@@ -186,5 +221,9 @@ def _location_clause(spark: SparkSession, folder: str) -> str:
     return f" LOCATION '{literal}'"
 
 
+def _partition_clause(values: Mapping[str, int]) -> str:
+    return f"PARTITION ({', '.join(f'{quoted(column)} = {value:d}' for column, value in values.items())})"
+
+
 def _column_list(names: Sequence[str]) -> str:
     return ", ".join(map(quoted, names))

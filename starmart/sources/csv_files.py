@@ -1,6 +1,7 @@
 """Header CSV in the dialect of the extracts and exports: UTF-8, commas, double quotes with inner ones doubled."""
 
 import csv
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,9 +10,9 @@ from pyspark.sql.types import StructType
 
 from starmart.functions import quoted
 from starmart.operators.selection import union_all
-from starmart.runtime import write_counted
+from starmart.runtime import concurrently, write_counted
 from starmart.schemas import text_struct
-from starmart.sources import storage, text_lines
+from starmart.sources import storage
 
 # Unless the escape's own escape is named, the reader takes NUL for it and drops that character from quoted fields.
 DIALECT = {"header": "true", "quote": '"', "escape": '"', "charToEscapeQuoteEscaping": '"', "encoding": "UTF-8"}
@@ -26,6 +27,15 @@ _WRITE_OPTIONS = {
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
 }
 
+# Tells a load that the quoted fields of the files beside it may hold line breaks.
+EXPORT_MARKER = "_MULTILINE"
+
+# A loose file of a source: its name, perhaps the number of a part, and the extension.
+_LOOSE_FILE = re.compile(r"(.+?)(?:_[0-9]+)?\.csv", re.DOTALL)
+
+# The paths of the files that have each header.
+Layouts = dict[tuple[str, ...], list[str]]
+
 
 def read_csv(
     spark: SparkSession, paths: str | Sequence[str], schema: StructType | None = None, multiline: bool = True
@@ -40,23 +50,49 @@ def read_csv(
     return reader.csv([storage.literal_path(path) for path in paths], schema=schema, multiLine=multiline)
 
 
-def read_csv_by_header(spark: SparkSession, folder: str, columns: Sequence[str], multiline: bool = True) -> DataFrame:
-    """Read ``columns`` as text from files whose layouts differ, matching each file's fields by its own header.
+def find_sources(spark: SparkSession, root: str) -> dict[str, list[str]]:
+    """The paths of each source directly under ``root``: a folder ``name``, or ``name.csv`` and ``name_2.csv``."""
+    sources: dict[str, list[str]] = {}
+    for entry in storage.entries(spark, root):
+        loose = _LOOSE_FILE.fullmatch(entry.name)
+        if not entry.is_hidden and (entry.is_folder or loose):
+            sources.setdefault(entry.name if entry.is_folder else loose[1], []).append(storage.join(root, entry.name))
+    return sources
 
-    A column that a file lacks is null. Files with equal headers share one scan, so the plan grows with the number
-    of layouts and not of files.
-    """
-    lines = text_lines.read_lines(spark, [folder], line_end=None)
-    headers = text_lines.first_lines(lines.where(F.ltrim("line_text") != ""))
-    layouts: dict[str, list[str]] = {}
-    for file in headers.toLocalIterator(prefetchPartitions=True):
-        layouts.setdefault(file.line_text, []).append(text_lines.path_of(file.file_uri))
-    scans = [
-        read_csv(spark, paths, text_struct(*next(csv.reader([header]))), multiline)
-        for header, paths in sorted(layouts.items())
-    ]
-    wanted = spark.range(0).select(*(F.lit(None).cast("string").alias(name) for name in columns))
-    return union_all([wanted, *scans]).select(*map(quoted, columns))
+
+def files_by_header(spark: SparkSession, paths: str | Sequence[str]) -> Layouts:
+    """Group the files at or under ``paths`` by their header, which is all that is read. Blank files are left out."""
+    files = storage.list_files(spark, paths)
+    headers = concurrently(spark, lambda file: storage.first_line(spark, file, skip_blank=True), files)
+    layouts: Layouts = {}
+    for file, header in zip(files, headers):
+        if header is not None:
+            layouts.setdefault(tuple(next(csv.reader([header]))), []).append(file)
+    return layouts
+
+
+def read_layouts(spark: SparkSession, layouts: Layouts, columns: Sequence[str], multiline: bool = True) -> DataFrame:
+    """Read ``columns`` as text, with one scan per layout however many files there are. An absent column is null."""
+    scans = [spark.range(0).select(*(F.lit(None).cast("string").alias(name) for name in columns)).limit(0)]
+    for header, files in layouts.items():
+        if not (present := [name for name in columns if name in header]):
+            raise ValueError(f"{files[0]} has none of the columns {list(columns)}")
+        scans.append(read_csv(spark, files, text_struct(*header), multiline).select(*map(quoted, present)))
+    return union_all(scans)
+
+
+def read_csv_by_header(
+    spark: SparkSession, paths: str | Sequence[str], columns: Sequence[str], multiline: bool = True
+) -> DataFrame:
+    """Read ``columns`` as text from files whose layouts differ, matching each file's fields by its own header."""
+    return read_layouts(spark, files_by_header(spark, paths), columns, multiline)
+
+
+def exported_files(spark: SparkSession, paths: Sequence[str]) -> set[str]:
+    """Those of ``paths`` that lie in a folder with the :data:`EXPORT_MARKER`."""
+    folders = {path.rpartition("/")[0] for path in paths}
+    marked = {folder for folder in folders if storage.exists(spark, storage.join(folder, EXPORT_MARKER))}
+    return {path for path in paths if path.rpartition("/")[0] in marked}
 
 
 def write_csv(rows: DataFrame, path: str, single_file: bool = False) -> int:

@@ -49,12 +49,13 @@ class ParquetTable:
         """Add rows, creating the table if it is absent."""
         self._arranged(rows).write.mode("append").partitionBy(*self.partition_by).parquet(self.path)
 
-    def overwrite_partitions(self, rows: DataFrame) -> None:
+    def overwrite_partitions(self, rows: DataFrame, rebalance: bool = True) -> None:
         """Replace the partitions that ``rows`` fall into. ``rows`` may be read from this table.
 
-        New files are swapped in only when the job commits, so failed tasks and lost executors harm nothing.
+        New files are swapped in only when the job commits, so failed tasks and lost executors harm nothing. Without
+        ``rebalance``, each task writes the rows that it already has.
         """
-        self._write(self._arranged(rows), "dynamic")
+        self._write(self._arranged(rows) if rebalance else rows.select(*self.schema.names), "dynamic")
 
     def empty_partition(self, folder: str) -> None:
         """Replace the rows of one partition, named as by :meth:`folder`, with none."""

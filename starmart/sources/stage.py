@@ -1,31 +1,38 @@
 """The stage: a folder in which CSV files wait to be loaded into warehouse tables."""
 
 import re
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from starmart.runtime import concurrently, scratch_folder
+from starmart.runtime import concurrently, scratch_folder, summary_frame
 from starmart.schemas import STAR_TABLES
 from starmart.sources import storage
-from starmart.sources.text_lines import source_file_name
+from starmart.sources.csv_files import EXPORT_MARKER
 
 # Patterns for a file's path below the stage; ``{table}`` stands for the table's name. The first also takes the
 # part files in a folder of that name, as an export leaves them.
 ANY_CSV = r"{table}.*\.csv"
 NUMBERED_CSV = r"{table}_[0-9]+\.csv"
 
+# What writers leave beside the data: markers of finished or running jobs, and checksums.
+_BOOKKEEPING = re.compile(rf"(?s){EXPORT_MARKER}|_SUCCESS|_temporary|_spark_metadata|\.spark-staging-.*|\..*\.crc")
+
 
 def list_stage(spark: SparkSession, stage: str) -> DataFrame:
-    """Every staged file with its size and the table that its name points to, if any. No content is read."""
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(storage.literal_path(stage))
-    any_table = ANY_CSV.replace("{table}", f"({'|'.join(STAR_TABLES)})")
-    table = F.regexp_extract("file_name", rf"(?s)\A{any_table}\z", 1)
-    return files.select(source_file_name().alias("file_name"), F.col("length").alias("size_bytes")).withColumn(
-        "table_name", F.nullif(table, F.lit(""))
-    )
+    """Every staged file with its size, and the table into which a load would take it, if any. No content is read."""
+
+    def walk(*folders: storage.Entry) -> Iterator[tuple]:
+        for entry in storage.entries(spark, storage.join(stage, *(folder.name for folder in folders))):
+            if _BOOKKEEPING.fullmatch(entry.name):
+                continue
+            if entry.is_folder:
+                yield from walk(*folders, entry)
+            else:
+                yield entry.name, entry.size, _target_table(*folders, entry)
+
+    return summary_frame(spark, walk(), "file_name string, size_bytes bigint, table_name string")
 
 
 def files_by_table(
@@ -36,7 +43,7 @@ def files_by_table(
     paths = storage.list_files(spark, root)
     depth = len(_parts(root))
     names = ["/".join(_parts(path)[depth:]) for path in paths]
-    matchers = {table: re.compile(pattern.replace("{table}", re.escape(table)), re.DOTALL) for table in tables}
+    matchers = {table: _matcher(pattern, table) for table in tables}
     return {
         table: [path for path, name in zip(paths, names) if matcher.fullmatch(name)]
         for table, matcher in matchers.items()
@@ -65,5 +72,16 @@ def unpack_lines(lines: DataFrame, stage: str) -> None:
     concurrently(spark, publish, storage.list_files(spark, parts))
 
 
+def _matcher(pattern: str, table: str) -> re.Pattern:
+    return re.compile(pattern.replace("{table}", re.escape(table)), re.DOTALL)
+
+
+def _target_table(*route: storage.Entry) -> str | None:
+    if any(entry.is_hidden for entry in route):
+        return None
+    path = "/".join(entry.name for entry in route)
+    return next((table for table in STAR_TABLES if _matcher(ANY_CSV, table).fullmatch(path)), None)
+
+
 def _parts(path: str) -> list[str]:
     return [part for part in path.split("/") if part]

@@ -1,6 +1,8 @@
-"""Folder-level operations on any file system that Spark can reach. No table data passes through here."""
+"""Folder-level operations on any file system that Spark can reach. Of a file, at most the header is read here."""
 
 import re
+from collections.abc import Sequence
+from typing import NamedTuple
 from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
@@ -8,6 +10,19 @@ from pyspark.sql import SparkSession
 _HIDDEN_PREFIXES = ("_", ".")
 
 
+class Entry(NamedTuple):
+    """A file or folder in a listing."""
+
+    name: str
+    is_folder: bool
+    size: int
+
+    @property
+    def is_hidden(self) -> bool:
+        """Whether Spark's readers pass over it."""
+        return self.name.startswith(_HIDDEN_PREFIXES)
+
+
 def join(root: str, *names: str) -> str:
     """A path or URI below ``root``."""
     return "/".join([str(root).rstrip("/"), *names])
@@ -35,17 +50,51 @@ def absolute(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toString()
 
 
+def uri(spark: SparkSession, path: str) -> str:
+    """``path`` as a file scan reports it in ``_metadata.file_path``."""
+    return _locate(spark, absolute(spark, path))[1].toUri().toString()
+
+
+def parent(spark: SparkSession, path: str) -> str:
+    """The folder that holds ``path``."""
+    return _locate(spark, absolute(spark, path))[1].getParent().toString()
+
+
+def entries(spark: SparkSession, root: str) -> list[Entry]:
+    """Everything directly under ``root``, sorted by name."""
+    file_system, location = _locate(spark, root)
+    listed = file_system.listStatus(location)
+    return sorted(Entry(entry.getPath().getName(), entry.isDirectory(), entry.getLen()) for entry in listed)
+
+
 def list_folders(spark: SparkSession, root: str) -> list[str]:
     """Sorted names of the visible folders directly under ``root``."""
-    file_system, location = _locate(spark, root)
-    names = (entry.getPath().getName() for entry in file_system.listStatus(location) if entry.isDirectory())
-    return sorted(name for name in names if not name.startswith(_HIDDEN_PREFIXES))
+    return [entry.name for entry in entries(spark, root) if entry.is_folder and not entry.is_hidden]
+
 
+def list_files(spark: SparkSession, roots: str | Sequence[str]) -> list[str]:
+    """Sorted paths of the data files at any depth under ``roots``, from Spark's own parallel listing."""
+    paths = [literal_path(root) for root in ([roots] if isinstance(roots, str) else roots)]
+    listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(paths)
+    return sorted(unquote(file) for file in listing.inputFiles())
 
-def list_files(spark: SparkSession, root: str) -> list[str]:
-    """Sorted paths of the data files at any depth under ``root``, from Spark's own parallel listing."""
-    listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(literal_path(root))
-    return sorted(unquote(uri) for uri in listing.inputFiles())
+
+def first_line(spark: SparkSession, path: str, line_end: str | None = None, skip_blank: bool = False) -> str | None:
+    """The first line of a UTF-8 file, compressed or not, if it has one. Without a ``line_end``, any counts."""
+    file_system, location = _locate(spark, path)
+    codec = _hadoop(spark, "io.compress.CompressionCodecFactory")(file_system.getConf()).getCodec(location)
+    stream, text = file_system.open(location), _hadoop(spark, "io.Text")()
+    try:
+        if codec is not None:
+            stream = codec.createInputStream(stream)
+        reader = _hadoop(spark, "util.LineReader")(stream, *([line_end.encode()] if line_end else []))
+        while reader.readLine(text):
+            line = text.toString().removeprefix("\N{ZERO WIDTH NO-BREAK SPACE}")
+            if line.strip(" ") or not skip_blank:
+                return line
+        return None
+    finally:
+        stream.close()
 
 
 def make_folder(spark: SparkSession, path: str) -> None:
@@ -89,5 +138,9 @@ class TemporaryFolder:
 
 
 def _locate(spark: SparkSession, path: str):
-    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(path))
+    location = _hadoop(spark, "fs.Path")(str(path))
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def _hadoop(spark: SparkSession, class_name: str):
+    return getattr(spark._jvm, f"org.apache.hadoop.{class_name}")

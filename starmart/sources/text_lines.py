@@ -1,54 +1,64 @@
 """Files as lines that know where they came from. Large files are split between tasks."""
 
 from collections.abc import Sequence
-from urllib.parse import unquote
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.operators.joins import spread_join
-from starmart.runtime import materialize
+from starmart.operators.selection import union_all
+from starmart.runtime import concurrently, materialize
 from starmart.sources import storage
 
 ORIGIN_COLUMNS = ("file_uri", "file_name", "opening_order")
 
 
+@dataclass(frozen=True)
+class TextFile:
+    """A file with its first line, and whether that ended in a carriage return and a line feed."""
+
+    path: str
+    first_line: str
+    is_crlf: bool
+
+
 def source_file_name() -> Column:
     """The name of the file that a row of a file scan came from, as it stands in the folder."""
     return F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
 
 
-def path_of(file_uri: str) -> str:
-    """The path that a ``file_uri`` stands for."""
-    return unquote(file_uri)
-
+def open_files(spark: SparkSession, paths: Sequence[str], line_end: str = "\n") -> list[TextFile]:
+    """Read the first line of each file, and no more of it."""
 
-def describe_lines(text: DataFrame) -> DataFrame:
-    """Name the lines of a text scan, batch or streaming, and note their file and whether their split starts it."""
-    return text.select(
-        F.col("_metadata.file_path").alias("file_uri"),
-        source_file_name().alias("file_name"),
-        (F.col("_metadata.file_block_start") == 0).alias("in_first_split"),
-        F.col("value").alias("line_text"),
-    )
+    def peek(path: str) -> TextFile:
+        line = storage.first_line(spark, path, line_end) or ""
+        return TextFile(path, line.removesuffix("\r"), line.endswith("\r"))
 
-
-def order_lines(described: DataFrame) -> DataFrame:
-    """Add ``opening_order``, which rises through the first split of a file and is null in its other splits."""
-    order = F.when(F.col("in_first_split"), F.monotonically_increasing_id())
-    return described.withColumn("opening_order", order).drop("in_first_split")
+    return concurrently(spark, peek, paths)
 
 
-def read_lines(spark: SparkSession, paths: Sequence[str], line_end: str | None = "\n") -> DataFrame:
-    """Every line of the files, as ``line_text`` with :data:`ORIGIN_COLUMNS`. ``None`` accepts any line end."""
-    text = spark.read.text([storage.literal_path(path) for path in paths], lineSep=line_end, recursiveFileLookup=True)
-    return order_lines(describe_lines(text))
+def read_lines(spark: SparkSession, files: Sequence[TextFile], line_end: str = "\n") -> DataFrame:
+    """Every line of the files, as ``line_text`` without its line end, with :data:`ORIGIN_COLUMNS`.
 
+    ``opening_order`` rises through the first split of a file and is null in its other splits.
+    """
 
-def first_lines(lines: DataFrame) -> DataFrame:
-    """One row per file: ``file_uri``, ``file_name`` and its first ``line_text``."""
-    opening = lines.where(F.col("opening_order").isNotNull())
-    return opening.groupBy("file_uri", "file_name").agg(F.min_by("line_text", "opening_order").alias("line_text"))
+    def scan(is_crlf: bool) -> DataFrame:
+        paths = [storage.literal_path(file.path) for file in files if file.is_crlf == is_crlf]
+        line = F.col("value")
+        if is_crlf:
+            line = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
+        return spark.read.text(paths, lineSep=line_end).select(
+            F.col("_metadata.file_path").alias("file_uri"),
+            source_file_name().alias("file_name"),
+            (F.col("_metadata.file_block_start") == 0).alias("in_first_split"),
+            line.alias("line_text"),
+        )
+
+    lines = union_all(map(scan, {file.is_crlf for file in files} or {False}))
+    order = F.when(F.col("in_first_split"), F.monotonically_increasing_id())
+    return lines.withColumn("opening_order", order).drop("in_first_split")
 
 
 def store_without_first_lines(lines: DataFrame) -> DataFrame:

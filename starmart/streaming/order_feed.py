@@ -8,11 +8,12 @@ from starmart.changes import MESSAGE_ORDER
 from starmart.functions.dates import month_columns
 from starmart.schemas import BOOLEAN, DELIVERED, LONG, MONTH_COLUMNS, TEXT, TIMESTAMP, struct_of
 from starmart.sources.parquet import ParquetTable, monthly_table
+from starmart.streaming.latest import LatestRows
 from starmart.streaming.sinks import Progress, upsert_into
 
 
-def order_state_table(spark: SparkSession, path: str) -> ParquetTable:
-    """Each order's status and milestones, by month of its last change, so that settled orders are left alone."""
+def order_state_table(spark: SparkSession, path: str) -> LatestRows:
+    """Each order's status and milestones."""
     schema = struct_of(
         order_id=TEXT,
         order_status=TEXT,
@@ -22,10 +23,10 @@ def order_state_table(spark: SparkSession, path: str) -> ParquetTable:
         first_shipped_at=TIMESTAMP,
         first_delivered_at=TIMESTAMP,
     )
-    return monthly_table(spark, path, schema)
+    return LatestRows.at(spark, path, schema, "order_id")
 
 
-def track_order_state(feed: DataFrame, table: ParquetTable, progress: Progress) -> StreamingQuery:
+def track_order_state(feed: DataFrame, table: LatestRows, progress: Progress) -> StreamingQuery:
     """Upsert the orders that each batch changes into an :func:`order_state_table`.
 
     The state is a maximum, a count and two minimums, so the order of arrival cannot matter.
@@ -43,7 +44,7 @@ def track_order_state(feed: DataFrame, table: ParquetTable, progress: Progress)
             _first_reached(DELIVERED).alias("first_delivered_at"),
         )
     )
-    return progress.start(upsert_into(orders.withColumns(month_columns("last_changed_at")), table, ["order_id"]))
+    return progress.start(orders.writeStream.outputMode("update").foreachBatch(table.upsert))
 
 
 def status_window_table(spark: SparkSession, path: str) -> ParquetTable:

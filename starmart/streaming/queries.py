@@ -14,7 +14,7 @@ from starmart.schemas import CLEAN_ORDER_SCHEMA, FACT, MONTH_COLUMNS, STAR_SCHEM
 from starmart.sources import storage
 from starmart.sources.catalog import Warehouse
 from starmart.sources.datasets import read_source
-from starmart.sources.parquet import ParquetTable, monthly_table
+from starmart.sources.parquet import monthly_table
 from starmart.sources.stage import unpack_lines
 from starmart.streaming import ingest, order_feed, sales, sessions
 from starmart.streaming.replay import Replay
@@ -43,11 +43,11 @@ def stream_order_item_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every item paired with its order while both arrive as streams."""
     names = ["raw_order_items", "raw_orders"]
     (item_replay, items), (order_replay, orders) = concurrently(spark, partial(_replayed, spark, data_dir), names)
-    hot = sales.hot_orders(*(read_source(spark, data_dir, name) for name in names))
     target, progress = _workplace(spark)
+    table = sales.matched_item_table(spark, target)
     order_replay.deliver()
-    item_replay.run(lambda: sales.match_items_to_orders(items, orders, hot, target, progress))
-    return ParquetTable(spark, target, sales.MATCHED_ITEM_SCHEMA).read()
+    item_replay.run(lambda: sales.match_items_to_orders(items, orders, table, progress))
+    return table.read().drop("batch_no")
 
 
 def stream_state_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,7 +67,7 @@ def stream_order_state(spark: SparkSession, data_dir: str) -> DataFrame:
     target, progress = _workplace(spark)
     table = order_feed.order_state_table(spark, target)
     replay.run(lambda: order_feed.track_order_state(feed, table, progress), restart=True)
-    return table.read().drop(*MONTH_COLUMNS)
+    return table.read()
 
 
 def stream_status_windows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """Order items as a stream."""
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -9,18 +9,18 @@ from starmart.functions.money import money_sum
 from starmart.functions.parsing import parse_timestamp
 from starmart.model.cleaning import clean_items, clean_orders
 from starmart.model.fact import with_customer_state
+from starmart.operators.joins import spread_join
 from starmart.operators.selection import union_all
-from starmart.operators.sketches import heavy_hitters
-from starmart.schemas import DOUBLE, INT, LONG, MONTH_COLUMNS, TEXT, TIMESTAMP, struct_of
+from starmart.schemas import DOUBLE, INT, LONG, MONTH_COLUMNS, TEXT, TIMESTAMP, extend, struct_of
 from starmart.sources.catalog import Clustering, Layout, Warehouse
 from starmart.sources.parquet import ParquetTable
-from starmart.streaming.sinks import Progress
+from starmart.streaming.sinks import Progress, each_batch
 
 SHIPPING_WINDOW = "INTERVAL 720 HOURS"
 
-# An order is hot from this share of a stream's rows on, and gets as large a share of these lanes.
-HOT_ORDER_SHARE = 0.01
-LANES = 256
+# From the last day of January, that window reaches this many calendar months ahead.
+_MONTHS_IN_REACH = 2
+_ORDER, _ITEM = range(2)
 
 MATCHED_ITEM_SCHEMA = struct_of(
     order_id=TEXT,
@@ -35,38 +35,58 @@ MATCHED_ITEM_SCHEMA = struct_of(
 )
 
 
-def hot_orders(raw_items: DataFrame, raw_orders: DataFrame) -> DataFrame:
-    """``(side, order_id, lanes)`` for the ids that dominate stored items or orders, and so will their streams."""
-    sides = {"item_lane": raw_items, "order_lane": raw_orders}
-    hitters = union_all(
-        heavy_hitters(rows.select(F.col("order_id").alias(side)), [side], HOT_ORDER_SHARE)
-        for side, rows in sides.items()
-    )
-    lanes = F.ceil(F.col("approx_rows") * LANES / F.col("total_rows"))
-    return hitters.select("key_name", "key_value", lanes).toDF("side", "order_id", "lanes")
+def matched_item_table(spark: SparkSession, path: str) -> ParquetTable:
+    """Items with their orders, by the number of the batch that completed each pair."""
+    return ParquetTable(spark, path, extend(MATCHED_ITEM_SCHEMA, batch_no=INT), ("batch_no",))
 
 
 def match_items_to_orders(
-    raw_items: DataFrame, raw_orders: DataFrame, hot: DataFrame, target: str, progress: Progress
+    raw_items: DataFrame, raw_orders: DataFrame, table: ParquetTable, progress: Progress
 ) -> StreamingQuery:
-    """Append each pair of an item and its order to ``target`` once, whichever of the two streams brings it first.
+    """Add each pair of an item and its order to a :func:`matched_item_table` once, whichever stream brings it first.
 
-    An item matches if its shipping deadline lies 0 to 720 hours after the purchase. Join state cannot be split
-    after the fact, so the rows of the :func:`hot_orders` are spread over lanes from the start, with their partners
-    copied to each lane. That choice is part of the state and is kept with the progress.
+    An item matches if its shipping deadline lies 0 to 720 hours after the purchase. The state of Spark's own stream
+    join cannot be split once an order turns out to be hot. So all arrivals are kept as a table, by month, and every
+    batch is joined to the months within its reach by an ordinary join, which splits whatever is hot just then. A batch
+    that is delivered again replaces its own arrivals and pairs.
     """
-    pinned = progress.pinned("hot_orders", hot).collect()
-    items = clean_items(raw_items, parse_timestamp("shipping_deadline").alias("shipping_deadline"))
-    items = _in_lanes(items, pinned, own="item_lane", other="order_lane")
-    orders = _in_lanes(clean_orders(raw_orders), pinned, own="order_lane", other="item_lane")
-    purchased = F.col("order_purchase_timestamp")
-    pairs = (
-        items.join(orders, ["order_id", "item_lane", "order_lane"])
-        .where(F.col("shipping_deadline").between(purchased, purchased + F.expr(SHIPPING_WINDOW)))
-        .withColumn("total_value", F.col("price") + F.col("freight_value"))
-        .select(*MATCHED_ITEM_SCHEMA.names)
+    deadline, purchased = F.col("shipping_deadline"), F.col("order_purchase_timestamp")
+    items = clean_items(raw_items, parse_timestamp(deadline).alias("shipping_deadline"))
+    items = items.withColumn("total_value", F.col("price") + F.col("freight_value")).drop("price", "freight_value")
+    orders = clean_orders(raw_orders).select("order_id", "customer_id", "order_status", purchased)
+    columns = {_ITEM: items.columns, _ORDER: orders.columns}
+    moment = F.coalesce(deadline, purchased)
+    arrivals = (
+        union_all([items.withColumn("side", F.lit(_ITEM)), orders.withColumn("side", F.lit(_ORDER))])
+        .withColumn("month_no", F.year(moment) * 12 + F.month(moment))
+        .dropna(subset=["order_id", "month_no"])
     )
-    return progress.start(pairs.writeStream.format("parquet").option("path", target))
+    partition_by = ("side", "month_no", "batch_no")
+    seen = ParquetTable(table.spark, progress.path("arrivals"), extend(arrivals.schema, batch_no=INT), partition_by)
+
+    def one_side(rows: DataFrame, side: int) -> DataFrame:
+        return rows.where(F.col("side") == side).select(*columns[side])
+
+    def match(batch: DataFrame, batch_no: int) -> None:
+        months = batch.select("side", "month_no").distinct().collect()
+        earlier = seen.read().where(F.col("batch_no") < batch_no)
+
+        def partners(side: int, direction: int) -> DataFrame:
+            reach = range(_MONTHS_IN_REACH + 1)
+            wanted = {month + direction * step for other, month in months if other != side for step in reach}
+            return one_side(earlier.where(F.col("month_no").isin(list(wanted))), side)
+
+        new_items, new_orders = one_side(batch, _ITEM), one_side(batch, _ORDER)
+        pairs = spread_join(new_items, new_orders.union(partners(_ORDER, -1)), "order_id").union(
+            spread_join(partners(_ITEM, 1), new_orders, "order_id")
+        )
+        in_time = pairs.where(deadline.between(purchased, purchased + F.expr(SHIPPING_WINDOW)))
+        table.overwrite_partitions(in_time.withColumn("batch_no", F.lit(batch_no)), rebalance=False)
+        seen.overwrite_partitions(batch.withColumn("batch_no", F.lit(batch_no)))
+
+    table.create()
+    seen.create()
+    return progress.start(each_batch(arrivals, match))
 
 
 def store_order_places(warehouse: Warehouse, orders: DataFrame, customers: DataFrame) -> DataFrame:
@@ -120,16 +140,3 @@ def track_state_revenue(
     summary.create()
     items = clean_items(raw_items).select("order_id", "price", "freight_value")
     return progress.start(items.writeStream.foreachBatch(add))
-
-
-def _in_lanes(rows: DataFrame, hot: list[Row], own: str, other: str) -> DataFrame:
-    """Put each row into one of its order's ``own`` lanes and into all its ``other`` lanes."""
-
-    def lanes(side: str) -> Column:
-        spread = [F.when(F.col("order_id") == order.order_id, order.lanes) for order in hot if order.side == side]
-        return F.coalesce(*spread, F.lit(1))
-
-    # The input partition tells exact copies apart, and is the same when a task is retried.
-    draw = F.hash(F.spark_partition_id(), *rows.columns)
-    placed = rows.withColumn(own, F.when(lanes(own) > 1, F.pmod(draw, lanes(own))).otherwise(0))
-    return placed.withColumn(other, F.explode(F.sequence(F.lit(0), lanes(other) - 1)))

@@ -3,11 +3,12 @@
 from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 from starmart.loading.star_load import load_star_from_csv
 from starmart.model.star import StarModel
 from starmart.runtime import concurrently, scratch_folder
-from starmart.schemas import BUILD_SOURCES
+from starmart.schemas import BUILD_SOURCES, FACT, MONTH_COLUMNS
 from starmart.sources import storage
 from starmart.sources.catalog import Warehouse
 from starmart.sources.csv_files import write_csv
@@ -39,16 +40,33 @@ def stored_table(spark: SparkSession, data_dir: str, name: str) -> ParquetTable:
     return table
 
 
-def stage(spark: SparkSession, data_dir: str) -> str:
-    """A stage holding the files that are archived in ``staged_lines``."""
+def daily_fact(spark: SparkSession, data_dir: str) -> ParquetTable:
+    """The fact as daily appends leave it, with a file for every purchase day."""
+    table = star_table(spark, scratch_folder(spark, "star"), FACT)
+    days = storage.join(scratch_folder(spark, "days"), FACT)
+    fact = StarModel.open(spark, data_dir).fact_orders.withColumn("day", F.col("date_id"))
+    fact.hint("rebalance", "day").write.partitionBy(*MONTH_COLUMNS, "day").parquet(days)
+
+    def file_under_month(file: str) -> None:
+        year, month, day, name = file.split("/")[-4:]
+        storage.make_folder(spark, storage.join(table.path, year, month))
+        storage.move(spark, file, storage.join(table.path, year, month, f"{day.removeprefix('day=')}-{name}"))
+
+    table.create()
+    concurrently(spark, file_under_month, storage.list_files(spark, days))
+    return table
+
+
+def stage(spark: SparkSession, data_dir: str, prefix: str = "") -> str:
+    """A stage holding the files that are archived in ``staged_lines``, or those whose name starts with ``prefix``."""
     folder = scratch_folder(spark, "stage")
-    unpack_lines(read_source(spark, data_dir, "staged_lines"), folder)
+    unpack_lines(read_source(spark, data_dir, "staged_lines").where(F.col("file_name").startswith(prefix)), folder)
     return folder
 
 
 def staged_files(spark: SparkSession, data_dir: str, table: str) -> list[str]:
     """The paths of one table's files in a :func:`stage`."""
-    return files_by_table(spark, stage(spark, data_dir), [table])[table]
+    return files_by_table(spark, stage(spark, data_dir, prefix=table), [table])[table]
 
 
 def loaded_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:

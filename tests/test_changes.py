@@ -3,12 +3,16 @@
 from datetime import datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from starmart.changes import customers, orders
 from starmart.model.cleaning import clean_orders
 from starmart.operators.merge import replace_by_key
-from starmart.schemas import INT, SOURCE_SCHEMAS, STAR_SCHEMAS, TEXT, struct_of
-from starmart.sources.parquet import monthly_table, star_table
+from starmart.schemas import INT, MONTH_COLUMNS, SOURCE_SCHEMAS, STAR_SCHEMAS, TEXT, struct_of
+from starmart.sources import storage
+from starmart.sources.catalog import Warehouse
+from starmart.sources.managed import ManagedTable, swap_in
+from starmart.sources.parquet import ParquetTable, monthly_table, star_table
 from tests.support import assert_rows, data_files, frame, table
 
 
@@ -80,3 +84,46 @@ def test_no_feed_is_merged_into_what_an_interrupted_write_left(spark, tmp_path):
     feed = table(spark, SOURCE_SCHEMAS["customer_updates"], [message(1, 1, customer_id="new")])
     with pytest.raises(FileNotFoundError, match="no finished write"):
         customers.merge_customer_feed(stored, feed)
+
+
+@pytest.mark.parametrize("step", [1, -1])
+def test_two_halves_of_a_feed_give_the_same_table_in_either_order(spark, tmp_path, stored_orders, step):
+    older = [message(3, 1, **order("moved", "2023-02-01", "shipped")), message(4, 1, **order("deleted", "2023-03-01"))]
+    newer = [message(1, 2, **order("moved", "2023-02-01", "delivered"))]
+    newer += [message(2, 2, order_id="deleted", is_deleted=True)]
+    for half in [older, newer][::step]:
+        feed = table(spark, SOURCE_SCHEMAS["order_updates"], half)
+        orders.merge_order_feed(stored_orders, feed, str(tmp_path / "quarantine"))
+    expected = [("kept", "new"), (None, "new"), ("moved", "delivered")]
+    assert_rows(stored_orders.read().select("order_id", "order_status"), expected)
+
+
+def test_a_late_account_message_rewrites_nothing(spark, tmp_path):
+    stored = star_table(spark, str(tmp_path), "dim_customer")
+    stored.overwrite(table(spark, stored.schema, []))
+    files = []
+    for update in (message(1, 9, customer_id="c", customer_state="now"), message(2, 1, customer_id="c")):
+        customers.merge_customer_feed(stored, table(spark, SOURCE_SCHEMAS["customer_updates"], [update]))
+        files.append(data_files(stored.path))
+    assert files[0] == files[1]
+    assert_rows(stored.read().select("customer_id", "customer_state"), [("c", "now")])
+
+
+def test_a_rewrite_that_fails_leaves_the_old_rows(spark, tmp_path):
+    stored = ParquetTable(spark, str(tmp_path / "odd name 100%"), struct_of(name=TEXT))
+    stored.overwrite(frame(spark, "name string", [["a"], ["b"]]))
+    with pytest.raises(Exception, match="made up"):
+        swap_in(stored, stored.read().withColumn("name", F.raise_error(F.lit("made up for the test")).cast("string")))
+    for kept, expected in (("name = 'a'", [("a",)]), ("name = 'c'", [])):
+        swap_in(stored, stored.read().where(kept))
+        assert_rows(spark.read.parquet(stored.path), expected)
+    assert [folder.name for folder in tmp_path.iterdir()] == ["odd name 100%"]
+
+
+def test_an_emptied_month_of_a_managed_table_is_gone(spark):
+    rows = frame(spark, "name string, year int, month int", [("a", 2023, 1), ("b", 2023, 2)])
+    stored = ManagedTable.declare(Warehouse.scratch(spark), "things", rows.schema, MONTH_COLUMNS)
+    stored.overwrite(rows)
+    replace_by_key(stored, ["name"], rows.where("name = 'b'").withColumn("month", F.lit(3)))
+    assert storage.list_folders(spark, storage.join(stored.path, "year=2023")) == ["month=1", "month=3"]
+    assert_rows(stored.warehouse.read("things"), [("a", 2023, 1), ("b", 2023, 3)])

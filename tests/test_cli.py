@@ -45,13 +45,25 @@ def test_the_module_runs_as_a_program(built, tmp_path):
 
 def test_export_load_and_check(run):
     assert "|fact_orders|exported|3|20|" in run("export {star} {tmp}/stage")
-    assert ".csv" in run("list-stage {tmp}/stage")
-    assert "|dim_customer|1|aborted|0|" in run("load-csv {tmp}/stage --database {db} --on-error abort", status=1)
-    assert "|dim_customer|1|loaded|2|0|" in run("load-csv {tmp}/stage --database {db} --multiline")
+    assert "|fact_orders|" in run("list-stage {tmp}/stage")
+    assert "|dim_customer|1|loaded|2|0|" in run("load-csv {tmp}/stage --database {db} --on-error abort")
     assert "|joined|dim_customer|3|" in run("check --database {db} --expect fact_orders=3 --same-as {star}")
     assert "|fact_orders|4|3|-1|false|" in run("check --star {star} --expect fact_orders=4", status=1)
 
 
+def test_an_aborted_load_fails_and_its_lines_can_be_repaired(run, tmp_path):
+    write_files(tmp_path / "stage", {"dim_product.csv": "header\np1,,,$5,,,,\n"})
+    assert "|dim_product|1|aborted|0|" in run("load-csv {tmp}/stage --database {db} --on-error abort", status=1)
+    assert "|true|5.0|" in run("repair --database {db}")
+
+
+def test_release_compact_and_expire(run):
+    assert "|1|fact_orders|3|0|true|true|" in run("release {raw} {tmp}/published")
+    assert "|2023|2|40.0|23.0|73.91|" in run("report monthly_growth --published {tmp}/published")
+    assert "|1|1|" in run("compact {tmp}/published/delivery_1")
+    assert "|archive|fact_orders|2|1|23.0|" in run("expire {tmp}/published/delivery_1 {tmp}/archive 2023-02-01")
+
+
 def test_end_to_end_run_and_refresh(run, empty_dir):
     assert "|AA|1|1|23.0|11.5|5.0|" in run("run {raw} {tmp}/star {tmp}/stage --database {db} --location {tmp}/db")
     assert "year=" not in run("refresh {raw} {tmp}/star " + empty_dir)

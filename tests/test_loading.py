@@ -10,11 +10,13 @@ from starmart.loading.append import LOAD_LOG, LoadResult
 from starmart.loading.csv_load import load_csv, reload_table
 from starmart.loading.incremental import IncrementalTable
 from starmart.loading.parquet_load import load_parquet
+from starmart.loading.repair import repair_rejects
 from starmart.loading.screening import EXPORT_FORMAT, FileFormat, screen_files
-from starmart.loading.star_load import declare_star, load_star_from_parquet
+from starmart.loading.star_load import declare_star, load_star_from_csv, load_star_from_parquet, replace_warehouse
 from starmart.runtime import unique_name
 from starmart.schemas import DATE, FACT, INT, STAR_TABLES, TEXT, struct_of, text_struct
 from starmart.session import temporary_settings
+from starmart.sources import storage
 from starmart.sources.catalog import Layout, Warehouse
 from tests.support import assert_rows, frame, write_files
 
@@ -44,6 +46,15 @@ def test_line_ends_null_tokens_and_header_names_can_be_chosen(spark, tmp_path):
     assert_rows(screen_files(spark, paths, SCHEMA, file_format).accepted, [("t.csv", "NULL", None, None)])
 
 
+@pytest.mark.parametrize("by_header", [False, True])
+def test_windows_and_unix_files_load_together(spark, tmp_path, by_header):
+    text = 'a,b\n1,SP\n\n2,\n3,"x,y"\n'
+    paths = write_files(tmp_path / "a stage+100%", {"unix.csv": text, "windows [é].csv": text.replace("\n", "\r\n")})
+    screened = screen_files(spark, paths, text_struct("a", "b"), FileFormat(by_header=by_header))
+    assert_rows(screened.accepted.drop("file_name"), [("1", "SP"), ("2", None), ("3", "x,y")] * 2)
+    assert screened.rejected.isEmpty()
+
+
 def test_multiline_records_load_whole(spark, tmp_path):
     paths = write_files(tmp_path, {"t.csv": HEADER + '"two\nlines",1,NULL\n\n  \nshort,1\nc,x,\n'})
     screened = screen_files(spark, paths, SCHEMA, EXPORT_FORMAT)
@@ -151,3 +162,29 @@ def test_a_wrong_star_folder_leaves_the_warehouse_alone(spark, tmp_path):
     with pytest.raises(AnalysisException):
         load_star_from_parquet(warehouse, str(tmp_path))
     assert warehouse.schema(FACT) == SCHEMA
+
+
+def test_a_warehouse_is_replaced_in_its_location_whether_or_not_the_catalog_remembers_it(spark, tmp_path):
+    write_files(tmp_path / "stage", {"dim_seller.csv": "header\ns1,1,town,AA\n"})
+    first, later = unique_name("db"), unique_name("db")
+    Warehouse.create(spark, first, str(tmp_path / "db")).declare("unrelated", SCHEMA)
+    for database in (first, later):
+        replace_warehouse(spark, str(tmp_path / "stage"), database, str(tmp_path / "db"))
+        assert_rows(Warehouse(spark, database).read("dim_seller"), [("s1", "1", "town", "AA")])
+    assert not Warehouse(spark, first).has("unrelated")
+
+
+def test_repaired_lines_are_appended_once_even_after_a_crash_and_a_further_load(spark, tmp_path, monkeypatch):
+    lines = ['a,,,"\N{EURO SIGN}1,200,300.5",,,, 6.00 '] * 2 + ['b,,,"12,50",,,,', "c,,,$5,,,,6.5", "short"]
+    files = write_files(tmp_path, {"dim_product.csv": "\n".join(["header", *lines])})
+    warehouse = Warehouse.scratch(spark)
+    load_star_from_csv(warehouse, str(tmp_path))
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(storage, "move", lambda *_: 1 / 0)
+        repair_rejects(warehouse)
+    load_csv(warehouse, {"dim_product": files})
+    for _ in range(2):
+        outcomes = repair_rejects(warehouse)
+    products = warehouse.read("dim_product").select("product_id", "product_weight_g", "product_photos_qty")
+    assert_rows(products, [("a", 1200300.5, 6)] * 4)
+    assert_rows(outcomes.select("line_text", "new_value"), list(zip(lines, [1200300.5] * 2 + [None] * 3)) * 2)

@@ -81,6 +81,24 @@ def test_discovered_tables_can_be_queried_with_their_types(spark, tmp_path):
     assert {name: (tmp_path / name).read_text() for name in files} == files
 
 
+def test_loose_files_of_several_layouts_are_discovered_with_their_values_intact(spark, tmp_path):
+    files = {"a,b.csv": 'n,note\n" 5 ", padded \n', "a,b_2.csv": "extra,n\nx, 6\n"}
+    files |= {"other.csv": "y\n1.5\n", "notes.txt": "z\n"}
+    write_files(tmp_path, files)
+    warehouse = Warehouse.scratch(spark)
+    found = discover_sources(warehouse, str(tmp_path))
+    columns = [(1, "n", "bigint"), (2, "note", "string"), (3, "extra", "string")]
+    assert_rows(found, [*(("a_b", *column) for column in columns), ("other", 1, "y", "double")])
+    assert_rows(warehouse.read("a_b"), [(5, " padded ", None), (6, None, "x")])
+
+
+def test_the_star_is_built_from_a_flat_folder_of_drifted_files(spark, tmp_path, star):
+    files = {name.replace("/all", ""): text for name, text in extract_files().items()}
+    write_files(tmp_path / "flat", files | {"raw_sellers_2.csv": "note,seller_zip_code_prefix,seller_id\nx,007,s2\n"})
+    assert dict(build_warehouse(spark, str(tmp_path / "flat"), str(star)).collect()) == STAR_SIZES | {"dim_seller": 2}
+    assert_rows(read_star(spark, str(star))["dim_seller"], [("s1", "01000", "town", "AA"), ("s2", "007", None, None)])
+
+
 def test_order_extracts_of_mixed_layouts_are_cleaned_together(spark, tmp_path):
     old = "order_id,order_purchase_timestamp\no1,2021-01-01\no2,never\n"
     write_files(tmp_path, {"old.csv": old, "new.csv": "channel,order_purchase_timestamp,order_id\nweb,2023-01-01,o3\n"})
@@ -121,6 +139,20 @@ def test_a_refreshed_star_has_the_keys_of_its_new_fact_rows(spark, raw, star):
     assert key_violations(refreshed).where("violations > 0").collect() == []
 
 
+def test_a_day_and_a_bare_account_go_with_their_last_order(spark, raw, star):
+    build_warehouse(spark, raw, str(star))
+    moved = {"update_id": 1, "changed_at": datetime(2024, 1, 1), "is_deleted": False, "order_id": "o1"}
+    moved |= {"customer_id": "stranger", "order_purchase_timestamp": "2024-01-01"}
+    deleted = moved | {"update_id": 2, "is_deleted": True}
+    for update, extra_accounts, extra_days in ((moved, [("stranger",)], [(20240101,)]), (deleted, [], [])):
+        delivery = {"order_updates": [update], "customer_updates": []}
+        feeds = [table(spark, SOURCE_SCHEMAS[name], rows) for name, rows in delivery.items()]
+        refresh_star(spark, str(star), open_extracts(spark, raw), *feeds)
+        refreshed = read_star(spark, str(star))
+        assert_rows(refreshed["dim_customer"].select("customer_id"), [("c1",), ("c2",), *extra_accounts])
+        assert_rows(refreshed["dim_date"].select("date_id"), [(20230201,), *extra_days])
+
+
 def test_published_reports_keep_their_order(spark, tmp_path, odd_dir, many_partitions):
     publish_stored_star(spark, stored_star(spark, odd_dir), str(tmp_path))
     for name in REPORTS:

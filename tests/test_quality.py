@@ -45,6 +45,13 @@ def test_contents_ignore_row_order_but_not_a_changed_value(spark):
     assert_rows(compare_contents({"t": expected}, {"t": actual}), verdicts)
 
 
+def test_values_that_have_changed_places_are_not_intact(spark):
+    columns = "order_id string, order_item_id int, price double"
+    expected, actual = (frame(spark, columns, [("o", 1, one), ("o", 2, other)]) for one, other in ((1, 2), (2, 1)))
+    verdicts = compare_contents({FACT: expected}, {FACT: actual}).select("column_name", "intact")
+    assert_rows(verdicts, [("order_id", True), ("order_item_id", True), ("price", False)])
+
+
 def test_lost_rows_are_quarantined_unchanged(spark, tmp_path):
     items = [("o", "1"), ("o", "free"), ("ghost", " 2 "), (None, "3")]
     data_dir = write_sources(

@@ -30,7 +30,7 @@ DEFINITIONS = {
     "warehouse_build_restart": "star_key_counts",
 }
 
-# Estimates, samples and models, which have tests of their own.
+# Estimates, samples, models and file sizes, which have tests of their own.
 OPEN_RESULTS = {
     "approx_delivery_quantiles",
     "approx_hot_keys",
@@ -39,6 +39,7 @@ OPEN_RESULTS = {
     "category_demand_forecast",
     "customer_clusters",
     "delivery_days_model",
+    "fact_compaction",
     "low_review_model",
     "order_sample_by_state",
     "product_recommendations",
@@ -68,6 +69,8 @@ ACTING_QUERIES = [
     "report_pack",
     "row_count_reconcile",
     "schema_discovery",
+    "star_refresh",
+    "star_retention",
     "stream_customer_sessions",
     "stream_order_item_join",
     "stream_orders_ingest",

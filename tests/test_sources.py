@@ -1,6 +1,7 @@
 """Files and catalog tables. The hostile texts and damaged files are made up for the tests."""
 
 import csv
+import gzip
 from datetime import datetime
 from itertools import product
 
@@ -9,14 +10,15 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from starmart.analytics.sales import customer_activity
 from starmart.runtime import unique_name
 from starmart.schemas import TEXT, struct_of, text_struct
 from starmart.session import temporary_settings
 from starmart.sources import storage
 from starmart.sources.catalog import Clustering, Layout, Warehouse
-from starmart.sources.csv_files import read_csv, read_csv_by_header, write_csv
+from starmart.sources.csv_files import files_by_header, read_csv, read_csv_by_header, write_csv
 from starmart.sources.parquet import monthly_table, read_months
-from starmart.sources.stage import NUMBERED_CSV, files_by_table, unpack_lines
+from starmart.sources.stage import NUMBERED_CSV, files_by_table, list_stage, unpack_lines
 from tests.odd_rows import ODD_TEXT
 from tests.support import assert_rows, data_files, frame, initial_plan, write_files
 
@@ -115,14 +117,35 @@ def test_sql_sees_the_tables_of_the_database_in_use(spark):
     assert warehouse.spark.sql("SELECT * FROM pairs").columns == ["a", "b"]
 
 
-def test_a_clustered_table_groups_without_a_shuffle_unless_a_bucket_is_hot(spark, tmp_path):
+def test_a_clustered_table_groups_without_a_shuffle_and_yet_a_hot_customer_is_spread(spark, tmp_path):
     warehouse = Warehouse.create(spark, unique_name("db"), str(tmp_path / "odd name 100%"))
-    key = F.greatest(F.col("id") - 19_000, F.lit(0))
-    rows = spark.range(20_000).select(key.alias("key"), F.xxhash64("id").alias("at"))
-    warehouse.declare("events", rows.schema, Layout(clustering=Clustering("key", ("at",), buckets=4)))
+    values = ["greatest(id - 19998, 0) AS customer_id", "id div 2 AS order_id", "0.5D AS total_value"]
+    rows = spark.range(20_000).selectExpr(*values, "2023 AS year", "int(id % 2 + 1) AS month")
+    warehouse.declare("sales", rows.schema, Layout(clustering=Clustering("customer_id", ("month",), buckets=4)))
+    warehouse.append("sales", rows)
+    assert "Exchange" not in initial_plan(warehouse.read("sales").groupBy("customer_id").count())
+    activity = customer_activity(warehouse.read("sales"))
+    assert "Bucketed: false" in initial_plan(activity)
+    assert_rows(activity, [(0, 19_999, 10_000, 9999.5, 202301, 202302), (1, 1, 1, 0.5, 202302, 202302)])
+
+
+def test_a_clustered_table_gets_one_file_per_bucket(spark):
+    warehouse, rows = Warehouse.scratch(spark), spark.range(2000).withColumn("at", F.xxhash64("id"))
+    warehouse.declare("events", rows.schema, Layout(clustering=Clustering("id", ("at",), buckets=4)))
     warehouse.append("events", rows)
-    assert len(data_files(warehouse.details("events")["Location"])) == 4
+    assert len(data_files(warehouse.folder("events"))) == 4
 
-    by_bucket, spread = (warehouse.read_clustered("events", size).groupBy("key").count() for size in (10**9, 1))
-    assert "Exchange" not in initial_plan(by_bucket) and "Exchange" in initial_plan(spread)
-    assert sorted(by_bucket.collect()) == sorted(spread.collect())
+
+def test_the_listing_omits_only_markers_and_names_the_table_that_a_load_would_fill(spark, tmp_path):
+    listed = {"_notes.txt": None, ".keep": None, "dim_date/part-0.csv": "dim_date", "old/dim_date_1.csv": None}
+    markers = ["_SUCCESS", "dim_date/.part-0.csv.crc", "_temporary/0/part.csv"]
+    write_files(tmp_path, dict.fromkeys([*listed, *markers], "ab"))
+    expected = [(storage.base_name(name), 2, table) for name, table in listed.items()]
+    assert_rows(list_stage(spark, str(tmp_path)), expected)
+
+
+def test_headers_are_found_without_reading_on(spark, tmp_path):
+    lines = "".join(f"{number},{number**2}\n" for number in range(300_000))
+    whole = gzip.compress(f"\N{ZERO WIDTH NO-BREAK SPACE}a,b\r\n{lines}".encode())
+    (tmp_path / "cut off.csv.gz").write_bytes(whole[: len(whole) // 2])
+    assert list(files_by_header(spark, str(tmp_path))) == [("a", "b")]

@@ -9,13 +9,15 @@ from pyspark.errors import StreamingQueryException
 from starmart.loading.incremental import IncrementalTable
 from starmart.loading.screening import HEADER_FORMAT
 from starmart.schemas import INT, SOURCE_SCHEMAS, TEXT, struct_of
-from starmart.session import LARGE_STATE_SETTINGS, temporary_settings
+from starmart.session import temporary_settings
 from starmart.sources.catalog import Warehouse
 from starmart.sources.parquet import ParquetTable
 from starmart.streaming import ingest, order_feed, sales, sessions
+from starmart.streaming.latest import LatestRows
 from starmart.streaming.replay import Replay
 from starmart.streaming.sinks import Progress
-from tests.support import assert_rows, frame, table
+from tests.support import assert_rows, data_files, executed_plan, frame, table
+from tests.test_scale import NOTHING_IS_SMALL
 
 
 class Inbox:
@@ -42,8 +44,8 @@ def crash_and_resume(monkeypatch):
     def run(start, owner, method, when=lambda self: True):
         original = getattr(owner, method)
 
-        def dying(self, *args):
-            original(self, *args)
+        def dying(self, *args, **options):
+            original(self, *args, **options)
             if when(self):
                 raise RuntimeError("failure made up for the test")
 
@@ -85,12 +87,27 @@ def test_a_late_message_adds_its_milestone_but_never_the_status(spark, tmp_path,
         return order_feed.track_order_state(feed.stream, stored, progress)
 
     feed, stored = Inbox(spark, tmp_path, "order_updates"), order_feed.order_state_table(spark, str(tmp_path / "state"))
-    with temporary_settings(spark, LARGE_STATE_SETTINGS):
-        feed.receive(message(1, 9, "delivered"))
-        start().awaitTermination()
-        feed.receive(message(2, 5, "shipped"), message(1, 9, "delivered"))
-        crash_and_resume(start, ParquetTable, "overwrite_partitions")
-    assert_rows(stored.read().drop("year", "month"), [("o", "delivered", False, at(9), 2, at(5), at(9))])
+    feed.receive(message(1, 9, "delivered"))
+    start().awaitTermination()
+    feed.receive(message(2, 5, "shipped"), message(1, 9, "delivered"))
+    crash_and_resume(start, ParquetTable, "overwrite_partitions")
+    assert_rows(stored.read(), [("o", "delivered", False, at(9), 2, at(5), at(9))])
+
+
+def test_a_small_batch_opens_no_settled_rows_and_versions_are_compacted(spark, tmp_path):
+    stored, expected = LatestRows.at(spark, str(tmp_path), struct_of(name=TEXT, value=INT), "name"), {}
+    for batch_no, names in enumerate(["abcd", "a", "", "be", "a", "f", "fb"]):
+        if batch_no == 4:
+            # Damage made up for the test: reading what the first four batches left would fail.
+            settled = {file: file.read_bytes() for file in data_files(tmp_path / "level=2")}
+            for file in settled:
+                file.write_text("not Parquet")
+        stored.upsert(frame(spark, "name string, value int", [(name, batch_no) for name in names]), batch_no)
+        expected |= dict.fromkeys(names, batch_no)
+    for file, content in settled.items():
+        file.write_bytes(content)
+    assert_rows(stored.read(), list(expected.items()))
+    assert {file.parent.name for file in data_files(tmp_path)} == {"level=0", "level=1", "level=2"}
 
 
 def test_a_repeated_batch_adds_no_revenue(spark, tmp_path, progress, crash_and_resume):
@@ -118,26 +135,43 @@ def test_a_repeated_batch_loads_no_file_twice(spark, tmp_path, progress, crash_a
     assert_rows(loaded.rejects(), [("things_1.csv", "bad_value", "amount", "x,b", 1)])
 
 
-def test_lanes_chosen_at_the_start_hold_after_a_restart(spark, tmp_path, progress):
+def test_each_pair_comes_once_whichever_side_is_late(spark, tmp_path, progress, crash_and_resume):
     items, orders = (Inbox(spark, tmp_path, source) for source in ("raw_order_items", "raw_orders"))
-    target = str(tmp_path / "pairs")
+    pairs = sales.matched_item_table(spark, str(tmp_path / "pairs"))
+    start = partial(sales.match_items_to_orders, items.stream, orders.stream, pairs, progress)
+    item = {"order_id": "o", "price": "1", "shipping_deadline": "2023-03-02 01:00:00"}
+    times = [datetime(2023, 1, 31, 1), datetime(2023, 3, 2, 1), datetime(2023, 1, 31, 0, 59, 59)]
+    first, *others = ({"order_id": "o", "order_purchase_timestamp": str(time)} for time in times)
+
+    items.receive(item | {"order_item_id": "1"})
+    orders.receive(first)
+    start().awaitTermination()
+    items.receive(item | {"order_item_id": "2"})
+    orders.receive(first, *others)
+    crash_and_resume(start, ParquetTable, "overwrite_partitions", when=lambda written: written.path != pairs.path)
+    expected = [(number, time) for number in (1, 2) for time in (times[0], times[0], times[1])]
+    assert_rows(pairs.read().select("order_item_id", "order_purchase_timestamp"), expected)
 
-    def match(hot):
-        lanes = frame(spark, "side string, order_id string, lanes bigint", hot)
-        sales.match_items_to_orders(items.stream, orders.stream, lanes, target, progress).awaitTermination()
 
-    item = {"order_id": "o", "price": "1", "shipping_deadline": "2024-04-09 01:00:00"}
-    items.receive(*(item | {"order_item_id": str(number)} for number in range(50)))
-    match([("item_lane", "o", 16), ("order_lane", "o", 4)])
-    orders.receive(purchase("o", 1), purchase("o", 2), purchase("o", 0, 59, 59))
-    match([])
-    pairs = spark.read.parquet(target).select("order_item_id", "order_purchase_timestamp")
-    assert_rows(pairs, [(number, at(hour)) for number in range(50) for hour in (1, 2)])
+def test_an_order_that_turns_hot_in_a_later_batch_is_split(spark, tmp_path, progress, monkeypatch):
+    items, orders = (Inbox(spark, tmp_path, source) for source in ("raw_order_items", "raw_orders"))
+    pairs, plans = sales.matched_item_table(spark, str(tmp_path / "pairs")), []
+    write = ParquetTable.overwrite_partitions
 
+    def explaining(self, rows, **options):
+        if self.path == pairs.path:
+            plans.append(executed_plan(rows))
+        write(self, rows, **options)
 
-def test_a_hot_order_gets_lanes_by_its_share(spark):
-    ids = spark.range(3000).selectExpr("if(id % 3 = 0, 'hot', hex(id)) AS order_id")
-    assert_rows(sales.hot_orders(ids, ids.distinct()), [("item_lane", "hot", 86)])
+    monkeypatch.setattr(ParquetTable, "overwrite_partitions", explaining)
+    item = {"price": "1", "shipping_deadline": "2024-03-11"}
+    sold = [item | {"order_id": str(n % 100 if n % 3 else 0), "product_id": str(n**3)} for n in range(30_000)]
+    with temporary_settings(spark, NOTHING_IS_SMALL):
+        for inbox, rows in ((orders, [purchase(str(number), 1) for number in range(100)]), (items, sold)):
+            inbox.receive(*rows)
+            sales.match_items_to_orders(items.stream, orders.stream, pairs, progress).awaitTermination()
+    assert ["skew=true" in plan for plan in plans] == [False, True]
+    assert pairs.read().count() == len(sold)
 
 
 def test_a_replay_comes_in_several_batches_and_two_runs(spark, progress):
@@ -154,16 +188,12 @@ def test_a_replay_comes_in_several_batches_and_two_runs(spark, progress):
     assert sum(map(sum, runs)) == 90
 
 
-def test_a_small_replay_opens_few_state_stores_and_leaves_the_session_as_it_was(spark, progress):
-    rows, jobs = spark.range(9, numPartitions=1), []
-    replay = Replay.of_rows(rows, batches=1)
-    unique = replay.reader().schema(rows.schema).parquet(replay.inbox).dropDuplicates()
-
-    def start():
-        jobs.append(progress.start(unique.writeStream.format("noop")))
-        return jobs[-1]
-
-    with temporary_settings(spark, {"spark.sql.shuffle.partitions": 2000}):
-        replay.run(start)
-        assert spark.conf.get("spark.sql.shuffle.partitions") == "2000"
-    assert jobs[0].lastProgress.stateOperators[0].numShufflePartitions == spark.sparkContext.defaultParallelism
+def test_state_lies_on_disk_in_the_partitions_asked_for_and_the_session_stays_as_it_was(spark, tmp_path):
+    orders, settings = Inbox(spark, tmp_path, "raw_orders"), spark.conf.getAll
+    orders.receive(purchase("a", 1))
+    progress = Progress(str(tmp_path / "progress"), state_partitions=3)
+    job = progress.start(orders.stream.distinct().writeStream.format("noop"))
+    job.awaitTermination()
+    (state,) = job.lastProgress.stateOperators
+    assert state.numShufflePartitions == 3 and any(name.startswith("rocksdb") for name in state.customMetrics)
+    assert spark.conf.getAll == settings
