@@ -25,7 +25,8 @@ class ChatTemplate:
         if (
             len(set(self.markers)) < len(self.markers)
             or any(len(control) < 2 or "\\" in control for control in controls)
-            or any(one[0] in other[1:] or one != other and other.startswith(one) for one in controls for other in controls)
+            or any(one[0] in other[1:] for one in controls for other in controls)
+            or any(one != other and other.startswith(one) for one in controls for other in controls)
         ):
             raise ValueError("control strings need two characters and no backslash, and must be unable to overlap")
 
@@ -49,7 +50,8 @@ class ChatTemplate:
 
     def parse(self, formatted: str) -> list[tuple[str, str]]:
         """The inverse of :meth:`format`."""
-        turns = (turn.removeprefix(self.role_start).split(self.role_end) for turn in formatted.split(self.turn_end)[:-1])
+        start, middle, end = self.markers
+        turns = (turn.removeprefix(start).split(middle) for turn in formatted.split(end)[:-1])
         return [(self.unescape(role), self.unescape(text)) for role, text in turns]
 
     @property
@@ -58,4 +60,5 @@ class ChatTemplate:
 
     @cached_property
     def _lookalikes(self) -> re.Pattern:
-        return re.compile("|".join(rf"{re.escape(control[0])}\\*{re.escape(control[1:])}" for control in self._controls))
+        spellings = (rf"{re.escape(control[0])}\\*{re.escape(control[1:])}" for control in self._controls)
+        return re.compile("|".join(spellings))

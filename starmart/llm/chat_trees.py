@@ -26,7 +26,9 @@ PACK_COLUMNS = """
     nodes array<struct<start int, stop int, parent int, attends array<struct<start int, stop int>>>>,
     conversations array<struct<conv_id long, node int>>
 """
-CONVERSATION_COLUMNS = "conv_id long, formatted string, turns array<struct<role string, text string>>, trained array<string>"
+CONVERSATION_COLUMNS = """
+    conv_id long, formatted string, turns array<struct<role string, text string>>, trained array<string>
+"""
 
 
 class _Turn(NamedTuple):
@@ -145,7 +147,8 @@ class ChatPacker:
     def _read_packs(self, packs: Iterator[tuple]) -> Iterator[tuple]:
         for tokens, loss_mask, attends, conversations in packs:
             for conversation in conversations:
-                seen = np.concatenate([np.arange(span["start"], span["stop"]) for span in attends[conversation["node"]]])
+                spans = attends[conversation["node"]]
+                seen = np.concatenate([np.arange(span["start"], span["stop"]) for span in spans])
                 own = tokens[seen]
                 formatted = self.bpe.decode(own)
                 runs = np.split(own, np.flatnonzero(np.diff(loss_mask[seen])) + 1)[1::2]

@@ -23,6 +23,7 @@ from starmart.runtime import materialize
 _ROWS_PER_CELL = 16
 _CELLS_PER_TILE = 64
 _VISITORS_AT_A_TIME = 256
+_FINDINGS = "digest binary, a long, b long, met long"
 
 
 def embedding_near_duplicates(
@@ -50,20 +51,21 @@ def embedding_near_duplicates(
     if not 0 < threshold < 1 - 1e-12:
         raise ValueError("the threshold must lie between 0 and 1")
     group = F.col(group_column) if group_column else F.lit(0)
-    rows = vectors.select(F.col(id_column).cast("long").alias("id"), group.alias("group"), F.col(vector_column).alias("vector"))
+    rows = vectors.select(F.col(id_column).cast("long"), group, vector_column).toDF("id", "group", "vector")
     takes_part = F.col("id").isNotNull() & F.col("group").isNotNull() & has_direction("vector")
-    copies = rows.where(takes_part).groupBy("group", "vector").agg(F.min("id").alias("id"), F.count("*").alias("copies"))
+    equal = rows.where(takes_part).groupBy("group", "vector")
+    copies = equal.agg(F.min("id").alias("id"), F.count("*").alias("copies"))
     distinct = materialize(copies.withColumns({"digest": _digest(), "width": F.size("vector")}))
 
     cells = _cells_to_visit(distinct, threshold, target_recall, sample_size, seed)
     entries = _tile_entries(materialize(distinct.withColumn("cells", cells)))
     tiles = in_blocks(entries, ["group", "width", "tile"], block_rows)
-    found = materialize(tiles.applyInArrow(lambda tile: _verify(tile, threshold), "digest binary, a long, b long, met long"))
+    found = materialize(tiles.applyInArrow(lambda tile: _verify(tile, threshold), _FINDINGS))
 
     # Every vector meets its own copies, itself among them.
     degrees = found.groupBy("digest").agg(F.min("a").alias("node"), (F.sum("met") - 1).alias("n_links"))
     linked = spread_join(rows.select("id", F.when(takes_part, _digest()).alias("digest")), degrees, "digest", "left")
-    nodes = linked.select("id", F.coalesce("n_links", F.lit(0)).alias("n_links"), F.coalesce("node", "id").alias("node"))
+    nodes = linked.select("id", "n_links", F.coalesce("node", "id").alias("node")).fillna({"n_links": 0})
     kept = (F.col("id") == F.col("component_id")).alias("kept")
     grouped = with_component_ids(nodes, found.select("a", "b"))
     return grouped.select(F.col("id").alias(id_column), "n_links", "component_id", kept)
@@ -102,7 +104,8 @@ def _tile_entries(indexed: DataFrame) -> DataFrame:
         return F.floor(cell / _CELLS_PER_TILE)
 
     home = F.col("home")
-    upwards = indexed.withColumn("home", F.col("cells")[0]).withColumn("cells", F.filter("cells", lambda cell: cell >= home))
+    housed = indexed.withColumn("home", F.col("cells")[0])
+    upwards = housed.withColumn("cells", F.filter("cells", lambda cell: cell >= home))
     tiles = F.array_prepend(F.array_distinct(F.transform("cells", tile_of)), tile_of(home))
     entries = upwards.select("*", F.posexplode(tiles).alias("stop", "tile"))
     here = F.filter("cells", lambda cell: tile_of(cell) == F.col("tile"))

@@ -94,7 +94,8 @@ def sample_examples(texts: DataFrame, labels: DataFrame, class_sizes: Mapping[st
         .where(F.col("place") <= per_class)
     )
     # The parameters bound the chosen ids, so they go to the texts and no other text is shuffled.
-    rows = texts.join(F.broadcast(chosen), "id").select((F.col("place") % shards).alias("shard"), "place", "class", "text")
+    shard = (F.col("place") % shards).alias("shard")
+    rows = texts.join(F.broadcast(chosen), "id").select(shard, "place", "class", "text")
     return Sample(materialize(rows), shards)
 
 

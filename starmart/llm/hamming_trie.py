@@ -112,13 +112,13 @@ def _descend(members: DataFrame, depth: int, stride: int, max_distance: int) ->
     budget = max_distance if reached > _HALF else max_distance // 2
     bits = [1 << bit for bit in range(stride)]
     choices = [sum(chosen) for count in range(budget + 1) for chosen in combinations(bits, count)]
-    errors = F.col("errors")
+    own, errors = _prefix(reached), F.col("errors")
     early_errors = F.shiftrightunsigned(errors, max(0, reached - _HALF))
     return (
         members.withColumn("choice", F.explode(F.lit(choices).cast("array<long>")))
         .select("node", "trie", "key", F.shiftleft(errors, stride).bitwiseOR(F.col("choice")).alias("errors"))
         .where((F.bit_count(errors) <= max_distance) & (F.bit_count(early_errors) <= max_distance // 2))
-        .withColumns({"depth": F.lit(reached), "prefix": F.least(_prefix(reached), _prefix(reached).bitwiseXOR(errors))})
+        .withColumns({"depth": F.lit(reached), "prefix": F.least(own, own.bitwiseXOR(errors))})
     )
 
 

@@ -84,9 +84,8 @@ def train_language_model(
     Rows without a language are ignored, a repeated row counts once, and a null text is an example without n-grams.
     The id only picks the sample, and other columns are ignored. An empty table gives a model without languages.
     """
-    labelled = docs.where(F.col(language_column).isNotNull()).select(
-        F.col(id_column).alias("id"), F.col(language_column).cast("string").alias("label"), utf8(text_column).alias("text")
-    )
+    rows = docs.select(id_column, F.col(language_column).cast("string"), utf8(text_column)).toDF("id", "label", "text")
+    labelled = rows.dropna(subset="label")
     sizes = dict(labelled.groupBy("label").count().orderBy("label").take(MAX_LANGUAGES + 1))
     if len(sizes) > MAX_LANGUAGES:
         raise ValueError(f"{language_column} has more than {MAX_LANGUAGES} values")

@@ -33,8 +33,8 @@ class Mix:
     """A planned mix.
 
     ``documents`` is ``(id, source, size, source_size, target)`` for every document, taken or not.
-    ``pieces`` is the stream, as ``(slot, offset, id, source, size, epoch, taken, first_token, tokens)``: from ``offset``
-    on, block ``slot`` holds ``tokens`` tokens of a document, of which this ``epoch`` takes the first ``taken``.
+    ``pieces`` is the stream, as ``(slot, offset, id, source, size, epoch, taken, first_token, tokens)``: from
+    ``offset`` on, block ``slot`` holds ``tokens`` tokens of a document, of which this ``epoch`` has ``taken`` in all.
     """
 
     documents: DataFrame

@@ -33,7 +33,8 @@ class MultiIndex:
         origins, one, other = (sample[random.integers(len(sample), size=_CALIBRATION_PAIRS)] for _ in range(3))
         aside = one - other + 1e-6 * random.standard_normal(origins.shape)
         aside -= origins * (aside * origins).sum(axis=1, keepdims=True)
-        partners = threshold * origins + np.sqrt(1 - threshold**2) * aside / np.linalg.norm(aside, axis=1, keepdims=True)
+        aside /= np.linalg.norm(aside, axis=1, keepdims=True)
+        partners = threshold * origins + np.sqrt(1 - threshold**2) * aside
         needed = np.concatenate(list(map(index._slack_to_reach, _in_parts(origins), _in_parts(partners))))
         return replace(index, slack=float(np.quantile(needed, target_recall, method="higher")))
 

@@ -11,11 +11,13 @@ from itertools import repeat
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from starmart.llm.prefix_forest import PrefixForest
 from starmart.llm.vectors import has_direction, in_blocks, unit_rows
+from starmart.operators.selection import top_per_group
 
 BLOCK_ROWS = 32_768
 
@@ -88,9 +90,9 @@ def _search(
         return usable.withColumns({"seeks": F.lit(seeks), "width": F.size("vector"), "digest": F.xxhash64("vector")})
 
     blocks = in_blocks(side(queries, True).unionByName(side(candidates, False)), ["width"], block_rows)
-    matches = blocks.applyInArrow(lambda block: _best_matches(block, k, shortlists), "query_id long, id long, score double")
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "id"))
-    return matches.select("query_id", rank.alias("rank"), F.col("id").alias(id_column), "score").where(F.col("rank") <= k)
+    matches = blocks.applyInArrow(lambda block: _best_matches(block, k, shortlists), from_arrow_schema(_MATCHES))
+    best = top_per_group(matches, ["query_id"], [F.desc("score"), F.asc("id")], k)
+    return best.select("query_id", F.col("position").alias("rank"), F.col("id").alias(id_column), "score")
 
 
 def _best_matches(block: pa.Table, k: int, shortlists: Shortlists) -> pa.Table:

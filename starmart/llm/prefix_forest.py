@@ -35,7 +35,8 @@ class PrefixForest:
         packed = np.zeros((len(units), len(self._trees), 8), np.uint8)
         for at in range(0, len(units), _HASHED_AT_A_TIME):
             sides = units[at : at + _HASHED_AT_A_TIME].astype(np.float32) @ self._planes > 0
-            packed[at : at + len(sides), :, -STRING_BITS // 8 :] = np.packbits(sides).reshape(len(sides), -1, STRING_BITS // 8)
+            octets = np.packbits(sides).reshape(len(sides), len(self._trees), -1)
+            packed[at : at + len(sides), :, -octets.shape[2] :] = octets
         return packed.view(">u8")[:, :, 0] | self._trees
 
     def ascend(self, strings: np.ndarray) -> Iterator[np.ndarray]:

@@ -58,7 +58,7 @@ class HilbertLayout:
 
         grid = dict(zip(dimensions, concurrently(docs.sparkSession, quantise, dimensions)))
         load = F.lit(1) if weight is None else F.coalesce(weight, F.lit(0))
-        places = docs.select(_place(_curve_index(grid, bits), id_column).alias("key"), load.cast("long").alias("weight"))
+        places = docs.select(_place(_curve_index(grid, bits), id_column), load.cast("long")).toDF("key", "weight")
         return cls(grid, bits, Cuts.even(places, shards), shards, id_column)
 
     def assign(self, docs: DataFrame) -> DataFrame:

@@ -52,8 +52,8 @@ def near_duplicate_groups(
     ``component_id`` is the smallest id that links lead to. Null and empty texts share the fingerprint 0, which links
     like any other. A repeated row comes back as often, other columns are ignored, and no rows give no rows.
     """
-    fingerprinted = [F.col(id_column).cast("long").alias("id"), fingerprint(text_column, shingle_words).alias("fingerprint")]
-    prints = materialize(docs.select(*fingerprinted))
+    fingerprinted = docs.select(F.col(id_column).cast("long"), fingerprint(text_column, shingle_words))
+    prints = materialize(fingerprinted.toDF("id", "fingerprint"))
     distinct = materialize(prints.groupBy("fingerprint").agg(F.min("id").alias("node")).dropna())
     links = spanning_links(distinct, max_distance, task_rows)
     grouped = with_component_ids(spread_join(prints, distinct, "fingerprint", "left"), links)
