@@ -25,7 +25,7 @@ class Cuts:
 
     @classmethod
     def even(cls, weighted: DataFrame, parts: int) -> "Cuts":
-        """Cut rows ``(key, weight)`` into ``parts`` runs of equal weight. Only one row per part reaches the driver.
+        """Cut rows ``(key, weight)`` into ``parts`` runs of equal weight. Only one row per part is collected.
 
         A row belongs to the run that holds the middle of its weight, so no run is off by more than the heaviest row.
         """

@@ -1,7 +1,7 @@
 """Sparse logistic regression by follow-the-regularised-leader updates (McMahan and others, 2013).
 
 A sample of the labelled texts is dealt into shards. Each shard is trained on in a task, and Spark averages the
-resulting weights (Zinkevich and others, 2010), so the driver sees the model but never a text.
+resulting weights (Zinkevich and others, 2010), so only the model is ever collected.
 """
 
 from collections.abc import Callable, Mapping

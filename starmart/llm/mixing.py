@@ -22,7 +22,7 @@ from starmart.operators.joins import spread_join
 from starmart.operators.ordered import OrderedGroups, RunningSum
 from starmart.runtime import materialize, summary_frame
 
-# The recipe, one line per source, is worked out on the driver.
+# The recipe, one line per source, is worked out in memory.
 MAX_SOURCES = 100_000
 
 Source = str | None

@@ -26,7 +26,7 @@ def slices(values: pa.Array) -> Iterator[pa.Array]:
     return map(values.slice, starts, sizes)
 
 
-def map_slices(values: Column, function: Callable[[pa.Array], Collection], result_type: str) -> Column:
+def map_slices(values: Column | str, function: Callable[[pa.Array], Collection], result_type: str) -> Column:
     """Apply ``function`` to a binary or array column, in slices that fit the processor's cache."""
     arrow_type = to_arrow_type(DataType.fromDDL(result_type))
 
