@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.functions.dates import day_of, month_columns
-from starmart.functions.money import comparable, from_ticks, money_sum, money_total, to_ticks
+from starmart.functions.money import comparable, from_ticks, money_sum, money_total, tick_sum, to_ticks
 from starmart.model.fact import with_category, with_customer_state
 from starmart.operators.joins import spread_join
 from starmart.operators.ordered import GroupSum, OrderedGroups, RunningSum
@@ -81,7 +81,7 @@ def revenue_cube(fact: DataFrame, customers: DataFrame, products: DataFrame) ->
     """
     lines = with_category(with_customer_state(fact, customers, "left"), products, "left")
     order_cells = lines.groupBy("order_id", *CUBE_DIMENSIONS).agg(
-        F.count("*").alias("items"), F.sum(to_ticks("total_value")).alias("ticks")
+        F.count("*").alias("items"), tick_sum(to_ticks("total_value")).alias("ticks")
     )
     levels = F.explode(F.sequence(F.lit(0), F.lit(sum(CUBE_DIMENSIONS.values()))))
     kept = [
@@ -91,12 +91,12 @@ def revenue_cube(fact: DataFrame, customers: DataFrame, products: DataFrame) ->
         order_cells.repartition("order_id")
         .withColumn("level", levels)
         .groupBy("order_id", "level", *kept)
-        .agg(F.sum("items").alias("items"), F.sum("ticks").alias("ticks"))
+        .agg(F.sum("items").alias("items"), tick_sum("ticks").alias("ticks"))
         .groupBy("level", *CUBE_DIMENSIONS)
         .agg(
             F.sum("items").alias("item_count"),
             F.count("order_id").alias("order_count"),
-            from_ticks(F.sum("ticks")).alias("revenue"),
+            from_ticks(tick_sum("ticks")).alias("revenue"),
         )
     )
 
@@ -104,7 +104,7 @@ def revenue_cube(fact: DataFrame, customers: DataFrame, products: DataFrame) ->
 def daily_trend(fact: DataFrame) -> DataFrame:
     """Orders and revenue for every day from the first sale to the last, with a 7-day mean and year-to-date total."""
     sales_days = fact.groupBy(day_of("order_purchase_timestamp").alias("day")).agg(
-        F.count_distinct("order_id").alias("orders"), F.sum(to_ticks("total_value")).alias("ticks")
+        F.count_distinct("order_id").alias("orders"), tick_sum(to_ticks("total_value")).alias("ticks")
     )
     # From here on there is one row per calendar day, however large the fact is.
     gap_end = F.coalesce(F.date_sub(F.lead("day").over(Window.orderBy("day")), 1), "day")

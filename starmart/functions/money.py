@@ -1,8 +1,9 @@
 """Arithmetic on amounts that are stored as doubles, with results that don't depend on the order of the rows.
 
 Amounts are added as *ticks*, ten-thousandths of the currency unit. An amount of up to four decimals is a whole
-number of ticks, and whole doubles add exactly up to about 900 billion units. Finer or larger amounts add as
-ordinary doubles do; unlike a cast to decimal, nothing is cut off and nothing overflows a fixed precision.
+number of ticks, and whole doubles add exactly up to about 900 billion units. A sum keeps whole blocks of ticks apart
+from the remainders, which raises that limit a millionfold. Finer or larger amounts add as ordinary doubles do; unlike
+a cast to decimal, nothing is cut off and nothing overflows a fixed precision.
 """
 
 from collections.abc import Sequence
@@ -17,6 +18,7 @@ TICKS_PER_UNIT = 10_000.0
 # A distance from a whole tick that is binary representation error rather than part of the amount.
 _TICK_NOISE = 1e-4
 _NOISE_FREE_DIGITS = 10
+_TICKS_PER_BLOCK = float(1 << 20)
 
 
 def to_ticks(amount: ColumnLike) -> Column:
@@ -31,9 +33,16 @@ def from_ticks(ticks: ColumnLike) -> Column:
     return as_column(ticks) / TICKS_PER_UNIT
 
 
+def tick_sum(ticks: ColumnLike) -> Column:
+    """Aggregate: the sum of the non-null ticks, rounded only once; null without any."""
+    ticks = as_column(ticks)
+    blocks = F.rint(ticks / _TICKS_PER_BLOCK) * _TICKS_PER_BLOCK
+    return F.sum(blocks) + F.sum(F.nanvl(ticks - blocks, F.lit(0.0)))
+
+
 def money_sum(amount: ColumnLike) -> Column:
     """Aggregate: the sum of the non-null amounts, null without any."""
-    return from_ticks(F.sum(to_ticks(amount)))
+    return from_ticks(tick_sum(to_ticks(amount)))
 
 
 def money_total(amount: ColumnLike) -> Column:

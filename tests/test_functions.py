@@ -67,6 +67,11 @@ def test_money_adds_exactly_in_any_partitioning(spark):
         assert amounts.repartition(partitions).agg(money.money_sum("amount")).first()[0] == 1_000_000_100.0001
 
 
+def test_a_sum_of_trillions_loses_no_small_amount(spark):
+    amounts = frame(spark, "amount double", [[5e11]] * 10 + [[0.0001]] * 10_000)
+    assert amounts.coalesce(1).agg(money.money_sum("amount")).first()[0] == 5e12 + 1
+
+
 def test_money_keeps_amounts_that_a_decimal_would_cut_or_refuse(spark):
     amounts = frame(spark, "kind string, amount double", [("tiny", 0.00002), ("tiny", 0.00002), ("huge", 1e40)])
     sums = dict(amounts.groupBy("kind").agg(money.money_sum("amount")).collect())
