@@ -4,6 +4,9 @@ Each stage takes ``(spark, docs, sf_dir)``. Its result is written as Parquet to
 the next one's ``docs``, so a lost executor never sends the job back beyond the current stage::
 
     spark-submit --conf spark.checkpoint.dir=hdfs:///scratch corpus_pipeline.py hdfs:///corpus hdfs:///tokens
+
+Every stage reads texts whole, however long, and gives no rows for no rows. All but the last return rows unchanged, with
+whatever further columns they have and under any names.
 """
 
 import argparse
@@ -23,24 +26,37 @@ from starmart.session import create_session
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The rows whose text the classifier accepts, as learned from the folder's labels. Without labels, all rows."""
+    """The rows that score 0.5 or more, as learned from the folder's labels; without labels, all of them.
+
+    Only the text counts, null as empty, so repeated rows stay or go together and other columns may be null.
+    """
     model = train_quality_model(docs, corpus.read_labels(spark, sf_dir).where(~corpus.is_held_out()))
     return docs.where(model.score("text") >= QUALITY_THRESHOLD)
 
 
 def keep_clear_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The rows whose text is clearly in one of the corpus's languages. Null texts and those without a letter go."""
+    """The rows whose text is clearly in one of the languages that ``lang`` names; if it names none, no rows.
+
+    A text goes if it is null, has no letter, or ties between two languages. A row's own ``lang`` may be null, and
+    repeated rows stay or go together.
+    """
     model = train_language_model(docs.where(~corpus.is_held_out()))
     return docs.where(~model.identify("text")["ambiguous"])
 
 
 def keep_one_of_each_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row, of the smallest id, from each group of repeated rows and exact or near copies."""
+    """One row, of the smallest id, from each group of repeated rows and exact or near copies.
+
+    Null and empty texts are one group, and rows without an id go.
+    """
     return drop_near_duplicates(docs, shingle_words=3, max_distance=3)
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents in training order: twice, once or not at all, as their source's weight demands. Empty texts go."""
+    """The documents in training order: twice, once or not at all, as their source's weight demands.
+
+    Null is a source of its own, null and empty texts go, and repeated rows are taken together.
+    """
     return standard_mix(docs).whole_documents(docs)
 
 
