@@ -1,5 +1,7 @@
 """The fact table: one row per order item."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,12 +27,15 @@ def order_outcomes(payments: DataFrame, reviews: DataFrame) -> DataFrame:
     return union_all([payments, reviews]).groupBy("order_id").agg(*_payment_totals(), _mean_score())
 
 
-def fact_orders(items: DataFrame, orders: DataFrame, outcomes: DataFrame | None = None) -> DataFrame:
+def fact_orders(
+    items: DataFrame, orders: DataFrame, outcomes: DataFrame | None = None, carried: Sequence[str] = ()
+) -> DataFrame:
     """Pair every cleaned item with each cleaned order row of its id.
 
     ``outcomes`` holds one row per order, as :func:`order_outcomes` gives it; its values repeat on each of the
     order's rows. It is attached to the orders, so the items, the largest table, are shuffled only once. A job
-    that needs no payment or review columns passes fewer or none and gets the fact without them.
+    that needs no payment or review columns passes fewer or none and gets the fact without them. ``carried`` are
+    further columns to keep.
     """
     if outcomes is not None:
         orders = spread_join(orders, outcomes, "order_id", "left")
@@ -44,7 +49,7 @@ def fact_orders(items: DataFrame, orders: DataFrame, outcomes: DataFrame | None
         }
     )
     present = set(lines.columns)
-    return lines.select(*(name for name in STAR_SCHEMAS[FACT].names if name in present))
+    return lines.select(*(name for name in STAR_SCHEMAS[FACT].names if name in present), *carried)
 
 
 def with_status(rows: DataFrame, status: str | None = DELIVERED) -> DataFrame:
@@ -53,7 +58,9 @@ def with_status(rows: DataFrame, status: str | None = DELIVERED) -> DataFrame:
 
 
 def with_customer_state(rows: DataFrame, customers: DataFrame, how: str = "inner") -> DataFrame:
-    """Add ``customer_state``. An inner join leaves out rows of unknown customers."""
+    """Add ``customer_state``, unless the rows have it. An inner join leaves out rows of unknown customers."""
+    if "customer_state" in rows.columns:
+        return rows
     return spread_join(rows, customers.select("customer_id", "customer_state"), "customer_id", how)
 
 

@@ -79,6 +79,12 @@ class StarModel:
         """The fact's rows without the payment columns."""
         return fact.fact_orders(self.items, self.orders, fact.reviews_per_order(self.reviews))
 
+    def located_sales(self, reviewed: bool = False) -> DataFrame:
+        """The sales of known customers with their state, which joins the orders so that items are shuffled once."""
+        scores = fact.reviews_per_order(self.reviews) if reviewed else None
+        orders = fact.with_customer_state(self.orders, self.dim_customer)
+        return fact.fact_orders(self.items, orders, scores, carried=["customer_state"])
+
     def table(self, name: str) -> DataFrame:
         """One of the five star tables."""
         if name not in STAR_TABLES:

@@ -9,25 +9,26 @@ from starmart.reports import business
 def revenue_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten states with the most delivered revenue."""
     model = StarModel.open(spark, data_dir)
-    return business.revenue_by_state(model.reviewed_sales, model.dim_customer)
+    return business.revenue_by_state(model.located_sales(reviewed=True), model.dim_customer)
 
 
 def revenue_by_state_all(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten leading states over all statuses. Rows here but none for delivered orders point to bad statuses."""
     model = StarModel.open(spark, data_dir)
-    return business.revenue_by_state(model.reviewed_sales, model.dim_customer, status=None).drop("customer_count")
+    states = business.revenue_by_state(model.located_sales(reviewed=True), model.dim_customer, status=None)
+    return states.drop("customer_count")
 
 
 def revenue_check_rounded(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten leading states at two decimals: the figures that a loaded warehouse should reproduce."""
     model = StarModel.open(spark, data_dir)
-    return business.revenue_check(model.reviewed_sales, model.dim_customer)
+    return business.revenue_check(model.located_sales(reviewed=True), model.dim_customer)
 
 
 def top_category_per_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each state's category of highest delivered revenue."""
     model = StarModel.open(spark, data_dir)
-    return business.top_category_per_state(model.sales, model.dim_customer, model.dim_product)
+    return business.top_category_per_state(model.located_sales(), model.dim_customer, model.dim_product)
 
 
 def monthly_growth(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -54,10 +54,12 @@ def test_the_fact_splits_a_hot_order_in_every_join_that_sees_it(spark, hot_table
     assert plan.count("skew=true") == split_joins
 
 
-def test_a_hot_customer_is_split_although_the_dimension_was_just_deduplicated(spark):
+@pytest.mark.parametrize("on_orders", [False, True])
+def test_a_hot_customer_is_split_although_the_dimension_was_just_deduplicated(spark, on_orders):
     with temporary_settings(spark, NOTHING_IS_SMALL):
         model = model_with_hot_key(spark, "raw_orders", "customer_id")
-        plan = executed_plan(business.revenue_by_state(model.reviewed_sales, model.dim_customer))
+        sales = model.located_sales(reviewed=True) if on_orders else model.reviewed_sales
+        plan = executed_plan(business.revenue_by_state(sales, model.dim_customer))
     assert re.search(r"skew=true\) \[customer_id", plan)
 
 
