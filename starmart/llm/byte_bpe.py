@@ -8,10 +8,8 @@ from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import tiktoken
 from pyspark.sql import Column
-from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from starmart.llm.tasks import map_slices
@@ -31,7 +29,7 @@ _ENDS_OF_SPACES = {space[start:] for space in _SPACES for start in range(len(spa
 
 @dataclass(frozen=True)
 class ByteBpe:
-    """``pieces`` are the bytes of each id: first the ``merged`` ones, then ``special`` ones that texts may spell out."""
+    """The bytes of each id: first those of the ``merged`` tokens, then the ``special`` ones that texts may spell."""
 
     pieces: tuple[bytes, ...]
     merged: int
@@ -40,7 +38,7 @@ class ByteBpe:
 
     @classmethod
     def from_file(cls, path: str | None = None) -> "ByteBpe":
-        """Read a file on the driver, by default ``byte_bpe_50k.json`` in the folder that ``TOKENIZER_DIR`` names.
+        """Read a local file, by default ``byte_bpe_50k.json`` in the folder that ``TOKENIZER_DIR`` names.
 
         Texts are encoded by tiktoken, which is five times as fast. It merges by the rank of the result where the
         file's model merges by pairs. The two agree if ids follow the order of the merges and every token is its own
@@ -85,20 +83,20 @@ class ByteBpe:
 
     def decode(self, ids: np.ndarray) -> str:
         """The text of some ids. Bytes that form no character become U+FFFD."""
-        return b"".join(map(self.pieces.__getitem__, ids.tolist())).decode(errors="replace")
+        spelled, ends, lengths = self._spellings
+        sizes = lengths.take(ids)
+        places = np.arange(sizes.sum()) + (ends.take(ids) - sizes.cumsum()).repeat(sizes)
+        return spelled.take(places).tobytes().decode(errors="replace")
 
     def decoded(self, ids: Column | str) -> Column:
         """:meth:`decode` for a column of id arrays. Null stays null, and null or unknown ids are skipped."""
-        pieces = pa.array([*self.pieces, b""])
 
-        def decode(lists: pa.Array) -> pa.Array:
-            known = np.minimum(lists.flatten().fill_null(-1).to_numpy().astype(np.uint64), len(pieces) - 1)
-            offsets = np.append(0, lists.value_lengths().fill_null(0).to_numpy().cumsum())
-            joined = pc.binary_join(pa.ListArray.from_arrays(offsets, pieces.take(known)), pa.scalar(b""))
-            texts = [text.decode(errors="replace") for text in joined.to_pylist()]
-            return pa.array(texts, pa.string(), mask=lists.is_null().to_numpy(zero_copy_only=False))
+        def decode(lists: pa.Array) -> list[str | None]:
+            rows = lists.to_numpy(zero_copy_only=False)
+            known = (row if row is None else row[(row >= 0) & (row < len(self.pieces))].astype(np.intp) for row in rows)
+            return [row if row is None else self.decode(row) for row in known]
 
-        return map_slices(F.col(ids) if isinstance(ids, str) else ids, decode, "string")
+        return map_slices(ids, decode, "string")
 
     def word_breaks(self, ids: np.ndarray) -> np.ndarray:
         """The places in ``ids`` where white space follows anything else, and both ends.
@@ -106,12 +104,18 @@ class ByteBpe:
         The pre-tokenizer always splits there and never looks across, so the two sides can be encoded separately.
         """
         opens_with_space, ends_without_space = self._edges
-        return np.flatnonzero(np.concatenate([[True], ends_without_space[ids[:-1]] & opens_with_space[ids[1:]], [True]]))
+        inner = ends_without_space[ids[:-1]] & opens_with_space[ids[1:]]
+        return np.flatnonzero(np.concatenate([[True], inner, [True]]))
 
     @cached_property
     def _encoding(self) -> tiktoken.Encoding:
         ranks = dict(zip(self.pieces, range(self.merged)))
-        return tiktoken.Encoding("byte_bpe", pat_str=_PRE_TOKEN, mergeable_ranks=ranks, special_tokens=dict(self.special))
+        return tiktoken.Encoding("bpe", pat_str=_PRE_TOKEN, mergeable_ranks=ranks, special_tokens=dict(self.special))
+
+    @cached_property
+    def _spellings(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        lengths = np.fromiter(map(len, self.pieces), np.intp)
+        return np.frombuffer(b"".join(self.pieces), np.uint8), lengths.cumsum(), lengths
 
     @cached_property
     def _edges(self) -> tuple[np.ndarray, np.ndarray]:

@@ -60,6 +60,7 @@ class Chunker:
 def encode_documents(
     docs: DataFrame,
     bpe: ByteBpe,
+    round_trip: bool = False,
     chunker: Chunker = Chunker(),
     max_filter_bytes: int = 1 << 26,
     id_column: str = "doc_id",
@@ -67,6 +68,9 @@ def encode_documents(
 ) -> DataFrame:
     """``(id_column, token_ids)`` for every row. ``bpe.decoded("token_ids")`` gives the text back.
 
+    With ``round_trip``, the task that makes a row's ids also decodes them, into a further column ``decoded``. That
+    needs half the Python processes of decoding in a second step.
+
     A null or empty text has no tokens, and a text of any length is encoded whole. Rows with a null or repeated id come
     back as they came, other columns are ignored, and no rows give no rows. The only broadcast is the filter, of at
     most ``max_filter_bytes``. A chunk so common that Spark splits its partition is encoded once in each part.
@@ -75,10 +79,13 @@ def encode_documents(
     key = f"id {texts.schema['id'].dataType.simpleString()}"
     shared = _shared_chunk_filter(texts, chunker, max_filter_bytes)
 
+    def result(doc_id: object, ids: np.ndarray) -> tuple:
+        return (doc_id, ids, bpe.decode(ids)) if round_trip else (doc_id, ids)
+
     def encode_unshared(rows: Iterator[tuple]) -> Iterator[tuple]:
         for doc_id, text in rows:
             if not _may_be_shared(chunker.chunks(text), shared.value).any():
-                yield doc_id, bpe.encode(text.decode(errors="replace"))
+                yield result(doc_id, bpe.encode(text.decode(errors="replace")))
 
     def split_shared(rows: Iterator[tuple]) -> Iterator[tuple]:
         for doc_id, text in rows:
@@ -94,16 +101,18 @@ def encode_documents(
 
     def reassemble(rows: Iterator[tuple]) -> Iterator[tuple]:
         for doc_id, parts, copies in rows:
-            yield from repeat((doc_id, repair_joins([np.frombuffer(part, bpe.id_type) for part in parts], bpe)), copies)
+            ids = repair_joins([np.frombuffer(part, bpe.id_type) for part in parts], bpe)
+            yield from repeat(result(doc_id, ids), copies)
 
     chunks = map_rows(texts, split_shared, f"{key}, version binary, place int, chunk binary")
-    by_content = chunks.withColumn("digest", F.xxhash64("chunk")).hint("rebalance", "digest").sortWithinPartitions("digest")
-    encoded = map_rows(by_content.drop("digest"), encode_once, f"{key}, version binary, place int, tokens binary")
+    dealt = chunks.withColumn("digest", F.xxhash64("chunk")).hint("rebalance", "digest")
+    by_content = dealt.sortWithinPartitions("digest").drop("digest")
+    encoded = map_rows(by_content, encode_once, f"{key}, version binary, place int, tokens binary")
     parts = F.sort_array(F.collect_set(F.struct("place", "tokens")))["tokens"].alias("parts")
     copies = F.count_if(F.col("place") == 0).alias("copies")
     gathered = encoded.groupBy("id", "version").agg(parts, copies).drop("version")
 
-    columns = f"{key}, token_ids array<int>"
+    columns = f"{key}, token_ids array<int>" + (", decoded string" if round_trip else "")
     tokenised = map_rows(texts, encode_unshared, columns).union(map_rows(gathered, reassemble, columns))
     return tokenised.withColumnRenamed("id", id_column)
 

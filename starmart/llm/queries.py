@@ -1,6 +1,6 @@
 """Each operator on a whole table of a corpus folder, with production settings. Texts come back as digests."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.llm import corpus
@@ -77,7 +77,7 @@ def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def license_findings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's licenses. The ``base`` columns report the four common names, even where a variant outranks one."""
+    """Each document's licenses. The ``base`` columns report the four common names, even where they are suppressed."""
     common = F.filter("detections", lambda found: found["rule"].isin([RULES.index(rule) for rule in COMMON_NAMES]))
     base = F.col("base")
     scanned = scan_licenses(corpus.read_documents(spark, data_dir).select("doc_id", "text")).withColumn("base", common)
@@ -95,8 +95,12 @@ def license_findings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of tokens, and digests of their ids and of the text that they decode to."""
-    bpe = ByteBpe.from_file()
-    return encode_documents(corpus.read_documents(spark, data_dir), bpe).select("doc_id", *token_digests(bpe))
+    return encode_documents(corpus.read_documents(spark, data_dir), ByteBpe.from_file(), round_trip=True).select(
+        "doc_id",
+        F.size("token_ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
 
 
 def standard_mix(docs: DataFrame) -> Mix:
@@ -104,15 +108,6 @@ def standard_mix(docs: DataFrame) -> Mix:
     return mix_sources(docs, weights=(3, 1, 2), scale=1.5, max_epochs=2)
 
 
-def token_digests(bpe: ByteBpe) -> list[Column]:
-    """``n_tokens``, ``ids_sha256`` and ``decoded_sha256`` of a column ``token_ids``."""
-    return [
-        F.size("token_ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
-        F.sha2(bpe.decoded("token_ids"), 256).alias("decoded_sha256"),
-    ]
-
-
 def chat_round_trip(turns: DataFrame) -> DataFrame:
     """Pack conversations as prefix trees, and describe each one as it is read back from the packed tokens."""
     packer = ChatPacker(ByteBpe.from_file())
