@@ -12,14 +12,11 @@ whatever further columns they have and under any names.
 import argparse
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from starmart.llm import corpus
-from starmart.llm.byte_bpe import ByteBpe
-from starmart.llm.chunk_reuse import encode_documents
 from starmart.llm.language_id import train_language_model
 from starmart.llm.quality import train_quality_model
-from starmart.llm.queries import QUALITY_THRESHOLD, standard_mix
+from starmart.llm.queries import QUALITY_THRESHOLD, standard_mix, verified_tokens
 from starmart.llm.simhash import drop_near_duplicates
 from starmart.runtime import materialize
 from starmart.session import create_session
@@ -61,8 +58,11 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def encode_as_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """``(doc_id, token_ids, n_tokens)`` for every row. A document that the mix repeats is encoded once."""
-    return encode_documents(docs, ByteBpe.from_file()).withColumn("n_tokens", F.size("token_ids").cast("long"))
+    """Every row's token ids, with their number and the digests by which a reader can verify them and their decoding.
+
+    A null or empty text has no tokens. A repeated row is encoded once and returned as often as it came.
+    """
+    return verified_tokens(docs)
 
 
 STAGES = [

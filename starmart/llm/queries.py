@@ -95,11 +95,17 @@ def license_findings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of tokens, and digests of their ids and of the text that they decode to."""
-    return encode_documents(corpus.read_documents(spark, data_dir), ByteBpe.from_file(), round_trip=True).select(
+    return verified_tokens(corpus.read_documents(spark, data_dir)).drop("token_ids")
+
+
+def verified_tokens(docs: DataFrame) -> DataFrame:
+    """Each row's ``token_ids`` in the default vocabulary, their number, and digests of them and of their decoding."""
+    return encode_documents(docs, ByteBpe.from_file(), round_trip=True).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
+        "token_ids",
     )
 
 

@@ -1,6 +1,7 @@
 """The stages in a row, on a corpus that is made up for the test."""
 
 from collections import Counter
+from hashlib import sha256
 from random import Random
 
 import corpus_pipeline
@@ -41,8 +42,9 @@ def test_every_stage_acts_on_what_the_one_before_kept(spark, bpe, tmp_path):
     assert sorted(row[0] for row in unique if row[0] < 400) == [*CLEAN, 301]
     copies = Counter(row[0] for row in mixed)
     assert {copies[row[0]] for row in unique if row[3] == "a"} == {2} and set(copies.values()) == {1, 2}
-    decoded = [(doc_id, b"".join(bpe.pieces[token] for token in ids).decode()) for doc_id, ids, _ in encoded]
+    decoded = [(doc_id, b"".join(bpe.pieces[token] for token in ids).decode()) for doc_id, *_, ids in encoded]
     assert sorted(decoded) == sorted(row[:2] for row in mixed)
+    assert [row[3] for row in encoded] == [sha256(text.encode()).hexdigest() for _, text in decoded]
 
 
 def test_an_empty_corpus_gives_no_tokens(spark, tmp_path):
