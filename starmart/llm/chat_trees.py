@@ -6,7 +6,8 @@ attend to: its ancestors and, causally, itself. Training on a pack so gives ever
 had alone.
 
 Sorting the conversations by the hashes of their turns is the depth-first order. The sort is range-partitioned, so a
-prompt that opens a third of all conversations is spread over many tasks, and a task holds one pack at a time.
+prompt that opens a third of all conversations is spread over many tasks, and a task holds one pack at a time. A
+conversation whose first turn no other has is a tree of its own, and is spared the sort.
 """
 
 from collections.abc import Iterator, Sequence
@@ -14,12 +15,15 @@ from dataclasses import dataclass, field, replace
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.llm.byte_bpe import ByteBpe
 from starmart.llm.chat_template import ChatTemplate
 from starmart.llm.tasks import map_rows
+from starmart.operators.joins import spread_join
+from starmart.operators.selection import union_all
+from starmart.runtime import materialize
 
 PACK_COLUMNS = """
     token_ids array<int>, position_ids array<int>, loss_mask array<boolean>,
@@ -83,7 +87,7 @@ class _Pack:
 
 
 class ChatPacker:
-    """Formats, tokenises and packs conversations, and reads them back.
+    """Formats, tokenises and packs a task's conversations, and reads them back.
 
     The template's markers get ids of their own after the vocabulary, and the vocabulary's special tokens are escaped
     like them. The loss mask covers the texts of the ``trained_role``, without their markers.
@@ -95,34 +99,8 @@ class ChatPacker:
         self.trained_role = trained_role
         self._marker_ids = np.arange(len(bpe.pieces), len(self.bpe.pieces), dtype=np.int32)[:, None]
 
-    def pack(self, turns: DataFrame, pack_tokens: int = 8192) -> DataFrame:
-        """Rows of ``PACK_COLUMNS`` from rows ``(conv_id, turn, role, text)``.
-
-        ``conversations`` gives the node at which each one ends. A pack has at most ``pack_tokens`` tokens, and as many
-        conversations; a tree that doesn't fit goes on in the next pack, which repeats the shared turns. A longer
-        conversation is not cut but gets a pack of its own, so like any training sequence it must fit into memory.
-
-        Turns are ordered by number, null first, then by role and text; repeated rows are repeated turns. A null role or
-        text is empty, and the rows without an id are one conversation. Other columns are ignored, and no rows give no
-        packs.
-        """
-        role, text = (F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text"))
-        in_order = F.sort_array(F.collect_list(F.struct("turn", role, text))).alias("turns")
-        conversations = turns.groupBy(F.col("conv_id").cast("long").alias("conv_id")).agg(in_order)
-        path = F.transform("turns", lambda turn: F.xxhash64(turn["role"], turn["text"])).alias("path")
-        keyed = conversations.select(path, "conv_id", "turns.role", "turns.text")
-        depth_first = keyed.repartitionByRange("path", "conv_id").sortWithinPartitions("path", "conv_id").drop("path")
-        return map_rows(depth_first, lambda rows: self._fill_packs(rows, pack_tokens), PACK_COLUMNS)
-
-    def unpack(self, packs: DataFrame) -> DataFrame:
-        """Rows of ``CONVERSATION_COLUMNS``, decoded from the tokens that each conversation's last node attends to.
-
-        ``trained`` lists the unescaped text of each run of tokens under the loss mask.
-        """
-        needed = packs.select("token_ids", "loss_mask", "nodes.attends", "conversations")
-        return map_rows(needed, self._read_packs, CONVERSATION_COLUMNS)
-
-    def _fill_packs(self, conversations: Iterator[tuple], pack_tokens: int) -> Iterator[tuple]:
+    def fill_packs(self, conversations: Iterator[tuple], pack_tokens: int) -> Iterator[tuple]:
+        """Packs from ``(conv_id, roles, texts)`` in depth-first order."""
         pack = _Pack()
         for conv_id, roles, texts in conversations:
             contents = list(zip(roles, texts))
@@ -136,15 +114,8 @@ class ChatPacker:
         if pack.conversations:
             yield pack.row()
 
-    def _encode(self, role: str, text: str) -> _Turn:
-        role_start, role_end, turn_end = self._marker_ids
-        name, body = (self.bpe.encode(self.template.escape(part)) for part in (role, text))
-        tokens = np.concatenate([role_start, name, role_end, body, turn_end])
-        loss_mask = np.zeros(len(tokens), bool)
-        loss_mask[len(name) + 2 : -1] = role == self.trained_role
-        return _Turn((role, text), tokens, loss_mask)
-
-    def _read_packs(self, packs: Iterator[tuple]) -> Iterator[tuple]:
+    def read_packs(self, packs: Iterator[tuple]) -> Iterator[tuple]:
+        """Conversations from ``(token_ids, loss_mask, each node's intervals, conversations)``."""
         for tokens, loss_mask, attends, conversations in packs:
             for conversation in conversations:
                 spans = attends[conversation["node"]]
@@ -154,3 +125,61 @@ class ChatPacker:
                 runs = np.split(own, np.flatnonzero(np.diff(loss_mask[seen])) + 1)[1::2]
                 trained = [self.template.unescape(self.bpe.decode(run)) for run in runs]
                 yield conversation["conv_id"], formatted, self.template.parse(formatted), trained
+
+    def _encode(self, role: str, text: str) -> _Turn:
+        role_start, role_end, turn_end = self._marker_ids
+        name, body = (self.bpe.encode(self.template.escape(part)) for part in (role, text))
+        tokens = np.concatenate([role_start, name, role_end, body, turn_end])
+        loss_mask = np.zeros(len(tokens), bool)
+        loss_mask[len(name) + 2 : -1] = role == self.trained_role
+        return _Turn((role, text), tokens, loss_mask)
+
+
+def pack_conversations(turns: DataFrame, packer: ChatPacker, pack_tokens: int = 8192) -> DataFrame:
+    """Rows of ``PACK_COLUMNS`` from rows ``(conv_id, turn, role, text)``.
+
+    ``conversations`` gives the node at which each one ends. A pack has at most ``pack_tokens`` tokens, and as many
+    conversations; a tree that doesn't fit goes on in the next pack, which repeats the shared turns. A longer
+    conversation is not cut but gets a pack of its own, so like any training sequence it must fit into memory.
+
+    Turns are ordered by number, null first, then by role and text; repeated rows are repeated turns. A null role or
+    text is empty, and the rows without an id are one conversation. Other columns are ignored, and no rows give no
+    packs.
+    """
+    return map_rows(_depth_first(turns), lambda rows: packer.fill_packs(rows, pack_tokens), PACK_COLUMNS)
+
+
+def unpack_conversations(packs: DataFrame, packer: ChatPacker) -> DataFrame:
+    """Rows of ``CONVERSATION_COLUMNS``, decoded from the tokens that each conversation's last node attends to.
+
+    ``trained`` lists the unescaped text of each run of tokens under the loss mask.
+    """
+    needed = packs.select("token_ids", "loss_mask", "nodes.attends", "conversations")
+    return map_rows(needed, packer.read_packs, CONVERSATION_COLUMNS)
+
+
+def _depth_first(turns: DataFrame) -> DataFrame:
+    """Each conversation's id, roles and texts, with those that begin alike following each other."""
+    role, text = (F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text"))
+    messages = turns.select(F.col("conv_id").cast("long"), F.struct("turn", role, text).alias("message"))
+    conversations = (
+        union_all([messages, _with_common_opening(messages).withColumn("shares", F.lit(True))])
+        .groupBy("conv_id")
+        .agg(F.sort_array(F.collect_list("message")).alias("turns"), (F.count("shares") > 0).alias("shares"))
+    )
+    sharing = conversations.where("shares").withColumn("path", F.transform("turns", _digest))
+    depth_first = sharing.repartitionByRange("path", "conv_id").sortWithinPartitions("path", "conv_id").drop("path")
+    return depth_first.union(conversations.where("NOT shares")).select("conv_id", "turns.role", "turns.text")
+
+
+def _digest(message: Column) -> Column:
+    return F.xxhash64(message["role"], message["text"])
+
+
+def _with_common_opening(messages: DataFrame) -> DataFrame:
+    """The ``conv_id`` of each conversation whose first turn is also another's."""
+    message = F.col("message")
+    first = F.min(F.struct(message["turn"], _digest(message).alias("digest")))["digest"]
+    openings = materialize(messages.groupBy("conv_id").agg(first.alias("opening")))
+    common = openings.groupBy("opening").count().where(F.col("count") > 1)
+    return spread_join(openings, common, "opening", "semi").select("conv_id")

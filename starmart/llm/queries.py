@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from starmart.llm import corpus
 from starmart.llm.byte_bpe import ByteBpe
-from starmart.llm.chat_trees import ChatPacker
+from starmart.llm.chat_trees import ChatPacker, pack_conversations, unpack_conversations
 from starmart.llm.chunk_reuse import encode_documents
 from starmart.llm.embedding_dedup import embedding_near_duplicates
 from starmart.llm.language_id import train_language_model
@@ -119,7 +119,7 @@ def chat_round_trip(turns: DataFrame) -> DataFrame:
     packer = ChatPacker(ByteBpe.from_file())
     lines = F.transform("turns", lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")))
     trained = F.array_join("trained", "")
-    return packer.unpack(packer.pack(turns)).select(
+    return unpack_conversations(pack_conversations(turns, packer), packer).select(
         "conv_id",
         F.size("turns").cast("long").alias("n_turns"),
         F.sha2(F.array_join(lines, ""), 256).alias("turns_sha256"),

@@ -8,7 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from starmart.llm.chat_template import ChatTemplate
-from starmart.llm.chat_trees import ChatPacker
+from starmart.llm.chat_trees import ChatPacker, pack_conversations, unpack_conversations
 from starmart.llm.queries import chat_round_trip
 from tests.llm.support import ODD_TEXTS, prose
 from tests.support import assert_rows, frame
@@ -44,9 +44,10 @@ def test_shared_turns_come_once_and_every_token_sees_its_own_conversation(spark,
         4: [system, ask],
         5: [system, ask, answer],
         6: [ask, answer],
+        7: [ask],
     }
     packer = ChatPacker(bpe)
-    (pack,) = packer.pack(frame(spark, TURNS, as_rows(conversations))).collect()
+    (pack,) = pack_conversations(frame(spark, TURNS, as_rows(conversations)), packer).collect()
     beginnings = {tuple(turns[: n + 1]) for turns in conversations.values() for n in range(len(turns))}
     assert len(pack.nodes) == len(beginnings)
     assert [node.start for node in pack.nodes] + [len(pack.token_ids)] == [0] + [node.stop for node in pack.nodes]
@@ -74,10 +75,10 @@ def test_a_hot_prompt_is_spread_over_packs_of_bounded_size(spark, bpe, many_part
     conversations = {number: [prompt, ("user", prose(random, 5))] for number in range(200)}
     conversations |= dict.fromkeys(range(200, 3000), [prompt])
     packer = ChatPacker(bpe)
-    packs = packer.pack(frame(spark, TURNS, as_rows(conversations)), pack_tokens=256).cache()
+    packs = pack_conversations(frame(spark, TURNS, as_rows(conversations)), packer, pack_tokens=256).cache()
     assert all(len(pack.token_ids) <= 256 >= len(pack.conversations) for pack in packs.collect())
     assert 8 <= packs.count() < 60
-    assert {row.conv_id: row.turns for row in packer.unpack(packs).collect()} == conversations
+    assert {row.conv_id: row.turns for row in unpack_conversations(packs, packer).collect()} == conversations
 
 
 def test_odd_conversations_are_read_back_from_their_tokens(spark):
@@ -96,4 +97,4 @@ def test_odd_conversations_are_read_back_from_their_tokens(spark):
 
 
 def test_no_turns_give_no_packs(spark, bpe):
-    assert ChatPacker(bpe).pack(frame(spark, TURNS, [])).collect() == []
+    assert pack_conversations(frame(spark, TURNS, []), ChatPacker(bpe)).collect() == []
