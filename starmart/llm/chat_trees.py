@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from starmart.llm.byte_bpe import ByteBpe
 from starmart.llm.chat_template import ChatTemplate
-from starmart.llm.tasks import map_rows
+from starmart.llm.tasks import map_rows, share
 from starmart.operators.joins import spread_join
 from starmart.operators.selection import union_all
 from starmart.runtime import materialize
@@ -146,7 +146,8 @@ def pack_conversations(turns: DataFrame, packer: ChatPacker, pack_tokens: int =
     text is empty, and the rows without an id are one conversation. Other columns are ignored, and no rows give no
     packs.
     """
-    return map_rows(_depth_first(turns), lambda rows: packer.fill_packs(rows, pack_tokens), PACK_COLUMNS)
+    shared = share(turns.sparkSession, packer)
+    return map_rows(_depth_first(turns), lambda rows: shared.value.fill_packs(rows, pack_tokens), PACK_COLUMNS)
 
 
 def unpack_conversations(packs: DataFrame, packer: ChatPacker) -> DataFrame:
@@ -155,7 +156,8 @@ def unpack_conversations(packs: DataFrame, packer: ChatPacker) -> DataFrame:
     ``trained`` lists the unescaped text of each run of tokens under the loss mask.
     """
     needed = packs.select("token_ids", "loss_mask", "nodes.attends", "conversations")
-    return map_rows(needed, packer.read_packs, CONVERSATION_COLUMNS)
+    shared = share(packs.sparkSession, packer)
+    return map_rows(needed, lambda rows: shared.value.read_packs(rows), CONVERSATION_COLUMNS)
 
 
 def _depth_first(turns: DataFrame) -> DataFrame:

@@ -1,12 +1,14 @@
 """Ways to run Python in a task on a little data at a time, however large Spark's Arrow batches are."""
 
+import pickle
 from collections.abc import Callable, Collection, Iterator, Sequence
 from itertools import islice
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark import Broadcast, cloudpickle
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
 from pyspark.sql.types import DataType, StructType
@@ -58,6 +60,19 @@ def spread_groups(rows: DataFrame, *keys: str) -> GroupedData:
     return rows.repartition(partitions, *keys).groupBy(*keys)
 
 
+def share(spark: SparkSession, value: object) -> Broadcast:
+    """Broadcast a value together with its code. A Python process keeps it, and what it caches, from task to task."""
+    return spark.sparkContext.broadcast(_WithCode(value))
+
+
+class _WithCode:
+    def __init__(self, value: object):
+        self._pickled = cloudpickle.dumps(value)
+
+    def __reduce__(self) -> tuple:
+        return pickle.loads, (self._pickled,)
+
+
 def _python_values(column: pa.Array) -> Sequence:
     if pa.types.is_list(column.type) and pa.types.is_primitive(column.type.value_type):
         return column.to_numpy(zero_copy_only=False)
