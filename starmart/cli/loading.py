@@ -8,7 +8,7 @@ from starmart.cli import options
 from starmart.loading.csv_load import reload_table
 from starmart.loading.incremental import IncrementalTable
 from starmart.loading.repair import repair_rejects
-from starmart.loading.star_load import load_star_from_csv, load_star_from_parquet
+from starmart.loading.star_load import load_star_from_csv, load_star_from_parquet, replace_warehouse
 from starmart.reports.business import run_report
 from starmart.schemas import STAR_SCHEMAS, STAR_TABLES
 from starmart.sources import stage
@@ -22,8 +22,11 @@ def list_stage(spark: SparkSession, args: Namespace) -> None:
 
 def load_csv(spark: SparkSession, args: Namespace) -> int:
     """Create or replace the five tables and load them from staged CSV files."""
-    warehouse, file_format = options.warehouse(spark, args, args.replace_database), options.file_format(args)
-    summary = load_star_from_csv(warehouse, args.stage, args.pattern, args.on_error, file_format)
+    settings = {"pattern": args.pattern, "on_error": args.on_error, "file_format": options.file_format(args)}
+    if args.replace_database:
+        summary = replace_warehouse(spark, args.stage, args.database, args.location, **settings)
+    else:
+        summary = load_star_from_csv(options.warehouse(spark, args), args.stage, **settings)
     return options.show(summary, "status = 'aborted'")
 
 

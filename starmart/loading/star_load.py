@@ -4,6 +4,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starmart.functions import quoted
 from starmart.loading.append import LOAD_LOG, LOAD_LOG_SCHEMA, OnError, Screened, append_screened
 from starmart.loading.csv_load import load_csv
 from starmart.loading.parquet_load import screen_parquet
@@ -37,6 +38,7 @@ def load_star_from_csv(
     Returns per table its ``file_count``, ``status``, the rows ``loaded`` (counted in the table afterwards) and the
     lines ``rejected``.
     """
+    _refuse_own_folders(warehouse, stage)
     files = files_by_table(warehouse.spark, stage, pattern=pattern)
     declare_star(warehouse)
     results = load_csv(warehouse, files, on_error, file_format)
@@ -49,11 +51,15 @@ def load_star_from_csv(
     return summary_frame(warehouse.spark, summary, columns)
 
 
-def replace_warehouse(spark: SparkSession, stage: str, database: str, location: str | None = None) -> DataFrame:
+def replace_warehouse(
+    spark: SparkSession, stage: str, database: str, location: str | None = None, **load_options: object
+) -> DataFrame:
     """Create or replace the whole ``database``, other tables included, and :func:`load_star_from_csv` into it."""
     if not storage.exists(spark, stage):
         raise FileNotFoundError(stage)
-    return load_star_from_csv(Warehouse.create(spark, database, location, replace=True), stage)
+    if spark.catalog.databaseExists(quoted(database)):
+        _refuse_source_inside(spark, stage, Warehouse(spark, database).location())
+    return load_star_from_csv(Warehouse.create(spark, database, location, replace=True), stage, **load_options)
 
 
 def load_star_from_parquet(warehouse: Warehouse, star_root: str) -> DataFrame:
@@ -63,6 +69,7 @@ def load_star_from_parquet(warehouse: Warehouse, star_root: str) -> DataFrame:
     (counted in the table afterwards) and ``rejected`` for an overlong value.
     """
     spark = warehouse.spark
+    _refuse_own_folders(warehouse, star_root)
 
     def screen(table: str) -> Screened:
         return screen_parquet(spark, storage.join(star_root, table), STAR_SCHEMAS[table], STRING_LIMITS)
@@ -75,5 +82,15 @@ def load_star_from_parquet(warehouse: Warehouse, star_root: str) -> DataFrame:
     return summary_frame(spark, summary, "table_name string, loaded bigint, rejected bigint")
 
 
+def _refuse_own_folders(warehouse: Warehouse, source: str) -> None:
+    for table in STAR_TABLES:
+        _refuse_source_inside(warehouse.spark, storage.join(source, table), warehouse.folder(table))
+
+
+def _refuse_source_inside(spark: SparkSession, source: str, replaced: str) -> None:
+    if f"{storage.absolute(spark, source)}/".startswith(f"{storage.absolute(spark, replaced)}/"):
+        raise ValueError(f"the load would replace its own source {source}")
+
+
 def _table_sizes(warehouse: Warehouse) -> dict[str, int]:
     return dict(row_counts(warehouse.read_star()).collect())

@@ -54,6 +54,7 @@ def test_export_load_and_check(run):
 def test_an_aborted_load_fails_and_its_lines_can_be_repaired(run, tmp_path):
     write_files(tmp_path / "stage", {"dim_product.csv": "header\np1,,,$5,,,,\n"})
     assert "|dim_product|1|aborted|0|" in run("load-csv {tmp}/stage --database {db} --on-error abort", status=1)
+    assert "|dim_product|1|loaded|0|1|" in run("load-csv {tmp}/stage --database {db} --replace-database")
     assert "|true|5.0|" in run("repair --database {db}")
 
 

@@ -174,6 +174,17 @@ def test_a_warehouse_is_replaced_in_its_location_whether_or_not_the_catalog_reme
     assert not Warehouse(spark, first).has("unrelated")
 
 
+def test_no_load_replaces_its_own_source(spark, tmp_path):
+    (staged,) = write_files(tmp_path, {"dim_seller/part-0.csv": "header\n"})
+    warehouse = Warehouse.create(spark, unique_name("db"), str(tmp_path))
+    for load in (load_star_from_csv, load_star_from_parquet):
+        with pytest.raises(ValueError, match="own source"):
+            load(warehouse, str(tmp_path))
+    with pytest.raises(ValueError, match="own source"):
+        replace_warehouse(spark, str(tmp_path), warehouse.database)
+    assert storage.exists(spark, staged)
+
+
 def test_repaired_lines_are_appended_once_even_after_a_crash_and_a_further_load(spark, tmp_path, monkeypatch):
     lines = ['a,,,"\N{EURO SIGN}1,200,300.5",,,, 6.00 '] * 2 + ['b,,,"12,50",,,,', "c,,,$5,,,,6.5", "short"]
     files = write_files(tmp_path, {"dim_product.csv": "\n".join(["header", *lines])})
