@@ -11,7 +11,7 @@ from starmart.runtime import concurrently, summary_frame
 from starmart.schemas import DOUBLE, LONG, TEXT, TIMESTAMP, struct_of, text_struct
 from starmart.sources import storage
 from starmart.sources.catalog import Warehouse
-from starmart.sources.csv_files import READ_OPTIONS, Layouts, files_by_header, find_sources, read_layouts
+from starmart.sources.csv_files import Layouts, files_by_header, find_sources, layout_options, read_layouts
 
 # The types from the narrowest to the widest. Each stands for one bit in the set of the types that a value fits.
 _SPARK_TYPES = {"bigint": LONG, "double": DOUBLE, "timestamp": TIMESTAMP, "string": TEXT}
@@ -58,7 +58,7 @@ def _register_texts(warehouse: Warehouse, table: str, paths: list[str], layouts:
         parts = [(*place, {"pathGlobFilter": f"{{{','.join(files)}}}"}) for place, files in names.items()]
     texts = [f"{table}_text_{number}" for number in range(1, len(parts) + 1)]
     for text, (path, header, options) in zip(texts, parts):
-        warehouse.register_csv(text, path, text_struct(*header), READ_OPTIONS | options)
+        warehouse.register_csv(text, path, text_struct(*header), layout_options(header) | options)
     return texts
 
 

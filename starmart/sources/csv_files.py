@@ -67,17 +67,25 @@ def files_by_header(spark: SparkSession, paths: str | Sequence[str]) -> Layouts:
     layouts: Layouts = {}
     for file, header in zip(files, headers):
         if header is not None:
-            layouts.setdefault(tuple(next(csv.reader([header]))), []).append(file)
+            layouts.setdefault(_column_names(header), []).append(file)
     return layouts
 
 
+def layout_options(header: Sequence[str]) -> dict[str, str]:
+    """How to read the files of one layout. Spark can check their headers only if no name had to be made up."""
+    has_stand_in = any(name == f"_c{place}" for place, name in enumerate(header))
+    return READ_OPTIONS | {"enforceSchema": str(has_stand_in).lower()}
+
+
 def read_layouts(spark: SparkSession, layouts: Layouts, columns: Sequence[str], multiline: bool = True) -> DataFrame:
     """Read ``columns`` as text, with one scan per layout however many files there are. An absent column is null."""
     scans = [spark.range(0).select(*(F.lit(None).cast("string").alias(name) for name in columns)).limit(0)]
     for header, files in layouts.items():
         if not (present := [name for name in columns if name in header]):
             raise ValueError(f"{files[0]} has none of the columns {list(columns)}")
-        scans.append(read_csv(spark, files, text_struct(*header), multiline).select(*map(quoted, present)))
+        reader = spark.read.options(**layout_options(header)).schema(text_struct(*header))
+        scan = reader.csv([storage.literal_path(file) for file in files], multiLine=multiline)
+        scans.append(scan.select(*map(quoted, present)))
     return union_all(scans)
 
 
@@ -103,3 +111,11 @@ def write_csv(rows: DataFrame, path: str, single_file: bool = False) -> int:
     """
     writable = rows.repartition(1) if single_file else rows
     return write_counted(writable, lambda counted: counted.write.mode("overwrite").options(**_WRITE_OPTIONS).csv(path))
+
+
+def _column_names(header: str) -> tuple[str, ...]:
+    """The names in a header line. An empty or repeated one becomes ``_c<place>``."""
+    names: list[str] = []
+    for place, name in enumerate(next(csv.reader([header]))):
+        names.append(name if name and name.lower() not in map(str.lower, names) else f"_c{place}")
+    return tuple(names)

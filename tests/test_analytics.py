@@ -80,7 +80,8 @@ def test_payments_are_compared_to_the_cent(spark):
     amounts = {"exact": 0.3, "short": 4.99, "over": 2.01, "stray": 7.0}
     paid = [(order, "card", 1, value) for order, value in amounts.items()]
     items = frame(spark, "order_id string, price double, freight_value double", billed)
-    payments = frame(spark, "order_id string, payment_type string, payment_installments int, payment_value double", paid)
+    columns = "order_id string, payment_type string, payment_installments int, payment_value double"
+    payments = frame(spark, columns, paid)
     issues = audit.payment_mismatches(items, payments).select("order_id", "difference", "issue")
     expected = [("short", -0.01, "underpaid"), ("over", 0.01, "overpaid")]
     expected += [("unpaid", None, "unpaid"), ("stray", None, "no_items")]

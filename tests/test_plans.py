@@ -92,6 +92,13 @@ def test_loose_files_of_several_layouts_are_discovered_with_their_values_intact(
     assert_rows(warehouse.read("a_b"), [(5, " padded ", None), (6, None, "x")])
 
 
+def test_a_column_without_a_name_of_its_own_is_discovered_by_its_place(spark, tmp_path):
+    write_files(tmp_path, {"indexed.csv": ",a,A\n0,x,y\n"})
+    warehouse = Warehouse.scratch(spark)
+    assert [row.column_name for row in discover_sources(warehouse, str(tmp_path)).collect()] == ["_c0", "a", "_c2"]
+    assert_rows(warehouse.read("indexed"), [(0, "x", "y")])
+
+
 def test_the_star_is_built_from_a_flat_folder_of_drifted_files(spark, tmp_path, star):
     files = {name.replace("/all", ""): text for name, text in extract_files().items()}
     write_files(tmp_path / "flat", files | {"raw_sellers_2.csv": "note,seller_zip_code_prefix,seller_id\nx,007,s2\n"})
