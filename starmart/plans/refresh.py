@@ -71,6 +71,7 @@ def _settle_accounts(accounts: ParquetTable, fact: ParquetTable, model: StarMode
 
 def _drop_idle_days(days: ParquetTable, fact: ParquetTable, model: StarModel) -> None:
     """Remove the days whose last order has been deleted or redated."""
-    traded = dim_date(orders.current_orders(fact, model.orders))
+    traded = dim_date(orders.current_orders(fact, model.orders)).select("date_id")
+    traded = traded.union(fact.read().select("date_id").distinct())
     idle = materialize(days.read().join(traded, "date_id", "left_anti"))
     replace_by_key(days, ["date_id"], idle.limit(0), retired=idle)
