@@ -16,7 +16,9 @@ _FRAGMENTS = {
     "NUMBER": r"(?: (?:version |ver |v ?)?[1-4] [0-9])?",
     "SPDX": r"spdx license identifier",
     "ONLY": r"(?: only| or later)?",
-    "GRANTED": r"(?:licen[cs]ed|released|distributed|published|available|provided) under(?: the terms of)?(?: the| an?)?",
+    "GRANTED": (
+        r"(?:licen[cs]ed|released|distributed|published|available|provided) under(?: the terms of)?(?: the| an?)?"
+    ),
     "GAP": r"(?: [^ ]+){0,8}?",
     "CC": r"creative commons(?: licen[cs]e)?",
     "NC": r"non ?commercial",
@@ -37,11 +39,9 @@ class Rule(NamedTuple):
 
 def parse_rules(priority: int, lines: str) -> tuple[Rule, ...]:
     """Rules of one priority, up to ``TOP_PRIORITY``, from lines written as in this module."""
-    fields = (line.split(None, 2) for line in lines.strip().splitlines())
-    return tuple(
-        Rule(label, priority, tuple(keywords.split(",")), re.sub(r"<([A-Z]+)>", lambda name: _FRAGMENTS[name[1]], pattern))
-        for label, keywords, pattern in fields
-    )
+    expanded = re.sub(r"<([A-Z]+)>", lambda name: _FRAGMENTS[name[1]], lines)
+    fields = (line.split(None, 2) for line in expanded.strip().splitlines())
+    return tuple(Rule(label, priority, tuple(keywords.split(",")), pattern) for label, keywords, pattern in fields)
 
 
 # Machine-readable tags.
