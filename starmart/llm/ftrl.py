@@ -27,8 +27,8 @@ class Ftrl:
     weights of weak features at exactly 0.
     """
 
-    alpha: float = 1.0
-    beta: float = 0.1
+    alpha: float = 4.0
+    beta: float = 1.0
     l1: float = 0.01
     l2: float = 0.01
     steps: int = 400
