@@ -24,6 +24,9 @@ SHINGLE_SEED = 42
 # So many ones fit into a byte, which lets eight bit counts be added as one integer.
 _COUNTED_AT_A_TIME = 255
 
+# Copies learn their group in this many lanes. The answer is sent only down those that a fingerprint's rows occupy.
+_LANES = 1024
+
 
 def fingerprint(text: Column | str, shingle_words: int = 3) -> Column:
     """The 64 bits, as a long, that are each set in the XXH64 of more than half of the text's shingles.
@@ -53,10 +56,11 @@ def near_duplicate_groups(
     like any other. A repeated row comes back as often, other columns are ignored, and no rows give no rows.
     """
     fingerprinted = docs.select(F.col(id_column).cast("long"), fingerprint(text_column, shingle_words))
-    prints = materialize(fingerprinted.toDF("id", "fingerprint"))
-    distinct = materialize(prints.groupBy("fingerprint").agg(F.min("id").alias("node")).dropna())
-    links = spanning_links(distinct, max_distance, task_rows)
-    grouped = with_component_ids(spread_join(prints, distinct, "fingerprint", "left"), links)
+    prints = materialize(fingerprinted.toDF("id", "fingerprint")).withColumn("lane", F.pmod(F.hash("id"), _LANES))
+    equal = prints.groupBy("fingerprint").agg(F.min("id").alias("node"), F.collect_set("lane").alias("lane"))
+    distinct = materialize(equal.dropna())
+    named = with_component_ids(distinct, spanning_links(distinct, max_distance, task_rows))
+    grouped = spread_join(prints, named.withColumn("lane", F.explode("lane")), ["fingerprint", "lane"], "left")
     return grouped.select(F.col("id").alias(id_column), "fingerprint", "component_id")
 
 
