@@ -27,7 +27,7 @@ from xxhash import xxh3_64_digest
 
 from starmart.llm.byte_bpe import ByteBpe
 from starmart.llm.corpus import utf8
-from starmart.llm.tasks import map_rows, map_slices
+from starmart.llm.tasks import map_rows, map_slices, share
 from starmart.runtime import materialize
 
 _WINDOW = 16
@@ -77,43 +77,19 @@ def encode_documents(
     """
     texts = docs.select(F.col(id_column).alias("id"), utf8(text_column).alias("text"))
     key = f"id {texts.schema['id'].dataType.simpleString()}"
-    shared = _shared_chunk_filter(texts, chunker, max_filter_bytes)
+    shared_chunks = _shared_chunk_filter(texts, chunker, max_filter_bytes)
+    coder = _Coder(share(docs.sparkSession, bpe), shared_chunks, chunker, round_trip)
 
-    def result(doc_id: object, ids: np.ndarray) -> tuple:
-        return (doc_id, ids, bpe.decode(ids)) if round_trip else (doc_id, ids)
-
-    def encode_unshared(rows: Iterator[tuple]) -> Iterator[tuple]:
-        for doc_id, text in rows:
-            if not _may_be_shared(chunker.chunks(text), shared.value).any():
-                yield result(doc_id, bpe.encode(text.decode(errors="replace")))
-
-    def split_shared(rows: Iterator[tuple]) -> Iterator[tuple]:
-        for doc_id, text in rows:
-            chunks = chunker.chunks(text)
-            if (flags := _may_be_shared(chunks, shared.value)).any():
-                version = xxh3_64_digest(text)
-                yield from ((doc_id, version, place, part) for place, part in enumerate(_parts(chunks, flags)))
-
-    def encode_once(rows: Iterator[tuple]) -> Iterator[tuple]:
-        for chunk, uses in groupby(rows, itemgetter(-1)):
-            tokens = bpe.encode(chunk.decode(errors="replace")).astype(bpe.id_type).tobytes()
-            yield from ((*use[:-1], tokens) for use in uses)
-
-    def reassemble(rows: Iterator[tuple]) -> Iterator[tuple]:
-        for doc_id, parts, copies in rows:
-            ids = repair_joins([np.frombuffer(part, bpe.id_type) for part in parts], bpe)
-            yield from repeat(result(doc_id, ids), copies)
-
-    chunks = map_rows(texts, split_shared, f"{key}, version binary, place int, chunk binary")
+    chunks = map_rows(texts, coder.split_shared, f"{key}, version binary, place int, chunk binary")
     dealt = chunks.withColumn("digest", F.xxhash64("chunk")).hint("rebalance", "digest")
     by_content = dealt.sortWithinPartitions("digest").drop("digest")
-    encoded = map_rows(by_content, encode_once, f"{key}, version binary, place int, tokens binary")
+    encoded = map_rows(by_content, coder.encode_once, f"{key}, version binary, place int, tokens binary")
     parts = F.sort_array(F.collect_set(F.struct("place", "tokens")))["tokens"].alias("parts")
     copies = F.count_if(F.col("place") == 0).alias("copies")
     gathered = encoded.groupBy("id", "version").agg(parts, copies).drop("version")
 
     columns = f"{key}, token_ids array<int>" + (", decoded string" if round_trip else "")
-    tokenised = map_rows(texts, encode_unshared, columns).union(map_rows(gathered, reassemble, columns))
+    tokenised = map_rows(texts, coder.encode_unshared, columns).union(map_rows(gathered, coder.reassemble, columns))
     return tokenised.withColumnRenamed("id", id_column)
 
 
@@ -145,6 +121,49 @@ def repair_joins(parts: Sequence[np.ndarray], bpe: ByteBpe) -> np.ndarray:
     return np.concatenate([*repaired, tokens[breaks[settled] :]])
 
 
+@dataclass(frozen=True)
+class _Coder:
+    """The steps that run in tasks, each a generator over a partition's rows."""
+
+    bpe: Broadcast
+    shared_chunks: Broadcast
+    chunker: Chunker
+    round_trip: bool
+
+    def encode_unshared(self, rows: Iterator[tuple]) -> Iterator[tuple]:
+        for doc_id, text in rows:
+            if not self._may_be_shared(self.chunker.chunks(text)).any():
+                yield self._result(doc_id, self._encode(text))
+
+    def split_shared(self, rows: Iterator[tuple]) -> Iterator[tuple]:
+        for doc_id, text in rows:
+            chunks = self.chunker.chunks(text)
+            if (flags := self._may_be_shared(chunks)).any():
+                version = xxh3_64_digest(text)
+                yield from ((doc_id, version, place, part) for place, part in enumerate(_parts(chunks, flags)))
+
+    def encode_once(self, rows: Iterator[tuple]) -> Iterator[tuple]:
+        for chunk, uses in groupby(rows, itemgetter(-1)):
+            tokens = self._encode(chunk).astype(self.bpe.value.id_type).tobytes()
+            yield from ((*use[:-1], tokens) for use in uses)
+
+    def reassemble(self, rows: Iterator[tuple]) -> Iterator[tuple]:
+        for doc_id, parts, copies in rows:
+            bpe = self.bpe.value
+            ids = repair_joins([np.frombuffer(part, bpe.id_type) for part in parts], bpe)
+            yield from repeat(self._result(doc_id, ids), copies)
+
+    def _may_be_shared(self, chunks: Sequence[bytes]) -> np.ndarray:
+        words, digests = self.shared_chunks.value, _digests(chunks)[:, None]
+        return (words[digests % len(words)] >> (digests >> _FILTER_SHIFTS & 63) & 1).all(axis=1)
+
+    def _encode(self, text: bytes) -> np.ndarray:
+        return self.bpe.value.encode(text.decode(errors="replace"))
+
+    def _result(self, doc_id: object, ids: np.ndarray) -> tuple:
+        return (doc_id, ids, self.bpe.value.decode(ids)) if self.round_trip else (doc_id, ids)
+
+
 def _shared_chunk_filter(texts: DataFrame, chunker: Chunker, max_bytes: int) -> Broadcast:
     """A blocked Bloom filter of the chunks that stand in more than one row, with a word for each as far as it fits."""
 
@@ -160,11 +179,6 @@ def _shared_chunk_filter(texts: DataFrame, chunker: Chunker, max_bytes: int) ->
     return texts.sparkSession.sparkContext.broadcast(words)
 
 
-def _may_be_shared(chunks: Sequence[bytes], words: np.ndarray) -> np.ndarray:
-    digests = _digests(chunks)[:, None]
-    return (words[digests % len(words)] >> (digests >> _FILTER_SHIFTS & 63) & 1).all(axis=1)
-
-
 def _digests(chunks: Sequence[bytes] | set[bytes]) -> np.ndarray:
     return np.frombuffer(b"".join(map(xxh3_64_digest, chunks)), np.int64)
 
