@@ -8,7 +8,7 @@ from itertools import islice, repeat
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
@@ -17,6 +17,7 @@ from starmart.llm.hamming_trie import TASK_ROWS, spanning_links
 from starmart.llm.linkage import with_component_ids
 from starmart.llm.tasks import map_slices
 from starmart.operators.joins import spread_join
+from starmart.operators.selection import top_per_group
 from starmart.runtime import materialize
 
 SHINGLE_SEED = 42
@@ -69,14 +70,19 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """One whole row of each of the :func:`near_duplicate_groups`: that of the smallest id, and then of the least text.
 
-    Rows without an id are dropped.
+    Rows without an id are dropped. The ids to drop are stored, so Spark knows their size: while they are few enough
+    to broadcast no text is shuffled, and beyond that each is shuffled once.
     """
     groups = near_duplicate_groups(docs, shingle_words, max_distance, id_column, text_column)
-    copies = groups.where(F.col(id_column) != F.col("component_id")).select(F.col(id_column).alias("id"))
-    keyed = docs.select(F.col(id_column).cast("long").alias("id"), F.struct("*").alias("row")).dropna(subset="id")
-    # The join and the window share their key, so the texts are shuffled once.
-    place = F.row_number().over(Window.partitionBy("id").orderBy(F.col("row")[text_column]))
-    return keyed.join(copies, "id", "anti").withColumn("place", place).where(F.col("place") == 1).select("row.*")
+    is_copy = F.bool_or(F.col(id_column) != F.col("component_id")).alias("is_copy")
+    ids = groups.groupBy(F.col(id_column).alias("id")).agg(is_copy, (F.count("*") > 1).alias("is_repeated"))
+    affected = materialize(ids.where("is_copy OR is_repeated").dropna())
+    repeated = materialize(affected.where("NOT is_copy"))
+
+    keyed = docs.select(F.col(id_column).cast("long").alias("id"), F.struct("*").alias("row"))
+    keyed = keyed.where(F.col("id").isNotNull())
+    firsts = top_per_group(spread_join(keyed, repeated, "id", "semi"), ["id"], [F.col("row")[text_column]], 1)
+    return spread_join(keyed, affected, "id", "anti").select("row.*").union(firsts.select("row.*"))
 
 
 def _fingerprint(text: bytes, shingle_words: int) -> np.ndarray:
