@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from starmart.llm.corpus import word_count
 from starmart.llm.cuts import Cuts
+from starmart.llm.tasks import shuffle_partitions
 from starmart.operators.joins import spread_join
 from starmart.operators.ordered import OrderedGroups, RunningSum
 from starmart.runtime import materialize, summary_frame
@@ -39,6 +40,7 @@ class Mix:
 
     documents: DataFrame
     pieces: DataFrame
+    slots: int
     id_column: str
     source_column: str
 
@@ -51,8 +53,15 @@ class Mix:
         """The rows of ``docs`` in stream order, once for every epoch that takes at least half of their tokens."""
         openings = self.pieces.where((F.col("first_token") == 0) & (2 * F.col("taken") >= F.col("size")))
         keyed = docs.select(*_identity(self.id_column, self.source_column), F.struct("*").alias("row"))
-        placed = spread_join(keyed, openings.select("id", "source", "slot", "offset"), ["id", "source"], null_safe=True)
-        return placed.orderBy("slot", "offset").select("row.*")
+        places = materialize(openings.select("id", "source", "slot", "offset"))
+        placed = spread_join(keyed, places, ["id", "source"], null_safe=True)
+        return self._in_runs(placed).sortWithinPartitions("slot", "offset").select("row.*")
+
+    def _in_runs(self, rows: DataFrame) -> DataFrame:
+        """Give each task one ``run`` of slots. Slots are equally full, so no pass is spent on sampling the bounds."""
+        runs = max(1, min(self.slots, shuffle_partitions(rows.sparkSession)))
+        run = _div(F.col("slot") * runs, F.lit(max(1, self.slots))).cast("int")
+        return rows.withColumn("run", run).repartitionById(runs, F.col("run"))
 
 
 def mix_sources(
@@ -93,11 +102,12 @@ def mix_sources(
     )
 
     documents = spread_join(sized, recipe, "source", null_safe=True)
-    schedule = block_schedule(spark, [-(-quota // block_tokens) for quota in quotas])
-    pieces = spread_join(_blocks(documents, block_tokens, seed), schedule, ["number", "block"])
+    blocks = [-(-quota // block_tokens) for quota in quotas]
+    pieces = spread_join(_blocks(documents, block_tokens, seed), block_schedule(spark, blocks), ["number", "block"])
     return Mix(
         documents.select("id", "source", "size", "source_size", "target"),
         pieces.select("slot", "offset", "id", "source", "size", "epoch", "taken", "first_token", "tokens"),
+        sum(blocks),
         id_column,
         source_column,
     )

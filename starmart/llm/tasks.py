@@ -54,10 +54,14 @@ def map_rows(rows: DataFrame, function: Callable[[Iterator[tuple]], Iterator[tup
     return rows.mapInArrow(apply, columns)
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """How many tasks the session gives a shuffle."""
+    return int(spark.conf.get(SHUFFLE_PARTITIONS_SETTING))
+
+
 def spread_groups(rows: DataFrame, *keys: str) -> GroupedData:
     """Group over all shuffle partitions. Spark would merge them by their bytes, which say little about the work."""
-    partitions = int(rows.sparkSession.conf.get(SHUFFLE_PARTITIONS_SETTING))
-    return rows.repartition(partitions, *keys).groupBy(*keys)
+    return rows.repartition(shuffle_partitions(rows.sparkSession), *keys).groupBy(*keys)
 
 
 def share(spark: SparkSession, value: object) -> Broadcast:
