@@ -21,6 +21,7 @@ from starmart.llm.cuts import Cuts
 from starmart.llm.tasks import shuffle_partitions
 from starmart.operators.joins import spread_join
 from starmart.operators.ordered import OrderedGroups, RunningSum
+from starmart.operators.selection import union_all
 from starmart.runtime import materialize, summary_frame
 
 # The recipe, one line per source, is worked out in memory.
@@ -57,6 +58,33 @@ class Mix:
         placed = spread_join(keyed, places, ["id", "source"], null_safe=True)
         return self._in_runs(placed).sortWithinPartitions("slot", "offset").select("row.*")
 
+    def blocks(self, docs: DataFrame, token_column: str) -> DataFrame:
+        """The stream itself, in order: ``(slot, source, token_column, documents)``, one row per block.
+
+        The mix must have been planned with the sizes of the arrays in ``token_column``. ``documents`` lists the ``id``
+        of each document in the block, the ``offset`` at which it stands and the ``first_token`` of it that is there.
+        Rows equal in id and source are laid end to end. A document travels once, however many blocks it spans.
+        """
+        cut = F.struct("slot", "offset", "first_token", "tokens").alias("cut")
+        contents = docs.select(*_identity(self.id_column, self.source_column), F.col(token_column).alias("content"))
+        content = F.flatten(F.sort_array(F.collect_list("content"))).alias("content")
+        gathered = union_all([contents, self.pieces.select("id", "source", cut)]).groupBy("id", "source")
+        documents = gathered.agg(content, F.collect_list("cut").alias("cuts"))
+
+        def fill(piece: Column) -> Column:
+            start, length = (piece["first_token"] + 1).cast("int"), piece["tokens"].cast("int")
+            return piece.withField("tokens", F.slice("content", start, length))
+
+        pieces = self._in_runs(documents.select("id", "source", F.inline(F.transform("cuts", fill))))
+        parts = F.sort_array(F.collect_list(F.struct("offset", "id", "first_token", "tokens"))).alias("parts")
+        blocks = pieces.groupBy("run", "slot", "source").agg(parts).sortWithinPartitions("slot")
+        return blocks.select(
+            "slot",
+            "source",
+            F.flatten("parts.tokens").alias(token_column),
+            F.transform("parts", lambda part: part.dropFields("tokens")).alias("documents"),
+        )
+
     def _in_runs(self, rows: DataFrame) -> DataFrame:
         """Give each task one ``run`` of slots. Slots are equally full, so no pass is spent on sampling the bounds."""
         runs = max(1, min(self.slots, shuffle_partitions(rows.sparkSession)))
@@ -103,7 +131,7 @@ def mix_sources(
 
     documents = spread_join(sized, recipe, "source", null_safe=True)
     blocks = [-(-quota // block_tokens) for quota in quotas]
-    pieces = spread_join(_blocks(documents, block_tokens, seed), block_schedule(spark, blocks), ["number", "block"])
+    pieces = spread_join(_pieces(documents, block_tokens, seed), block_schedule(spark, blocks), ["number", "block"])
     return Mix(
         documents.select("id", "source", "size", "source_size", "target"),
         pieces.select("slot", "offset", "id", "source", "size", "epoch", "taken", "first_token", "tokens"),
@@ -159,7 +187,7 @@ def _earlier_points_below(bound: Column, bits: int) -> Column:
     return F.aggregate(F.lit([1 << bit for bit in range(bits)]).cast("array<long>"), F.lit(0).cast("long"), add)
 
 
-def _blocks(documents: DataFrame, block_tokens: int, seed: int) -> DataFrame:
+def _pieces(documents: DataFrame, block_tokens: int, seed: int) -> DataFrame:
     """Lay each source's shuffled epochs end to end up to its quota, and cut the documents at the block borders."""
     size, start, taken, block = (F.col(name) for name in ("size", "start", "taken", "block"))
     last_epoch = _div(F.col("quota") - 1, F.col("source_size")).cast("int")

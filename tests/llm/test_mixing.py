@@ -4,6 +4,7 @@ from collections import Counter, defaultdict
 from random import Random
 
 import pytest
+from pyspark.sql import functions as F
 
 from starmart.llm.mixing import block_schedule, capped_targets, mix_sources
 from starmart.llm.queries import standard_mix
@@ -66,6 +67,24 @@ def test_blocks_are_full_and_hold_each_token_once_per_epoch(spark, rows, many_pa
     assert rows_of(mix.whole_documents(docs)) == whole
 
 
+def test_blocks_hold_the_planned_tokens_in_stream_order(spark, rows):
+    tokenised = [(n, list(range(n, n + words(text))), source, "mine") for n, text, source, *_ in rows]
+    tokenised += [tokenised[30], (None, [7, 8], "a", None), (900, None, "a", None)]
+    docs = frame(spark, "doc_id long, tokens array<int>, source string, cuts string", tokenised)
+    mix = mix_sources(docs, [1, 2], scale=2, max_epochs=2, block_tokens=64, tokens=F.size("tokens"))
+
+    content, expected = defaultdict(list), {}
+    for doc_id, tokens, *_ in tokenised:
+        content[doc_id] += tokens or []
+    for piece in sorted(mix.pieces.collect()):
+        _, _, tokens, documents = expected.setdefault(piece.slot, (piece.slot, piece.source, [], []))
+        documents.append((len(tokens), piece.id, piece.first_token))
+        tokens += content[piece.id][piece.first_token :][: piece.tokens]
+    blocks = rows_of(mix.blocks(docs, "tokens"))
+    assert blocks == list(expected.values()) and len(blocks) == mix.slots
+    assert sorted(token for block in blocks for token in block[2]) == sorted(2 * sum(content.values(), []))
+
+
 def test_the_standard_mix_meets_its_targets_however_the_rows_come(spark, rows):
     repeated = [*rows, rows[30], (None, "no id", "a", None, None)]
     usage, again = (standard_mix(frame(spark, COLUMNS, some)).usage().collect() for some in (repeated, repeated[::-1]))
