@@ -16,11 +16,12 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.llm.corpus import utf8
 from starmart.llm.ftrl import Ftrl, sample_examples, train_classifiers
+from starmart.llm.model_files import load_model, save_model
 from starmart.llm.ngrams import BYTE_FEATURE_BITS, byte_ngrams
 from starmart.llm.tasks import map_slices, slices
 from starmart.runtime import scratch_scope
@@ -28,6 +29,9 @@ from starmart.runtime import scratch_scope
 UNDETERMINED = "und"
 MAX_LANGUAGES = 4096
 _CODES_TRIED = 64
+_STORED = """
+    languages array<string>, codewords array<array<long>>, reliability array<array<double>>, weights array<array<float>>
+"""
 
 
 @dataclass(frozen=True)
@@ -39,6 +43,18 @@ class LanguageModel:
     reliability: np.ndarray
     weights: np.ndarray
 
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "LanguageModel":
+        """The model that :meth:`save` wrote."""
+        stored = load_model(spark, path, _STORED)
+        code, reliability = np.array(stored["codewords"]), np.array(stored["reliability"])
+        return cls(tuple(stored["languages"]), code, reliability, np.array(stored["weights"], np.float32))
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the model to a new folder."""
+        matrices = {name: getattr(self, name).tolist() for name in ("codewords", "reliability", "weights")}
+        save_model(spark, path, _STORED, {"languages": list(self.languages), **matrices})
+
     def identify(self, text: Column | str, min_lead: float = 0.1) -> Column:
         """A struct ``(lang, score, ambiguous)`` for a whole text of any length. Nothing is shuffled.
 

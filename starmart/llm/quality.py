@@ -10,16 +10,19 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.llm.corpus import utf8
 from starmart.llm.ftrl import Ftrl, sample_examples, sigmoid, train_classifiers
+from starmart.llm.model_files import load_model, save_model
 from starmart.llm.ngrams import WORD_FEATURE_BITS, word_ngrams
 from starmart.llm.tasks import map_slices
 from starmart.operators.joins import spread_join
 from starmart.runtime import materialize, scratch_scope
 
+_STORED = "weights array<array<float>>"
+
 
 @dataclass(frozen=True)
 class QualityModel:
@@ -27,6 +30,15 @@ class QualityModel:
 
     weights: np.ndarray
 
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "QualityModel":
+        """The model that :meth:`save` wrote."""
+        return cls(np.array(load_model(spark, path, _STORED)["weights"], np.float32))
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the model to a new folder."""
+        save_model(spark, path, _STORED, {"weights": self.weights.tolist()})
+
     def score(self, text: Column | str) -> Column:
         """How likely the whole text, of any length, is to be labelled 1. A null text scores as the empty one."""
         return map_slices(utf8(text), self._probabilities, "double")
