@@ -4,8 +4,8 @@ Sorting by one column lets a reader skip files for that column alone. A run of t
 dimensions, so a filter on any of them touches few shards::
 
     layout = HilbertLayout.fit(docs, ["lang", "source", "n_chars"], shards=4000, weight=F.octet_length("text"))
-    layout.write(docs, "shards/")
-    shards_within(layout.manifest(docs), {"lang": ("de", "de"), "n_chars": (0, 500)})
+    write_indexed(docs, layout, "corpus/")
+    read_within(spark, "corpus/", {"lang": ("de", "de"), "n_chars": (0, 500)})
 
 A layout is a few cut points, learned from all rows without moving any text. Placing a row is then an expression, and
 the write is the only shuffle of the documents themselves.
@@ -14,13 +14,16 @@ the write is the only shuffle of the documents themselves.
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.llm.cuts import Cuts
 from starmart.llm.hilbert import hilbert_index
 from starmart.operators.ordered import OrderedGroups, RunningSum
 from starmart.runtime import concurrently
+from starmart.sources import storage
+
+Ranges = Mapping[str, tuple[object, object]]
 
 
 @dataclass(frozen=True)
@@ -88,13 +91,34 @@ class HilbertLayout:
         return _place(F.col("curve_index"), self.id_column)
 
 
-def shards_within(manifest: DataFrame, ranges: Mapping[str, tuple[object, object]]) -> DataFrame:
+def shards_within(manifest: DataFrame, ranges: Ranges) -> DataFrame:
     """The entries of the shards that may hold a row within all the inclusive ``ranges``. The rest need no reading."""
     for name, (least, greatest) in ranges.items():
         manifest = manifest.where((F.col("high")[name] >= least) & (F.col("low")[name] <= greatest))
     return manifest
 
 
+def write_indexed(docs: DataFrame, layout: HilbertLayout, path: str) -> None:
+    """Write the folders ``shards`` and ``manifest`` under ``path``. The manifest comes last, when all else is whole."""
+    shards = storage.join(path, "shards")
+    if docs.isEmpty():
+        # A partitioned write of nothing leaves no file, and so no schema for a reader.
+        layout.assign(docs).write.parquet(shards)
+    else:
+        layout.write(docs, shards)
+    layout.manifest(docs).write.parquet(storage.join(path, "manifest"))
+
+
+def read_within(spark: SparkSession, path: str, ranges: Ranges) -> DataFrame:
+    """The rows of :func:`write_indexed` within all the inclusive ``ranges``. Other shards' files are not scanned."""
+    shards, manifest = (storage.literal_path(storage.join(path, name)) for name in ("shards", "manifest"))
+    needed = [shard for (shard,) in shards_within(spark.read.parquet(manifest), ranges).select("shard").collect()]
+    rows = spark.read.parquet(shards).where(F.col("shard").isin(needed))
+    for name, (least, greatest) in ranges.items():
+        rows = rows.where(F.col(name).between(least, greatest))
+    return rows
+
+
 def _value(dimension: str) -> Column:
     """Inside a struct, null compares as the lowest value."""
     return F.struct(F.col(dimension).alias("value"))

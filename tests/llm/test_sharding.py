@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from starmart.llm import corpus, queries
 from starmart.llm.hilbert import hilbert_index
-from starmart.llm.sharding import HilbertLayout, shards_within
+from starmart.llm.sharding import HilbertLayout, read_within, shards_within, write_indexed
 from tests.llm.support import ODD_TEXTS
 from tests.support import assert_rows, data_files, frame, initial_plan, sample_dir
 
@@ -61,9 +61,12 @@ def test_nulls_ties_repeats_and_clashing_columns(spark, many_partitions):
     assert len({row.shard for row in placed if row.doc_id == 20}) == 1
 
 
-def test_no_rows_give_no_shards(spark):
+def test_no_rows_give_no_shards(spark, tmp_path):
     docs = frame(spark, "doc_id long, source string", [])
-    assert HilbertLayout.fit(docs, ["source"], 4).assign_slots(docs).collect() == []
+    layout = HilbertLayout.fit(docs, ["source"], 4)
+    assert layout.assign_slots(docs).collect() == []
+    write_indexed(docs, layout, str(tmp_path))
+    assert read_within(spark, str(tmp_path), {"source": ("a", "z")}).collect() == []
 
 
 def test_the_sample_is_cut_into_runs_of_near_equal_bytes_without_python(spark):
