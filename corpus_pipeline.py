@@ -5,11 +5,14 @@ the next one's ``docs``, so a lost executor never sends the job back beyond the
 
     spark-submit --conf spark.checkpoint.dir=hdfs:///scratch corpus_pipeline.py hdfs:///corpus hdfs:///tokens
 
+With ``--work-dir``, the results are kept there instead, and a run that is started again skips the finished stages.
+
 Every stage reads texts whole, however long, and gives no rows for no rows. All but the last return rows unchanged, with
 whatever further columns they have and under any names.
 """
 
 import argparse
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,7 +21,7 @@ from starmart.llm.language_id import train_language_model
 from starmart.llm.quality import train_quality_model
 from starmart.llm.queries import QUALITY_THRESHOLD, standard_mix, verified_tokens
 from starmart.llm.simhash import drop_near_duplicates
-from starmart.runtime import materialize
+from starmart.llm.stages import resume_stages, run_stages, write_stage
 from starmart.session import create_session
 
 
@@ -76,19 +79,26 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the ``documents`` of a corpus folder. An empty table passes through as one."""
-    docs = corpus.read_documents(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
-    return docs
+    return run_stages(spark, STAGES, sf_dir)
+
+
+def write_tokens(spark: SparkSession, data_dir: str, output: str, work_dir: str | None = None) -> None:
+    """Apply all stages, the last straight into the new folder ``output``. With a ``work_dir``, the run can resume."""
+    *earlier, last = STAGES
+    docs = resume_stages(spark, earlier, data_dir, work_dir) if work_dir else run_stages(spark, earlier, data_dir)
+    write_stage(spark, last, docs, data_dir, output)
 
 
 def main() -> None:
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("data_dir", help="the folder of documents.parquet and labels.parquet")
     parser.add_argument("output", help="a new folder for the tokens")
+    parser.add_argument("--work-dir", help="a folder that keeps each stage's result, from which a stopped run resumes")
     arguments = parser.parse_args()
+    logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
+    logging.getLogger("starmart").setLevel(logging.INFO)
     with create_session("corpus pipeline") as spark:
-        run(spark, arguments.data_dir).write.parquet(arguments.output)
+        write_tokens(spark, arguments.data_dir, arguments.output, arguments.work_dir)
 
 
 if __name__ == "__main__":
