@@ -10,8 +10,9 @@ from xxhash import xxh64_intdigest
 from starmart.llm import corpus, hamming_trie, queries
 from starmart.llm.hamming_trie import BinaryTrie, spanning_links
 from starmart.llm.simhash import drop_near_duplicates, near_duplicate_groups
+from starmart.session import temporary_settings
 from tests.llm.support import DOCUMENTS, ODD_TEXTS, prose, smallest_reachable
-from tests.support import assert_rows, frame, sample_dir
+from tests.support import assert_rows, executed_plan, frame, sample_dir
 
 
 def plain_fingerprint(text):
@@ -80,6 +81,16 @@ def test_odd_rows_and_copies(spark):
     assert_rows(drop_near_duplicates(docs), [rows[doc_id] for doc_id in set(components.values())])
 
 
+def test_texts_are_shuffled_once_when_no_list_of_ids_can_be_broadcast(spark):
+    random = Random(8)
+    texts = sorted(prose(random, 40) for _ in range(40))
+    rows = [(max(0, number - 20), text, None, None) for number, text in enumerate([*texts, texts[-1]])]
+    with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        kept = drop_near_duplicates(frame(spark, DOCUMENTS, rows))
+        assert "ReusedExchange" in executed_plan(kept)
+        assert_rows(kept, [rows[0], *rows[21:40]])
+
+
 def test_no_rows_give_no_groups(spark):
     assert near_duplicate_groups(frame(spark, DOCUMENTS, [])).collect() == []
 
