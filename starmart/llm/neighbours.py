@@ -3,6 +3,9 @@
 The candidates are dealt into blocks of bounded size, each with a forest of its own, and every block of queries
 searches every forest. A task scores the forest's candidates exactly and returns only its best k per query, so no pair
 of vectors is ever shuffled, and copies of one vector spread over all blocks.
+
+A forest ascends only as far as the neighbours in the whole table demand, which a few trial queries show. The more
+blocks there are, the closer those lie compared with a block's other rows, and the less of each block is scored.
 """
 
 from collections.abc import Callable, Iterator
@@ -16,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from starmart.llm.prefix_forest import PrefixForest
+from starmart.llm.tasks import share
 from starmart.llm.vectors import has_direction, in_blocks, unit_rows
 from starmart.operators.selection import top_per_group
 
@@ -25,6 +29,7 @@ BLOCK_ROWS = 32_768
 Shortlists = Callable[[np.ndarray, np.ndarray], Iterator[np.ndarray]]
 
 _MATCHES = pa.schema({"query_id": pa.int64(), "id": pa.int64(), "score": pa.float64()})
+_TRIAL_MATCHES = pa.schema({"trial": pa.int64(), "score": pa.float64(), "vector": pa.list_(pa.float64())})
 
 
 def nearest_neighbours(
@@ -33,6 +38,7 @@ def nearest_neighbours(
     k: int,
     trees: int = 96,
     target_recall: float = 0.98,
+    trials: int = 128,
     block_rows: int = BLOCK_ROWS,
     seed: int = 0,
     id_column: str = "vec_id",
@@ -40,20 +46,24 @@ def nearest_neighbours(
 ) -> DataFrame:
     """``(query_id, rank, id_column, score)``: each query's ``k`` nearest candidates found, where ids are integers.
 
-    ``score`` is the cosine in double precision, and ties go to the smaller id. Each forest measures on its own vectors
-    how far a search must ascend for ``target_recall``: little among clustered vectors, far among uniform ones.
+    ``score`` is the cosine in double precision, and ties go to the smaller id. The true neighbours of up to ``trials``
+    queries tell how far a search must ascend for ``target_recall``: little among clustered vectors, far among uniform
+    ones. They are all that is collected.
 
     A query never finds its own id, and finds all candidates if there are fewer than ``k``. A row takes no part if its
     id is null, or its vector is null, zero or has a null or non-finite component. Only vectors of equal length are
     compared, and those with one id count once. Other columns are ignored, and an empty side gives no rows.
     """
+    queries, candidates = (_usable(rows, id_column, vector_column) for rows in (queries, candidates))
+    pairs = share(queries.sparkSession, _trial_pairs(queries, candidates, k, trials, seed))
 
     def shortlists(sought: np.ndarray, indexed: np.ndarray) -> Iterator[np.ndarray]:
-        forest = PrefixForest(indexed, trees, seed)
-        wanted = forest.candidates_for_recall(k, target_recall)
+        forest, known = PrefixForest(indexed, trees, seed), pairs.value.get(indexed.shape[1])
+        # Vectors of a length so rare that no trial has it are all scored.
+        wanted = max(k + 1, forest.candidates_for_recall(*known, target_recall)) if known else len(indexed)
         return (forest.candidates(strings, wanted) for strings in forest.strings(sought))
 
-    return _search(queries, candidates, k, shortlists, block_rows, id_column, vector_column)
+    return _search(queries, candidates, k, shortlists, block_rows, id_column)
 
 
 def measure_recall(
@@ -69,27 +79,53 @@ def measure_recall(
     def everything(sought: np.ndarray, indexed: np.ndarray) -> Iterator[np.ndarray]:
         return repeat(np.arange(len(indexed)), len(sought))
 
-    exact = _search(queries, candidates, k, everything, BLOCK_ROWS, id_column, vector_column)
+    queries, candidates = (_usable(rows, id_column, vector_column) for rows in (queries, candidates))
+    exact = _search(queries, candidates, k, everything, BLOCK_ROWS, id_column)
     hits = found.select("query_id", id_column, F.lit(1).alias("hit"))
     recall = exact.join(hits, ["query_id", id_column], "left").agg(F.avg(F.coalesce("hit", F.lit(0)))).first()[0]
     return 1.0 if recall is None else recall
 
 
+def _usable(rows: DataFrame, id_column: str, vector_column: str) -> DataFrame:
+    named = rows.select(F.col(id_column).cast("long").alias("id"), F.col(vector_column).alias("vector"))
+    usable = named.where(F.col("id").isNotNull() & has_direction("vector"))
+    return usable.withColumns({"width": F.size("vector"), "digest": F.xxhash64("vector")})
+
+
+def _trial_pairs(
+    queries: DataFrame, candidates: DataFrame, k: int, trials: int, seed: int
+) -> dict[int, tuple[np.ndarray, np.ndarray]]:
+    """For each vector length, some queries and their true neighbours as unit rows, side by side. Takes one scan."""
+    sample = queries.orderBy(F.xxhash64(F.lit(seed), "id", "digest")).limit(trials).toArrow()
+    if not len(sample):
+        return {}
+    ids, widths, units = sample["id"].to_numpy(), sample["width"].to_numpy(), unit_rows(sample["vector"])
+
+    def nearest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for width, rows in (part for batch in batches for part in _by_width(batch)):
+            trial = np.flatnonzero(widths == width)
+            scores = units[trial, :width] @ unit_rows(rows["vector"]).T
+            scores[ids[trial, None] == rows["id"].to_numpy()] = -np.inf
+            best = np.argpartition(-scores, min(k, len(rows)) - 1, axis=1)[:, :k]
+            leading, vectors = np.take_along_axis(scores, best, axis=1).ravel(), rows["vector"].take(best.ravel())
+            yield pa.record_batch([trial.repeat(best.shape[1]), leading, vectors], _TRIAL_MATCHES)
+
+    matches = candidates.select("id", "vector").mapInArrow(nearest, from_arrow_schema(_TRIAL_MATCHES))
+    others = matches.where(F.col("score") > -np.inf)
+    true = top_per_group(others, ["trial"], [F.desc("score"), F.asc("vector")], k).toArrow()
+    return {width: (units[rows["trial"], :width], unit_rows(rows["vector"])) for width, rows in _by_width(true)}
+
+
+def _by_width(rows: pa.Table | pa.RecordBatch) -> Iterator[tuple[int, pa.Table | pa.RecordBatch]]:
+    widths = pc.list_value_length(rows["vector"])
+    return ((width, rows.filter(pc.equal(widths, width))) for width in widths.unique().to_pylist())
+
+
 def _search(
-    queries: DataFrame,
-    candidates: DataFrame,
-    k: int,
-    shortlists: Shortlists,
-    block_rows: int,
-    id_column: str,
-    vector_column: str,
+    queries: DataFrame, candidates: DataFrame, k: int, shortlists: Shortlists, block_rows: int, id_column: str
 ) -> DataFrame:
-    def side(rows: DataFrame, seeks: bool) -> DataFrame:
-        named = rows.select(F.col(id_column).cast("long").alias("id"), F.col(vector_column).alias("vector"))
-        usable = named.where(F.col("id").isNotNull() & has_direction("vector"))
-        return usable.withColumns({"seeks": F.lit(seeks), "width": F.size("vector"), "digest": F.xxhash64("vector")})
-
-    blocks = in_blocks(side(queries, True).unionByName(side(candidates, False)), ["width"], block_rows)
+    both = queries.withColumn("seeks", F.lit(True)).unionByName(candidates.withColumn("seeks", F.lit(False)))
+    blocks = in_blocks(both, ["width"], block_rows)
     matches = blocks.applyInArrow(lambda block: _best_matches(block, k, shortlists), from_arrow_schema(_MATCHES))
     best = top_per_group(matches, ["query_id"], [F.desc("score"), F.asc("id")], k)
     return best.select("query_id", F.col("position").alias("rank"), F.col("id").alias(id_column), "score")

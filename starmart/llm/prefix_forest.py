@@ -13,14 +13,13 @@ import numpy as np
 STRING_BITS = 48
 
 _HASHED_AT_A_TIME = 1024
-_CALIBRATION_QUERIES = 96
 
 
 class PrefixForest:
     """An index of unit vectors. Each string is led by the number of its tree, so one sorted array holds them all."""
 
     def __init__(self, units: np.ndarray, trees: int, seed: int):
-        self._units = units
+        self._size = len(units)
         self._trees = np.arange(1, trees + 1, dtype=np.uint64) << STRING_BITS
         self._planes = _hyperplanes(units.shape[1], trees, np.random.default_rng(seed))
         strings = np.ascontiguousarray(self.strings(units).T)
@@ -39,17 +38,17 @@ class PrefixForest:
             packed[at : at + len(sides), :, -octets.shape[2] :] = octets
         return packed.view(">u8")[:, :, 0] | self._trees
 
-    def ascend(self, strings: np.ndarray) -> Iterator[np.ndarray]:
-        """A growing mask of the rows that share a prefix with ``strings`` in some tree, from the longest to none.
+    def ascend(self, strings: np.ndarray, shortest: int = 0) -> Iterator[np.ndarray]:
+        """A growing mask of the rows that share a prefix with ``strings`` in some tree, from longest to ``shortest``.
 
         Prefix lengths at which no tree gains a row are skipped.
         """
         low = high = np.searchsorted(self._sorted, strings)
-        found = np.zeros(len(self._units), bool)
+        found = np.zeros(self._size, bool)
         while True:
             nearest_outside = min((self._sorted[low - 1] ^ strings).min(), (self._sorted[high] ^ strings).min())
             dropped_bits = int(nearest_outside).bit_length()
-            if dropped_bits > STRING_BITS:
+            if STRING_BITS - dropped_bits < shortest:
                 return
             suffix = np.uint64((1 << dropped_bits) - 1)
             lower = np.searchsorted(self._sorted, strings & ~suffix)
@@ -65,18 +64,16 @@ class PrefixForest:
                 break
         return np.flatnonzero(found)
 
-    def candidates_for_recall(self, k: int, target_recall: float) -> int:
-        """How many candidates a search needs, as measured with some indexed vectors against their true neighbours."""
-        trials = self._units[:: -(-len(self._units) // _CALIBRATION_QUERIES)]
-        needed = [0]
-        for unit, strings in zip(trials, self.strings(trials)):
-            missing, gathered = np.argsort(self._units @ -unit)[1 : k + 1], 0
-            for found in self.ascend(strings):
-                needed += [gathered] * np.count_nonzero(found[missing])
-                missing, gathered = missing[~found[missing]], np.count_nonzero(found)
-                if not len(missing):
-                    break
-        return 1 + max(k, int(np.quantile(needed, target_recall, method="higher")))
+    def candidates_for_recall(self, queries: np.ndarray, neighbours: np.ndarray, target_recall: float) -> int:
+        """How many candidates a search needs to ascend as far as that share of the pairs of unit vectors given.
+
+        Their strings alone tell at which prefix length a query meets its neighbour, so neither has to be indexed here.
+        """
+        met_earlier = []
+        for own, theirs in zip(self.strings(queries), self.strings(neighbours)):
+            shared_bits = STRING_BITS - int((own ^ theirs).min()).bit_length()
+            met_earlier.append(max(map(np.count_nonzero, self.ascend(own, shared_bits + 1)), default=0))
+        return 1 + int(np.quantile(met_earlier, target_recall, method="higher"))
 
 
 def _hyperplanes(width: int, trees: int, random: np.random.Generator) -> np.ndarray:

@@ -5,7 +5,7 @@ from dataclasses import replace
 import numpy as np
 import pytest
 
-from starmart.llm import corpus, queries
+from starmart.llm import corpus, neighbours, queries
 from starmart.llm.embedding_dedup import embedding_near_duplicates
 from starmart.llm.multi_index import MultiIndex
 from starmart.llm.neighbours import measure_recall, nearest_neighbours
@@ -96,10 +96,30 @@ def test_the_ascent_gathers_rows_by_their_longest_shared_prefix():
         assert [found.tolist() for found in forest.ascend(strings)] == expected
 
 
-def test_clustered_vectors_need_few_candidates():
+@pytest.mark.parametrize("blocks", [1, 10])
+def test_clustered_vectors_need_few_candidates_even_if_each_cluster_is_dealt_over_many_blocks(blocks):
     random = np.random.default_rng(5)
     vectors = at_cosine(random, units(random, 500, 64).repeat(10, axis=0), 0.95)
-    assert PrefixForest(vectors, trees=96, seed=0).candidates_for_recall(5, 0.98) < 50
+    trials = vectors[::50]
+    pairs = trials.repeat(5, axis=0), vectors[np.argsort(trials @ -vectors.T)[:, 1:6].ravel()]
+    assert PrefixForest(vectors[::blocks], trees=96, seed=0).candidates_for_recall(*pairs, 0.98) < 50
+
+
+def test_a_search_among_clusters_scores_a_small_part_of_each_block(spark, monkeypatch):
+    class ThriftyForest(PrefixForest):
+        def candidates(self, strings, wanted):
+            rows = super().candidates(strings, wanted)
+            if len(rows) > 100:
+                raise TimeoutError(len(rows))
+            return rows
+
+    random = np.random.default_rng(8)
+    vectors = at_cosine(random, units(random, 600, 64).repeat(8, axis=0), 0.95).tolist()
+    table = frame(spark, VECTORS, [(number, vector, 0) for number, vector in enumerate(vectors)])
+    monkeypatch.setattr(neighbours, "PrefixForest", ThriftyForest)
+    found = nearest_neighbours(table.where("vec_id % 10 = 0"), table, 5, block_rows=600).collect()
+    nearest = np.argsort(np.array(vectors[::10]) @ -np.transpose(vectors))[:, 1:6]
+    assert sum(row.vec_id in nearest[row.query_id // 10] for row in found) >= 0.95 * nearest.size
 
 
 def test_neighbours_over_many_blocks_have_exact_scores_and_high_recall(spark):
