@@ -10,9 +10,10 @@ from pyspark.sql.types import StructType
 
 from starmart.functions import quoted
 from starmart.operators.selection import union_all
-from starmart.runtime import concurrently, write_counted
+from starmart.runtime import write_counted
 from starmart.schemas import text_struct
 from starmart.sources import storage
+from starmart.sources.headers import first_lines
 
 # Unless the escape's own escape is named, the reader takes NUL for it and drops that character from quoted fields.
 DIALECT = {"header": "true", "quote": '"', "escape": '"', "charToEscapeQuoteEscaping": '"', "encoding": "UTF-8"}
@@ -62,12 +63,9 @@ def find_sources(spark: SparkSession, root: str) -> dict[str, list[str]]:
 
 def files_by_header(spark: SparkSession, paths: str | Sequence[str]) -> Layouts:
     """Group the files at or under ``paths`` by their header, which is all that is read. Blank files are left out."""
-    files = storage.list_files(spark, paths)
-    headers = concurrently(spark, lambda file: storage.first_line(spark, file, skip_blank=True), files)
     layouts: Layouts = {}
-    for file, header in zip(files, headers):
-        if header is not None:
-            layouts.setdefault(_column_names(header), []).append(file)
+    for file, header in first_lines(spark, [paths] if isinstance(paths, str) else paths, skip_blank=True).items():
+        layouts.setdefault(_column_names(header), []).append(file)
     return layouts
 
 

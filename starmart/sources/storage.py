@@ -1,4 +1,4 @@
-"""Folder-level operations on any file system that Spark can reach. Of a file, at most the header is read here."""
+"""Folder-level operations on any file system that Spark can reach. No file's content is read here."""
 
 import re
 from collections.abc import Sequence
@@ -79,24 +79,6 @@ def list_files(spark: SparkSession, roots: str | Sequence[str]) -> list[str]:
     return sorted(unquote(file) for file in listing.inputFiles())
 
 
-def first_line(spark: SparkSession, path: str, line_end: str | None = None, skip_blank: bool = False) -> str | None:
-    """The first line of a UTF-8 file, compressed or not, if it has one. Without a ``line_end``, any counts."""
-    file_system, location = _locate(spark, path)
-    codec = _hadoop(spark, "io.compress.CompressionCodecFactory")(file_system.getConf()).getCodec(location)
-    stream, text = file_system.open(location), _hadoop(spark, "io.Text")()
-    try:
-        if codec is not None:
-            stream = codec.createInputStream(stream)
-        reader = _hadoop(spark, "util.LineReader")(stream, *([line_end.encode()] if line_end else []))
-        while reader.readLine(text):
-            line = text.toString().removeprefix("\N{ZERO WIDTH NO-BREAK SPACE}")
-            if line.strip(" ") or not skip_blank:
-                return line
-        return None
-    finally:
-        stream.close()
-
-
 def make_folder(spark: SparkSession, path: str) -> None:
     """Make a folder and its parents, if absent."""
     file_system, location = _locate(spark, path)
@@ -138,9 +120,5 @@ class TemporaryFolder:
 
 
 def _locate(spark: SparkSession, path: str):
-    location = _hadoop(spark, "fs.Path")(str(path))
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(path))
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
-
-
-def _hadoop(spark: SparkSession, class_name: str):
-    return getattr(spark._jvm, f"org.apache.hadoop.{class_name}")

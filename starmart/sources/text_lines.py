@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from starmart.operators.joins import spread_join
 from starmart.operators.selection import union_all
-from starmart.runtime import concurrently, materialize
+from starmart.runtime import materialize
 from starmart.sources import storage
+from starmart.sources.headers import first_lines
 
 ORIGIN_COLUMNS = ("file_uri", "file_name", "opening_order")
 
@@ -30,12 +31,9 @@ def source_file_name() -> Column:
 
 def open_files(spark: SparkSession, paths: Sequence[str], line_end: str = "\n") -> list[TextFile]:
     """Read the first line of each file, and no more of it."""
-
-    def peek(path: str) -> TextFile:
-        line = storage.first_line(spark, path, line_end) or ""
-        return TextFile(path, line.removesuffix("\r"), line.endswith("\r"))
-
-    return concurrently(spark, peek, paths)
+    found = first_lines(spark, paths, line_end)
+    lines = ((path, found.get(storage.absolute(spark, path), "")) for path in paths)
+    return [TextFile(path, line.removesuffix("\r"), line.endswith("\r")) for path, line in lines]
 
 
 def read_lines(spark: SparkSession, files: Sequence[TextFile], line_end: str = "\n") -> DataFrame:

@@ -17,6 +17,7 @@ from starmart.session import temporary_settings
 from starmart.sources import storage
 from starmart.sources.catalog import Clustering, Layout, Warehouse
 from starmart.sources.csv_files import files_by_header, read_csv, read_csv_by_header, write_csv
+from starmart.sources.headers import first_lines
 from starmart.sources.parquet import monthly_table, read_months
 from starmart.sources.stage import NUMBERED_CSV, files_by_table, list_stage, unpack_lines
 from tests.odd_rows import ODD_TEXT
@@ -149,3 +150,20 @@ def test_headers_are_found_without_reading_on(spark, tmp_path):
     whole = gzip.compress(f"\N{ZERO WIDTH NO-BREAK SPACE}a,b\r\n{lines}".encode())
     (tmp_path / "cut off.csv.gz").write_bytes(whole[: len(whole) // 2])
     assert list(files_by_header(spark, str(tmp_path))) == [("a", "b")]
+
+
+def test_first_lines_are_read_by_one_task_per_file_whatever_the_session_would_split(spark, tmp_path):
+    files = {f"a b+%41 [{number}].csv": f"\n \nheader {number}\n" + "row\n" * 500 for number in range(20)}
+    paths = write_files(tmp_path, files | {"empty.csv": ""})
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", "first lines")
+    with temporary_settings(spark, {"spark.sql.files.maxPartitionBytes": 100}):
+        found = first_lines(spark, paths, skip_blank=True)
+        assert spark.conf.get("spark.sql.files.maxPartitionBytes") == "100"
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert found == {storage.absolute(spark, paths[number]): f"header {number}" for number in range(20)}
+
+    tracker = spark.sparkContext.statusTracker()
+    (job,) = tracker.getJobIdsForGroup("first lines")
+    assert tracker.getStageInfo(min(tracker.getJobInfo(job).stageIds)).numTasks == 20
+    assert set(first_lines(spark, paths).values()) == {""}
+    assert first_lines(spark, paths[-1:]) == first_lines(spark, []) == {}
