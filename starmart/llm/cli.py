@@ -11,11 +11,12 @@ from starmart.llm.byte_bpe import DEFAULT_FILE, ByteBpe
 from starmart.llm.chat_trees import ChatPacker, pack_conversations
 from starmart.llm.chunk_reuse import encode_documents
 from starmart.llm.embedding_dedup import embedding_near_duplicates
-from starmart.llm.language_id import LanguageModel, train_language_model
+from starmart.llm.language_id import train_language_model
 from starmart.llm.licenses import scan_licenses
 from starmart.llm.mixing import mix_sources
+from starmart.llm.model_files import load_language_model, load_quality_model, save_language_model, save_quality_model
 from starmart.llm.neighbours import measure_recall, nearest_neighbours
-from starmart.llm.quality import QualityModel, train_quality_model
+from starmart.llm.quality import train_quality_model
 from starmart.llm.sharding import HilbertLayout, write_indexed
 from starmart.llm.simhash import drop_near_duplicates, near_duplicate_groups
 from starmart.runtime import materialize, scratch_scope
@@ -25,23 +26,23 @@ from starmart.sources import storage
 
 def train_quality(spark: SparkSession, args: Namespace) -> None:
     """Learn a quality model from documents and their labels."""
-    train_quality_model(_read(spark, args.input), _read(spark, args.labels)).save(spark, args.output)
+    save_quality_model(spark, train_quality_model(_read(spark, args.input), _read(spark, args.labels)), args.output)
 
 
 def filter_quality(spark: SparkSession, args: Namespace) -> None:
     """Keep the documents that a quality model accepts, with their quality_score."""
-    scored = _read(spark, args.input).withColumn("quality_score", QualityModel.load(spark, args.model).score("text"))
+    scored = _read(spark, args.input).withColumn("quality_score", load_quality_model(spark, args.model).score("text"))
     scored.where(F.col("quality_score") >= args.min_score).write.parquet(args.output)
 
 
 def train_language(spark: SparkSession, args: Namespace) -> None:
     """Learn a language model from the documents that name their lang."""
-    train_language_model(_read(spark, args.input)).save(spark, args.output)
+    save_language_model(spark, train_language_model(_read(spark, args.input)), args.output)
 
 
 def filter_language(spark: SparkSession, args: Namespace) -> None:
     """Keep the documents that are clearly in one language, with that language."""
-    model = LanguageModel.load(spark, args.model)
+    model = load_language_model(spark, args.model)
     if unknown := sorted(set(args.keep) - set(model.languages)):
         raise ValueError(f"the model doesn't know {unknown}")
     identified = _read(spark, args.input).withColumn("language", model.identify("text"))

@@ -1,24 +1,49 @@
-"""Trained models as Parquet folders of one row, so that a model is learned once and applied by many jobs."""
+"""Trained models as Parquet folders of one row, so that a model is learned once and applied by many jobs.
 
-from collections.abc import Mapping
+These are not methods of the models, whose classes travel to executors that need not have the library installed.
+"""
 
+import numpy as np
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
+from starmart.llm.language_id import LanguageModel
+from starmart.llm.quality import QualityModel
 from starmart.runtime import summary_frame
 from starmart.sources import storage
 
+_QUALITY_COLUMNS = "weights array<array<float>>"
+_LANGUAGE_COLUMNS = """
+    languages array<string>, codewords array<array<long>>, reliability array<array<double>>, weights array<array<float>>
+"""
 
-def save_model(spark: SparkSession, path: str, columns: str, values: Mapping[str, list]) -> None:
-    """Write ``values``, with the DDL schema ``columns``, to the new folder ``path``."""
-    row = [values[name] for name in StructType.fromDDL(columns).names]
-    summary_frame(spark, [row], columns).write.parquet(path)
 
+def save_quality_model(spark: SparkSession, model: QualityModel, path: str) -> None:
+    """Write the model to a new folder."""
+    summary_frame(spark, [[model.weights.tolist()]], _QUALITY_COLUMNS).write.parquet(path)
 
-def load_model(spark: SparkSession, path: str, columns: str) -> dict[str, list]:
-    """The values that :func:`save_model` wrote. A folder with other columns, or not just one row, is refused."""
+
+def load_quality_model(spark: SparkSession, path: str) -> QualityModel:
+    """The model that :func:`save_quality_model` wrote. Any other table is refused."""
+    (weights,) = _only_row(spark, path, _QUALITY_COLUMNS)
+    return QualityModel(np.array(weights, np.float32))
+
+
+def save_language_model(spark: SparkSession, model: LanguageModel, path: str) -> None:
+    """Write the model to a new folder."""
+    row = list(model.languages), model.codewords.tolist(), model.reliability.tolist(), model.weights.tolist()
+    summary_frame(spark, [row], _LANGUAGE_COLUMNS).write.parquet(path)
+
+
+def load_language_model(spark: SparkSession, path: str) -> LanguageModel:
+    """The model that :func:`save_language_model` wrote. Any other table is refused."""
+    languages, codewords, reliability, weights = _only_row(spark, path, _LANGUAGE_COLUMNS)
+    return LanguageModel(tuple(languages), np.array(codewords), np.array(reliability), np.array(weights, np.float32))
+
+
+def _only_row(spark: SparkSession, path: str, columns: str) -> tuple:
     stored = spark.read.parquet(storage.literal_path(path))
-    rows = stored.limit(2).toArrow().to_pylist() if stored.columns == StructType.fromDDL(columns).names else []
+    rows = stored.take(2) if stored.columns == StructType.fromDDL(columns).names else []
     if len(rows) != 1:
         raise ValueError(f"{path} holds no model of this kind")
-    return rows[0]
+    return tuple(rows[0])
