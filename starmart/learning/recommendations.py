@@ -4,7 +4,7 @@ Two products are related when customers take them up one shortly after the other
 purchases: no customer's products are all paired, and no customer is scored against the whole catalogue.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.operators.joins import spread_join
@@ -16,6 +16,10 @@ from starmart.runtime import materialize
 SHRINKAGE = 10
 # What the best-selling product adds to its score; the one at place r adds 1/r of this.
 BEST_SELLER_BONUS = 0.05
+# Long histories and lists of neighbours are handled in runs of this many places.
+RUN_LENGTH = 1024
+# A customer who may get more votes than this has their candidates dealt over several lanes.
+VOTES_PER_LANE = 65_536
 
 
 def recommend(history: DataFrame, n: int = 10, context: int = 3) -> DataFrame:
@@ -38,21 +42,15 @@ def recommend(history: DataFrame, n: int = 10, context: int = 3) -> DataFrame:
     # The n best sellers that a customer lacks each follow the chart's start, or a product they own, within n places.
     near_top = owned.where(F.col("rank") < F.col("products") + n)
     related = _strongest_neighbours(owned, neighbours(owned, context), n)
-    votes = union_all(
+    ballots = union_all(
         [
-            related.select("customer_id", F.col("next").alias("rank"), "affinity"),
-            customers.select("customer_id", _places_after(F.lit(0).cast("bigint"), n)),
-            near_top.select("customer_id", _places_after(F.col("rank"), n)),
-            owned.select("customer_id", "rank", F.lit(True).alias("is_owned")),
+            related.select("customer_id", "products", "votes"),
+            customers.select("customer_id", "products", _places_after(F.lit(0).cast("bigint"), n)),
+            near_top.select("customer_id", "products", _places_after(F.col("rank"), n)),
+            owned.select("customer_id", "products", F.col("rank").alias("own")),
         ]
     )
-    candidates = (
-        votes.groupBy("customer_id", "rank")
-        .agg(F.max("affinity").alias("affinity"), F.count("is_owned").alias("owned"))
-        .where(F.col("owned") == 0)
-    )
-    score = _score(F.coalesce("affinity", F.lit(0.0)), F.col("rank"))
-    best = top_per_group(candidates.withColumn("score", score), ["customer_id"], [F.desc("score"), F.asc("rank")], n)
+    best = top_per_group(_finalists(ballots, n), ["customer_id"], [F.desc("score"), F.asc("rank")], n)
     return spread_join(best, catalogue, "rank").select("customer_id", "position", "product_id", "score")
 
 
@@ -63,11 +61,21 @@ def neighbours(owned: DataFrame, context: int) -> DataFrame:
     """
     purchases = owned.select("customer_id", "rank", "buyers", "since")
     ordered = OrderedGroups.of(purchases, ["customer_id"], ["since", "rank"]).with_columns(place=RunningSum(F.lit(1)))
-    placed = materialize(ordered.rows.drop("since"))
-    nearby = F.explode(F.array(*(F.col("place") + step for step in range(-context, context + 1) if step)))
-    partners = placed.select("customer_id", "place", F.col("rank").alias("next"))
-    meetings = placed.withColumn("place", nearby).join(partners, ["customer_id", "place"])
-    counts = meetings.groupBy("rank", "buyers", "next").count()
+    # The last purchases of a run are repeated at the start of the next, where they serve only as partners.
+    place = F.col("place")
+    runs = F.sequence(F.floor(place / RUN_LENGTH), F.floor((place + context) / RUN_LENGTH))
+    in_run = Window.partitionBy("customer_id", "run").orderBy(place)
+    earlier = F.array(*(F.lag(F.struct("rank", "buyers"), step).over(in_run) for step in range(1, context + 1)))
+    pairs = (
+        ordered.rows.withColumn("run", F.explode(runs))
+        .withColumn("earlier", earlier.cast("array<struct<rank: bigint, buyers: bigint>>"))
+        .where(F.col("run") == F.floor(place / RUN_LENGTH))
+        .select("rank", "buyers", F.explode("earlier").alias("partner"))
+        .where(F.col("partner").isNotNull())
+    )
+    forth = F.struct("partner.rank", "partner.buyers", F.col("rank").alias("next"))
+    back = F.struct("rank", "buyers", F.col("partner.rank").alias("next"))
+    counts = pairs.select(F.inline(F.array(forth, back))).groupBy("rank", "buyers", "next").count()
     return counts.select("rank", "next", (F.col("count") / (F.col("buyers") + SHRINKAGE)).alias("affinity"))
 
 
@@ -79,22 +87,61 @@ def _by_popularity(owned: DataFrame) -> DataFrame:
 
 
 def _strongest_neighbours(owned: DataFrame, related: DataFrame, n: int) -> DataFrame:
-    """Each owned product with its first ``n + products`` neighbours by score, which is all that can matter.
+    """Each owned product with ``votes`` for its first ``n + products`` neighbours by score, all that can matter.
 
     At least ``n`` of those are new to the customer, and they outscore whatever a later neighbour gains from this
     product. Places are joined by their power of two, so a best seller's many neighbours never meet all its buyers.
+    The first places, which everyone needs, travel as one list.
     """
-    scored = related.withColumn("falling", -_score(F.col("affinity"), F.col("next")))
+    scored = related.select("rank", "next", (-_score(F.col("affinity"), F.col("next"))).alias("falling"))
     placed = OrderedGroups.of(scored, ["rank"], ["falling", "next"]).with_columns(place=RunningSum(F.lit(1))).rows
-    needed = F.col("products") + n
-    wanted = owned.withColumn("digits", F.explode(F.sequence(F.lit(1), F.length(F.bin(needed)))))
-    offered = placed.withColumn("digits", F.length(F.bin("place")))
-    return spread_join(wanted, offered, ["rank", "digits"]).where(F.col("place") <= needed)
+    needed, fewest_digits = F.col("products") + n, F.lit((2 * n).bit_length())
+
+    def digits(place: Column) -> Column:
+        return F.greatest(F.length(F.bin(place)), fewest_digits)
+
+    place = F.col("place")
+    wanted = owned.withColumn("digits", F.explode(F.sequence(fewest_digits, digits(needed))))
+    offered = placed.groupBy("rank", digits(place).alias("digits"), F.floor(place / RUN_LENGTH).alias("run")).agg(
+        F.min(place).alias("first"),
+        F.sort_array(F.collect_list(_vote(F.col("falling"), F.col("next")))).alias("votes"),
+    )
+    within_reach = spread_join(wanted, offered, ["rank", "digits"]).where(F.col("first") <= needed)
+    return within_reach.withColumn("votes", F.slice("votes", 1, (needed - F.col("first") + 1).cast("int")))
+
+
+def _finalists(ballots: DataFrame, n: int) -> DataFrame:
+    """``(customer_id, rank, score)``: the ``n`` best products in each of a customer's lanes that they don't own.
+
+    A ballot has a customer's number of ``products`` and either a list of ``votes`` or the rank of a product they
+    ``own``. All that concerns one product meets in one lane, and most customers need only one.
+    """
+    lanes = F.ceil(F.col("products") * (F.col("products") + n) / VOTES_PER_LANE)
+    pieces = F.when(lanes == 1, F.array("votes")).otherwise(F.transform("votes", lambda vote: F.array(vote)))
+    gathered = (
+        ballots.select("customer_id", "products", "own", F.explode_outer(pieces).alias("votes"))
+        .groupBy("customer_id", F.pmod(F.coalesce("own", F.get("votes", 0)["rank"]), lanes).alias("lane"))
+        .agg(F.sort_array(F.flatten(F.collect_list("votes"))).alias("votes"), F.collect_list("own").alias("own"))
+        .select("customer_id", "own", F.col("votes.rank").alias("ranks"), F.col("votes.falling").alias("falling"))
+    )
+
+    def with_best_score(rank: Column) -> Column:
+        score = -F.element_at("falling", F.array_position("ranks", rank).cast("int"))
+        return F.struct(rank.alias("rank"), score.alias("score"))
+
+    leaders = F.slice(F.array_except("ranks", "own"), 1, n)
+    return gathered.select("customer_id", F.inline(F.transform(leaders, with_best_score)))
 
 
 def _score(affinity: Column, rank: Column) -> Column:
     return affinity + BEST_SELLER_BONUS / rank
 
 
+def _vote(falling: Column, rank: Column) -> Column:
+    """A product with its negated score, so that votes sort best first."""
+    return F.struct(falling.alias("falling"), rank.alias("rank"))
+
+
 def _places_after(rank: Column, n: int) -> Column:
-    return F.explode(F.sequence(rank + 1, rank + n)).alias("rank")
+    places = F.sequence(rank + 1, rank + n)
+    return F.transform(places, lambda place: _vote(-_score(F.lit(0.0), place), place)).alias("votes")

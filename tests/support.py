@@ -141,6 +141,23 @@ def executed_plan(result: DataFrame) -> str:
     return initial_plan(result).split("== Initial Plan ==")[0]
 
 
+def plan_metrics(result: DataFrame, metric: str) -> list[int]:
+    """Run the result and give one metric, such as ``shuffleBytesWritten``, for each step that has it."""
+    executed_plan(result)
+    steps, values = [result._jdf.queryExecution().executedPlan()], []
+    while steps:
+        step = steps.pop()
+        if step.nodeName() == "AdaptiveSparkPlan":
+            steps.append(step.executedPlan())
+        elif step.nodeName().endswith("QueryStage"):
+            steps.append(step.plan())
+        else:
+            steps += [step.children().apply(index) for index in range(step.children().size())]
+            if step.metrics().contains(metric):
+                values.append(step.metrics().apply(metric).value())
+    return values
+
+
 def _same(found: object, wanted: object) -> bool:
     if isinstance(found, float) and isinstance(wanted, float):
         return math.isclose(found, wanted, rel_tol=1e-10, abs_tol=1e-12)

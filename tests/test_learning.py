@@ -13,13 +13,13 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from starmart.learning import queries
+from starmart.learning import queries, recommendations
 from starmart.learning.forecast import forecast_category_demand
 from starmart.learning.order_models import predict_delivery_days, predict_low_reviews
 from starmart.learning.recommendations import BEST_SELLER_BONUS, SHRINKAGE, neighbours, recommend
 from starmart.learning.segments import cluster_buyers
 from starmart.model.star import StarModel
-from tests.support import assert_rows, frame, sample_dir, select
+from tests.support import assert_rows, frame, plan_metrics, sample_dir, select
 
 CUTOFF = queries.TRAINING_CUTOFF
 PURCHASES = "customer_id string, product_id string, order_purchase_timestamp timestamp_ntz"
@@ -180,6 +180,26 @@ def test_suggestions_equal_scoring_the_whole_catalogue(spark):
     assert_rows(recommend(frame(spark, PURCHASES, rows), n=3, context=2), expected)
 
 
+def random_purchases(spark, customers, each, products):
+    random = Random(3)
+    baskets = (enumerate(random.sample(range(products), each), start=1) for _ in range(customers))
+    rows = [(str(n), str(product), datetime(2023, 1, day)) for n, own in enumerate(baskets) for day, product in own]
+    return frame(spark, PURCHASES, rows)
+
+
+def test_candidates_are_not_shuffled_one_by_one(spark):
+    suggestions = recommend(random_purchases(spark, customers=1000, each=12, products=100), n=3, context=1)
+    assert max(plan_metrics(suggestions, "shuffleRecordsWritten")) <= 2 * 1000 * 12
+
+
+def test_suggestions_are_the_same_in_many_lanes_and_short_runs(spark, monkeypatch):
+    history = random_purchases(spark, customers=40, each=20, products=70)
+    expected = [tuple(row) for row in recommend(history, n=3).collect()]
+    monkeypatch.setattr(recommendations, "VOTES_PER_LANE", 50)
+    monkeypatch.setattr(recommendations, "RUN_LENGTH", 2)
+    assert_rows(recommend(history, n=3), expected)
+
+
 def test_the_forecast_beats_the_mean(spark, sample):
     statement = """SELECT product_category_en, count(*) / ((max(max(week)) OVER () - min(min(week)) OVER ()) / 7 + 1)
                    FROM (SELECT *, date_trunc('week', order_purchase_timestamp)::DATE AS week FROM fact_orders)
