@@ -1,6 +1,6 @@
 """Revenue by order, day, product and seller. Each function takes the fact rows that are to count."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.functions.dates import day_of, month_columns
@@ -11,6 +11,7 @@ from starmart.operators.ordered import GroupSum, OrderedGroups, RunningSum
 from starmart.operators.selection import top_per_group
 from starmart.runtime import materialize
 from starmart.schemas import DELIVERED, MONTH_COLUMNS
+from starmart.session import SHUFFLE_PARTITIONS_SETTING
 
 # The cube's dimensions, each with the amount that it adds to ``level`` when it is totalled.
 CUBE_DIMENSIONS = {"year": 4, "customer_state": 2, "product_category_en": 1}
@@ -77,30 +78,47 @@ def revenue_cube(fact: DataFrame, customers: DataFrame, products: DataFrame) ->
     """Items, distinct orders and revenue for every combination of :data:`CUBE_DIMENSIONS`, with all subtotals.
 
     A plain cube with a distinct count shuffles every order eight times. Here an order's few cells are brought
-    together once and rolled up in place, so only the cube's own cells are shuffled afterwards.
+    together once and sorted, and the order is counted at the first of them in each subtotal. A task then sums into
+    the cube's own cells, and keeps nothing per order and level.
     """
     lines = with_category(with_customer_state(fact, customers, "left"), products, "left")
     order_cells = lines.groupBy("order_id", *CUBE_DIMENSIONS).agg(
         F.count("*").alias("items"), tick_sum(to_ticks("total_value")).alias("ticks")
     )
-    levels = F.explode(F.sequence(F.lit(0), F.lit(sum(CUBE_DIMENSIONS.values()))))
     kept = [
         F.when(F.col("level").bitwiseAND(bit) == 0, F.col(name)).alias(name) for name, bit in CUBE_DIMENSIONS.items()
     ]
+    # Naming the number keeps Spark from merging partitions by their compressed size, which three sorts far exceed.
+    partitions = int(fact.sparkSession.conf.get(SHUFFLE_PARTITIONS_SETTING))
     return (
-        order_cells.repartition("order_id")
-        .withColumn("level", levels)
-        .groupBy("order_id", "level", *kept)
-        .agg(F.sum("items").alias("items"), tick_sum("ticks").alias("ticks"))
+        order_cells.repartition(partitions, "order_id")
+        .withColumn("is_first", F.array(*map(_opens_subtotal, range(sum(CUBE_DIMENSIONS.values()) + 1))))
+        .select("order_id", *CUBE_DIMENSIONS, "items", "ticks", F.posexplode("is_first").alias("level", "is_first"))
+        .select("order_id", "level", *kept, "items", "ticks", "is_first")
         .groupBy("level", *CUBE_DIMENSIONS)
         .agg(
             F.sum("items").alias("item_count"),
-            F.count("order_id").alias("order_count"),
+            F.count(F.when(F.col("is_first"), F.col("order_id"))).alias("order_count"),
             from_ticks(tick_sum("ticks")).alias("revenue"),
         )
     )
 
 
+def _opens_subtotal(level: int) -> Column:
+    """Whether a cell is the first of its order with its values of the dimensions that ``level`` keeps.
+
+    Every subset of three dimensions leads one of their rotations, so three sorts serve all eight levels.
+    """
+    names = list(CUBE_DIMENSIONS)
+    kept = [name for name, bit in CUBE_DIMENSIONS.items() if not level & bit]
+    rotations = (names[start:] + names[:start] for start in range(len(names)))
+    cells = Window.partitionBy("order_id").orderBy(*next(by for by in rotations if set(by[: len(kept)]) == set(kept)))
+    is_first = F.row_number().over(cells) == 1
+    for name in kept:
+        is_first |= ~F.lag(name).over(cells).eqNullSafe(F.col(name))
+    return is_first
+
+
 def daily_trend(fact: DataFrame) -> DataFrame:
     """Orders and revenue for every day from the first sale to the last, with a 7-day mean and year-to-date total."""
     sales_days = fact.groupBy(day_of("order_purchase_timestamp").alias("day")).agg(

@@ -2,11 +2,14 @@
 
 from datetime import date, datetime, timedelta
 
+from pyspark.sql import functions as F
+
 from starmart.analytics import baskets, buyers, logistics, sales
 from starmart.quality import audit
 from starmart.quality.profile import column_profile
 from starmart.schemas import CLEAN_ORDER_SCHEMA, FACT, STAR_SCHEMAS
-from tests.support import assert_rows, frame, table
+from starmart.session import temporary_settings
+from tests.support import assert_rows, frame, plan_metrics, table
 
 
 def star_rows(spark, name, columns, rows):
@@ -38,6 +41,28 @@ def test_an_unknown_state_is_not_the_total_of_all_states(spark):
     assert_rows(by_state, [(5, "AA", 2, 1, 3.0), (5, None, 1, 1, 4.0), (7, None, 3, 2, 7.0)])
 
 
+def test_an_order_in_many_cells_counts_once_in_every_subtotal(spark):
+    cells = [(customer, product, year, 1.0) for customer in "ab?" for product in "pq?" for year in (2022, 2023, None)]
+    rows = [(order, *cell) for step, order in enumerate(["o1", "o2", None, "o3"], start=1) for cell in cells[::step]]
+    fact = star_rows(spark, FACT, "order_id customer_id product_id year total_value", rows)
+    customers = star_rows(spark, "dim_customer", "customer_id customer_state", [("a", "AA"), ("b", "BB")])
+    products = star_rows(spark, "dim_product", "product_id product_category_en", [("p", "toys"), ("q", "tools")])
+    lines = fact.join(customers, "customer_id", "left").join(products, "product_id", "left")
+    figures = [F.grouping_id(), F.count("*"), F.count_distinct("order_id"), F.sum("total_value")]
+    expected = [(row[3], *row[:3], *row[4:]) for row in lines.cube(*sales.CUBE_DIMENSIONS).agg(*figures).collect()]
+    assert_rows(sales.revenue_cube(fact, customers, products), expected)
+
+
+def test_the_cube_keeps_no_entry_per_order_and_level(spark):
+    orders = 400_000
+    columns = ["hex(id) AS order_id", "'c' AS customer_id", "'p' AS product_id", "int(id % 3) AS year"]
+    fact = spark.range(orders, numPartitions=1).selectExpr(*columns, "1d AS total_value")
+    customers = star_rows(spark, "dim_customer", "customer_id customer_state", [("c", "AA")])
+    products = star_rows(spark, "dim_product", "product_id product_category_en", [("p", "toys")])
+    with temporary_settings(spark, {"spark.sql.shuffle.partitions": 1}):
+        assert max(plan_metrics(sales.revenue_cube(fact, customers, products), "peakMemory")) < 400 * orders
+
+
 def test_empty_days_count_in_the_mean_and_the_year_starts_anew(spark):
     rows = [("a", datetime(2023, 12, 30, 23), 12.0), ("b", datetime(2024, 1, 6), 14.0)]
     fact = star_rows(spark, FACT, "order_id order_purchase_timestamp total_value", rows)
