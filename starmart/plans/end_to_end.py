@@ -9,6 +9,7 @@ from starmart.plans.extracts import STANDARD_LAYOUT, ExtractLayout
 from starmart.reports.business import revenue_check
 from starmart.schemas import FACT
 from starmart.sources.catalog import Warehouse
+from starmart.sources.stage import ANY_CSV_OR_GZIP
 
 
 class IncompleteLoadError(RuntimeError):
@@ -32,8 +33,11 @@ def build_and_load(
 
 
 def export_and_load(warehouse: Warehouse, star_root: str, stage: str) -> DataFrame:
-    """Export a stored star and load it. Raises :class:`IncompleteLoadError`, before any load, if an export fails."""
-    exports = export_all(warehouse.spark, star_root, stage).collect()
+    """Export a stored star as gzipped CSV and load it.
+
+    Raises :class:`IncompleteLoadError`, before any load, if an export fails.
+    """
+    exports = export_all(warehouse.spark, star_root, stage, gzip=True).collect()
     if failures := {row.table_name: row.error for row in exports if row.error}:
         raise IncompleteLoadError(f"tables could not be exported: {failures}")
-    return load_star_from_csv(warehouse, stage)
+    return load_star_from_csv(warehouse, stage, ANY_CSV_OR_GZIP)

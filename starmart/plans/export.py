@@ -13,11 +13,13 @@ from starmart.sources.csv_files import EXPORT_MARKER, write_csv
 logger = logging.getLogger(__name__)
 
 
-def export_all(spark: SparkSession, source_root: str, target_root: str, single_file: bool = False) -> DataFrame:
+def export_all(
+    spark: SparkSession, source_root: str, target_root: str, single_file: bool = False, gzip: bool = False
+) -> DataFrame:
     """Export every folder of ``source_root`` to the folder of the same name in ``target_root``.
 
     Partition columns are exported too, and each folder is marked so that a load keeps line breaks in its values. A
-    folder that fails is reported and the others go on.
+    folder that fails is reported and the others go on. With ``gzip``, the files are compressed.
 
     Returns ``(table_name, status, row_count, column_count, error)``.
     """
@@ -27,7 +29,7 @@ def export_all(spark: SparkSession, source_root: str, target_root: str, single_f
     def export(name: str) -> tuple:
         try:
             rows = spark.read.parquet(storage.literal_path(storage.join(source_root, name)))
-            written = write_csv(rows, storage.join(target_root, name), single_file)
+            written = write_csv(rows, storage.join(target_root, name), single_file, gzip)
             storage.touch(spark, storage.join(target_root, name, EXPORT_MARKER))
         except (PySparkException, Py4JJavaError) as error:
             message = _root_cause(error)

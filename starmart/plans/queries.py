@@ -110,7 +110,7 @@ def report_pack(spark: SparkSession, data_dir: str) -> DataFrame:
 def raw_to_revenue_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """CSV extracts through build, export and load; the rounded revenue by state of the loaded warehouse."""
     star_root, stage = scratch_folder(spark, "star"), scratch_folder(spark, "stage")
-    return build_and_load(Warehouse.scratch(spark), csv_extracts(spark, data_dir), star_root, stage)
+    return build_and_load(Warehouse.scratch(spark), csv_extracts(spark, data_dir, gzip=True), star_root, stage)
 
 
 def load_content_check(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,12 +17,14 @@ from starmart.sources.parquet import ParquetTable, star_table, write_star
 from starmart.sources.stage import files_by_table, unpack_lines
 
 
-def csv_extracts(spark: SparkSession, data_dir: str, names: Sequence[str] = BUILD_SOURCES) -> str:
-    """A folder with the named source tables as header CSV, one folder each."""
+def csv_extracts(spark: SparkSession, data_dir: str, names: Sequence[str] = BUILD_SOURCES, gzip: bool = False) -> str:
+    """A folder with the named source tables as header CSV, plain or gzipped, one folder each."""
     root = scratch_folder(spark, "extracts")
-    concurrently(
-        spark, lambda name: write_csv(read_source_as_stored(spark, data_dir, name), storage.join(root, name)), names
-    )
+
+    def write(name: str) -> None:
+        write_csv(read_source_as_stored(spark, data_dir, name), storage.join(root, name), gzip=gzip)
+
+    concurrently(spark, write, names)
     return root
 
 

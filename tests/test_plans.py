@@ -2,6 +2,7 @@
 
 from datetime import datetime
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import AnalysisException
 
@@ -128,6 +129,15 @@ def test_an_export_into_its_own_source_is_refused(spark, star):
         export_all(spark, str(star), f"file://{star}/")
 
 
+def test_the_stage_and_the_loaded_tables_are_compressed(spark, tmp_path, raw, star):
+    warehouse = Warehouse.scratch(spark)
+    end_to_end.build_and_load(warehouse, raw, str(star), str(tmp_path / "stage"))
+    assert {name: rows.count() for name, rows in warehouse.read_star().items()} == STAR_SIZES
+    assert {"".join(file.suffixes) for file in data_files(tmp_path / "stage")} == {".csv.gz"}
+    footers = [pq.read_metadata(file) for file in data_files(warehouse.folder(FACT))]
+    assert {footer.row_group(0).column(0).compression for footer in footers if footer.num_rows} == {"ZSTD"}
+
+
 def test_a_stray_staged_file_fails_the_end_to_end_check(spark, tmp_path, raw, star):
     write_files(tmp_path, {"stage/dim_seller_old.csv": "a,b,c,d\ns7,1,town,AA\n"})
     with pytest.raises(end_to_end.IncompleteLoadError, match="'dim_seller': 2"):
