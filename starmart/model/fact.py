@@ -28,7 +28,11 @@ def order_outcomes(payments: DataFrame, reviews: DataFrame) -> DataFrame:
 
 
 def fact_orders(
-    items: DataFrame, orders: DataFrame, outcomes: DataFrame | None = None, carried: Sequence[str] = ()
+    items: DataFrame,
+    orders: DataFrame,
+    outcomes: DataFrame | None = None,
+    carried: Sequence[str] = (),
+    spread: bool = True,
 ) -> DataFrame:
     """Pair every cleaned item with each cleaned order row of its id.
 
@@ -36,11 +40,17 @@ def fact_orders(
     order's rows. It is attached to the orders, so the items, the largest table, are shuffled only once. A job
     that needs no payment or review columns passes fewer or none and gets the fact without them. ``carried`` are
     further columns to keep.
+
+    Without ``spread``, the rows are the same and all tables meet in one shuffle, but a hot order stays in one task.
     """
+
+    def join(left: DataFrame, right: DataFrame, how: str) -> DataFrame:
+        return spread_join(left, right, "order_id", how) if spread else left.join(right, "order_id", how)
+
     if outcomes is not None:
-        orders = spread_join(orders, outcomes, "order_id", "left")
+        orders = join(orders, outcomes, "left")
     purchased = F.col("order_purchase_timestamp")
-    lines = spread_join(items, orders, "order_id").withColumns(
+    lines = join(items, orders, "inner").withColumns(
         {
             "date_id": date_key(purchased),
             "total_value": F.col("price") + F.col("freight_value"),

@@ -6,6 +6,7 @@ from functools import cached_property, partial
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart.model import cleaning, dimensions, fact
+from starmart.operators.joins import has_hot_key
 from starmart.schemas import DIMENSION_KEYS, STAR_TABLES
 from starmart.sources.datasets import read_source
 
@@ -62,7 +63,10 @@ class StarModel:
 
     @cached_property
     def fact_orders(self) -> DataFrame:
-        return fact.fact_orders(self.items, self.orders, fact.order_outcomes(self.payments, self.reviews))
+        """The whole fact. First use scans the order ids, as only a hot order is worth shuffling the orders twice."""
+        outcomes = fact.order_outcomes(self.payments, self.reviews)
+        spread = has_hot_key([self.items, self.orders], "order_id")
+        return fact.fact_orders(self.items, self.orders, outcomes, spread=spread)
 
     @cached_property
     def sales(self) -> DataFrame:

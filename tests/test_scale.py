@@ -11,13 +11,14 @@ from starmart.model.star import StarModel
 from starmart.operators.cooccurrence import repeated_pairs
 from starmart.operators.joins import spread_join
 from starmart.operators.ordered import OrderedGroups
+from starmart.operators.packing import rebalance_packed
 from starmart.reports import business
 from starmart.runtime import materialize
 from starmart.schemas import FACT, RAW_SCHEMAS, STAR_SCHEMAS
 from starmart.session import SKEWED_BLOCK_SETTING, temporary_settings, warn_if_skew_is_hidden
 from starmart.sources.parquet import read_star
 from starmart.workbench import stored_star
-from tests.support import executed_plan, initial_plan, write_files
+from tests.support import executed_plan, initial_plan, plan_metrics, write_files
 
 NOTHING_IS_SMALL = {
     "spark.sql.autoBroadcastJoinThreshold": -1,
@@ -54,6 +55,35 @@ def test_the_fact_splits_a_hot_order_in_every_join_that_sees_it(spark, hot_table
     assert plan.count("skew=true") == split_joins
 
 
+def test_without_a_hot_order_the_fact_shuffles_items_orders_and_outcomes_once(spark):
+    with temporary_settings(spark, NOTHING_IS_SMALL):
+        assert len(plan_metrics(model_with_hot_key(spark, None, None).fact_orders, "shuffleBytesWritten")) == 3
+
+
+def test_packed_rows_take_a_smaller_shuffle_in_which_a_hot_month_is_still_split(spark):
+    rows = spark.range(60_000).selectExpr("md5(hex(id)) AS name", "greatest(id % 20, 10) AS month", "id / 4 AS price")
+    with temporary_settings(spark, NOTHING_IS_SMALL):
+        packed = rebalance_packed(rows, ["month"])
+        sizes = [sum(plan_metrics(way, "shuffleBytesWritten")) for way in (packed, rows.hint("rebalance", "month"))]
+        assert "skewed" in executed_plan(packed)
+    assert sizes[0] < 0.7 * sizes[1]
+
+
+@pytest.mark.parametrize("chunk_bytes", [1, 10**6])
+def test_packing_changes_no_value(spark, chunk_bytes):
+    # The broken UTF-8 is made up for the test.
+    rows = spark.range(120, numPartitions=2).selectExpr(
+        "nullif(id % 5, 0) AS month",
+        "array('', NULL, 'é', string(X'FF00'))[id % 4] AS name",
+        "array(0d, double('-0.0'), double('NaN'))[id % 3] AS price",
+        "array(TIMESTAMP_NTZ '0001-01-01 00:00:00', TIMESTAMP_NTZ '2024-03-10 02:30:00.000001')[id % 2] AS time",
+    )
+    packed = rebalance_packed(rows, ["month"], chunk_bytes)
+    spelled = ["string(month)", "hex(name)", "string(price)", "string(time)"]
+    found, expected = (sorted(map(str, way.selectExpr(*spelled).collect())) for way in (packed, rows))
+    assert found == expected
+
+
 @pytest.mark.parametrize("on_orders", [False, True])
 def test_a_hot_customer_is_split_although_the_dimension_was_just_deduplicated(spark, on_orders):
     with temporary_settings(spark, NOTHING_IS_SMALL):
