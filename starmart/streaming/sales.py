@@ -62,7 +62,8 @@ def match_items_to_orders(
         .dropna(subset=["order_id", "month_no"])
     )
     partition_by = ("side", "month_no", "batch_no")
-    seen = ParquetTable(table.spark, progress.path("arrivals"), extend(arrivals.schema, batch_no=INT), partition_by)
+    schema = extend(arrivals.schema, batch_no=INT)
+    seen = ParquetTable(table.spark, progress.path("arrivals"), schema, partition_by, packed=True)
 
     def one_side(rows: DataFrame, side: int) -> DataFrame:
         return rows.where(F.col("side") == side).select(*columns[side])

@@ -3,6 +3,7 @@
 from datetime import datetime
 from functools import partial
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -16,7 +17,7 @@ from starmart.streaming import ingest, order_feed, sales, sessions
 from starmart.streaming.latest import LatestRows
 from starmart.streaming.replay import Replay
 from starmart.streaming.sinks import Progress
-from tests.support import assert_rows, data_files, executed_plan, frame, table
+from tests.support import assert_rows, data_files, executed_plan, frame, plan_metrics, table
 from tests.test_scale import NOTHING_IS_SMALL
 
 
@@ -174,6 +175,25 @@ def test_an_order_that_turns_hot_in_a_later_batch_is_split(spark, tmp_path, prog
     assert pairs.read().count() == len(sold)
 
 
+def test_arrivals_reach_their_months_in_blocks_and_replayed_files_are_dense(spark, tmp_path, progress, monkeypatch):
+    pairs, shuffled = sales.matched_item_table(spark, str(tmp_path / "pairs")), []
+    write = ParquetTable._write
+
+    def measuring(self, rows, mode):
+        if self.path != pairs.path:
+            shuffled.extend(plan_metrics(rows, "shuffleRecordsWritten"))
+        write(self, rows, mode)
+
+    monkeypatch.setattr(ParquetTable, "_write", measuring)
+    rows = table(spark, SOURCE_SCHEMAS["raw_orders"], [purchase(str(number), 1) for number in range(5000)])
+    replay, items = Replay.of_rows(rows, batches=1), Inbox(spark, tmp_path, "raw_order_items")
+    orders = replay.reader().schema(rows.schema).parquet(replay.inbox)
+    replay.run(partial(sales.match_items_to_orders, items.stream, orders, pairs, progress))
+    assert 0 < sum(shuffled) < 500
+    assert spark.read.parquet(progress.path("arrivals")).count() == 5000
+    assert {pq.read_metadata(file).row_group(0).column(0).compression for file in data_files(replay.inbox)} == {"ZSTD"}
+
+
 def test_a_replay_comes_in_several_batches_and_two_runs(spark, progress):
     rows, runs = spark.range(90), []
     replay = Replay.of_rows(rows)
