@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart.plans.extracts import STANDARD_LAYOUT, ExtractLayout, fingerprint, open_extracts
-from starmart.runtime import concurrently, materialize, scratch_scope, summary_frame
+from starmart.runtime import DENSE_CODEC, concurrently, materialize, scratch_scope, summary_frame
 from starmart.schemas import FACT, STAR_TABLES
 from starmart.sources import storage
 from starmart.sources.parquet import star_table
@@ -45,7 +45,7 @@ def build_warehouse(
 
     def build_together(names: list[str]) -> list[tuple[str, int]]:
         if len(set(names) & set(due) & _FROM_ORDERS) > 1:
-            model.orders = materialize(model.orders)
+            model.orders = materialize(model.orders, DENSE_CODEC)
         return concurrently(spark, build, names)
 
     groups = [[name for name in tables if (name in _FROM_ORDERS) == from_orders] for from_orders in (True, False)]

@@ -6,15 +6,17 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import AnalysisException
 
-from starmart.plans import end_to_end
+from starmart.plans import build, end_to_end
 from starmart.plans.build import build_warehouse
 from starmart.plans.discovery import discover_sources
 from starmart.plans.export import export_all
 from starmart.plans.extracts import ExtractLayout, open_extracts, read_order_extracts
+from starmart.plans.onboarding import onboard_folder
 from starmart.plans.publish import publish_stored_star
 from starmart.plans.refresh import refresh_star
 from starmart.quality.integrity import key_violations
 from starmart.reports.business import REPORTS
+from starmart.runtime import materialize
 from starmart.schemas import FACT, SOURCE_SCHEMAS
 from starmart.sources.catalog import Warehouse
 from starmart.sources.parquet import read_star
@@ -107,6 +109,21 @@ def test_the_star_is_built_from_a_flat_folder_of_drifted_files(spark, tmp_path,
     assert_rows(read_star(spark, str(star))["dim_seller"], [("s1", "01000", "town", "AA"), ("s2", "007", None, None)])
 
 
+def test_onboarding_stores_the_parsed_orders_and_the_star_densely(spark, raw, star, monkeypatch):
+    footers = []
+
+    def noting(*arguments):
+        stored = materialize(*arguments)
+        footers.extend(pq.read_metadata(file.removeprefix("file://")) for file in stored.inputFiles())
+        return stored
+
+    monkeypatch.setattr(build, "materialize", noting)
+    onboard_folder(spark, raw, Warehouse.scratch(spark).database, str(star))
+    assert footers
+    footers += map(pq.read_metadata, data_files(star))
+    assert {footer.row_group(0).column(0).compression for footer in footers if footer.num_rows} == {"ZSTD"}
+
+
 def test_order_extracts_of_mixed_layouts_are_cleaned_together(spark, tmp_path):
     old = "order_id,order_purchase_timestamp\no1,2021-01-01\no2,never\n"
     write_files(tmp_path, {"old.csv": old, "new.csv": "channel,order_purchase_timestamp,order_id\nweb,2023-01-01,o3\n"})
